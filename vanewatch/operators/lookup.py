@@ -1,0 +1,40 @@
+"""Joining a large, skewed table to a table with few rows per key."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
+
+from vanewatch.sources.workspace import checkpointed
+
+BROADCAST_BYTES = 64 * 1024 * 1024
+SALTS = 64
+
+_WORD = 8
+
+
+class Lookup:
+    """A table of scalar columns with few rows per key, computed and measured once.
+
+    Up to `broadcast_bytes` it is broadcast and the large side is never shuffled. Beyond that the join is salted,
+    which also works on streams, so that a key holding much of the large side is shared among `salts` tasks.
+    """
+
+    def __init__(self, table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, salts: int = SALTS):
+        self.table, self._salts = checkpointed(table), salts
+        self.is_broadcast = _size_in_bytes(self.table) <= broadcast_bytes
+
+    def attach(self, rows: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
+        """Join the table onto `rows`. `spread_by` names a column of `rows` that varies within a key."""
+        if self.is_broadcast:
+            return rows.join(F.broadcast(self.table), keys, how)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(self._salts)))
+        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    row_bytes = F.lit(_WORD * (len(table.columns) + 1))
+    for column in table.schema:
+        if isinstance(column.dataType, StringType | BinaryType):
+            row_bytes += F.coalesce(F.octet_length(column.name), F.lit(0))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
