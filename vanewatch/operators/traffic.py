@@ -23,16 +23,17 @@ def minute_sketches(messages: DataFrame) -> DataFrame:
 
 def active_cities(sketches: DataFrame) -> DataFrame:
     """Estimated distinct cities per `minute`, per `hour` and over `all` time, by merging `minute_sketches`."""
-    periods = F.create_map(
-        *(F.lit("minute"), F.col("minute_start")),
-        *(F.lit("hour"), period_start("minute_start", HOUR)),
-        *(F.lit("all"), F.lit(None)),
+    figures = (
+        F.coalesce(F.sum("messages"), F.lit(0)).alias("messages"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("cities"),
     )
-    return (
+    periods = F.create_map(F.lit("minute"), "minute_start", F.lit("hour"), period_start("minute_start", HOUR))
+    by_period = (
         sketches.select(F.explode(periods).alias("grain", "period_start"), "messages", "sketch")
         .groupBy("grain", "period_start")
-        .agg(F.sum("messages").alias("messages"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("cities"))
+        .agg(*figures)
     )
+    return by_period.unionByName(sketches.agg(F.lit("all").alias("grain"), *figures), allowMissingColumns=True)
 
 
 def busiest_cities(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
