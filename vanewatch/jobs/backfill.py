@@ -1,9 +1,15 @@
-"""Repairing a stored series from retained messages, including the late ones that the stream had to drop."""
+"""Repairing a stored series from retained messages, including the late ones that the stream had to drop.
+
+The serving tables are append-only and owned by their streams, so repairs go to a copy that is kept in folders by
+time. `action` tells what has happened to each row since it was copied: `kept`, `updated` or `inserted`.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanewatch.functions.clock import utc_date
+from vanewatch.functions.clock import DAY, HOUR, period_start
 from vanewatch.operators.observations import timed_readings
 from vanewatch.operators.windows import average_per_window, count_per_window
 from vanewatch.sources.files import Location
@@ -12,51 +18,62 @@ from vanewatch.sources.serving import COUNT_SERIES, TEMP_SERIES, ServingStore
 from vanewatch.sources.tables import read_files, replace_partitions
 from vanewatch.sources.workspace import checkpointed
 
-_DAY = "window_date"
+_PERIOD = "from_epoch_s"
 
 
 def backfill_counts(spark: SparkSession, source: MessageStore, serving: ServingStore, target: str) -> DataFrame:
-    """Recount all retained messages and upsert the counts into `target`, a copy of the count series."""
-    return _backfill(serving.read(spark, COUNT_SERIES), count_per_window(source.read(spark)), "events", target)
+    """Recount all retained messages and upsert the counts into a copy of the count series."""
+    series = WritableSeries(spark, target, "events", folder_seconds=DAY)
+    series.start_from(serving.read(spark, COUNT_SERIES))
+    return series.upsert(count_per_window(source.read(spark)))
 
 
 def backfill_temperatures(spark: SparkSession, source: MessageStore, serving: ServingStore, target: str) -> DataFrame:
-    """Recompute minute averages from all retained messages and upsert them into `target`, a copy of that series."""
-    recomputed = average_per_window(timed_readings(source.read(spark)))
-    return _backfill(serving.read(spark, TEMP_SERIES), recomputed, "avg_temp_c", target)
-
-
-def upsert_windows(recomputed: DataFrame, value: str, path: str) -> DataFrame:
-    """Merge rows into a series stored by day, keyed by every column but `value`, and return the whole series.
-
-    Only the days that `recomputed` touches are read and rewritten. `action` tells what has happened to a row since
-    the series was copied: `kept`, `updated` or `inserted`. Merging the same rows again changes nothing.
-    """
-    spark = recomputed.sparkSession
-    fresh = checkpointed(recomputed.withColumn(_DAY, utc_date("window_start")))
-    days = [row[_DAY] for row in fresh.select(_DAY).distinct().collect()]
-    table = read_files(spark, path, fresh.withColumn("action", F.lit("")).schema)
-
-    # Stacking and grouping is a full outer join in one shuffle, and one in which a null city matches itself.
-    action = F.col("action")
-    is_fresh, stored_action = action.isNull(), F.max(action)
-    was_copied = stored_action.isin("kept", "updated")
-    merged = (
-        table.where(F.col(_DAY).isin(days))
-        .unionByName(fresh, allowMissingColumns=True)
-        .groupBy(*fresh.drop(value).columns)
-        .agg(
-            F.max_by(value, is_fresh).alias(value),
-            F.when(~F.bool_or(is_fresh), stored_action).when(was_copied, "updated").otherwise("inserted").alias("action"),
+    """Recompute minute averages from all retained messages and upsert them into a copy of the temperature series."""
+    series = WritableSeries(spark, target, "avg_temp_c", folder_seconds=HOUR)
+    series.start_from(serving.read(spark, TEMP_SERIES))
+    return series.upsert(average_per_window(timed_readings(source.read(spark))))
+
+
+@dataclass(frozen=True)
+class WritableSeries:
+    """A series with one row per key, the key being every column but `value`."""
+
+    spark: SparkSession
+    path: str
+    value: str
+    folder_seconds: int
+
+    def start_from(self, served: DataFrame) -> None:
+        """Copy a served series, keeping each key's largest value. Does nothing if a copy was completed before."""
+        copied = Location(self.spark, self.path) / "_copied"
+        if not copied.exists():
+            rows = served.groupBy(*self._key(served)).agg(F.max(self.value).alias(self.value))
+            replace_partitions(self._filed(rows).withColumn("action", F.lit("kept")), self.path, _PERIOD)
+            copied.touch()
+
+    def upsert(self, recomputed: DataFrame) -> DataFrame:
+        """Replace or add rows by key and return the whole series. Merging the same rows again changes nothing.
+
+        Only the folders that `recomputed` touches are read and rewritten.
+        """
+        fresh = checkpointed(self._filed(recomputed))
+        folders = [row[_PERIOD] for row in fresh.select(_PERIOD).distinct().collect()]
+        table = read_files(self.spark, self.path, fresh.withColumn("action", F.lit("")).schema)
+
+        # Stacking and grouping is a full outer join in one shuffle, and one in which a null city matches itself.
+        is_fresh, stored_action = F.col("action").isNull(), F.max("action")
+        action = F.when(~F.bool_or(is_fresh), stored_action).when(stored_action.isin("kept", "updated"), "updated")
+        merged = (
+            table.where(F.col(_PERIOD).isin(folders))
+            .unionByName(fresh, allowMissingColumns=True)
+            .groupBy(*self._key(fresh))
+            .agg(F.max_by(self.value, is_fresh).alias(self.value), action.otherwise("inserted").alias("action"))
         )
-    )
-    return replace_partitions(merged, path, _DAY).drop(_DAY)
+        return replace_partitions(merged, self.path, _PERIOD).drop(_PERIOD)
 
+    def _key(self, rows: DataFrame) -> list[str]:
+        return [name for name in rows.columns if name != self.value]
 
-def _backfill(series: DataFrame, recomputed: DataFrame, value: str, target: str) -> DataFrame:
-    copied = Location(series.sparkSession, target) / "_copied"
-    if not copied.exists():
-        rows = series.groupBy(*series.drop(value).columns).agg(F.max(value).alias(value))
-        replace_partitions(rows.withColumns({"action": F.lit("kept"), _DAY: utc_date("window_start")}), target, _DAY)
-        copied.touch()
-    return upsert_windows(recomputed, value, target)
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PERIOD, F.unix_seconds(period_start("window_start", self.folder_seconds)))

@@ -1,6 +1,6 @@
 """Alerts on single readings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanewatch.functions.clock import MINUTE
@@ -16,16 +16,11 @@ DEPARTURE_C = 10
 def temperature_jumps(readings: DataFrame, jump_c: float = JUMP_C, slice_seconds: int = MINUTE) -> DataFrame:
     """Readings more than `jump_c` from their city's previous one. Readings need a city and a temperature.
 
-    A reading older than one its city had in an earlier delivery is out of date and skipped. The rest arrived in
-    time order, so they can be compared along a timeline.
+    Readings are taken delivery by delivery. One that is older than the city's newest so far is out of date: it raises
+    no alert and nothing is compared with it.
     """
-    earlier = Window.partitionBy("city").orderBy("delivery_no").rowsBetween(Window.unboundedPreceding, -1)
-    clocks = readings.groupBy("city", "delivery_no").agg(F.max(F.max("message_ts")).over(earlier).alias("newest_before"))
-    clocked = Lookup(clocks).attach(readings, ["city", "delivery_no"], spread_by="message_id")
-    taken = clocked.where(F.col("newest_before").isNull() | (F.col("message_ts") >= F.col("newest_before")))
-
-    timeline = Timeline("city", "message_ts", ("delivery_no", "message_id"), slice_seconds)
-    steps = timeline.with_previous(taken.drop("newest_before")).select(
+    timeline = Timeline("city", "message_ts", ("delivery_no", "message_id"), slice_seconds, delivery="delivery_no")
+    steps = timeline.with_previous(readings).select(
         "message_id",
         "city",
         "message_ts",
@@ -33,7 +28,8 @@ def temperature_jumps(readings: DataFrame, jump_c: float = JUMP_C, slice_seconds
         F.col("previous.message_ts").alias("previous_ts"),
         F.col("previous.temperature_c").alias("previous_temp_c"),
     )
-    return steps.where(F.abs(F.col("temperature_c") - F.col("previous_temp_c")) > jump_c)
+    is_current = F.col("message_ts") >= F.col("previous_ts")
+    return steps.where(is_current & (F.abs(F.col("temperature_c") - F.col("previous_temp_c")) > jump_c))
 
 
 def departures_from_normal(readings: DataFrame, archive: DataFrame, departure_c: float = DEPARTURE_C) -> DataFrame:

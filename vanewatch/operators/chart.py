@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanewatch.operators.lookup import Lookup
@@ -11,6 +11,8 @@ from vanewatch.operators.series import CITY_MINUTES, points
 from vanewatch.sources.workspace import checkpointed
 
 OBSERVED = "observed"
+FORWARD = "forward"
+BACKWARD = "backward"
 
 
 def fill_grid(temps: DataFrame) -> DataFrame:
@@ -26,16 +28,39 @@ def fill_grid(temps: DataFrame) -> DataFrame:
     linked = CITY_MINUTES.with_previous(calendar.attach(known, ["window_start"], spread_by="city"))
 
     here, value, previous = F.col("minute_no"), F.col("avg_temp_c"), F.col("previous")
-    before = F.when(previous.isNull(), _stretch(F.lit(1), here - 1, value, "backward")).otherwise(
-        _stretch(previous["minute_no"] + 1, here - 1, previous["avg_temp_c"], "forward")
+    before = F.when(previous.isNull(), _stretch(F.lit(1), here - 1, value, BACKWARD)).otherwise(
+        _stretch(previous["minute_no"] + 1, here - 1, previous["avg_temp_c"], FORWARD)
     )
-    after = F.when(F.col("is_last"), _stretch(here + 1, F.lit(minute_count), value, "forward"))
+    after = F.when(F.col("is_last"), _stretch(here + 1, F.lit(minute_count), value, FORWARD))
     stretches = linked.select("city", F.inline(F.array(before, _stretch(here, here, value, OBSERVED), after)))
 
     cells = explode_range(stretches, "minute_no", F.col("first"), F.col("last"))
     return calendar.attach(cells, ["minute_no"], spread_by="city").select("window_start", "city", "avg_temp_c", "origin")
 
 
+def fill_recent(recent: DataFrame) -> DataFrame:
+    """The same grid as `fill_grid`, for the limited slice of rows that a dashboard loads.
+
+    Such a slice already sits in one partition, so each point can simply pick its minutes from the list of all, and
+    the chart is a single Spark job.
+    """
+    minute, own_minute = F.col("window_start"), F.col("own_minute")
+    by_time = Window.partitionBy("city").orderBy(own_minute)
+    spans = (
+        points(recent)
+        .withColumnRenamed("window_start", "own_minute")
+        .withColumn("minutes", F.collect_set(own_minute).over(Window.partitionBy()))
+        .withColumns({"is_first": F.row_number().over(by_time) == 1, "next_minute": F.lead(own_minute).over(by_time)})
+    )
+
+    def is_covered(time: Column) -> Column:
+        return (F.col("is_first") | (time >= own_minute)) & F.coalesce(time < F.col("next_minute"), F.lit(True))
+
+    origin = F.when(minute == own_minute, OBSERVED).when(minute > own_minute, FORWARD).otherwise(BACKWARD)
+    cells = spans.withColumn("window_start", F.explode(F.filter("minutes", is_covered)))
+    return cells.select(minute, "city", "avg_temp_c", origin.alias("origin"))
+
+
 def pivot_cities(temps: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per minute with a value, in time order. `columns` maps each chosen city to the name of its column."""
     chosen = temps.where(F.col("city").isin(list(columns)) & F.col("avg_temp_c").isNotNull())

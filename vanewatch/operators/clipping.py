@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanewatch.operators.lookup import Lookup
-from vanewatch.sources.workspace import stored
+from vanewatch.sources.workspace import checkpointed, stored
 
 # Keeps floating-point noise from deciding about a value that lies exactly on the limit.
 _TOLERANCE = 1e-9
@@ -18,21 +18,23 @@ def clipped_averages(
 ) -> DataFrame:
     """Each city's mean after discarding, up to `passes` times, values over `deviations` standard deviations out.
 
-    A city with at most `most_packed` values is packed into one row and makes all its passes there, after a single
-    shuffle. A larger city is never gathered: it takes one distributed aggregation per pass.
+    Equal values are counted first. A city with at most `most_packed` distinct ones is packed into one row and makes
+    all its passes there. A city with more is never gathered: it takes one distributed aggregation per pass.
     """
-    values = observations.where(F.col("temperature_c").isNotNull()).select(
-        F.col("city").isNotNull().alias("is_named"),
-        F.coalesce("city", F.lit("")).alias("name"),
-        F.col("temperature_c").alias("value"),
+    city = F.col("city")
+    values = checkpointed(
+        observations.where(F.col("temperature_c").isNotNull())
+        .groupBy(city.isNotNull(), F.coalesce(city, F.lit("")), "temperature_c")
+        .count()
+        .toDF(*_CITY_KEY, "value", "copies")
     )
-    sizes = values.groupBy(*_CITY_KEY).agg(F.count("*").alias("total"))
-    large_cities = Lookup(sizes.where(F.col("total") > most_packed))
+    sizes = values.groupBy(*_CITY_KEY).agg((F.count("*") > most_packed).alias("is_large"))
+    large_cities = Lookup(sizes.where("is_large"))
     marked = large_cities.attach(values, _CITY_KEY, spread_by="value", how="left")
 
-    clipped = _clip_packed(marked.where(F.col("total").isNull()), deviations, passes)
-    if not large_cities.table.isEmpty():
-        clipped = clipped.unionByName(_clip_spread(stored(marked.dropna(subset=["total"])), deviations, passes))
+    clipped = _clip_packed(marked.where(F.col("is_large").isNull()), deviations, passes)
+    if not large_cities.is_empty:
+        clipped = clipped.unionByName(_clip_spread(stored(marked.where("is_large")), deviations, passes))
     return clipped.select(
         F.when(F.col("is_named"), F.col("name")).alias("city"),
         "kept",
@@ -42,63 +44,67 @@ def clipped_averages(
 
 
 def _clip_packed(values: DataFrame, deviations: float, passes: int) -> DataFrame:
-    def one_pass(kept: Column) -> Column:
-        def keep_near(moments: Column) -> Column:
-            reach = _reach(F.sqrt(F.try_divide(moments["squares"], moments["count"])), deviations)
-            return F.filter(kept, lambda value: F.abs(value - moments["mean"]) <= reach)
-
-        return F.aggregate(kept, _moments(F.lit(0.0), F.lit(0.0), F.lit(0.0)), _with_value, keep_near)
+    nothing = _moments(F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0))
 
     def next_state(state: Column, _pass: Column) -> Column:
-        kept = state["kept"]
-        return F.when(F.size(kept) == state["size_before"], state).otherwise(_state(one_pass(kept), F.size(kept)))
-
-    packed = values.groupBy(*_CITY_KEY).agg(F.collect_list("value").alias("values"), F.count("*").alias("total"))
-    final = F.aggregate(F.array_repeat(F.lit(0), passes), _state(F.col("values"), F.lit(-1)), next_state)["kept"]
-    return packed.withColumn("final", final).select(
-        *_CITY_KEY,
-        "total",
-        F.size("final").cast("long").alias("kept"),
-        F.try_divide(F.aggregate("final", F.lit(0.0), lambda sum_, value: sum_ + value), F.size("final")).alias("mean"),
+        def near_values(moments: Column) -> Column:
+            reach = _reach(F.try_divide(moments["squares"], moments["kept"]), deviations)
+            return F.filter(entries, lambda entry: F.abs(entry["value"] - moments["mean"]) <= reach)
+
+        entries = state["entries"]
+        after_pass = _state(F.aggregate(entries, nothing, _with_entry, near_values), F.size(entries))
+        return F.when(F.size(entries) == state["size_before"], state).otherwise(after_pass)
+
+    packed = values.groupBy(*_CITY_KEY).agg(
+        F.collect_list(F.struct("value", "copies")).alias("entries"), F.sum("copies").alias("total")
     )
+    final = F.aggregate(F.array_repeat(F.lit(0), passes), _state(F.col("entries"), F.lit(-1)), next_state)
+    moments = F.aggregate(final["entries"], nothing, _with_entry)
+    return packed.withColumn("moments", moments).select(*_CITY_KEY, "total", "moments.kept", "moments.mean")
 
 
 def _clip_spread(values: DataFrame, deviations: float, passes: int) -> DataFrame:
     """What a city keeps is always an interval, so a pass only narrows two limits and the values stay where they are."""
-    value, mean = F.col("value"), F.col("mean")
-    reach = _reach(F.col("sd"), deviations)
-    kept = values
+    value, copies, mean = F.col("value"), F.col("copies"), F.col("mean")
+    # Moments are taken about a middle value, which keeps their squares small and the variance precise.
+    totals = values.groupBy(*_CITY_KEY).agg(F.sum(copies).alias("total"), F.percentile_approx(value, 0.5).alias("middle"))
+    offset = value - F.col("middle")
+    mean_offset = F.sum(copies * offset) / F.sum(copies)
+    variance = F.greatest(F.sum(copies * offset * offset) / F.sum(copies) - mean_offset * mean_offset, F.lit(0.0))
+
+    kept = Lookup(totals).attach(values, _CITY_KEY, spread_by="value")
     for passes_made in range(passes + 1):
         summary = Lookup(
-            kept.groupBy(*_CITY_KEY, "total").agg(
-                F.count("*").alias("kept"),
-                F.avg(value).alias("mean"),
-                F.stddev_pop(value).alias("sd"),
+            kept.groupBy(*_CITY_KEY, "total", "middle").agg(
+                F.sum(copies).alias("kept"),
+                (F.col("middle") + mean_offset).alias("mean"),
+                _reach(variance, deviations).alias("reach"),
                 F.min(value).alias("lowest"),
                 F.max(value).alias("highest"),
             )
         )
-        has_outliers = F.greatest(mean - F.col("lowest"), F.col("highest") - mean) > reach
+        has_outliers = F.greatest(mean - F.col("lowest"), F.col("highest") - mean) > F.col("reach")
         if passes_made == passes or summary.table.where(has_outliers).isEmpty():
             break
-        in_limits = value.between(F.col("lowest"), F.col("highest")) & (F.abs(value - mean) <= reach)
-        kept = summary.attach(values, [*_CITY_KEY, "total"], spread_by="value").where(in_limits)
+        in_limits = value.between(F.col("lowest"), F.col("highest")) & (F.abs(value - mean) <= F.col("reach"))
+        kept = summary.attach(values, _CITY_KEY, spread_by="value").where(in_limits)
     return summary.table.select(*_CITY_KEY, "total", "kept", "mean")
 
 
-def _reach(standard_deviation: Column, deviations: float) -> Column:
-    return deviations * standard_deviation + _TOLERANCE
+def _reach(variance: Column, deviations: float) -> Column:
+    return deviations * F.sqrt(variance) + _TOLERANCE
 
 
-def _state(kept: Column, size_before: Column) -> Column:
-    return F.struct(kept.alias("kept"), size_before.alias("size_before"))
+def _state(entries: Column, size_before: Column) -> Column:
+    return F.struct(entries.alias("entries"), size_before.alias("size_before"))
 
 
-def _moments(count: Column, mean: Column, squares: Column) -> Column:
-    return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
+def _moments(kept: Column, mean: Column, squares: Column) -> Column:
+    return F.struct(kept.alias("kept"), mean.alias("mean"), squares.alias("squares"))
 
 
-def _with_value(moments: Column, value: Column) -> Column:
-    """Welford's update of a mean and its summed squared deviations."""
-    count, offset = moments["count"] + 1, value - moments["mean"]
-    return _moments(count, moments["mean"] + offset / count, moments["squares"] + offset * offset * (1 - 1 / count))
+def _with_entry(moments: Column, entry: Column) -> Column:
+    """Welford's update, weighted, of a mean and its summed squared deviations."""
+    kept, offset = moments["kept"] + entry["copies"], entry["value"] - moments["mean"]
+    shift = offset * (entry["copies"] / kept)
+    return _moments(kept, moments["mean"] + shift, moments["squares"] + moments["kept"] * offset * shift)

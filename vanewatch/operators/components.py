@@ -1,46 +1,76 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020), with a map-side combiner.
 
-In each step every node merges into whichever of itself and its neighbours has the lowest hash. That removes a
-constant share of the nodes, so a chain of any length is done in a logarithmic number of ever smaller steps.
+In each step every node merges into the node with the lowest hash that it is known to be connected to. Its direct
+neighbours alone remove a constant share of the nodes, so a chain of any length is done in a logarithmic number of
+ever smaller steps. Each task also follows the links it happens to hold, which finishes short chains at once.
 """
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanewatch.sources.workspace import stored
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the ends of undirected `links(a, b)`: rows of `(node, component)`, the component being one of its nodes.
 
-    A node linked only to itself is a component of its own. The links are read twice, so pass a stored table.
+    Nodes are strings or integers. A node linked only to itself is a component of its own.
     """
-    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
-    merges = [labels]
-    remaining = links.where(F.col("a") != F.col("b"))
-    while not remaining.isEmpty():
+    merges, remaining = [], stored(links)
+    while not merges or not remaining.isEmpty():
         merges.append(stored(_merge_targets(remaining, seed=len(merges))))
         remaining = stored(_contract(remaining, merges[-1]))
 
     # Follow the merges from the last and smallest back to the original nodes.
     labels = merges.pop()
     for merge in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = merge.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        followed = merge.join(labels.toDF("component", "final"), "component", "left")
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
-
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(rank("a"), rank("b")).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    hashed = links.select("a", "b", *[F.xxhash64(end, F.lit(seed)).alias(f"{end}_hash") for end in ("a", "b")])
+    node_type = links.schema["a"].dataType.simpleString()
+    offers = hashed.mapInArrow(_offers_within_batches(), f"node {node_type}, hash bigint, offer {node_type}")
+    return offers.groupBy("node").agg(F.min(F.struct("hash", "offer"))["offer"].alias("component"))
 
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     moved = links.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
     between = moved.where(F.col("new_a") != F.col("new_b"))
     return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
+
+
+def _offers_within_batches() -> Callable[[Batches], Batches]:
+    """Union-find over one Arrow batch of links at a time. A closure, so executors need no copy of this package."""
+
+    def offers(batches: Batches) -> Batches:
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            parents.clear()
+            for a, b, a_hash, b_hash in zip(*batch.to_pydict().values(), strict=True):
+                lower, higher = sorted([root((a_hash, a)), root((b_hash, b))])
+                parents[higher] = lower
+            roots, node_type = [root(node) for node in parents], batch.schema.field("a").type
+            yield pa.record_batch(
+                {
+                    "node": pa.array([name for _, name in parents], node_type),
+                    "hash": pa.array([rank for rank, _ in roots], pa.int64()),
+                    "offer": pa.array([name for _, name in roots], node_type),
+                }
+            )
+
+    return offers

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanewatch.operators.chart import fill_grid, wide_chart
+from vanewatch.operators.chart import fill_recent, wide_chart
 from vanewatch.operators.numbering import first_rows, numbered
 from vanewatch.operators.series import latest_per_city
 
@@ -98,7 +98,7 @@ class Dashboard:
 
     def chart(self, temps: DataFrame) -> DataFrame:
         """The recent temperature rows as a filled grid of minutes and cities. Older rows never feed the fill."""
-        return fill_grid(self._selected(recent_temperatures(temps, self.limit)))
+        return fill_recent(self._selected(recent_temperatures(temps, self.limit)))
 
     def wide_chart(self, temps: DataFrame) -> DataFrame:
         """`chart` with one column per city. It has no more cities than `limit`."""

@@ -5,6 +5,7 @@ coordinates, as when a roster falls back on a default, are first reduced to one
 """
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from vanewatch.functions import geo
 from vanewatch.operators.components import connected_components
 from vanewatch.operators.series import latest_per_city
 from vanewatch.operators.series_checks import STALE_AFTER_MINUTES, minutes_behind
-from vanewatch.sources.workspace import Workspace, checkpointed, stored
+from vanewatch.sources.tables import create_table, read_files
+from vanewatch.sources.workspace import Workspace, checkpointed
 
 NEIGHBOUR_KM = 50
 
@@ -26,13 +28,25 @@ def located_places(roster: DataFrame, temps: DataFrame) -> DataFrame:
     return places.join(latest_per_city(temps), "city", "left")
 
 
-def nearby(seekers: DataFrame, others: DataFrame, straight_km: float) -> DataFrame:
-    """Join rows with a `site` to the rows whose `other_site` is within reach of it."""
+def nearby(seekers: DataFrame, others: DataFrame, straight_km: float, tile_rows: int = 256) -> DataFrame:
+    """Join rows with a `site` to the rows whose `other_site` is within reach of it. `others` is read twice.
+
+    A crowded cube is split into tiles of about `tile_rows` others, and its seekers visit every tile, so that its
+    comparisons are shared among tasks.
+    """
     side_km = 2 * straight_km
-    site, other_site = F.col("site"), F.col("other_site")
-    probes = seekers.withColumn("_cube", F.explode(geo.cubes_around(site, side_km)))
-    candidates = probes.join(others.withColumn("_cube", geo.cube(other_site, side_km)), "_cube")
-    return candidates.where(geo.is_within(site, other_site, straight_km)).drop("_cube")
+    site, other_site, tiles = F.col("site"), F.col("other_site"), F.col("_tiles")
+    placed = others.withColumn("_cube", geo.cube(other_site, side_km))
+    cubes = placed.groupBy("_cube").agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
+
+    tiled = placed.join(cubes, "_cube").withColumn("_tile", F.pmod(F.xxhash64(*others.columns), tiles))
+    probes = (
+        seekers.withColumn("_cube", F.explode(geo.cubes_around(site, side_km)))
+        .join(cubes, "_cube")
+        .withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    )
+    candidates = probes.join(tiled.drop("_tiles").hint("merge"), ["_cube", "_tile"])
+    return candidates.where(geo.is_within(site, other_site, straight_km)).drop("_cube", "_tile", "_tiles")
 
 
 def compare_with_neighbours(
@@ -93,9 +107,9 @@ def regions_above(
         .join(sites, "block")
         .join(sites.toDF("other_block", "other_site"), has_partner, "left_semi")
     )
-    components = connected_components(stored(linked.select(F.col("block").alias("a"), "b").distinct()))
+    components = connected_components(linked.select(F.to_json("block"), F.to_json("b")).toDF("a", "b").distinct())
 
-    members = checkpointed(places.join(components.withColumnRenamed("node", "block"), "block"))
+    members = checkpointed(places.withColumn("node", F.to_json("block")).join(components, "node"))
     regions = members.groupBy("component").agg(
         F.min("city_id").alias("region_id"), F.count("*").alias("region_size"), F.max("avg_temp_c").alias("region_max_c")
     )
@@ -110,30 +124,24 @@ def spread_temperatures(
     `fill_round` counts the steps from the nearest reporting place. This is a breadth-first search: a place reached
     in one step can only have valued neighbours from the step before, so each step reads just the current frontier.
     """
-    spark = roster.sparkSession
     is_recent = minutes_behind("window_start", temps) <= stale_after_minutes
     places = checkpointed(located_places(roster, temps).withColumn("own_c", F.when(is_recent, F.col("avg_temp_c"))))
-
-    own = F.col("own_c")
-    silent = places.where(own.isNull()).groupBy("site").agg(F.count("*").alias("places"))
-    links = stored(nearby(silent, places.select(F.col("site").alias("other_site")).distinct(), geo.chord_km(radius_km)))
-    frontier = (
-        places.where(own.isNotNull()).groupBy("site").agg(F.count("*").alias("places"), F.avg(own).alias("mean_c"))
-    )
-
-    steps, schema, paths = Workspace(spark, "spread"), frontier.withColumn("step", F.lit(0)).schema, []
-    while not paths or not frontier.isEmpty():
-        donors = frontier.select("site", "places", "mean_c").toDF("other_site", "donors", "donor_c")
+    own, has_mean = F.col("own_c"), F.col("mean_c").isNotNull()
+
+    # Each step writes the sites that were waiting before it. Those it gave a mean are the next frontier.
+    sites = places.groupBy("site", own.isNull()).agg(F.count("*").alias("places"), F.avg(own).alias("mean_c"))
+    steps = Workspace(roster.sparkSession, "spread")
+    for step in count():
+        sites = create_table(sites.select("site", "places", "mean_c"), steps / f"step={step}")
+        frontier, waiting = sites.where(has_mean), sites.where(~has_mean).drop("mean_c")
+        if frontier.isEmpty() or waiting.isEmpty():
+            break
+        donors = nearby(waiting, frontier.toDF("other_site", "donors", "donor_c"), geo.chord_km(radius_km))
         mean = F.sum(F.col("donors") * F.col("donor_c")) / F.sum("donors")
-        reached = links.join(donors, "other_site").groupBy("site", "places").agg(mean.alias("mean_c"))
-        if paths:
-            # Whatever the frontier touches was either reached in the last two steps or is new.
-            reached = reached.join(spark.read.schema(schema).parquet(*paths[-2:]), "site", "left_anti")
-        paths.append(steps / f"step-{len(paths) + 1}")
-        reached.withColumn("step", F.lit(len(paths))).write.parquet(paths[-1])
-        frontier = spark.read.schema(schema).parquet(paths[-1])
-
-    return places.join(spark.read.schema(schema).parquet(*paths), "site", "left").select(
+        sites = waiting.join(donors.groupBy("site").agg(mean.alias("mean_c")), "site", "left")
+
+    history = read_files(roster.sparkSession, steps.folder, sites.withColumn("step", F.lit(0)).schema)
+    return places.join(history.where(has_mean & (F.col("step") > 0)), "site", "left").select(
         "city_id",
         "city",
         F.coalesce(own, "mean_c").alias("temperature_c"),

@@ -21,7 +21,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, salts: int = SALTS):
         self.table, self._salts = checkpointed(table), salts
-        self.is_broadcast = _size_in_bytes(self.table) <= broadcast_bytes
+        size = _size_in_bytes(self.table)
+        self.is_empty, self.is_broadcast = size == 0, size <= broadcast_bytes
 
     def attach(self, rows: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
         """Join the table onto `rows`. `spread_by` names a column of `rows` that varies within a key."""

@@ -17,7 +17,10 @@ ARCHIVE_CHECKS = ("incomplete", "bad_temperature", "bad_humidity", "bad_wind")
 
 _SECTIONS = ("sys", "main", "wind")
 
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+(?![-+.\deE])"
+# From the end of the last match: punctuation, literals and keys (group 1), then one string or number value.
+_NEXT_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}"|{_NUMBER})'
 
 
 def with_defect(messages: DataFrame) -> DataFrame:
@@ -45,16 +48,17 @@ def with_defect(messages: DataFrame) -> DataFrame:
 def field_profile(messages: DataFrame) -> DataFrame:
     """Every path and JSON type in the object payloads, with how many messages carried it and over what time.
 
-    Messages differ in their values but rarely in their shape. Values are blanked and messages counted per shape in
-    the JVM, so the walk to arbitrary depth runs once per shape and not once per message.
+    Messages differ in their values but rarely in their shape. Values are blanked and messages counted per shape
+    first, so parsing and the walk to arbitrary depth run once per shape and not once per message.
     """
-    objects = parse_documents(messages, "payload", "name string").where(F.col("document").isNotNull())
-    shapes = objects.groupBy(_blank_values(F.col("payload").cast("string")).alias("shape")).agg(
+    text = F.col("payload").cast("string")
+    shapes = messages.where(F.is_valid_utf8(text)).groupBy(_blank_values(text).alias("shape"))
+    counted = shapes.agg(
         F.count("*").alias("messages"), F.min("message_ts").alias("first_seen"), F.max("message_ts").alias("last_seen")
     )
+    objects = parse_documents(counted, "shape", "name string").where(F.col("document").isNotNull())
     return (
-        shapes.select(F.inline_outer(_typed_paths(F.col("shape"))), "messages", "first_seen", "last_seen")
-        .where(F.col("path").isNotNull())
+        objects.select(F.inline(_typed_paths(F.col("shape"))), "messages", "first_seen", "last_seen")
         .groupBy("path", "json_type")
         .agg(
             F.sum("messages").alias("messages"),
@@ -99,10 +103,9 @@ def folder_audit(objects: DataFrame) -> DataFrame:
     )
 
 
-def _blank_values(json_text: Column) -> Column:
-    """Valid JSON with the same keys and types, in which every string value is `""` and every number is `0`."""
-    without_strings = F.regexp_replace(json_text, rf'\G((?:[^"]++|{_JSON_STRING}\s*+:)*+){_JSON_STRING}', '$1""')
-    return F.regexp_replace(without_strings, rf'\G((?:[^"\d-]++|{_JSON_STRING})*+)[-\d][-+.\deE]*+', r"$1\0")
+def _blank_values(text: Column) -> Column:
+    """JSON with every string value as `"0"` and every number as `0`. Only well-formed values change: junk stays junk."""
+    return F.regexp_replace(text, _NEXT_VALUE, r"$1$2\0$2")
 
 
 def _typed_paths(json_text: Column) -> Column:

@@ -10,7 +10,7 @@ from vanewatch.functions.strict_json import is_kind, parse_documents
 from vanewatch.operators.components import connected_components
 from vanewatch.operators.observations import with_payload_fields
 from vanewatch.operators.timeline import Timeline
-from vanewatch.sources.workspace import checkpointed, stored
+from vanewatch.sources.workspace import checkpointed
 
 HTTP_OK = 200
 
@@ -111,7 +111,7 @@ def alias_groups(responses: DataFrame) -> DataFrame:
     links = answered.where(is_kind(returned, "string")).select(
         F.col("city").alias("a"), returned.cast("string").alias("b")
     )
-    names = checkpointed(connected_components(stored(links.where(F.col("b") != "").distinct())))
+    names = checkpointed(connected_components(links.where(F.col("b") != "").distinct()))
     groups = names.groupBy("component").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
     return names.join(groups, "component").select(F.col("node").alias("name"), "group_name", "group_size")
 

@@ -103,6 +103,7 @@ def smooth(temps: DataFrame, weight: float = 0.2) -> DataFrame:
     local = (
         points(temps)
         .withColumn("slice", period_number("window_start", slice_minutes * MINUTE))
+        .where(F.col("slice").isNotNull())
         .withColumn("decay", F.pow(F.lit(keep), F.count("*").over(in_slice)))
         .withColumn("scaled", F.sum(weight * value / F.col("decay")).over(in_slice))
     )

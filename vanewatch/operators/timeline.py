@@ -6,6 +6,8 @@ time that are processed independently, and all that crosses a slice boundary is
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,30 +20,33 @@ class Timeline:
     """How the rows of each `key` are ordered: by `time`, then by `tie_breakers`.
 
     Together these must identify a row. Rows with a null key or time belong to no timeline and are left out.
-    `slice_seconds` never changes a result; narrow it as the busiest key gets busier.
+    `slice_seconds` never changes a result; narrow it as the busiest key gets busier. For rows that come in numbered
+    deliveries, `delivery` names a column that goes before the time in the order.
     """
 
     key: str
     time: str
     tie_breakers: tuple[str, ...] = ()
     slice_seconds: int = DAY
+    delivery: str | None = None
 
     def with_previous(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """Add `position` (from 1 within the key), `is_last` and `previous`.
 
-        `previous` is the nearest earlier row as a struct, however far back, or null. With `among`, only rows that
-        meet that condition can be the previous one.
+        `previous` is the newest of the rows before this one as a struct, however far back, or null. With `among`,
+        only rows that meet that condition can be the previous one.
         """
         order = [self.time, *self.tie_breakers]
         row = F.struct(*order, *[name for name in rows.columns if name not in (self.key, *order)])
         candidate = row if among is None else F.when(among, row)
-        slice_key = [self.key, "_slice"]
+        slice_order = [self.delivery, "_slice"] if self.delivery else ["_slice"]
+        slice_key = [self.key, *slice_order]
 
         # Both branches below read every column of this shuffle, so Spark runs it, and the input, only once.
         sliced = rows.withColumn("_slice", period_number(self.time, self.slice_seconds))
-        sliced = sliced.where(F.col(self.key).isNotNull() & F.col("_slice").isNotNull()).repartition(*slice_key)
+        sliced = sliced.where(reduce(and_, [F.col(name).isNotNull() for name in slice_key])).repartition(*slice_key)
 
-        slices = Window.partitionBy(self.key).orderBy("_slice")
+        slices = Window.partitionBy(self.key).orderBy(*slice_order)
         earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
         handovers = (
             sliced.groupBy(*slice_key)
@@ -49,7 +54,7 @@ class Timeline:
             .select(
                 *slice_key,
                 F.coalesce(F.sum("_rows").over(earlier_slices), F.lit(0)).alias("_rows_before"),
-                F.last("_final", ignorenulls=True).over(earlier_slices).alias("_carried"),
+                F.max("_final").over(earlier_slices).alias("_carried"),
                 F.when(F.lead("_slice").over(slices).isNull(), F.col("_rows")).alias("_last_row"),
             )
         )
@@ -63,7 +68,7 @@ class Timeline:
             *rows.columns,
             (F.col("_rows_before") + F.col("_row")).alias("position"),
             F.col("_row").eqNullSafe(F.col("_last_row")).alias("is_last"),
-            F.coalesce("_near", "_carried").alias("previous"),
+            F.greatest("_near", "_carried").alias("previous"),
         )
 
     def runs(self, rows: DataFrame, label: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import SparkSession
 
 
 def open_session(name: str = "vanewatch") -> SparkSession:
-    """A session that prints times in UTC. Master, memory and connectors are left to `spark-submit`."""
-    return SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    """The running session, or a new one that prints times in UTC. Master and connectors are left to `spark-submit`."""
+    settings = {"spark.sql.session.timeZone": "UTC", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
 def runs_locally(spark: SparkSession) -> bool:

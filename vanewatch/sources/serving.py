@@ -47,7 +47,7 @@ class ServingDatabase:
 
     def read(self, spark: SparkSession, series: str) -> DataFrame:
         """The stored series, fetched over several connections that each take a stretch of time."""
-        table = spark.read.format("jdbc").options(**self._table_options(series)).load()
+        table = spark.read.format("jdbc").options(**self._stretches(spark, series) | self._table_options(series)).load()
         declared = StructType.fromDDL(schemas.TABLES[series])
         return table.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in declared])
 
@@ -62,6 +62,17 @@ class ServingDatabase:
     def _table_options(self, series: str) -> dict[str, str]:
         return {"url": self.url, "dbtable": DATABASE_TABLES[series], **self.options}
 
+    def _stretches(self, spark: SparkSession, series: str) -> dict[str, str]:
+        """Options that divide a scan by time. They only place the cuts; rows beyond the bounds are still read."""
+        time = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("window_start")
+        extent = f"SELECT MIN({time}) AS oldest, MAX({time}) AS newest FROM {DATABASE_TABLES[series]}"
+        bounds = spark.read.format("jdbc").options(url=self.url, query=extent, **self.options).load()
+        oldest, newest = bounds.select([F.col(name).cast("string") for name in bounds.columns]).first()
+        if oldest is None:
+            return {}
+        cuts = {"lowerBound": oldest, "upperBound": newest, "numPartitions": str(self.connections)}
+        return {"partitionColumn": "window_start", **cuts}
+
 
 ServingStore = ServingFolder | ServingDatabase
 

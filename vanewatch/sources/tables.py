@@ -10,6 +10,13 @@ from pyspark.sql.types import StructType
 from vanewatch import schemas
 from vanewatch.sources.files import Location
 
+_JSON_COLUMNS = {"payload", "body", "json_text"}
+
+# JSON compresses so well that this much of a file keeps a core busy for longer than a shuffle of it takes.
+_JSON_BYTES_PER_TASK = 256 * 1024
+# From this size on Spark splits a file among tasks by itself.
+_SPLITTABLE_BYTES = 16 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table `name`."""
@@ -28,7 +35,8 @@ def read_files(spark: SparkSession, path: str, schema: str | StructType, file_fo
     failed tasks, which a glob or a subfolder would pick up.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.read.format(file_format).schema(declared).load(path).select(*declared.names)
+    rows = spark.read.format(file_format).schema(declared).load(path).select(*declared.names)
+    return _shared_among_cores(rows, path)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -43,11 +51,11 @@ def stream_files(
     reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Location(spark, path).is_file():
-        # File streams take folders and globs only.
-        folder, name = posixpath.split(path)
-        path = posixpath.join(folder, f"{{{name}}}")
-    return reader.load(path)
+    if not Location(spark, path).is_file():
+        return reader.load(path)
+    # File streams take folders and globs only.
+    folder, name = posixpath.split(path)
+    return _shared_among_cores(reader.load(posixpath.join(folder, f"{{{name}}}")), path)
 
 
 def parquet_sink(stream: DataFrame, path: str) -> DataStreamWriter:
@@ -82,3 +90,13 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
     for one, other in combinations(paths, 2):
         if Location(spark, one).overlaps(Location(spark, other)):
             raise ValueError(f"{one} and {other} overlap; a job's inputs and outputs must be separate folders")
+
+
+def _shared_among_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Spread a small single file of JSON texts, which Spark would otherwise parse in one task."""
+    if _JSON_COLUMNS.isdisjoint(rows.columns):
+        return rows
+    location = Location(rows.sparkSession, path)
+    size = location.size() if location.is_file() else 0
+    tasks = min(size // _JSON_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < _SPLITTABLE_BYTES else rows

@@ -10,6 +10,10 @@ from vanewatch.sources.workspace import Workspace
 
 _FOLDER_PREFIX = "delivery_no="
 
+# Each step reads only a part of the files, and should still have one for every core.
+_FILES_PER_CORE = 8
+_FEWEST_ROWS = 10_000
+
 
 def replay_deliveries(messages: DataFrame, most_steps: int | None = None) -> Iterator[MessageFolder]:
     """Land one delivery after another in a new folder, yielding that folder after each. Run the job in the loop.
@@ -19,7 +23,8 @@ def replay_deliveries(messages: DataFrame, most_steps: int | None = None) -> Ite
     spark = messages.sparkSession
     workspace = Workspace(spark, "replay")
     waiting, landed = Location(spark, workspace / "waiting"), Location(spark, workspace / "landed")
-    messages.write.partitionBy("delivery_no").parquet(waiting.uri)
+    rows_per_file = max(messages.count() // (_FILES_PER_CORE * spark.sparkContext.defaultParallelism), _FEWEST_ROWS)
+    messages.write.option("maxRecordsPerFile", rows_per_file).partitionBy("delivery_no").parquet(waiting.uri)
     landed.make_folder()
 
     deliveries = sorted(waiting.names(f"{_FOLDER_PREFIX}*"), key=lambda name: int(name.removeprefix(_FOLDER_PREFIX)))
