@@ -66,8 +66,8 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "api_responses": _responses(random),
         "flat_observations": [_observation(random) for _ in range(500)] * 2 + [(None,) * 6],
         "archive_objects": _objects(random),
-        "temp_series": _temperatures(random, [place[1] for place in roster]),
-        "count_series": _counts(random),
+        "temp_series": _with_stray_ends(_temperatures(random, [place[1] for place in roster])),
+        "count_series": _with_stray_ends(_counts(random)),
         "polled_cities": roster,
     }
 
@@ -169,6 +169,11 @@ def _counts(random: Random) -> list[tuple]:
     return [(at(seconds=second), at(seconds=second + 10), random.randrange(50)) for second in seconds]
 
 
+def _with_stray_ends(windows: list[tuple]) -> list[tuple]:
+    """Some windows stored once more, with an end that does not fit their start."""
+    return [*windows, *[(start, end + timedelta(minutes=5), *rest) for start, end, *rest in windows[::25]]]
+
+
 def _roster(random: Random) -> list[tuple]:
     across_date_line = [(-14.0 + step / 50, (355.0 + step * 0.4) % 360 - 180) for step in range(25)]
     around_pole = [(random.uniform(89.3, 90), random.uniform(-180, 180)) for _ in range(12)]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from vanewatch.jobs import archive, backfill, dashboard, flows, series
 from vanewatch.plans.catalog import QUERIES
 from vanewatch.session import open_session
+from vanewatch.sources.archives import OBJECT_LAYOUTS
 from vanewatch.sources.messages import open_messages
 from vanewatch.sources.serving import DATABASE_TABLES, open_serving
 from vanewatch.streaming import alerts, city_tables, ingest, measurements
@@ -53,7 +54,8 @@ _OPTIONS = {
     "messages": {"type": open_messages, "help": f"where messages are published: {_MESSAGES}"},
     "serving": {"help": "the serving tables: a folder, or a jdbc: URL"},
     "responses": {"help": "folder of landed API responses"},
-    "objects": {"help": "archive of single JSON objects"},
+    "objects": {"help": "the dated JSON archive"},
+    "layout": {"choices": list(OBJECT_LAYOUTS), "help": "objects as rows of a Parquet table, JSON lines or files"},
     "archive": {"help": "folder of the columnar archive"},
     "snapshot": {"help": "folder of the city snapshot; it is replaced"},
     "sketches": {"help": "folder of the per-minute sketches"},

@@ -12,7 +12,6 @@ from pyspark.sql.types import BinaryType
 
 _SEAL = "seal_7c41e9"
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "recovered"}
-_VARIANT_TYPES = {"object": "OBJECT", "array": "ARRAY", "string": "STRING", "number": "BIGINT|DECIMAL|DOUBLE"}
 
 
 def parse_documents(rows: DataFrame, source: str, schema: str) -> DataFrame:
@@ -37,9 +36,9 @@ def parse_documents(rows: DataFrame, source: str, schema: str) -> DataFrame:
     return parsed.select(*rows.columns, F.inline(F.array(outcome)))
 
 
-def is_kind(value: Column, kind: str) -> Column:
-    """Whether a variant is a JSON `object`, `array`, `string` or `number`. Null where the value is absent."""
-    return F.schema_of_variant(value).rlike(f"^({_VARIANT_TYPES[kind]})")
+def is_string(value: Column) -> Column:
+    """Whether a variant is a JSON string. A field read as `string` cannot tell, since it takes any value's text."""
+    return F.schema_of_variant(value).eqNullSafe("STRING")
 
 
 def _framed(pieces: list[Column], *fields: str) -> Column:

@@ -30,16 +30,17 @@ def validate_archive(spark: SparkSession, archive: str, target: str) -> DataFram
 
 
 def compact_objects(
-    spark: SparkSession, objects: str, target: str, quarantine: str, file_format: str = "parquet"
+    spark: SparkSession, objects: str, target: str, quarantine: str, layout: str = "table"
 ) -> DataFrame:
     """Compact small JSON objects into typed Parquet with one folder per day, and return that table.
 
     Unreadable objects go to the quarantine with their key and text. A rerun replaces the days, and the quarantined
-    source folders, that its input covers.
+    source folders, that its input covers. Give it whole days, with the folder after them: an object stamped just
+    before midnight can be filed there.
     """
     require_apart(spark, objects, target, quarantine)
     is_readable = F.col("event_time").isNotNull()
-    parsed = parse_archive_objects(read_archive_objects(spark, objects, file_format))
+    parsed = parse_archive_objects(read_archive_objects(spark, objects, layout))
     with cached(parsed.withColumn("json_text", F.when(~is_readable, F.col("json_text")))) as rows:
         unreadable = rows.where(~is_readable).select("object_key", "json_text", object_folder().alias("folder"))
         replace_partitions(unreadable, quarantine, "folder")
@@ -49,8 +50,8 @@ def compact_objects(
         return replace_partitions(readings, target, "event_date")
 
 
-def summarise_days(spark: SparkSession, objects: str, target: str, file_format: str = "parquet") -> DataFrame:
+def summarise_days(spark: SparkSession, objects: str, target: str, layout: str = "table") -> DataFrame:
     """Write the daily weather per city in one folder per day, replacing those days, and return the table."""
     require_apart(spark, objects, target)
-    readings = archive_readings(read_archive_objects(spark, objects, file_format))
+    readings = archive_readings(read_archive_objects(spark, objects, layout))
     return replace_partitions(daily_summary(readings), target, "event_date")

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanewatch.functions.clock import DAY, HOUR, period_start
+from vanewatch.functions.clock import DAY, HOUR, period_start, shifted
 from vanewatch.operators.observations import timed_readings
-from vanewatch.operators.windows import average_per_window, count_per_window
+from vanewatch.operators.windows import AVERAGE_WINDOW_S, COUNT_WINDOW_S, average_per_window, count_per_window
 from vanewatch.sources.files import Location
 from vanewatch.sources.messages import MessageStore
 from vanewatch.sources.serving import COUNT_SERIES, TEMP_SERIES, ServingStore
@@ -23,14 +23,14 @@ _PERIOD = "from_epoch_s"
 
 def backfill_counts(spark: SparkSession, source: MessageStore, serving: ServingStore, target: str) -> DataFrame:
     """Recount all retained messages and upsert the counts into a copy of the count series."""
-    series = WritableSeries(spark, target, "events", folder_seconds=DAY)
+    series = WritableSeries(spark, target, "events", COUNT_WINDOW_S, folder_seconds=DAY)
     series.start_from(serving.read(spark, COUNT_SERIES))
     return series.upsert(count_per_window(source.read(spark)))
 
 
 def backfill_temperatures(spark: SparkSession, source: MessageStore, serving: ServingStore, target: str) -> DataFrame:
     """Recompute minute averages from all retained messages and upsert them into a copy of the temperature series."""
-    series = WritableSeries(spark, target, "avg_temp_c", folder_seconds=HOUR)
+    series = WritableSeries(spark, target, "avg_temp_c", AVERAGE_WINDOW_S, folder_seconds=HOUR)
     series.start_from(serving.read(spark, TEMP_SERIES))
     return series.upsert(average_per_window(timed_readings(source.read(spark))))
 
@@ -42,13 +42,16 @@ class WritableSeries:
     spark: SparkSession
     path: str
     value: str
+    window_seconds: int
     folder_seconds: int
 
     def start_from(self, served: DataFrame) -> None:
         """Copy a served series, keeping each key's largest value. Does nothing if a copy was completed before."""
         copied = Location(self.spark, self.path) / "_copied"
         if not copied.exists():
-            rows = served.groupBy(*self._key(served)).agg(F.max(self.value).alias(self.value))
+            # A window is known by its start, whatever end was stored with it.
+            windows = served.withColumn("window_end", shifted("window_start", self.window_seconds))
+            rows = windows.groupBy(*self._key(windows)).agg(F.max(self.value).alias(self.value))
             replace_partitions(self._filed(rows).withColumn("action", F.lit("kept")), self.path, _PERIOD)
             copied.touch()
 

@@ -13,7 +13,10 @@ from vanewatch.streaming.series import serve_series
 def run_live_path(
     spark: SparkSession, responses: str, messages: MessageStore, quarantine: str, serving: ServingStore, progress: str
 ) -> DataFrame:
-    """From landed API responses through messages and closed minute averages to the ten hottest cities."""
+    """From landed API responses through messages and closed minute averages to the ten hottest cities.
+
+    Publishing comes before subscribing, so a Kafka topic needs the option `startingOffsets=earliest`.
+    """
     publish_responses(spark, responses, messages, quarantine, progress)
     serve_series(spark, messages, serving, progress, series=[TEMP_SERIES])
     # The last digits of a mean depend on the order in which it was summed, and must not decide a place.

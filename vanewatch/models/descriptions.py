@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vanewatch.functions.clock import DAY, shifted
 from vanewatch.functions.weather import plausible_metrics, tidy_description
-from vanewatch.operators.lookup import Lookup
+from vanewatch.operators.skew import Lookup
 from vanewatch.sources.workspace import stored
 
 # Cell sizes, finest first. A metric that is left out is ignored, so the last grid is a single cell.

@@ -1,48 +1,51 @@
 """Alerts on single readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanewatch.functions.clock import MINUTE
 from vanewatch.functions.weather import plausible_temperature
 from vanewatch.operators.climate import city_averages
-from vanewatch.operators.lookup import Lookup
+from vanewatch.operators.skew import Lookup
 from vanewatch.operators.timeline import Timeline
+from vanewatch.sources.workspace import stored
 
 JUMP_C = 5
 DEPARTURE_C = 10
 
 
-def temperature_jumps(readings: DataFrame, jump_c: float = JUMP_C, slice_seconds: int = MINUTE) -> DataFrame:
-    """Readings more than `jump_c` from their city's previous one. Readings need a city and a temperature.
+def temperature_jumps(readings: DataFrame, jump_c: float = JUMP_C) -> tuple[DataFrame, DataFrame]:
+    """The readings more than `jump_c` from their city's previous one, and each city's last reading to go on from.
 
-    Readings are taken delivery by delivery. One that is older than the city's newest so far is out of date: it raises
-    no alert and nothing is compared with it.
+    Readings need a city and a temperature, and are taken delivery by delivery. One that is older than the city's
+    newest so far is out of date: it raises no alert and nothing is compared with it.
     """
-    timeline = Timeline("city", "message_ts", ("delivery_no", "message_id"), slice_seconds, delivery="delivery_no")
-    steps = timeline.with_previous(readings).select(
-        "message_id",
-        "city",
-        "message_ts",
-        "temperature_c",
-        F.col("previous.message_ts").alias("previous_ts"),
-        F.col("previous.temperature_c").alias("previous_temp_c"),
+    previous_ts, previous_c = F.col("previous.message_ts"), F.col("previous.temperature_c")
+    is_outdated = F.col("message_ts") < previous_ts
+    is_jump = ~is_outdated & (F.abs(F.col("temperature_c") - previous_c) > jump_c)
+    timeline = Timeline("city", "message_ts", ("message_id",), delivery="delivery_no")
+    notable = stored(timeline.with_previous(readings).where(is_jump | F.col("is_last")))
+
+    def standing(name: str) -> Column:
+        return F.when(is_outdated, F.col("previous")[name]).otherwise(F.col(name)).alias(name)
+
+    before = previous_ts.alias("previous_ts"), previous_c.alias("previous_temp_c")
+    return (
+        notable.where(is_jump).select("message_id", "city", "message_ts", "temperature_c", *before),
+        notable.where("is_last").select("city", *map(standing, ["message_id", "message_ts", "temperature_c"])),
     )
-    is_current = F.col("message_ts") >= F.col("previous_ts")
-    return steps.where(is_current & (F.abs(F.col("temperature_c") - F.col("previous_temp_c")) > jump_c))
 
 
-def departures_from_normal(readings: DataFrame, archive: DataFrame, departure_c: float = DEPARTURE_C) -> DataFrame:
-    """Readings more than `departure_c` from their city's archived mean, as `warm` or `cold`.
+def city_normals(archive: DataFrame) -> Lookup:
+    """Each city's `normal_c`: the mean of its plausible archived temperatures."""
+    return Lookup(city_averages(archive.where(plausible_temperature())).withColumnRenamed("avg_temp_c", "normal_c"))
 
-    `readings` may be a stream. The normals are computed here, once, and not again for every micro-batch.
-    """
-    normals = city_averages(archive.where(plausible_temperature())).withColumnRenamed("avg_temp_c", "normal_c")
+
+def departures_from_normal(readings: DataFrame, normals: Lookup, departure_c: float = DEPARTURE_C) -> DataFrame:
+    """Readings more than `departure_c` from their city's normal, as `warm` or `cold`."""
     departure = F.col("temperature_c") - F.col("normal_c")
     direction = F.when(departure > 0, "warm").otherwise("cold")
     return (
-        Lookup(normals)
-        .attach(readings, ["city"], spread_by="message_id")
+        normals.attach(readings, ["city"], spread_by="message_id")
         .where(F.abs(departure) > departure_c)
         .select("message_id", "city", "message_ts", "temperature_c", "normal_c", direction.alias("direction"))
     )

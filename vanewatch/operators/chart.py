@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanewatch.operators.lookup import Lookup
+from vanewatch.operators.skew import Lookup
 from vanewatch.operators.numbering import explode_range, numbered
 from vanewatch.operators.series import CITY_MINUTES, points
 from vanewatch.sources.workspace import checkpointed

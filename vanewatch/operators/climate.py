@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vanewatch.functions.clock import DAY, HOUR, MICROS_PER_SECOND, second_of_day, seconds_between, utc_date
 from vanewatch.functions.weather import plausible_temperature, tidy_description
 from vanewatch.operators.numbering import numbered
+from vanewatch.operators.skew import Lookup
 from vanewatch.operators.timeline import Timeline
 
 METRIC_MEANS = {"temperature_c": "avg_temp_c", "humidity": "avg_humidity", "wind_speed": "avg_wind_speed"}
@@ -102,29 +103,20 @@ def daily_summary(readings: DataFrame) -> DataFrame:
 
 
 def daily_curve(readings: DataFrame, roster: DataFrame) -> DataFrame:
-    """Mean plausible temperature per city and local hour. Of places sharing a name, the lowest id gives the offset.
-
-    Readings are summed per second of the UTC day before the join, which serves any offset and leaves no city with
-    more than 86,400 rows.
-    """
-    offsets = roster.groupBy("city").agg(F.min_by("utc_offset_s", "city_id").alias("offset_s")).dropna()
-    seconds = (
-        readings.where(plausible_temperature())
-        .groupBy("city", second_of_day("event_time").alias("second"))
-        .agg(F.count("*").alias("rows"), F.sum("temperature_c").alias("temp_sum"))
-    )
-    local_hour = (F.pmod(F.col("second") + F.col("offset_s"), F.lit(DAY)) / HOUR).cast("int")
+    """Mean plausible temperature per city and local hour. Of places sharing a name, the lowest id gives the offset."""
+    offsets = Lookup(roster.groupBy("city").agg(F.min_by("utc_offset_s", "city_id").alias("offset_s")).dropna())
+    local_hour = (F.pmod(second_of_day("event_time") + F.col("offset_s"), F.lit(DAY)) / HOUR).cast("int")
     return (
-        seconds.join(offsets, "city")
+        offsets.attach(readings.where(plausible_temperature()), ["city"], spread_by="object_key")
         .groupBy("city", local_hour.alias("local_hour"))
-        .agg(F.sum("rows").alias("readings"), (F.sum("temp_sum") / F.sum("rows")).alias("avg_temp_c"))
+        .agg(F.count("*").alias("readings"), F.avg("temperature_c").alias("avg_temp_c"))
     )
 
 
-def spells(readings: DataFrame, slice_seconds: int = HOUR) -> DataFrame:
+def spells(readings: DataFrame) -> DataFrame:
     """Each city's history of conditions: one row from each change of description to the next, the last left open."""
     described = readings.where(F.col("weather_description").isNotNull())
-    runs = Timeline("city", "event_time", ("object_key",), slice_seconds).runs(described, "weather_description")
+    runs = Timeline("city", "event_time", ("object_key",)).runs(described, "weather_description")
     return runs.select(
         "city",
         F.col("run_no").alias("spell_no"),

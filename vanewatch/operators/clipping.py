@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanewatch.operators.lookup import Lookup
-from vanewatch.sources.workspace import checkpointed, stored
+from vanewatch.operators.skew import Lookup, split_large_groups
+from vanewatch.sources.workspace import stored
 
 # Keeps floating-point noise from deciding about a value that lies exactly on the limit.
 _TOLERANCE = 1e-9
@@ -13,28 +13,23 @@ _TOLERANCE = 1e-9
 _CITY_KEY = ["is_named", "name"]
 
 
-def clipped_averages(
-    observations: DataFrame, deviations: float = 3, passes: int = 10, most_packed: int = 100_000
-) -> DataFrame:
+def clipped_averages(observations: DataFrame, deviations: float = 3, passes: int = 10) -> DataFrame:
     """Each city's mean after discarding, up to `passes` times, values over `deviations` standard deviations out.
 
-    Equal values are counted first. A city with at most `most_packed` distinct ones is packed into one row and makes
+    Equal values are counted first. A city with at most `GROUP_ROWS` distinct ones is packed into one row and makes
     all its passes there. A city with more is never gathered: it takes one distributed aggregation per pass.
     """
     city = F.col("city")
-    values = checkpointed(
+    values = (
         observations.where(F.col("temperature_c").isNotNull())
         .groupBy(city.isNotNull(), F.coalesce(city, F.lit("")), "temperature_c")
         .count()
         .toDF(*_CITY_KEY, "value", "copies")
     )
-    sizes = values.groupBy(*_CITY_KEY).agg((F.count("*") > most_packed).alias("is_large"))
-    large_cities = Lookup(sizes.where("is_large"))
-    marked = large_cities.attach(values, _CITY_KEY, spread_by="value", how="left")
-
-    clipped = _clip_packed(marked.where(F.col("is_large").isNull()), deviations, passes)
-    if not large_cities.is_empty:
-        clipped = clipped.unionByName(_clip_spread(stored(marked.where("is_large")), deviations, passes))
+    small, large = split_large_groups(values, _CITY_KEY, spread_by="value")
+    clipped = _clip_packed(small, deviations, passes)
+    if large is not None:
+        clipped = clipped.unionByName(_clip_spread(stored(large), deviations, passes))
     return clipped.select(
         F.when(F.col("is_named"), F.col("name")).alias("city"),
         "kept",

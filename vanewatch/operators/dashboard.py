@@ -40,13 +40,14 @@ def hottest_cities(temps: DataFrame, limit: int = HOTTEST_CITIES, decimals: int
 
 def recent_counts(counts: DataFrame, limit: int = DEFAULT_ROWS) -> DataFrame:
     """The newest count rows, numbered in time order."""
-    newest_first = [F.desc("window_start"), F.desc("events")]
-    return first_rows(counts, limit, newest_first, shown_in=[F.asc("window_start"), F.asc("events")])
+    newest_first = [F.desc("window_start"), F.desc("events"), F.asc("window_end")]
+    oldest_first = [F.asc("window_start"), F.asc("events"), F.asc("window_end")]
+    return first_rows(counts, limit, newest_first, shown_in=oldest_first)
 
 
 def recent_temperatures(temps: DataFrame, limit: int = DEFAULT_ROWS) -> DataFrame:
     """The newest temperature rows of all cities together, numbered in time order."""
-    ties = [F.asc_nulls_last("city"), F.desc_nulls_last("avg_temp_c")]
+    ties = [F.asc_nulls_last("city"), F.desc_nulls_last("avg_temp_c"), F.asc("window_end")]
     return first_rows(temps, limit, [F.desc("window_start"), *ties], shown_in=[F.asc("window_start"), *ties])
 
 

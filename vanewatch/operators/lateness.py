@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanewatch.functions.clock import HOUR, period_end, period_start, seconds_between, shifted
-from vanewatch.operators.lookup import Lookup
+from vanewatch.operators.skew import Lookup
 from vanewatch.operators.observations import timed_readings, with_payload_fields
 from vanewatch.operators.windows import ALLOWED_LATENESS_S, AVERAGE_WINDOW_S, COUNT_WINDOW_S
 
@@ -111,6 +111,22 @@ def arrival_delays(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def clocks_ahead(messages: DataFrame, allowance_s: int = ALLOWED_LATENESS_S) -> DataFrame:
+    """Cities with messages timed after their own arrival. Only these payloads are parsed.
+
+    All cities share one watermark, so such a lead eats into everyone's allowance. A message `beyond_allowance` can
+    close windows that are still in progress.
+    """
+    lead = seconds_between("received_at", "message_ts")
+    early = with_payload_fields(messages.where(F.col("message_ts") > F.col("received_at")), ("city",))
+    return early.groupBy("city").agg(
+        F.count("*").alias("messages"),
+        F.max(lead).alias("largest_lead_s"),
+        F.count_if(lead > allowance_s).alias("beyond_allowance"),
+        F.max("received_at").alias("last_received_at"),
+    )
+
+
 def _with_clock(rows: DataFrame, messages: DataFrame) -> DataFrame:
     return stream_clock(messages).attach(rows, ["delivery_no"], spread_by="message_id")
 

@@ -54,8 +54,9 @@ def measurements(rows: DataFrame, fields: Sequence[str] = (), source: str = "pay
     return with_payload_fields(rows, (*MEASUREMENT_KEY, *fields), source).dropna(subset=list(MEASUREMENT_KEY))
 
 
-def newest_per_city(rows: DataFrame, order: Sequence[str] = ("message_ts", "message_id")) -> DataFrame:
-    """Each city's last row by `order`, whole. As an aggregate it is reduced in every task before the shuffle."""
+def newest_per_city(rows: DataFrame) -> DataFrame:
+    """Each city's newest message, whole. As an aggregate it is reduced in every task before the shuffle."""
+    order = ("message_ts", "message_id")
     row = F.struct(*order, *[name for name in rows.columns if name not in ("city", *order)])
     return rows.groupBy("city").agg(F.max(row).alias("newest")).select("city", "newest.*")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vanewatch.functions import weather
 from vanewatch.functions.clock import utc_date
-from vanewatch.functions.strict_json import is_kind, parse_documents
+from vanewatch.functions.strict_json import is_string, parse_documents
 from vanewatch.operators.observations import OBSERVATION_FIELDS, day_folder, object_folder, parse_archive_objects
 
 CLEAN = "clean"
@@ -15,7 +15,9 @@ QUARANTINE = "quarantine"
 
 ARCHIVE_CHECKS = ("incomplete", "bad_temperature", "bad_humidity", "bad_wind")
 
-_SECTIONS = ("sys", "main", "wind")
+_SCREENED_FIELDS = (
+    "name variant, weather variant, sys struct<country string>, main struct<temp double>, wind struct<speed string>"
+)
 
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+(?![-+.\deE])"
@@ -25,22 +27,21 @@ _NEXT_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}"|
 
 def with_defect(messages: DataFrame) -> DataFrame:
     """Add `reason`: the first thing that keeps a message from giving an observation, or null if nothing does."""
-    # Variants keep apart what typed fields would merge: an absent key, a JSON null and a value of the wrong type.
-    parsed = parse_documents(messages, "payload", ", ".join(f"{key} variant" for key in ("name", "weather", *_SECTIONS)))
-    document = F.col("document")
+    parsed = parse_documents(messages, "payload", _SCREENED_FIELDS)
+    document, keys = F.col("document"), F.json_object_keys(F.col("payload").cast("string"))
 
-    def is_not(value: Column, kind: str) -> Column:
-        return ~F.coalesce(is_kind(value, kind), F.lit(False))
+    def is_malformed(section: str) -> Column:
+        # An absent section is null as well. Only the few rows that have a null one are parsed again for their keys.
+        return document[section].isNull() & F.array_contains(keys, section)
 
-    sys, main, wind = (document[section] for section in _SECTIONS)
-    first_weather = F.try_variant_get(document["weather"], "$[0]", "variant")
+    first_weather = F.try_variant_get(document["weather"], "$[0]", "struct<description variant>")
     reason = (
         F.when(~F.col("is_json"), "not_json")
         .when(document.isNull(), "not_object")
-        .when(~is_kind(sys, "object") | ~is_kind(main, "object") | ~is_kind(wind, "object"), "bad_section")
-        .when(document["weather"].isNotNull() & is_not(first_weather, "object"), "bad_weather")
-        .when(is_not(document["name"], "string") | (document["name"].cast("string") == ""), "no_city")
-        .when(is_not(F.try_variant_get(main, "$.temp", "variant"), "number"), "no_temperature")
+        .when(is_malformed("sys") | is_malformed("main") | is_malformed("wind"), "bad_section")
+        .when(document["weather"].isNotNull() & first_weather.isNull(), "bad_weather")
+        .when(~is_string(document["name"]) | (document["name"].cast("string") == ""), "no_city")
+        .when(document["main"]["temp"].isNull(), "no_temperature")
     )
     return parsed.select(*messages.columns, reason.alias("reason"))
 

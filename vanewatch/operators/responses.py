@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanewatch.functions.clock import MINUTE
-from vanewatch.functions.strict_json import is_kind, parse_documents
+from vanewatch.functions.clock import MINUTE, period_start
+from vanewatch.functions.strict_json import is_string, parse_documents
 from vanewatch.operators.components import connected_components
 from vanewatch.operators.observations import with_payload_fields
 from vanewatch.operators.timeline import Timeline
@@ -70,10 +70,31 @@ def poll_health(responses: DataFrame) -> DataFrame:
     )
 
 
-def outages(responses: DataFrame, min_failures: int = 3, slice_seconds: int = MINUTE) -> DataFrame:
+def failure_bursts(responses: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Minutes in which at least `min_share` of all polls failed, which points to the provider and not to a city.
+
+    `usual_status` is the commonest status of the failures, the lowest on ties, and null if none got an answer.
+    """
+    failed, status = F.col("failed"), F.col("status_code")
+    by_status = (
+        classify_responses(responses)
+        .withColumn("failed", ~_outcome_is(ACCEPTED))
+        .groupBy(period_start("polled_at", MINUTE).alias("minute_start"), failed, status)
+        .agg(F.count("*").alias("rows"))
+    )
+    commonest = F.min(F.when(failed & status.isNotNull(), F.struct(-F.col("rows"), status)))
+    minutes = by_status.groupBy("minute_start").agg(
+        F.sum("rows").alias("polls"),
+        F.sum(F.when(failed, F.col("rows")).otherwise(0)).alias("failures"),
+        commonest["status_code"].alias("usual_status"),
+    )
+    return minutes.where(F.col("failures") >= min_share * F.col("polls"))
+
+
+def outages(responses: DataFrame, min_failures: int = 3) -> DataFrame:
     """Runs of consecutive failed polls per requested city. `recovered_at` is null while one still lasts."""
     polls = classify_responses(responses).withColumn("failed", ~_outcome_is(ACCEPTED))
-    runs = Timeline("city", "polled_at", ("response_id",), slice_seconds).runs(polls, "failed")
+    runs = Timeline("city", "polled_at", ("response_id",)).runs(polls, "failed")
     return runs.where(F.col("failed") & (F.col("length") >= min_failures)).select(
         F.col("response_id").alias("first_response_id"),
         "city",
@@ -84,7 +105,7 @@ def outages(responses: DataFrame, min_failures: int = 3, slice_seconds: int = MI
     )
 
 
-def last_known_temperatures(responses: DataFrame, slice_seconds: int = MINUTE) -> DataFrame:
+def last_known_temperatures(responses: DataFrame) -> DataFrame:
     """Each failed poll with the newest temperature accepted for its city up to that moment: an as-of join."""
     polls = (
         classify_responses(responses, ("temperature_c",))
@@ -92,7 +113,7 @@ def last_known_temperatures(responses: DataFrame, slice_seconds: int = MINUTE) -
         .where(F.col("failed") | F.col("temperature_c").isNotNull())
     )
     # Within one instant successes sort before failures, so they can stand in for them.
-    timeline = Timeline("city", "polled_at", ("failed", "response_id"), slice_seconds)
+    timeline = Timeline("city", "polled_at", ("failed", "response_id"))
     failures = timeline.with_previous(polls, among=~F.col("failed")).where("failed")
     return failures.select(
         "response_id",
@@ -108,9 +129,7 @@ def alias_groups(responses: DataFrame) -> DataFrame:
     """Names joined by chains of "asked for this, was answered with that", each group called by its first name."""
     answered = parse_documents(responses.where(F.col("status_code") == HTTP_OK), "body", "name variant")
     returned = F.col("document.name")
-    links = answered.where(is_kind(returned, "string")).select(
-        F.col("city").alias("a"), returned.cast("string").alias("b")
-    )
+    links = answered.where(is_string(returned)).select(F.col("city").alias("a"), returned.cast("string").alias("b"))
     names = checkpointed(connected_components(links.where(F.col("b") != "").distinct()))
     groups = names.groupBy("component").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
     return names.join(groups, "component").select(F.col("node").alias("name"), "group_name", "group_size")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanewatch.functions.clock import DAY, HOUR, MINUTE, minutes_between, period_number, period_start, shifted
-from vanewatch.operators.lookup import Lookup
+from vanewatch.operators.skew import Lookup
 from vanewatch.operators.numbering import explode_range
 from vanewatch.operators.timeline import Timeline, trailing
 from vanewatch.operators.windows import COUNT_WINDOW_S
@@ -35,7 +35,7 @@ def deduplicate(temps: DataFrame) -> DataFrame:
     """One row per minute and city, with how many `copies` were stored and whether they were `conflicting`."""
     value = F.col("avg_temp_c")
     partly_null = F.count(value).between(1, F.count("*") - 1)
-    return temps.groupBy("window_start", "window_end", "city").agg(
+    return temps.groupBy("window_start", shifted("window_start", MINUTE).alias("window_end"), "city").agg(
         F.max(value).alias("avg_temp_c"),
         F.count("*").alias("copies"),
         (partly_null | ~F.min(value).eqNullSafe(F.max(value))).alias("conflicting"),

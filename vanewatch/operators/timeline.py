@@ -1,34 +1,39 @@
-"""Order-dependent operations per key, without ever sending a whole key to one task.
+"""Order-dependent operations per key, without ever sending a large key to one task.
 
-A window partitioned by city sorts a busy city's entire history on one core. Here each key is cut into slices of
-time that are processed independently, and all that crosses a slice boundary is one summary row per slice.
+A window partitioned by city sorts a busy city's entire history on one core. Here such a key is cut into slices that
+are processed independently, and all that crosses a slice boundary is one summary row per slice.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanewatch.functions.clock import DAY, period_number, shifted
+from vanewatch.operators.skew import split_large_groups
+from vanewatch.session import GROUP_ROWS
+from vanewatch.sources.workspace import stored
+
+_SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class Timeline:
     """How the rows of each `key` are ordered: by `time`, then by `tie_breakers`.
 
-    Together these must identify a row. Rows with a null key or time belong to no timeline and are left out.
-    `slice_seconds` never changes a result; narrow it as the busiest key gets busier. For rows that come in numbered
-    deliveries, `delivery` names a column that goes before the time in the order.
+    Together these must identify a row. Rows with a null key or time belong to no timeline and are left out. For rows
+    that come in numbered deliveries, `delivery` names a column that goes before the time in the order.
+
+    Keys are counted, and those over `GROUP_ROWS` are cut into slices of that size, even within one instant. A series
+    whose spacing already bounds its rows gives `slice_seconds` instead and is cut by the calendar, without counting.
     """
 
     key: str
     time: str
     tie_breakers: tuple[str, ...] = ()
-    slice_seconds: int = DAY
     delivery: str | None = None
+    slice_seconds: int | None = None
 
     def with_previous(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """Add `position` (from 1 within the key), `is_last` and `previous`.
@@ -36,48 +41,72 @@ class Timeline:
         `previous` is the newest of the rows before this one as a struct, however far back, or null. With `among`,
         only rows that meet that condition can be the previous one.
         """
-        order = [self.time, *self.tie_breakers]
-        row = F.struct(*order, *[name for name in rows.columns if name not in (self.key, *order)])
-        candidate = row if among is None else F.when(among, row)
-        slice_order = [self.delivery, "_slice"] if self.delivery else ["_slice"]
-        slice_key = [self.key, *slice_order]
+        return self._in_parts(rows, lambda part: self._link(part, among).drop(_SLICE))
 
-        # Both branches below read every column of this shuffle, so Spark runs it, and the input, only once.
-        sliced = rows.withColumn("_slice", period_number(self.time, self.slice_seconds))
-        sliced = sliced.where(reduce(and_, [F.col(name).isNotNull() for name in slice_key])).repartition(*slice_key)
+    def runs(self, rows: DataFrame, label: str) -> DataFrame:
+        """One row per longest stretch of consecutive rows that agree on the column `label`.
 
-        slices = Window.partitionBy(self.key).orderBy(*slice_order)
-        earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-        handovers = (
-            sliced.groupBy(*slice_key)
-            .agg(F.count("*").alias("_rows"), F.max(candidate).alias("_final"))
-            .select(
-                *slice_key,
-                F.coalesce(F.sum("_rows").over(earlier_slices), F.lit(0)).alias("_rows_before"),
-                F.max("_final").over(earlier_slices).alias("_carried"),
-                F.when(F.lead("_slice").over(slices).isNull(), F.col("_rows")).alias("_last_row"),
-            )
+        Returns the key, label, time and tie-breakers of the run's first row, with `run_no` (from 1 within the key),
+        `length`, `last_time` and `next_time`, the start of the following run or null.
+        """
+        return self._in_parts(rows.select(self.key, *self._order, label), lambda part: self._runs(part, label))
+
+    @property
+    def _order(self) -> list[str]:
+        return [name for name in (self.delivery, self.time, *self.tie_breakers) if name]
+
+    def _in_parts(self, rows: DataFrame, operation: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply `operation` to the keys that stay whole and, with a slice number added, to those that are cut."""
+        rows = rows.where(F.col(self.key).isNotNull() & F.col(self.time).isNotNull())
+        if self.slice_seconds:
+            return operation(rows.withColumn(_SLICE, period_number(self.time, self.slice_seconds)))
+
+        small, large = split_large_groups(rows, [self.key], spread_by=self._order[-1])
+        if large is None:
+            return operation(small)
+        # Ids rise along a range sort. It is stored because its boundaries are sampled, and differ from run to run.
+        slice_no = F.expr(f"monotonically_increasing_id() div {GROUP_ROWS.of(rows.sparkSession)}")
+        sliced = stored(large.orderBy(self.key, *self._order).withColumn(_SLICE, slice_no))
+        return operation(small).unionByName(operation(sliced))
+
+    def _link(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+        newest_by = [self.time, *[name for name in self._order if name != self.time]]
+        row = F.struct(*newest_by, *[name for name in rows.columns if name not in (self.key, _SLICE, *newest_by)])
+        candidate = row if among is None else F.when(among, row)
+        if _SLICE in rows.columns:
+            return self._link_across_slices(rows, candidate)
+        return self._link_within(rows, [self.key], candidate)
+
+    def _link_within(self, rows: DataFrame, group: list[str], candidate: Column) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy(*self._order)
+        return rows.select(
+            "*",
+            F.row_number().over(in_order).cast("long").alias("position"),
+            F.lead(self.time).over(in_order).isNull().alias("is_last"),
+            F.max(candidate).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("previous"),
         )
 
-        in_slice = Window.partitionBy(*slice_key).orderBy(*order)
-        earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-        local = sliced.withColumns(
-            {"_row": F.row_number().over(in_slice), "_near": F.last(candidate, ignorenulls=True).over(earlier_rows)}
+    def _link_across_slices(self, rows: DataFrame, candidate: Column) -> DataFrame:
+        group = [self.key, _SLICE]
+        # Both sides of the join read every column of this shuffle under one filter, so Spark runs it only once.
+        shuffled = rows.where(F.col(self.key).isNotNull() & F.col(_SLICE).isNotNull()).repartition(*group)
+
+        slices = Window.partitionBy(self.key).orderBy(_SLICE)
+        earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+        handovers = shuffled.groupBy(*group).agg(
+            F.coalesce(F.sum(F.count("*")).over(earlier_slices), F.lit(0)).alias("_rows_before"),
+            F.lead(_SLICE).over(slices).isNull().alias("_is_last_slice"),
+            F.max(F.max(candidate)).over(earlier_slices).alias("_carried"),
         )
-        return local.join(handovers, slice_key).select(
+        linked = self._link_within(shuffled, group, candidate).join(handovers, group)
+        return linked.select(
             *rows.columns,
-            (F.col("_rows_before") + F.col("_row")).alias("position"),
-            F.col("_row").eqNullSafe(F.col("_last_row")).alias("is_last"),
-            F.greatest("_near", "_carried").alias("previous"),
+            (F.col("position") + F.col("_rows_before")).alias("position"),
+            (F.col("is_last") & F.col("_is_last_slice")).alias("is_last"),
+            F.greatest("previous", "_carried").alias("previous"),
         )
 
-    def runs(self, rows: DataFrame, label: str) -> DataFrame:
-        """One row per longest stretch of consecutive rows that agree on the column `label`.
-
-        Returns the key, label, time and tie-breakers of the run's first row, with `run_no` (from 1 within the key),
-        `length`, `last_time` and `next_time`, the start of the following run or null.
-        """
-        placed = self.with_previous(rows.select(self.key, self.time, *self.tie_breakers, label))
+    def _runs(self, rows: DataFrame, label: str) -> DataFrame:
         time, position, previous = F.col(self.time), F.col("position"), F.col("previous")
 
         # A boundary stands before each run and after a key's last row; two adjacent boundaries describe a run.
@@ -87,11 +116,13 @@ class Timeline:
         starts_run = previous.isNull() | ~previous[label].eqNullSafe(F.col(label))
         opening = F.when(starts_run, boundary(position, previous[self.time], opens=True))
         closing = F.when(F.col("is_last"), boundary(position + 1, time, opens=False))
-        boundaries = placed.where(starts_run | F.col("is_last")).select(
-            self.key, self.time, *self.tie_breakers, label, F.inline(F.array(opening, closing))
+        boundaries = (
+            self._link(rows)
+            .select(*rows.columns, F.inline(F.array(opening, closing)))
+            .where(F.col("_row_no").isNotNull())
         )
 
-        ends = replace(self, tie_breakers=("_row_no",)).with_previous(boundaries.where(F.col("_row_no").isNotNull()))
+        ends = replace(self, tie_breakers=("_row_no",))._link(boundaries)
         return ends.where(previous.isNotNull()).select(
             self.key,
             *[previous[name].alias(name) for name in (label, self.time, *self.tie_breakers)],
@@ -109,19 +140,19 @@ def trailing(
     aggregates: Mapping[str, Column],
     from_seconds_ago: int,
     to_seconds_ago: int = 0,
-    slice_seconds: int = DAY,
 ) -> DataFrame:
     """Add `aggregates` over each row's recent past: the same keys' rows in a span of time, both ends included.
 
-    Rows near the end of a slice are copied into the next one, where they feed its first spans and are then dropped.
+    For evenly spaced series, which are cut into days. Rows near the end of one are copied into the next, where they
+    feed its first spans and are then dropped.
     """
-    slice_seconds = max(slice_seconds, from_seconds_ago)
+    slice_seconds = max(DAY, from_seconds_ago)
     home = period_number(time, slice_seconds)
     reached = period_number(shifted(time, from_seconds_ago), slice_seconds)
-    span = Window.partitionBy(*keys, "_slice").orderBy("_second").rangeBetween(-from_seconds_ago, -to_seconds_ago)
+    span = Window.partitionBy(*keys, _SLICE).orderBy("_second").rangeBetween(-from_seconds_ago, -to_seconds_ago)
     return (
-        rows.select("*", F.unix_seconds(time).alias("_second"), F.explode(F.sequence(home, reached)).alias("_slice"))
+        rows.select("*", F.unix_seconds(time).alias("_second"), F.explode(F.sequence(home, reached)).alias(_SLICE))
         .withColumns({name: aggregate.over(span) for name, aggregate in aggregates.items()})
-        .where(F.col("_slice") == home)
-        .drop("_second", "_slice")
+        .where(F.col(_SLICE) == home)
+        .drop("_second", _SLICE)
     )

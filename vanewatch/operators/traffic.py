@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanewatch.functions.clock import HOUR, MINUTE, period_start
-from vanewatch.operators.observations import with_payload_fields
+from vanewatch.operators.observations import MEASUREMENT_KEY, measurements, with_payload_fields
 
 # 2**14 buckets: at most about 8 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -41,3 +41,15 @@ def busiest_cities(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
     named = with_payload_fields(messages, ("city",)).where(F.col("city").isNotNull())
     counts = named.groupBy("city").agg(F.count("*").alias("messages"))
     return counts.where(F.col("messages") / counts.agg(F.sum("messages")).scalar() >= min_share)
+
+
+def repeated_sends(messages: DataFrame) -> DataFrame:
+    """Per place, how many messages carried each measurement and the mean time from one measurement to the next."""
+    copies = measurements(messages).groupBy(*MEASUREMENT_KEY).agg(F.count("*").alias("copies"))
+    measured_at = F.col("measured_epoch_s").cast("double")
+    return copies.groupBy("provider_id").agg(
+        F.sum("copies").alias("messages"),
+        F.count("*").alias("measurements"),
+        F.avg("copies").alias("copies_per_measurement"),
+        F.try_divide(F.max(measured_at) - F.min(measured_at), F.count("*") - 1).alias("update_interval_s"),
+    )

@@ -13,7 +13,7 @@ from vanewatch.sources.tables import read_table
 FEATURED_CITIES = ("Aabrenor", "Oskavel", "Tirrowen")
 
 _TOP_TEN = "top_ten AS (SELECT * FROM latest ORDER BY avg_temp_c DESC, city LIMIT 10)"
-_RECENT_COUNTS = "recent_counts AS (SELECT * FROM counts ORDER BY window_start DESC, events DESC LIMIT 300)"
+_RECENT_COUNTS = "recent_counts AS (FROM counts ORDER BY window_start DESC, events DESC, window_end LIMIT 300)"
 
 # `grid`: every minute and city of a relation `known`, with the pair's own value and the nearest before and after it.
 _GRID = """
@@ -71,7 +71,7 @@ def recent_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECENT_EVENT_WINDOWS_SQL = f"""
 WITH {COUNTS}, {_RECENT_COUNTS}
-SELECT row_number() OVER (ORDER BY window_start, events)::INTEGER AS position, * FROM recent_counts"""
+SELECT row_number() OVER (ORDER BY window_start, events, window_end)::INTEGER AS position, * FROM recent_counts"""
 
 
 def recent_city_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,8 @@ def recent_city_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECENT_CITY_TEMPERATURES_SQL = f"""
 WITH {TEMPS}
-SELECT row_number() OVER (ORDER BY window_start, city, avg_temp_c DESC)::INTEGER AS position, * FROM recent"""
+SELECT row_number() OVER (ORDER BY window_start, city, avg_temp_c DESC, window_end)::INTEGER AS position, *
+FROM recent"""
 
 
 def latest_temperature_per_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,22 @@ SELECT city, count(*) AS polls, count(*) FILTER (outcome = 'accepted') AS accept
 FROM responses GROUP BY city"""
 
 
+def poll_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which at least half of all polls failed, as when the quota runs out, with the usual status."""
+    return responses.failure_bursts(read_table(spark, data_dir, "api_responses"))
+
+
+POLL_FAILURE_BURSTS_SQL = f"""
+WITH {RESPONSES},
+polls AS (
+  SELECT time_bucket(INTERVAL 1 MINUTE, polled_at) AS minute_start, outcome <> 'accepted' AS failed, status_code,
+         count(*) OVER (PARTITION BY minute_start, failed, status_code) AS votes
+  FROM responses)
+SELECT minute_start, count(*) AS polls, count(*) FILTER (failed) AS failures,
+       any_value(status_code ORDER BY votes DESC, status_code) FILTER (failed) AS usual_status
+FROM polls GROUP BY minute_start HAVING 2 * failures >= count(*)"""
+
+
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of at least three failed polls of a city, and when each ended."""
     return responses.outages(read_table(spark, data_dir, "api_responses"))

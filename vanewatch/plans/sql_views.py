@@ -75,7 +75,7 @@ latest AS (
   SELECT city, CASE WHEN avg_temp_c IS NOT NULL THEN window_start END AS window_start, avg_temp_c FROM temps
   QUALIFY row_number() OVER (
     PARTITION BY city ORDER BY avg_temp_c IS NULL, temps.window_start DESC, avg_temp_c DESC) = 1),
-recent AS (SELECT * FROM temps ORDER BY window_start DESC, city, avg_temp_c DESC LIMIT 300)"""
+recent AS (SELECT * FROM temps ORDER BY window_start DESC, city, avg_temp_c DESC, window_end LIMIT 300)"""
 
 # `places` with the latest value of their name, and `neighbours`, the ordered pairs of different places within 50 km.
 PLACES = f"""{TEMPS},

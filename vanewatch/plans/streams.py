@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanewatch import schemas
 from vanewatch.plans.sql_views import CLOCKED, MESSAGES, RESPONSES
 from vanewatch.sources.messages import retained_messages
 from vanewatch.sources.serving import COUNT_SERIES, DATABASE_TABLES, TEMP_SERIES, ServingFolder
-from vanewatch.sources.tables import read_files, read_table, table_path
+from vanewatch.sources.tables import read_table, table_path
 from vanewatch.sources.workspace import Workspace
 from vanewatch.streaming import alerts, city_tables, measurements
 from vanewatch.streaming.replay import replay_deliveries
@@ -212,7 +211,7 @@ def stream_departure_from_normal(spark: SparkSession, data_dir: str) -> DataFram
     work = Workspace(spark, "departures")
     archive = table_path(data_dir, "flat_observations")
     alerts.alert_on_departures(spark, archive, retained_messages(data_dir), work / "alerts", work / "progress")
-    return read_files(spark, work / "alerts", schemas.DEPARTURE_ALERTS)
+    return alerts.read_departure_alerts(spark, work / "alerts")
 
 
 STREAM_DEPARTURE_FROM_NORMAL_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vanewatch.jobs.series import count_active_cities
 from vanewatch.operators import lateness, windows
 from vanewatch.operators.observations import timed_readings
-from vanewatch.operators.traffic import busiest_cities
+from vanewatch.operators.traffic import busiest_cities, repeated_sends
 from vanewatch.plans.sql_views import CLOCKED, MESSAGES
 from vanewatch.sources.messages import retained_messages
 from vanewatch.sources.tables import read_table
@@ -82,6 +82,19 @@ FROM settings LEFT JOIN clocked
 GROUP BY window_s, allowance_s"""
 
 
+def sender_clocks_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities whose senders' clocks run ahead, which moves the shared watermark and makes others late."""
+    return lateness.clocks_ahead(read_table(spark, data_dir, "raw_messages"))
+
+
+SENDER_CLOCKS_AHEAD_SQL = f"""
+WITH {MESSAGES}
+SELECT city, count(*) AS messages, max(lead_s) AS largest_lead_s, count(*) FILTER (lead_s > 120) AS beyond_allowance,
+       max(received_at) AS last_received_at
+FROM (SELECT *, date_diff('microsecond', received_at, message_ts) / 1e6 AS lead_s FROM messages)
+WHERE lead_s > 0 GROUP BY city"""
+
+
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail delay between a message's event time and its arrival, hour by hour."""
     return lateness.arrival_delays(read_table(spark, data_dir, "raw_messages"))
@@ -101,3 +114,16 @@ FREQUENT_CITIES_SQL = f"""
 WITH {MESSAGES}
 SELECT city, count(*) AS messages FROM messages WHERE city IS NOT NULL
 GROUP BY city HAVING 100 * count(*) >= (SELECT count(city) FROM messages)"""
+
+
+def polling_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each place's measurements are sent again, and how often they change, to tune the polling interval."""
+    return repeated_sends(read_table(spark, data_dir, "raw_messages"))
+
+
+POLLING_REDUNDANCY_SQL = f"""
+WITH {MESSAGES}
+SELECT provider_id, count(*) AS messages, count(DISTINCT measured_epoch_s) AS measurements,
+       count(*) / measurements AS copies_per_measurement,
+       (max(measured_epoch_s) - min(measured_epoch_s)) / nullif(measurements - 1, 0) AS update_interval_s
+FROM messages WHERE provider_id IS NOT NULL AND measured_epoch_s IS NOT NULL GROUP BY provider_id"""

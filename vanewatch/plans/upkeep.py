@@ -50,9 +50,9 @@ def deduplicate_temp_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEDUPLICATE_TEMP_SERIES_SQL = f"""
 WITH {TEMPS}
-SELECT window_start, window_end, city, max(avg_temp_c) AS avg_temp_c, count(*) AS copies,
-       count(DISTINCT [temps.avg_temp_c]) > 1 AS conflicting
-FROM temps GROUP BY window_start, window_end, city"""
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, city, max(avg_temp_c) AS avg_temp_c,
+       count(*) AS copies, count(DISTINCT [temps.avg_temp_c]) > 1 AS conflicting
+FROM temps GROUP BY window_start, city"""
 
 
 def downsample_temp_series(spark: SparkSession, data_dir: str) -> DataFrame:

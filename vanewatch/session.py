@@ -1,11 +1,30 @@
-"""Session helpers."""
+"""The Spark session and the library's own settings on it."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
+class Limit:
+    """A size at which operators change their plan. Set it like any Spark setting, under `key`."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# The largest table that is sent to every executor.
+BROADCAST_BYTES = Limit("spark.vanewatch.broadcastBytes", 64 * 1024 * 1024)
+
+# The most rows of one key that are processed together. A busier key is shared among tasks.
+GROUP_ROWS = Limit("spark.vanewatch.groupRows", 100_000)
+
+
 def open_session(name: str = "vanewatch") -> SparkSession:
     """The running session, or a new one that prints times in UTC. Master and connectors are left to `spark-submit`."""
     settings = {"spark.sql.session.timeZone": "UTC", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}

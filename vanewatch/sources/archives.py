@@ -25,16 +25,30 @@ def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path, schemas.STAMPED_OBSERVATIONS, "json")
 
 
-def read_archive_objects(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """An archive of single JSON objects, as rows of `schemas.ARCHIVE_OBJECTS`.
-
-    With `json`, `path` is the root of a tree that holds one object per file. With `parquet` it is a table that
-    already lists the objects' keys and texts.
-    """
-    if file_format != "json":
-        return read_files(spark, path, schemas.ARCHIVE_OBJECTS, file_format)
+def read_archive_objects(spark: SparkSession, path: str, layout: str = "table") -> DataFrame:
+    """A dated JSON archive as unparsed rows of `schemas.ARCHIVE_OBJECTS`. `layout` is one of `OBJECT_LAYOUTS`."""
+    return OBJECT_LAYOUTS[layout](spark, path)
+
+
+def _objects_in_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table that lists the objects' keys and texts."""
+    return read_files(spark, path, schemas.ARCHIVE_OBJECTS)
+
+
+def _objects_in_lines(spark: SparkSession, path: str) -> DataFrame:
+    """What `json_archive_sink` writes. A line too damaged to name its key goes by the name of its file."""
+    file_key = F.regexp_extract(F.col("_metadata.file_path"), r"year=[^/]*/month=[^/]*/day=[^/]*/[^/]*$", 0)
+    object_key = F.coalesce(F.get_json_object("value", "$.object_key"), file_key)
+    return spark.read.text(path).select(object_key.alias("object_key"), F.col("value").alias("json_text"))
+
+
+def _objects_in_files(spark: SparkSession, path: str) -> DataFrame:
+    """A tree of folders with one object per file, whose path below the root is its key."""
     root = Location(spark, path).qualified().rstrip("/") + "/"
     files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.json").load(path)
     return files.select(
         F.substr("path", F.lit(len(root) + 1)).alias("object_key"), F.col("content").cast("string").alias("json_text")
     )
+
+
+OBJECT_LAYOUTS = {"table": _objects_in_table, "lines": _objects_in_lines, "files": _objects_in_files}

@@ -45,13 +45,6 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_scratch_folder(self, label: str) -> "Location":
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        scratch = self / f"{label}-{uuid.uuid4().hex}"
-        scratch.make_folder()
-        self._files.deleteOnExit(scratch._path)
-        return scratch
-
     def touch(self) -> None:
         """Create an empty marker file."""
         self._files.createNewFile(self._path)
@@ -59,3 +52,16 @@ class Location:
     def move_to(self, target: "Location") -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
+
+
+class ScratchFolder(Location):
+    """A new, uniquely named folder under `parent`. It lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, posixpath.join(parent, f"{label}-{uuid.uuid4().hex}"))
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)

@@ -3,14 +3,17 @@
 import posixpath
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vanewatch.session import runs_locally
-from vanewatch.sources.files import Location
+from vanewatch.sources.files import ScratchFolder
 from vanewatch.sources.tables import create_table
 
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without and use a temporary one."""
@@ -26,14 +29,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """A new folder for one run, which lasts as long as the application. `workspace / "name"` is a path inside it."""
+    """A new folder for one run; `workspace / "name"` is a path inside it.
+
+    It lasts as long as the application, since results are read lazily, or to the end of a `with` block.
+    """
 
     def __init__(self, spark: SparkSession, label: str):
-        self.folder = Location(spark, shared_folder(spark)).make_scratch_folder(label).uri
+        self._scratch = ScratchFolder(spark, shared_folder(spark), label)
+        self.folder = self._scratch.uri
 
     def __truediv__(self, name: str) -> str:
         return posixpath.join(self.folder, name)
 
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self._scratch.remove()
+
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, so that several readers share the result."""
@@ -44,10 +57,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to a scratch table and read them back.
 
-    Loops use this instead of `checkpointed`: a table gives the planner its true size, whereas a checkpoint inherits
-    an estimate that multiplies with every join before it.
+    Unlike a checkpoint, a table is read column by column and tells the planner its true size, which suits large
+    results and loops.
     """
-    return create_table(rows, Workspace(rows.sparkSession, "table") / "rows")
+    workspace = Workspace(rows.sparkSession, "table")
+    if cleanup := _CLEANUP.get():
+        cleanup.enter_context(workspace)
+    return create_table(rows, workspace / "rows")
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables `stored` within the block at its end, so that a stream does not pile them up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield
 
 
 @contextmanager

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanewatch import schemas
-from vanewatch.operators.alerts import DEPARTURE_C, JUMP_C, departures_from_normal, temperature_jumps
-from vanewatch.operators.observations import newest_per_city, timed_readings
+from vanewatch.operators.alerts import DEPARTURE_C, JUMP_C, city_normals, departures_from_normal, temperature_jumps
+from vanewatch.operators.observations import timed_readings
 from vanewatch.sources.archives import read_parquet_archive
 from vanewatch.sources.batch_tables import BatchLog, VersionedTable
 from vanewatch.sources.messages import MessageStore
-from vanewatch.sources.tables import parquet_sink
-from vanewatch.sources.workspace import cached
+from vanewatch.sources.workspace import short_lived_tables
 from vanewatch.streaming.runner import run_streams
 
 # Below every 32-bit delivery number, so a remembered reading comes before all that arrive.
@@ -38,11 +37,12 @@ def alert_on_jumps(
     def process(arrived: DataFrame, batch_id: int) -> None:
         def alert_and_remember(remembered: DataFrame) -> DataFrame:
             readings = arrived.unionByName(remembered.withColumn("delivery_no", F.lit(_REMEMBERED)))
+            jumps, to_remember = temperature_jumps(readings, jump_c)
             # Alerts go first: once the memory has moved on, a retry skips this batch.
-            alerts.append(temperature_jumps(readings, jump_c), batch_id)
-            return newest_per_city(readings, ("message_ts", "delivery_no", "message_id")).drop("delivery_no")
+            alerts.append(jumps, batch_id)
+            return to_remember
 
-        with cached(arrived):
+        with short_lived_tables():
             last_readings.revise(batch_id, alert_and_remember)
 
     usable = timed_readings(source.stream(spark)).dropna(subset=["city", "temperature_c"])
@@ -64,6 +64,16 @@ def alert_on_departures(
     departure_c: float = DEPARTURE_C,
 ) -> None:
     """Alert on messages far from their city's mean in the columnar archive. A restart picks up newer means."""
+    alerts = BatchLog(spark, target, schemas.DEPARTURE_ALERTS)
+    normals = city_normals(read_parquet_archive(spark, archive))
+
+    def process(arrived: DataFrame, batch_id: int) -> None:
+        alerts.append(departures_from_normal(arrived, normals, departure_c), batch_id)
+
     readings = timed_readings(source.stream(spark))
-    departures = departures_from_normal(readings, read_parquet_archive(spark, archive), departure_c)
-    run_streams(spark, {"departures": parquet_sink(departures, target)}, progress, every)
+    run_streams(spark, {"departures": readings.writeStream.foreachBatch(process)}, progress, every)
+
+
+def read_departure_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """The table kept by `alert_on_departures`."""
+    return BatchLog(spark, target, schemas.DEPARTURE_ALERTS).read()

@@ -18,18 +18,25 @@ _FEWEST_ROWS = 10_000
 def replay_deliveries(messages: DataFrame, most_steps: int | None = None) -> Iterator[MessageFolder]:
     """Land one delivery after another in a new folder, yielding that folder after each. Run the job in the loop.
 
-    With `most_steps`, the last step lands all deliveries that remain. An empty table still gives one step.
+    With `most_steps`, the last step lands all deliveries that remain. An empty table still gives one step. The folder
+    is a copy of the messages, removed when the loop ends.
     """
     spark = messages.sparkSession
-    workspace = Workspace(spark, "replay")
-    waiting, landed = Location(spark, workspace / "waiting"), Location(spark, workspace / "landed")
-    rows_per_file = max(messages.count() // (_FILES_PER_CORE * spark.sparkContext.defaultParallelism), _FEWEST_ROWS)
-    messages.write.option("maxRecordsPerFile", rows_per_file).partitionBy("delivery_no").parquet(waiting.uri)
-    landed.make_folder()
-
-    deliveries = sorted(waiting.names(f"{_FOLDER_PREFIX}*"), key=lambda name: int(name.removeprefix(_FOLDER_PREFIX)))
-    singly = max(min(most_steps or len(deliveries), len(deliveries)) - 1, 0)
-    for step in [*([name] for name in deliveries[:singly]), deliveries[singly:]]:
-        for name in step:
-            (waiting / name).move_to(landed / name)
-        yield MessageFolder(landed.uri)
+    with Workspace(spark, "replay") as workspace:
+        waiting, landed = Location(spark, workspace / "waiting"), Location(spark, workspace / "landed")
+        deliveries = _write_deliveries(messages, waiting)
+        landed.make_folder()
+        singly = max(min(most_steps or len(deliveries), len(deliveries)) - 1, 0)
+        for step in [*([name] for name in deliveries[:singly]), deliveries[singly:]]:
+            for name in step:
+                (waiting / name).move_to(landed / name)
+            yield MessageFolder(landed.uri)
+
+
+def _write_deliveries(messages: DataFrame, folder: Location) -> list[str]:
+    """Write one subfolder per delivery and return their names in order."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = max(messages.count() // (_FILES_PER_CORE * cores), _FEWEST_ROWS)
+    writer = messages.write.option("maxRecordsPerFile", rows_per_file).option("parquet.enable.dictionary", "false")
+    writer.parquet(folder.uri, partitionBy="delivery_no")
+    return sorted(folder.names(f"{_FOLDER_PREFIX}*"), key=lambda name: int(name.removeprefix(_FOLDER_PREFIX)))
