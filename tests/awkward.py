@@ -114,7 +114,8 @@ def _messages(random: Random) -> list[tuple]:
         late_s = random.choice([0] * 8 + [600, 4_000])
         time = at(-70 + 28 * step, 10 * random.randrange(190) - late_s + random.choice([0, 0, 0, 9.999]))
         content = random.choice([None, b'{"name": "\xff"}']) if random.random() < 0.02 else _body(random).encode()
-        rows.append((message_id, delivery, time, time + timedelta(seconds=random.choice([-2, 0, 0.000006, 75])), content))
+        delay = timedelta(seconds=random.choice([-2, 0, 0.000006, 75]))
+        rows.append((message_id, delivery, time, time + delay, content))
     return rows
 
 
@@ -136,13 +137,15 @@ def _objects(random: Random) -> list[tuple]:
     fields = ["city", "country", "temperature_c", "humidity", "wind_speed", "weather_description"]
     odd_times = ["2024-02-30T00:00:00+00:00", "2024-01-01T24:00:00+00:00", "2024-01-01T00:00:60+00:00", None, 5]
     odd_times += ["2024-01-01T00:00:00Z", "2024-01-01T00:00:00.123+00:00", "2024-01-01T00:00:00+00:00\n"]
-    odd_fields = [{"city": 7}, {"humidity": 55.5}, {"temperature_c": "1"}, *[{"event_time": time} for time in odd_times]]
+    odd_fields = [{"city": 7}, {"humidity": 55.5}, {"temperature_c": "1"}]
+    odd_fields += [{"event_time": time} for time in odd_times]
     rows = []
     for number in range(700):
         time = at(20 * random.randrange(-72, 144), random.choice([0, 0, -0.000001]))
         content = dict(zip(fields, _observation(random), strict=True)) | {"event_time": f"{time.isoformat()}+00:00"}
         content |= random.choice(odd_fields) if random.random() < 0.1 else {}
-        folder = random.choice(["", "stray/"]) if number % 50 == 0 else f"{time + timedelta(seconds=1):year=%Y/month=%m/day=%d/}"
+        filed_at = time + timedelta(seconds=1)
+        folder = random.choice(["", "stray/"]) if number % 50 == 0 else f"{filed_at:year=%Y/month=%m/day=%d/}"
         rows.append((f"{folder}{number}.json", random.choice(ODD_JSON) if number % 23 == 0 else json.dumps(content)))
     return rows
 

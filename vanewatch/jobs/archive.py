@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vanewatch.functions.clock import utc_date
 from vanewatch.operators.climate import city_averages, daily_summary
-from vanewatch.operators.observations import OBSERVATION_FIELDS, archive_readings, object_folder, parse_archive_objects
+from vanewatch.operators.observations import OBSERVATION_FIELDS, archive_readings, filed_date, parse_archive_objects
 from vanewatch.operators.quality import CLEAN, QUARANTINE, check_report, with_failed_checks
 from vanewatch.sources.archives import read_archive_objects, read_parquet_archive
 from vanewatch.sources.tables import replace_partitions, replace_table, require_apart
@@ -34,16 +34,16 @@ def compact_objects(
 ) -> DataFrame:
     """Compact small JSON objects into typed Parquet with one folder per day, and return that table.
 
-    Unreadable objects go to the quarantine with their key and text. A rerun replaces the days, and the quarantined
-    source folders, that its input covers. Give it whole days, with the folder after them: an object stamped just
-    before midnight can be filed there.
+    Unreadable objects go to the quarantine with their key and text, by the day they were filed under. A rerun
+    replaces the days that its input covers, so give it whole days: an object stamped just before midnight can be
+    filed under the next.
     """
     require_apart(spark, objects, target, quarantine)
     is_readable = F.col("event_time").isNotNull()
     parsed = parse_archive_objects(read_archive_objects(spark, objects, layout))
     with cached(parsed.withColumn("json_text", F.when(~is_readable, F.col("json_text")))) as rows:
-        unreadable = rows.where(~is_readable).select("object_key", "json_text", object_folder().alias("folder"))
-        replace_partitions(unreadable, quarantine, "folder")
+        unreadable = rows.where(~is_readable).select("object_key", "json_text", filed_date().alias("filed_date"))
+        replace_partitions(unreadable, quarantine, "filed_date")
         readings = rows.where(is_readable).select(
             "object_key", "event_time", utc_date("event_time").alias("event_date"), *OBSERVATION_FIELDS
         )

@@ -15,8 +15,8 @@ from vanewatch.operators.windows import AVERAGE_WINDOW_S, COUNT_WINDOW_S, averag
 from vanewatch.sources.files import Location
 from vanewatch.sources.messages import MessageStore
 from vanewatch.sources.serving import COUNT_SERIES, TEMP_SERIES, ServingStore
-from vanewatch.sources.tables import read_files, replace_partitions
-from vanewatch.sources.workspace import checkpointed
+from vanewatch.sources.tables import read_partitions, replace_partitions
+from vanewatch.sources.workspace import stored
 
 _PERIOD = "from_epoch_s"
 
@@ -37,7 +37,7 @@ def backfill_temperatures(spark: SparkSession, source: MessageStore, serving: Se
 
 @dataclass(frozen=True)
 class WritableSeries:
-    """A series with one row per key, the key being every column but `value`."""
+    """A series with one row per key, the key being every column but `value` and `action`."""
 
     spark: SparkSession
     path: str
@@ -60,23 +60,21 @@ class WritableSeries:
 
         Only the folders that `recomputed` touches are read and rewritten.
         """
-        fresh = checkpointed(self._filed(recomputed))
-        folders = [row[_PERIOD] for row in fresh.select(_PERIOD).distinct().collect()]
-        table = read_files(self.spark, self.path, fresh.withColumn("action", F.lit("")).schema)
+        fresh = stored(self._filed(recomputed)).withColumn("action", F.lit(None).cast("string"))
 
         # Stacking and grouping is a full outer join in one shuffle, and one in which a null city matches itself.
         is_fresh, stored_action = F.col("action").isNull(), F.max("action")
         action = F.when(~F.bool_or(is_fresh), stored_action).when(stored_action.isin("kept", "updated"), "updated")
         merged = (
-            table.where(F.col(_PERIOD).isin(folders))
-            .unionByName(fresh, allowMissingColumns=True)
+            read_partitions(self.path, _PERIOD, touched_by=fresh)
+            .unionByName(fresh)
             .groupBy(*self._key(fresh))
             .agg(F.max_by(self.value, is_fresh).alias(self.value), action.otherwise("inserted").alias("action"))
         )
         return replace_partitions(merged, self.path, _PERIOD).drop(_PERIOD)
 
     def _key(self, rows: DataFrame) -> list[str]:
-        return [name for name in rows.columns if name != self.value]
+        return [name for name in rows.columns if name not in (self.value, "action")]
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_PERIOD, F.unix_seconds(period_start("window_start", self.folder_seconds)))

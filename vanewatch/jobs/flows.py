@@ -23,7 +23,9 @@ def run_live_path(
     return hottest_cities(serving.read(spark, TEMP_SERIES), decimals=6)
 
 
-def run_archive_path(spark: SparkSession, source: MessageStore, archive: str, snapshot: str, progress: str) -> DataFrame:
+def run_archive_path(
+    spark: SparkSession, source: MessageStore, archive: str, snapshot: str, progress: str
+) -> DataFrame:
     """From messages through the columnar archive to a rebuilt city snapshot."""
     archive_as_parquet(spark, source, archive, progress)
     return rebuild_snapshot(spark, archive, snapshot)

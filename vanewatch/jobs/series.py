@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vanewatch.functions.clock import utc_date
 from vanewatch.operators.series import deduplicate, downsample
-from vanewatch.operators.traffic import active_cities, minute_sketches
+from vanewatch.operators.traffic import active_cities, merge_sketches, minute_sketches
+from vanewatch.sources.files import Location
 from vanewatch.sources.messages import MessageStore
 from vanewatch.sources.serving import TEMP_SERIES, ServingStore
-from vanewatch.sources.tables import create_table, replace_partitions
+from vanewatch.sources.tables import create_table, read_partitions, replace_partitions
+from vanewatch.sources.workspace import stored
 
 
 def write_deduplicated(spark: SparkSession, serving: ServingStore, target: str) -> DataFrame:
@@ -23,7 +25,10 @@ def write_downsampled(spark: SparkSession, serving: ServingStore, target: str, r
 def count_active_cities(spark: SparkSession, source: MessageStore, sketches: str) -> DataFrame:
     """Store a small sketch of each minute's cities, and estimate distinct cities from all sketches stored so far.
 
-    Sketches are kept by day, so days whose messages have expired still count.
+    New sketches are merged into the stored ones, so minutes whose messages have since expired still count.
     """
     by_day = minute_sketches(source.read(spark)).withColumn("minute_date", utc_date("minute_start"))
+    if Location(spark, sketches).exists():
+        fresh = stored(by_day)
+        by_day = merge_sketches(fresh.unionByName(read_partitions(sketches, "minute_date", touched_by=fresh)))
     return active_cities(replace_partitions(by_day, sketches, "minute_date"))

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanewatch.operators.skew import Lookup
 from vanewatch.operators.numbering import explode_range, numbered
 from vanewatch.operators.series import CITY_MINUTES, points
+from vanewatch.operators.skew import Lookup
 from vanewatch.sources.workspace import checkpointed
 
 OBSERVED = "observed"
@@ -35,7 +35,8 @@ def fill_grid(temps: DataFrame) -> DataFrame:
     stretches = linked.select("city", F.inline(F.array(before, _stretch(here, here, value, OBSERVED), after)))
 
     cells = explode_range(stretches, "minute_no", F.col("first"), F.col("last"))
-    return calendar.attach(cells, ["minute_no"], spread_by="city").select("window_start", "city", "avg_temp_c", "origin")
+    dated = calendar.attach(cells, ["minute_no"], spread_by="city")
+    return dated.select("window_start", "city", "avg_temp_c", "origin")
 
 
 def fill_recent(recent: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vanewatch.functions.clock import DAY, HOUR, MICROS_PER_SECOND, second_of_day, seconds_between, utc_date
 from vanewatch.functions.weather import plausible_temperature, tidy_description
 from vanewatch.operators.numbering import numbered
-from vanewatch.operators.skew import Lookup
+from vanewatch.operators.skew import Lookup, never_null, with_group_figures
 from vanewatch.operators.timeline import Timeline
 
 METRIC_MEANS = {"temperature_c": "avg_temp_c", "humidity": "avg_humidity", "wind_speed": "avg_wind_speed"}
@@ -43,10 +43,9 @@ def metric_rollup(observations: DataFrame) -> DataFrame:
         parts |= {f"{metric}_sum": F.sum(metric), f"{metric}_count": F.count(metric)}
     cities = observations.groupBy("country", "city").agg(*[part.alias(name) for name, part in parts.items()])
 
-    figures = [
-        F.coalesce(F.sum("observations"), F.lit(0)).alias("observations"),
-        *[F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(mean) for name, mean in METRIC_MEANS.items()],
-    ]
+    figures = [F.coalesce(F.sum("observations"), F.lit(0)).alias("observations")]
+    for metric, mean in METRIC_MEANS.items():
+        figures.append(F.try_divide(F.sum(f"{metric}_sum"), F.sum(f"{metric}_count")).alias(mean))
     level = F.when(F.grouping("city") == 0, "city").otherwise("country").alias("level")
     grouped = cities.groupingSets([["country", "city"], ["country"]], "country", "city").agg(level, *figures)
     # Unlike an empty grouping set, a plain aggregate gives its row for an empty archive too.
@@ -65,10 +64,9 @@ def prevailing_conditions(observations: DataFrame) -> DataFrame:
     described = observations.select("city", tidy_description().alias("description")).dropna(subset=["description"])
     counts = described.groupBy("city", "description").agg(F.count("*").alias("observations"))
     ranked, _ = numbered(counts, "city", F.desc("observations"), "description")
-    cities = ranked.groupBy(F.col("city").alias("of_city")).agg(
-        F.sum("observations").alias("total"), F.min("position").alias("first_position")
-    )
-    return ranked.join(cities, F.col("city").eqNullSafe(F.col("of_city"))).select(
+    of_city = {"total": F.sum("observations"), "first_position": F.min("position")}
+    keyed = ranked.withColumn("city_key", never_null("city"))
+    return with_group_figures(keyed, "city_key", spread_by="description", **of_city).select(
         "city",
         "description",
         "observations",

@@ -3,15 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanewatch.operators.skew import Lookup, split_large_groups
+from vanewatch.operators.skew import Lookup, never_null, split_large_groups, with_group_figures
 from vanewatch.sources.workspace import stored
 
 # Keeps floating-point noise from deciding about a value that lies exactly on the limit.
 _TOLERANCE = 1e-9
 
-# Join columns under which the null city matches itself.
-_CITY_KEY = ["is_named", "name"]
-
 
 def clipped_averages(observations: DataFrame, deviations: float = 3, passes: int = 10) -> DataFrame:
     """Each city's mean after discarding, up to `passes` times, values over `deviations` standard deviations out.
@@ -19,26 +16,22 @@ def clipped_averages(observations: DataFrame, deviations: float = 3, passes: int
     Equal values are counted first. A city with at most `GROUP_ROWS` distinct ones is packed into one row and makes
     all its passes there. A city with more is never gathered: it takes one distributed aggregation per pass.
     """
-    city = F.col("city")
     values = (
         observations.where(F.col("temperature_c").isNotNull())
-        .groupBy(city.isNotNull(), F.coalesce(city, F.lit("")), "temperature_c")
-        .count()
-        .toDF(*_CITY_KEY, "value", "copies")
+        .groupBy("city", F.col("temperature_c").alias("value"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("city_key", never_null("city"))
     )
-    small, large = split_large_groups(values, _CITY_KEY, spread_by="value")
+    small, large = split_large_groups(values, "city_key")
     clipped = _clip_packed(small, deviations, passes)
     if large is not None:
         clipped = clipped.unionByName(_clip_spread(stored(large), deviations, passes))
-    return clipped.select(
-        F.when(F.col("is_named"), F.col("name")).alias("city"),
-        "kept",
-        (F.col("total") - F.col("kept")).alias("discarded"),
-        F.col("mean").alias("avg_temp_c"),
-    )
+    discarded = F.col("total") - F.col("kept")
+    return clipped.select("city", "kept", discarded.alias("discarded"), F.col("mean").alias("avg_temp_c"))
 
 
 def _clip_packed(values: DataFrame, deviations: float, passes: int) -> DataFrame:
+    """Fold each city's list of values over the passes, leaving it alone once a pass has removed nothing."""
     nothing = _moments(F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0))
 
     def next_state(state: Column, _pass: Column) -> Column:
@@ -50,27 +43,26 @@ def _clip_packed(values: DataFrame, deviations: float, passes: int) -> DataFrame
         after_pass = _state(F.aggregate(entries, nothing, _with_entry, near_values), F.size(entries))
         return F.when(F.size(entries) == state["size_before"], state).otherwise(after_pass)
 
-    packed = values.groupBy(*_CITY_KEY).agg(
+    packed = values.groupBy("city").agg(
         F.collect_list(F.struct("value", "copies")).alias("entries"), F.sum("copies").alias("total")
     )
     final = F.aggregate(F.array_repeat(F.lit(0), passes), _state(F.col("entries"), F.lit(-1)), next_state)
     moments = F.aggregate(final["entries"], nothing, _with_entry)
-    return packed.withColumn("moments", moments).select(*_CITY_KEY, "total", "moments.kept", "moments.mean")
+    return packed.withColumn("moments", moments).select("city", "total", "moments.kept", "moments.mean")
 
 
 def _clip_spread(values: DataFrame, deviations: float, passes: int) -> DataFrame:
     """What a city keeps is always an interval, so a pass only narrows two limits and the values stay where they are."""
     value, copies, mean = F.col("value"), F.col("copies"), F.col("mean")
     # Moments are taken about a middle value, which keeps their squares small and the variance precise.
-    totals = values.groupBy(*_CITY_KEY).agg(F.sum(copies).alias("total"), F.percentile_approx(value, 0.5).alias("middle"))
+    kept = with_group_figures(values, "city_key", "value", total=F.sum(copies), middle=F.percentile_approx(value, 0.5))
     offset = value - F.col("middle")
     mean_offset = F.sum(copies * offset) / F.sum(copies)
     variance = F.greatest(F.sum(copies * offset * offset) / F.sum(copies) - mean_offset * mean_offset, F.lit(0.0))
 
-    kept = Lookup(totals).attach(values, _CITY_KEY, spread_by="value")
     for passes_made in range(passes + 1):
         summary = Lookup(
-            kept.groupBy(*_CITY_KEY, "total", "middle").agg(
+            kept.groupBy("city_key", "city", "total", "middle").agg(
                 F.sum(copies).alias("kept"),
                 (F.col("middle") + mean_offset).alias("mean"),
                 _reach(variance, deviations).alias("reach"),
@@ -82,8 +74,8 @@ def _clip_spread(values: DataFrame, deviations: float, passes: int) -> DataFrame
         if passes_made == passes or summary.table.where(has_outliers).isEmpty():
             break
         in_limits = value.between(F.col("lowest"), F.col("highest")) & (F.abs(value - mean) <= F.col("reach"))
-        kept = summary.attach(values, _CITY_KEY, spread_by="value").where(in_limits)
-    return summary.table.select(*_CITY_KEY, "total", "kept", "mean")
+        kept = summary.attach(values.drop("city"), ["city_key"], spread_by="value").where(in_limits)
+    return summary.table.select("city", "total", "kept", "mean")
 
 
 def _reach(variance: Column, deviations: float) -> Column:

@@ -46,9 +46,14 @@ def recent_counts(counts: DataFrame, limit: int = DEFAULT_ROWS) -> DataFrame:
 
 
 def recent_temperatures(temps: DataFrame, limit: int = DEFAULT_ROWS) -> DataFrame:
-    """The newest temperature rows of all cities together, numbered in time order."""
+    """The newest temperature rows of all cities together, numbered in time order.
+
+    The time column alone tells how far back they reach, and the scan of the other columns skips what is older.
+    """
+    start = F.col("window_start")
+    oldest_needed = temps.select(start).orderBy(start.desc()).limit(limit).agg(F.min(start)).scalar()
     ties = [F.asc_nulls_last("city"), F.desc_nulls_last("avg_temp_c"), F.asc("window_end")]
-    return first_rows(temps, limit, [F.desc("window_start"), *ties], shown_in=[F.asc("window_start"), *ties])
+    return first_rows(temps.where(start >= oldest_needed), limit, [start.desc(), *ties], shown_in=[start.asc(), *ties])
 
 
 def headline_figures(counts: DataFrame, temps: DataFrame) -> DataFrame:
@@ -83,30 +88,40 @@ class Dashboard:
         panels = _stack(
             figures.unpivot([], figures.columns, "panel", "value"),
             _panel("recent_events", traffic),
-            _panel("cities", temps.select("city").distinct()),
-            self.temperature_panels(temps).withColumnRenamed("avg_temp_c", "value"),
+            _with_city_choices(self._panels_of_all_cities(temps)).where((F.col("panel") == "cities") | self._is_shown),
         )
         return panels.select("panel", "window_start", "city", "value")
 
     def temperature_panels(self, temps: DataFrame) -> DataFrame:
         """The three panels that follow the city filter, as rows of `(panel, window_start, city, avg_temp_c)`."""
-        panels = _stack(
-            _panel("recent_temps", recent_temperatures(temps, self.limit).select("window_start", "city", "avg_temp_c")),
-            _panel("latest", latest_per_city(temps).select("city", "avg_temp_c")),
-            _panel("top_ten", hottest_cities(temps).select("city", "avg_temp_c")),
-        )
-        return self._selected(panels)
+        return self._panels_of_all_cities(temps).where(self._is_shown)
 
     def chart(self, temps: DataFrame) -> DataFrame:
         """The recent temperature rows as a filled grid of minutes and cities. Older rows never feed the fill."""
-        return fill_recent(self._selected(recent_temperatures(temps, self.limit)))
+        return fill_recent(recent_temperatures(temps, self.limit).where(self._is_shown))
 
     def wide_chart(self, temps: DataFrame) -> DataFrame:
         """`chart` with one column per city. It has no more cities than `limit`."""
         return wide_chart(self.chart(temps), most_cities=self.limit)
 
-    def _selected(self, rows: DataFrame) -> DataFrame:
-        return rows if self.city is None else rows.where(F.col("city") == self.city)
+    @property
+    def _is_shown(self) -> Column:
+        return F.lit(True) if self.city is None else F.col("city") == self.city
+
+    def _panels_of_all_cities(self, temps: DataFrame) -> DataFrame:
+        return _stack(
+            _panel("recent_temps", recent_temperatures(temps, self.limit).select("window_start", "city", "avg_temp_c")),
+            _panel("latest", latest_per_city(temps).select("city", "avg_temp_c")),
+            _panel("top_ten", hottest_cities(temps).select("city", "avg_temp_c")),
+        )
+
+
+def _with_city_choices(panels: DataFrame) -> DataFrame:
+    """Add the panel `cities`. Every city has one `latest` row, which spares a scan of the series."""
+    panel = F.col("panel")
+    shown_in = F.when(panel == "latest", F.array(panel, F.lit("cities"))).otherwise(F.array(panel))
+    value = F.when(panel != "cities", F.col("avg_temp_c"))
+    return panels.withColumn("panel", F.explode(shown_in)).select(panel, "window_start", "city", value.alias("value"))
 
 
 def _hottest_first(decimals: int | None = None) -> list[Column]:

@@ -14,6 +14,7 @@ from vanewatch.functions import geo
 from vanewatch.operators.components import connected_components
 from vanewatch.operators.series import latest_per_city
 from vanewatch.operators.series_checks import STALE_AFTER_MINUTES, minutes_behind
+from vanewatch.operators.skew import Lookup, with_group_figures
 from vanewatch.sources.tables import create_table, read_files
 from vanewatch.sources.workspace import Workspace, checkpointed
 
@@ -25,7 +26,7 @@ def located_places(roster: DataFrame, temps: DataFrame) -> DataFrame:
     places = roster.dropna(subset=["latitude", "longitude"]).select(
         "city_id", "city", geo.position("latitude", "longitude").alias("site")
     )
-    return places.join(latest_per_city(temps), "city", "left")
+    return Lookup(latest_per_city(temps)).attach(places, ["city"], spread_by="city_id", how="left")
 
 
 def nearby(seekers: DataFrame, others: DataFrame, straight_km: float, tile_rows: int = 256) -> DataFrame:
@@ -80,7 +81,8 @@ def compare_with_neighbours(
 
     median = F.when(neighbours % 2 == 1, without_own(0)).when(neighbours > 0, (without_own(0) + without_own(1)) / 2)
     suspect = (neighbours >= 2) & (F.abs(value - median) > tolerance_c)
-    return places.join(middles, "site").select(
+    compared = Lookup(middles).attach(places, ["site"], spread_by="city_id")
+    return compared.select(
         "city_id", "city", value, neighbours, median.alias("neighbour_median_c"), suspect.alias("suspect")
     )
 
@@ -109,11 +111,10 @@ def regions_above(
     )
     components = connected_components(linked.select(F.to_json("block"), F.to_json("b")).toDF("a", "b").distinct())
 
-    members = checkpointed(places.withColumn("node", F.to_json("block")).join(components, "node"))
-    regions = members.groupBy("component").agg(
-        F.min("city_id").alias("region_id"), F.count("*").alias("region_size"), F.max("avg_temp_c").alias("region_max_c")
-    )
-    return members.select("city_id", "city", "component").join(regions, "component").drop("component")
+    members = Lookup(components).attach(places.withColumn("node", F.to_json("block")), ["node"], spread_by="city_id")
+    of_region = {"region_id": F.min("city_id"), "region_size": F.count("*"), "region_max_c": F.max("avg_temp_c")}
+    regions = with_group_figures(members, "component", spread_by="city_id", **of_region)
+    return regions.select("city_id", "city", *of_region)
 
 
 def spread_temperatures(
@@ -141,7 +142,8 @@ def spread_temperatures(
         sites = waiting.join(donors.groupBy("site").agg(mean.alias("mean_c")), "site", "left")
 
     history = read_files(roster.sparkSession, steps.folder, sites.withColumn("step", F.lit(0)).schema)
-    return places.join(history.where(has_mean & (F.col("step") > 0)), "site", "left").select(
+    filled = Lookup(history.where(has_mean & (F.col("step") > 0)))
+    return filled.attach(places, ["site"], spread_by="city_id", how="left").select(
         "city_id",
         "city",
         F.coalesce(own, "mean_c").alias("temperature_c"),

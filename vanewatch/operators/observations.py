@@ -17,8 +17,7 @@ PAYLOAD_FIELDS = {
     "temperature_c": ("main", "temp", "double"),
     "humidity": ("main", "humidity", "int"),
     "wind_speed": ("wind", "speed", "double"),
-    # Read as a variant so that an odd second element cannot void the first.
-    "weather_description": (None, "weather", "variant"),
+    "weather_description": (None, "weather", "array<struct<description string>>"),
     "provider_id": (None, "id", "bigint"),
     "measured_epoch_s": (None, "dt", "bigint"),
     "api_message": (None, "message", "string"),
@@ -35,7 +34,7 @@ OBJECT_NAME_PREFIX = "processed_weather_"
 def with_payload_fields(rows: DataFrame, fields: Sequence[str], source: str = "payload") -> DataFrame:
     """Add `is_json` and the named `PAYLOAD_FIELDS`. Only these are converted; the parser skips over the rest."""
     parsed = parse_documents(rows, source, _payload_schema(fields))
-    return parsed.withColumns({name: _payload_value(name) for name in fields}).drop("document")
+    return parsed.withColumns({name: _payload_value(name, source) for name in fields}).drop("document")
 
 
 def flatten_observations(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -86,6 +85,13 @@ def object_folder() -> Column:
     return F.regexp_extract("object_key", r"(?s)\A(.*)/", 1)
 
 
+def filed_date() -> Column:
+    """The day under which an archived object is filed; null if its key does not name one."""
+    day_in_key = r"(?s)\Ayear=(\d{4})/month=(\d\d)/day=(\d\d)/.*"
+    iso_date = F.regexp_replace("object_key", day_in_key, "$1-$2-$3")
+    return F.when(F.col("object_key").rlike(day_in_key), iso_date.try_cast("date"))
+
+
 def parse_archive_objects(objects: DataFrame) -> DataFrame:
     """Every archived object with its fields. `event_time` is null where the object is unreadable."""
     parsed = parse_documents(objects, "json_text", f"{schemas.OBSERVATIONS}, event_time string")
@@ -115,7 +121,12 @@ def _payload_schema(fields: Sequence[str]) -> str:
     return ", ".join(top_level + [f"{section} struct<{', '.join(keys)}>" for section, keys in sections.items()])
 
 
-def _payload_value(name: str) -> Column:
+def _payload_value(name: str, source: str) -> Column:
     section, key, _ = PAYLOAD_FIELDS[name]
-    value = F.col("document")[section][key] if section else F.col("document")[key]
-    return F.try_variant_get(value, "$[0].description", "string") if name == "weather_description" else value
+    document = F.col("document")
+    value = document[section][key] if section else document[key]
+    if name != "weather_description":
+        return value
+    # One element that is no object voids the whole list, so the few objects without a list get a second look.
+    second_look = F.get_json_object(F.col(source).cast("string"), f"$.{key}[0].description")
+    return F.when(value.isNotNull(), F.get(value, 0)["description"]).when(document.isNotNull(), second_look)

@@ -105,7 +105,7 @@ def folder_audit(objects: DataFrame) -> DataFrame:
 
 
 def _blank_values(text: Column) -> Column:
-    """JSON with every string value as `"0"` and every number as `0`. Only well-formed values change: junk stays junk."""
+    """JSON with every string value as `"0"` and every number as `0`. Malformed values stay, so junk stays junk."""
     return F.regexp_replace(text, _NEXT_VALUE, r"$1$2\0$2")
 
 

@@ -9,6 +9,7 @@ from vanewatch.functions.clock import MINUTE, period_start
 from vanewatch.functions.strict_json import is_string, parse_documents
 from vanewatch.operators.components import connected_components
 from vanewatch.operators.observations import with_payload_fields
+from vanewatch.operators.skew import with_group_figures
 from vanewatch.operators.timeline import Timeline
 from vanewatch.sources.workspace import checkpointed
 
@@ -48,9 +49,8 @@ def rejections(responses: DataFrame) -> DataFrame:
         F.coalesce("error_text", F.lit("invalid JSON body"))
     )
     failed = classify_responses(responses, ("api_message",)).where(~_outcome_is(ACCEPTED))
-    return failed.select(
-        "response_id", "polled_at", "city", "status_code", F.col("outcome").alias("error_kind"), message.alias("message")
-    )
+    explanation = F.col("outcome").alias("error_kind"), message.alias("message")
+    return failed.select("response_id", "polled_at", "city", "status_code", *explanation)
 
 
 def poll_health(responses: DataFrame) -> DataFrame:
@@ -131,8 +131,9 @@ def alias_groups(responses: DataFrame) -> DataFrame:
     returned = F.col("document.name")
     links = answered.where(is_string(returned)).select(F.col("city").alias("a"), returned.cast("string").alias("b"))
     names = checkpointed(connected_components(links.where(F.col("b") != "").distinct()))
-    groups = names.groupBy("component").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
-    return names.join(groups, "component").select(F.col("node").alias("name"), "group_name", "group_size")
+    of_group = {"group_name": F.min("node"), "group_size": F.count("*")}
+    grouped = with_group_figures(names, "component", spread_by="node", **of_group)
+    return grouped.select(F.col("node").alias("name"), *of_group)
 
 
 def _outcome_is(outcome: str) -> Column:

@@ -3,21 +3,21 @@
 Sizes are measured, never assumed. The limits in `session` decide which plan runs and never change a result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from vanewatch.session import BROADCAST_BYTES, GROUP_ROWS
 from vanewatch.sources.workspace import checkpointed, stored
 
-# Any further key holds less than one in this many rows, and is joined without salt.
-_BUSIEST_KEYS = 10_000
+# The most keys that are singled out by name. Any further key holds less than one in this many rows.
+BUSIEST_KEYS = 10_000
 
 _WORD = 8
 
 
 class Lookup:
-    """A table of scalar columns with few rows per key, computed and measured once, to be joined onto large tables.
+    """A table with few rows per key, computed and measured once, to be joined onto large tables.
 
     Up to `BROADCAST_BYTES` it is broadcast and the large side is never shuffled. Beyond that both sides are shuffled,
     and the busy keys of the large side are salted into shares of about `GROUP_ROWS` rows.
@@ -25,40 +25,63 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self.table = checkpointed(table)
-        self._is_broadcast = _size_in_bytes(self.table) <= BROADCAST_BYTES.of(table.sparkSession)
+        size = self.table.agg(F.sum(_bytes_in_memory(F.struct(*table.columns), table.schema))).first()[0] or 0
+        self._is_broadcast = size <= BROADCAST_BYTES.of(table.sparkSession)
 
     def attach(self, rows: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
         """Join the table onto `rows`. `spread_by` names a column of `rows` that varies within a key."""
         if self._is_broadcast:
             return rows.join(F.broadcast(self.table), keys, how)
-        busy, shares = F.broadcast(_busy_keys(rows, keys)), F.coalesce("_shares", F.lit(1))
+
+        group_rows = GROUP_ROWS.of(rows.sparkSession)
+        busy = F.broadcast(checkpointed(_busiest_keys(rows, keys, group_rows)))
+        shares = F.coalesce(F.ceil(F.col("_rows") / group_rows), F.lit(1))
         copies = self.table.join(busy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
         salted = rows.join(busy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares))
-        return salted.drop("_shares").join(copies.drop("_shares").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        return salted.drop("_rows").join(copies.drop("_rows").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def split_large_groups(rows: DataFrame, keys: list[str], spread_by: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that one task can take, and the rows of larger groups if there are any.
+def with_group_figures(rows: DataFrame, key: str, spread_by: str, **figures: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but without gathering the group in one task.
 
-    `rows` is computed once. Its `keys` must not be null.
+    `rows` is read twice. Its `key` must not be null.
+    """
+    groups = rows.groupBy(key).agg(*[figure.alias(name) for name, figure in figures.items()])
+    return Lookup(groups).attach(rows, [key], spread_by)
+
+
+def split_large_groups(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """Rows whose group one task can take, and the other rows if there are any. No group is in both parts.
+
+    `rows` is computed once. Its `key` must not be null. When large groups are too many to name, every group is
+    treated as large.
     """
     rows = stored(rows)
-    large_keys = rows.groupBy(*keys).count().where(F.col("count") > GROUP_ROWS.of(rows.sparkSession)).drop("count")
-    if large_keys.isEmpty():
+    large_keys = [row[key] for row in _busiest_keys(rows, [key], GROUP_ROWS.of(rows.sparkSession)).collect()]
+    if not large_keys:
         return rows, None
-    large = Lookup(large_keys)
-    return large.attach(rows, keys, spread_by, "left_anti"), large.attach(rows, keys, spread_by, "left_semi")
+    is_large = F.col(key).isin(large_keys) if len(large_keys) < BUSIEST_KEYS else F.lit(True)
+    return rows.where(~is_large), rows.where(is_large)
+
+
+def never_null(name: str) -> Column:
+    """A text column as a key under which null matches itself and nothing else."""
+    return F.coalesce(F.concat(F.lit("="), name), F.lit(""))
 
 
-def _busy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    shares = F.ceil(F.count("*") / GROUP_ROWS.of(rows.sparkSession)).alias("_shares")
-    busy = rows.groupBy(*keys).agg(shares).where(F.col("_shares") > 1)
-    return checkpointed(busy.orderBy(F.desc("_shares")).limit(_BUSIEST_KEYS))
+def _busiest_keys(rows: DataFrame, keys: list[str], over_rows: int) -> DataFrame:
+    busy = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > over_rows)
+    return busy.orderBy(F.desc("_rows")).limit(BUSIEST_KEYS)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    row_bytes = F.lit(_WORD * (len(table.columns) + 1))
-    for column in table.schema:
-        if isinstance(column.dataType, StringType | BinaryType):
-            row_bytes += F.coalesce(F.octet_length(column.name), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
+    """About what a value takes in a broadcast table: one word, and its content if that does not fit there."""
+    word = F.lit(_WORD).cast("long")
+    match data_type:
+        case StringType() | BinaryType():
+            return word + F.coalesce(F.octet_length(value), F.lit(0))
+        case StructType():
+            return sum((_bytes_in_memory(value[part.name], part.dataType) for part in data_type), start=word)
+        case ArrayType(elementType=element):
+            return F.coalesce(F.aggregate(value, word, lambda size, item: size + _bytes_in_memory(item, element)), word)
+    return word

@@ -61,7 +61,7 @@ class Timeline:
         if self.slice_seconds:
             return operation(rows.withColumn(_SLICE, period_number(self.time, self.slice_seconds)))
 
-        small, large = split_large_groups(rows, [self.key], spread_by=self._order[-1])
+        small, large = split_large_groups(rows, self.key)
         if large is None:
             return operation(small)
         # Ids rise along a range sort. It is stored because its boundaries are sampled, and differ from run to run.

@@ -21,6 +21,12 @@ def minute_sketches(messages: DataFrame) -> DataFrame:
     )
 
 
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One row for minutes that were sketched several times: all cities ever seen, and the fullest count."""
+    minute = [name for name in sketches.columns if name not in ("messages", "sketch")]
+    return sketches.groupBy(*minute).agg(F.max("messages").alias("messages"), F.hll_union_agg("sketch").alias("sketch"))
+
+
 def active_cities(sketches: DataFrame) -> DataFrame:
     """Estimated distinct cities per `minute`, per `hour` and over `all` time, by merging `minute_sketches`."""
     figures = (

@@ -8,7 +8,8 @@ def _number(path: str) -> str:
 
 
 def _integer(path: str, sql_type: str) -> str:
-    return f"CASE WHEN json_type(doc, '{path}') IN ('BIGINT', 'UBIGINT') THEN try_cast(doc ->> '{path}' AS {sql_type}) END"
+    is_integer = f"json_type(doc, '{path}') IN ('BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_integer} THEN try_cast(doc ->> '{path}' AS {sql_type}) END"
 
 
 def _valid_json(text: str) -> str:

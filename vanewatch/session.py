@@ -22,19 +22,27 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.vanewatch.broadcastBytes", 64 * 1024 * 1024)
 
 # The most rows of one key that are processed together. A busier key is shared among tasks.
-GROUP_ROWS = Limit("spark.vanewatch.groupRows", 100_000)
+GROUP_ROWS = Limit("spark.vanewatch.groupRows", 200_000)
+
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression doubles the time a micro-batch spends building its plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run unattended; their history is in the event log.
+    "spark.ui.enabled": "false",
+}
 
 
 def open_session(name: str = "vanewatch") -> SparkSession:
-    """The running session, or a new one that prints times in UTC. Master and connectors are left to `spark-submit`."""
-    settings = {"spark.sql.session.timeZone": "UTC", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    return SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    """The running session, or a new one with `SESSION_SETTINGS`. Master and connectors are left to `spark-submit`."""
+    builder = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether every task runs on this machine."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager

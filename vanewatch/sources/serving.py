@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from vanewatch import schemas
 from vanewatch.sources.tables import parquet_sink, read_table, table_path
+from vanewatch.sources.workspace import cached
 
 COUNT_SERIES = "count_series"
 TEMP_SERIES = "temp_series"
@@ -37,8 +39,9 @@ class ServingFolder:
 class ServingDatabase:
     """Serving tables behind JDBC. `options` are Spark's JDBC options, credentials included.
 
-    Appends happen at least once: a retried micro-batch can store a window twice. The series operators take one
-    value per window and city, so such copies never change a chart.
+    A micro-batch that is repeated after a restart adds only the rows that are missing. A task that is lost just after
+    its commit can still store a window twice; the series operators take one value per window and city, so such copies
+    never change a chart.
     """
 
     url: str = field(repr=False)
@@ -47,20 +50,41 @@ class ServingDatabase:
 
     def read(self, spark: SparkSession, series: str) -> DataFrame:
         """The stored series, fetched over several connections that each take a stretch of time."""
-        table = spark.read.format("jdbc").options(**self._stretches(spark, series) | self._table_options(series)).load()
-        declared = StructType.fromDDL(schemas.TABLES[series])
-        return table.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in declared])
+        return self._scan(spark, series, self._stretches(spark, series))
 
     def sink(self, windows: DataFrame, series: str) -> DataStreamWriter:
         """Append each window when it closes, creating the table if it is missing."""
-
-        def append(closed: DataFrame, _batch_id: int) -> None:
-            closed.write.format("jdbc").options(**self._table_options(series)).mode("append").save()
-
-        return windows.writeStream.outputMode("append").foreachBatch(append)
+        # Only the first micro-batch after a start can have been stored before.
+        appenders = chain([self.append_missing], repeat(self.append))
+        return windows.writeStream.outputMode("append").foreachBatch(lambda rows, _id: next(appenders)(rows, series))
+
+    def append(self, windows: DataFrame, series: str) -> None:
+        """Add rows to a series, creating its table if it is missing."""
+        # Left to itself Spark would meet the limit on connections by running the aggregation in that few tasks.
+        writer = windows.repartition(self.connections).write.format("jdbc")
+        writer.options(**self._table_options(series)).mode("append").save()
+
+    def append_missing(self, windows: DataFrame, series: str) -> None:
+        """Add the rows whose window and city are not stored yet. Only their stretch of time is fetched to compare."""
+        self.append(windows.limit(0), series)
+        with cached(windows):
+            oldest, newest = windows.agg(F.min("window_start"), F.max("window_start")).first()
+            if oldest is None:
+                return
+            key = [name for name in ("window_start", "city") if name in windows.columns]
+            in_stretch = F.col("window_start").between(oldest.astimezone(), newest.astimezone())
+            present = self._scan(windows.sparkSession, series).where(in_stretch)
+            is_same = [windows[name].eqNullSafe(present[name]) for name in key]
+            self.append(windows.join(present, is_same, "left_anti"), series)
+
+    def _scan(self, spark: SparkSession, series: str, cuts: Mapping[str, str] | None = None) -> DataFrame:
+        table = spark.read.format("jdbc").options(**{**(cuts or {}), **self._table_options(series)}).load()
+        declared = StructType.fromDDL(schemas.TABLES[series])
+        return table.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in declared])
 
     def _table_options(self, series: str) -> dict[str, str]:
-        return {"url": self.url, "dbtable": DATABASE_TABLES[series], **self.options}
+        table = {"url": self.url, "dbtable": DATABASE_TABLES[series], "numPartitions": str(self.connections)}
+        return {**table, **self.options}
 
     def _stretches(self, spark: SparkSession, series: str) -> dict[str, str]:
         """Options that divide a scan by time. They only place the cuts; rows beyond the bounds are still read."""
@@ -68,10 +92,7 @@ class ServingDatabase:
         extent = f"SELECT MIN({time}) AS oldest, MAX({time}) AS newest FROM {DATABASE_TABLES[series]}"
         bounds = spark.read.format("jdbc").options(url=self.url, query=extent, **self.options).load()
         oldest, newest = bounds.select([F.col(name).cast("string") for name in bounds.columns]).first()
-        if oldest is None:
-            return {}
-        cuts = {"lowerBound": oldest, "upperBound": newest, "numPartitions": str(self.connections)}
-        return {"partitionColumn": "window_start", **cuts}
+        return {"partitionColumn": "window_start", "lowerBound": oldest, "upperBound": newest} if oldest else {}
 
 
 ServingStore = ServingFolder | ServingDatabase

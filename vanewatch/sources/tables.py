@@ -4,6 +4,7 @@ import posixpath
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -70,7 +71,11 @@ def create_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace a Parquet table as a whole and return it as read back."""
+    """Replace a Parquet table as a whole and return it as read back. Refuses a path that holds anything else."""
+    target = Location(rows.sparkSession, path)
+    own_prefixes = ("_", ".", f"{partition_by}=" if partition_by else "part-")
+    if target.is_file() or not all(name.startswith(own_prefixes) for name in target.names("*")):
+        raise ValueError(f"{path} holds something other than an earlier result of this job")
     rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return read_files(rows.sparkSession, path, rows.schema)
 
@@ -85,6 +90,12 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     return read_files(rows.sparkSession, path, rows.schema)
 
 
+def read_partitions(path: str, column: str, touched_by: DataFrame) -> DataFrame:
+    """The stored rows in the folders that `touched_by` would be written to. The table has the same columns."""
+    folders = [row[column] for row in touched_by.select(column).distinct().collect()]
+    return read_files(touched_by.sparkSession, path, touched_by.schema).where(F.col(column).isin(folders))
+
+
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse locations that lie inside one another, before a job replaces its own input."""
     for one, other in combinations(paths, 2):
