@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from vanewatch import schemas
+from vanewatch.sources.messages import MessageFolder
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -41,7 +42,18 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
 def write_rows(folder: str | Path, schema: str, rows: Sequence[tuple]) -> None:
     """Add one Parquet file to a folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), Path(folder) / f"{uuid.uuid4().hex}.parquet")
+    # Hidden until it is complete, since a stream may be watching.
+    unfinished = Path(folder) / "_unfinished"
+    pq.write_table(arrow_table(schema, rows), unfinished)
+    unfinished.rename(Path(folder) / f"{uuid.uuid4().hex}.parquet")
+
+
+def forget_last_commit(progress: str) -> None:
+    """Leave a job's progress as a crash would between writing a micro-batch and recording it, so that it runs again."""
+    for commits in Path(progress).glob("*/commits"):
+        newest = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
+        for record in [commits / str(newest), *commits.glob(f".{newest}.crc")]:
+            record.unlink()
 
 
 def payload(city, temperature, **more) -> str:
@@ -53,6 +65,27 @@ def message(message_id: int, time: datetime, city, temperature, delivery: int =
     return message_id, delivery, time, time, payload(city, temperature, **more).encode()
 
 
+def send(topic: MessageFolder, *messages: tuple) -> None:
+    """Land messages as one file."""
+    write_rows(topic.path, schemas.MESSAGES, messages)
+
+
+def response(response_id: int, time: datetime, city: str, status: int | None, body: str | None, error=None) -> tuple:
+    """A row of `schemas.RESPONSES`."""
+    return response_id, time, city, status, body, error
+
+
+def observation(city, temperature, humidity=50, wind=1.0, description="fog") -> tuple:
+    """A row of `schemas.OBSERVATIONS`."""
+    return city, "XA", temperature, humidity, wind, description
+
+
+def archived(time: datetime, city, temperature, **more) -> tuple:
+    """A row of `schemas.ARCHIVE_OBJECTS`, filed under its own day."""
+    content = {"city": city, "temperature_c": temperature, "event_time": f"{time.isoformat()}+00:00", **more}
+    return f"{time:year=%Y/month=%m/day=%d/%H%M%S_%f}_{city}.json", json.dumps(content)
+
+
 def temp_rows(rows: Sequence[tuple]) -> list[tuple]:
     """Rows of `schemas.TEMP_SERIES` from `(minute, city, value)`."""
     return [(at(minute), at(minute + 1), city, value) for minute, city, value in rows]

@@ -1,8 +1,10 @@
-"""Comparing a query's result with its SQL statement."""
+"""Fetching results and plans, and comparing results with expected rows or an SQL statement."""
 
+import io
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -31,6 +33,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*columns, strict=True))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text, with the details of every step."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets, allowing for the order in which doubles were summed."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from tests import awkward
 from tests.building import write_rows
 from vanewatch import schemas
+from vanewatch.session import BROADCAST_BYTES, GROUP_ROWS, SESSION_SETTINGS, default_settings
+from vanewatch.sources.messages import MessageFolder
 from vanewatch.sources.tables import table_path
 
 
@@ -17,6 +19,10 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
+        .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with daylight saving and a 45-minute offset exposes any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
@@ -30,6 +36,33 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def tight_limits(spark):
+    """Limits so low that small tables take the plans meant for huge ones: no broadcasts, and groups split up."""
+    with default_settings(spark, {BROADCAST_BYTES.key: "0", GROUP_ROWS.key: "7"}):
+        yield
+
+
+@pytest.fixture(params=["usual_limits", "tight_limits"])
+def either_plan(request):
+    """Runs a test once with the usual limits and once with tight ones."""
+    if request.param == "tight_limits":
+        request.getfixturevalue("tight_limits")
+
+
+@pytest.fixture
+def place(tmp_path):
+    """`place("name")` is a path of that name in the test's own folder."""
+    return lambda name: str(tmp_path / name)
+
+
+@pytest.fixture
+def topic(tmp_path) -> MessageFolder:
+    """An empty folder of messages."""
+    (tmp_path / "topic").mkdir()
+    return MessageFolder(str(tmp_path / "topic"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder of realistic size and dirt."""

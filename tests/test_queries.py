@@ -8,6 +8,25 @@ from vanewatch.plans.catalog import QUERIES
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 WITHOUT_SQL = [name for name, query in QUERIES.items() if not query.sql]
 
+# Queries that choose their plan by a measured size.
+SIZE_DEPENDENT = [
+    "city_alias_groups",
+    "clipped_city_average",
+    "description_shares",
+    "failed_polls_last_known",
+    "fill_silent_cities",
+    "hourly_hottest_cities",
+    "late_message_audit",
+    "local_hour_profile",
+    "neighbour_temperature_check",
+    "poll_outages",
+    "stream_departure_from_normal",
+    "stream_temperature_jumps",
+    "temperature_history_filled",
+    "warm_regions",
+    "weather_spells",
+]
+
 
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir", "sample_dir"])
@@ -16,6 +35,11 @@ def test_query_matches_its_sql(spark, request, folder, name):
     assert_matches_sql(QUERIES[name].run(spark, data_dir), QUERIES[name].sql, data_dir)
 
 
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_plan_for_huge_tables_gives_the_same_rows(spark, awkward_dir, tight_limits, name):
+    assert_matches_sql(QUERIES[name].run(spark, awkward_dir), QUERIES[name].sql, awkward_dir)
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_estimates_and_models_run_on_empty_tables(spark, empty_dir, name):
     rows = QUERIES[name].run(spark, empty_dir).collect()
