@@ -80,11 +80,8 @@ def test_the_chart_fills_forward_first_and_adds_no_minutes(temps):
 
 @pytest.mark.parametrize("fill", [chart.fill_grid, chart.fill_recent])
 def test_filling_agrees_with_pandas(spark, fill):
-    random = Random(3)
-    rows = [
-        (random.randrange(40) * 200, random.choice(["A", "B", "c.d", "`e`", None]), random.choice([None, 1.0, 2.0, 3.0]))
-        for _ in range(80)
-    ]
+    random, cities, values = Random(3), ["A", "B", "c.d", "`e`", None], [None, 1.0, 2.0, 3.0]
+    rows = [(random.randrange(40) * 200, random.choice(cities), random.choice(values)) for _ in range(80)]
     table = pd.DataFrame(rows, columns=["minute", "city", "value"]).dropna()
     expected = table.groupby(["minute", "city"])["value"].max().unstack().ffill().bfill()
 

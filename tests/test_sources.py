@@ -24,7 +24,8 @@ def test_a_location_names_a_topic_or_a_folder():
 
 def test_records_of_different_partitions_get_different_ids(spark):
     rows = [(partition, offset, at(offset), b"{}") for partition in (0, 1) for offset in (0, 1)]
-    messages = records_as_messages(frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", rows))
+    records = frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", rows)
+    messages = records_as_messages(records)
     assert messages.select("message_id").distinct().count() == 4
     assert rows_of(messages.select("message_ts", "payload")) == [row[2:] for row in rows]
 

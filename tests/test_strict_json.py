@@ -4,10 +4,12 @@ import json
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import ODD_JSON
 from tests.building import frame
 from tests.comparing import rows_of
+from vanewatch.functions.json_shape import blank_values
 from vanewatch.functions.strict_json import parse_documents
 
 SCHEMA = "name string, main struct<temp double, humidity int>, weather array<struct<description string>>"
@@ -44,6 +46,18 @@ def test_validity_agrees_with_the_standard_library(spark, texts):
     assert [text for text, is_json in verdicts if is_json != is_standard_json(text)] == []
 
 
+@pytest.mark.parametrize("text", [WELL_TYPED, WRONGLY_TYPED], ids=["typed", "untyped"])
+def test_blanking_values_neither_mends_nor_breaks_a_text(spark, text):
+    texts = frame(spark, "text string", [(copy,) for copy in [*ODD_JSON, *damaged_copies(text)]])
+    shapes = rows_of(texts.select("text", blank_values(texts.text)))
+    assert [(copy, shape) for copy, shape in shapes if is_standard_json(copy) != is_standard_json(shape)] == []
+
+
+def test_blanking_keeps_keys_and_types(spark):
+    text = F.lit('{"1h" : [-1.5e3, "a\\": 2", true, null], "": {"x": 0}}')
+    assert spark.range(1).select(blank_values(text)).first()[0] == '{"1h" : [0, "0", true, null], "": {"x": 0}}'
+
+
 def test_bytes_must_be_utf8(spark):
     texts = frame(spark, "text binary", [('{"name": "é"}'.encode(),), ('{"name": "é"}'.encode("latin-1"),), (None,)])
     parsed = parse_documents(texts, "text", SCHEMA)

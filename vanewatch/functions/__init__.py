@@ -1 +1 @@
-"""Column expressions shared by the operators. All are Spark built-ins and ignore the session time zone."""
+"""Column expressions shared by the operators. None depends on the session time zone."""

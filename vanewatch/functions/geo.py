@@ -36,6 +36,12 @@ def cube(point: Column, side_km: float) -> Column:
     return F.struct(*[F.floor(point[axis] / side_km).alias(axis) for axis in AXES])
 
 
+def most_cubes(side_km: float) -> float:
+    """A bound on the grid cubes that touch the surface: they all fit in a shell that is two diagonals thick."""
+    diagonal = math.sqrt(3) * side_km
+    return 4 / 3 * math.pi * ((EARTH_RADIUS_KM + diagonal) ** 3 - (EARTH_RADIUS_KM - diagonal) ** 3) / side_km**3
+
+
 def cube_centre(point: Column, side_km: float) -> Column:
     """The position at the centre of the grid cube that holds `point`."""
     return F.struct(*[((F.floor(point[axis] / side_km) + 0.5) * side_km).alias(axis) for axis in AXES])

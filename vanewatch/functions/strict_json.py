@@ -31,9 +31,12 @@ def parse_documents(rows: DataFrame, source: str, schema: str) -> DataFrame:
     ).withColumn("_valid", F.coalesce(frame[_SEAL] & one_value, F.lit(False)))
 
     valid = F.col("_valid")
-    outcome = F.struct(valid.alias("is_json"), F.when(valid, F.get(frame["value"], 0)).alias("document"))
-    # A one-row generator stops Catalyst from copying the parse into every later filter on its result.
-    return parsed.select(*rows.columns, F.inline(F.array(outcome)))
+    return parsed.select(*rows.columns, computed_once(is_json=valid, document=F.when(valid, F.get(frame["value"], 0))))
+
+
+def computed_once(**columns: Column) -> Column:
+    """Costly columns for a `select`. As a one-row generator they are not copied into every later filter on them."""
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
 
 
 def is_string(value: Column) -> Column:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from vanewatch.functions.clock import DAY, HOUR, MICROS_PER_SECOND, second_of_day, seconds_between, utc_date
 from vanewatch.functions.weather import plausible_temperature, tidy_description
-from vanewatch.operators.numbering import numbered
-from vanewatch.operators.skew import Lookup, never_null, with_group_figures
-from vanewatch.operators.timeline import Timeline
+from vanewatch.operators.skew import Lookup, never_null
+from vanewatch.operators.timeline import Timeline, with_running_totals
 
 METRIC_MEANS = {"temperature_c": "avg_temp_c", "humidity": "avg_humidity", "wind_speed": "avg_wind_speed"}
 
@@ -58,21 +57,19 @@ def metric_rollup(observations: DataFrame) -> DataFrame:
 def prevailing_conditions(observations: DataFrame) -> DataFrame:
     """Each city's descriptions with their share of its observations, numbered from the most frequent.
 
-    Descriptions are free text, so a city can have any number. They are numbered in one distributed sort over all
-    cities, and each city's numbers are then moved to start at 1.
+    Descriptions are free text, so a city can have more of them than one task should sort.
     """
     described = observations.select("city", tidy_description().alias("description")).dropna(subset=["description"])
     counts = described.groupBy("city", "description").agg(F.count("*").alias("observations"))
-    ranked, _ = numbered(counts, "city", F.desc("observations"), "description")
-    of_city = {"total": F.sum("observations"), "first_position": F.min("position")}
-    keyed = ranked.withColumn("city_key", never_null("city"))
-    return with_group_figures(keyed, "city_key", spread_by="description", **of_city).select(
-        "city",
-        "description",
-        "observations",
-        (F.col("observations") / F.col("total")).alias("share"),
-        (F.col("position") - F.col("first_position") + 1).cast("int").alias("position"),
+    ranked = with_running_totals(
+        counts.withColumn("city_key", never_null("city")),
+        key="city_key",
+        order=[F.desc("observations"), "description"],
+        observed=F.col("observations"),
+        descriptions=F.lit(1),
     )
+    share, position = F.col("observations") / F.col("observed_in_all"), F.col("descriptions_so_far").cast("int")
+    return ranked.select(*counts.columns, share.alias("share"), position.alias("position"))
 
 
 def daily_summary(readings: DataFrame) -> DataFrame:

@@ -14,12 +14,17 @@ from vanewatch.functions import geo
 from vanewatch.operators.components import connected_components
 from vanewatch.operators.series import latest_per_city
 from vanewatch.operators.series_checks import STALE_AFTER_MINUTES, minutes_behind
-from vanewatch.operators.skew import Lookup, with_group_figures
+from vanewatch.operators.skew import Lookup
+from vanewatch.operators.timeline import with_running_totals
 from vanewatch.sources.tables import create_table, read_files
 from vanewatch.sources.workspace import Workspace, checkpointed
 
 NEIGHBOUR_KM = 50
 
+_TILE_ROWS = 256
+# Three coordinates and a count, with their headers.
+_CUBE_BYTES = 48
+
 
 def located_places(roster: DataFrame, temps: DataFrame) -> DataFrame:
     """Roster entries that have both coordinates, with their `site` and the latest value stored under their name."""
@@ -29,25 +34,12 @@ def located_places(roster: DataFrame, temps: DataFrame) -> DataFrame:
     return Lookup(latest_per_city(temps)).attach(places, ["city"], spread_by="city_id", how="left")
 
 
-def nearby(seekers: DataFrame, others: DataFrame, straight_km: float, tile_rows: int = 256) -> DataFrame:
-    """Join rows with a `site` to the rows whose `other_site` is within reach of it. `others` is read twice.
-
-    A crowded cube is split into tiles of about `tile_rows` others, and its seekers visit every tile, so that its
-    comparisons are shared among tasks.
-    """
+def nearby(seekers: DataFrame, others: DataFrame, straight_km: float) -> DataFrame:
+    """Join rows with a `site` to the rows whose `other_site` is within reach of it. `others` is read twice."""
     side_km = 2 * straight_km
-    site, other_site, tiles = F.col("site"), F.col("other_site"), F.col("_tiles")
-    placed = others.withColumn("_cube", geo.cube(other_site, side_km))
-    cubes = placed.groupBy("_cube").agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-
-    tiled = placed.join(cubes, "_cube").withColumn("_tile", F.pmod(F.xxhash64(*others.columns), tiles))
-    probes = (
-        seekers.withColumn("_cube", F.explode(geo.cubes_around(site, side_km)))
-        .join(cubes, "_cube")
-        .withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    )
-    candidates = probes.join(tiled.drop("_tiles").hint("merge"), ["_cube", "_tile"])
-    return candidates.where(geo.is_within(site, other_site, straight_km)).drop("_cube", "_tile", "_tiles")
+    probes = seekers.withColumn("cube", F.explode(geo.cubes_around(F.col("site"), side_km)))
+    placed = others.withColumn("cube", geo.cube(F.col("other_site"), side_km))
+    return _join_by_cube(probes, placed, side_km, straight_km).drop("cube")
 
 
 def compare_with_neighbours(
@@ -61,19 +53,15 @@ def compare_with_neighbours(
     value = F.col("avg_temp_c")
     places = checkpointed(located_places(roster, temps).where(value.isNotNull()))
     readings = places.groupBy(F.col("site").alias("other_site"), value).agg(F.count("*").alias("places"))
-    around = nearby(places.select("site").distinct(), readings, geo.chord_km(radius_km))
-
-    at_site = Window.partitionBy("site")
-    tallied = (
-        around.groupBy("site", value)
-        .agg(F.sum("places").alias("places"))
-        .withColumn("neighbours", F.sum("places").over(at_site) - 1)
-        .withColumn("up_to_here", F.sum("places").over(at_site.orderBy(value)))
-    )
-    neighbours = F.col("neighbours")
-    middle = F.floor((neighbours + 1) / 2)
-    middles = tallied.groupBy("site", "neighbours").agg(
-        F.array(*[F.min(F.when(F.col("up_to_here") >= middle + step, value)) for step in range(3)]).alias("middles")
+    sites = places.groupBy("site").agg(F.min("city_id").alias("site_id"))
+    around = nearby(sites, readings, geo.chord_km(radius_km))
+    values_seen = around.groupBy("site_id", "site", value).agg(F.sum("places").alias("places"))
+    tallied = with_running_totals(values_seen, key="site_id", order=[value], seen=F.col("places"))
+
+    neighbours, middle = F.col("neighbours"), F.floor(F.col("seen_in_all") / 2)
+    middles = tallied.groupBy("site_id", "site").agg(
+        (F.max("seen_in_all") - 1).alias("neighbours"),
+        F.array(*[F.min(F.when(F.col("seen_so_far") >= middle + step, value)) for step in range(3)]).alias("middles"),
     )
 
     def without_own(step: int) -> Column:
@@ -96,25 +84,31 @@ def regions_above(
     neighbouring pair for any two blocks, and the graph of blocks is bounded by the Earth's surface, not the roster.
     """
     reach_km = geo.chord_km(radius_km)
+    block_km = reach_km / math.sqrt(3)
     warm = located_places(roster, temps).where(F.col("avg_temp_c") >= threshold_c)
-    places = checkpointed(warm.withColumn("block", geo.cube_centre(F.col("site"), reach_km / math.sqrt(3))))
+    places = checkpointed(warm.withColumn("block", geo.cube_centre(F.col("site"), block_km)))
 
     sites = places.select("block", "site").distinct()
-    blocks = places.select("block").distinct()
-    # A site is within half the reach of its block's centre, so only blocks within twice the reach can be linked.
-    close_blocks = nearby(blocks.toDF("site"), blocks.toDF("other_site"), 2 * reach_km).toDF("block", "b")
-    has_partner = (F.col("b") == F.col("other_block")) & geo.is_within(F.col("site"), F.col("other_site"), reach_km)
-    linked = (
-        close_blocks.where(F.col("block") <= F.col("b"))
-        .join(sites, "block")
-        .join(sites.toDF("other_block", "other_site"), has_partner, "left_semi")
+    # A site is within half the reach of its block's centre, which rules out most blocks by their centres alone.
+    centres = places.select(F.col("block").alias("other_site")).distinct()
+    candidates = nearby(sites, centres, 1.5 * reach_km).withColumnRenamed("other_site", "cube").where("block < cube")
+    linked = _join_by_cube(candidates, sites.toDF("cube", "other_site"), block_km, reach_km, how="left_semi")
+    components = connected_components(linked.select(F.to_json("block"), F.to_json("cube")).toDF("a", "b").distinct())
+
+    region = Window.partitionBy(F.coalesce("component", "node"))
+    regions = (
+        places.groupBy("block", F.to_json("block").alias("node"))
+        .agg(F.min("city_id").alias("lowest_id"), F.count("*").alias("places"), F.max("avg_temp_c").alias("highest"))
+        .join(components, "node", "left")
+        .select(
+            "block",
+            F.min("lowest_id").over(region).alias("region_id"),
+            F.sum("places").over(region).alias("region_size"),
+            F.max("highest").over(region).alias("region_max_c"),
+        )
     )
-    components = connected_components(linked.select(F.to_json("block"), F.to_json("b")).toDF("a", "b").distinct())
-
-    members = Lookup(components).attach(places.withColumn("node", F.to_json("block")), ["node"], spread_by="city_id")
-    of_region = {"region_id": F.min("city_id"), "region_size": F.count("*"), "region_max_c": F.max("avg_temp_c")}
-    regions = with_group_figures(members, "component", spread_by="city_id", **of_region)
-    return regions.select("city_id", "city", *of_region)
+    members = places.select("block", "city_id", "city")
+    return Lookup(regions).attach(members, ["block"], spread_by="city_id").drop("block")
 
 
 def spread_temperatures(
@@ -149,3 +143,26 @@ def spread_temperatures(
         F.coalesce(own, "mean_c").alias("temperature_c"),
         F.when(own.isNotNull(), 0).otherwise(F.col("step")).alias("fill_round"),
     )
+
+
+def _join_by_cube(
+    seekers: DataFrame, others: DataFrame, side_km: float, straight_km: float, how: str = "inner"
+) -> DataFrame:
+    """Join on `cube`, keeping the pairs whose `site` and `other_site` are within reach.
+
+    A crowded cube is split into tiles of others, and its seekers visit every tile, so that its comparisons are shared
+    among tasks.
+    """
+    tiles = F.col("_tiles")
+    tile_counts = others.groupBy("cube").agg(F.ceil(F.count("*") / _TILE_ROWS).alias("_tiles"))
+    cubes = Lookup(tile_counts, most_bytes=geo.most_cubes(side_km) * _CUBE_BYTES)
+
+    probes = cubes.attach(seekers, ["cube"], spread_by="site")
+    probes = probes.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("_tiles")
+    own_tile = F.pmod(F.xxhash64(*others.columns), tiles)
+    tiled = cubes.attach(others, ["cube"], spread_by="other_site").withColumn("_other_tile", own_tile).drop("_tiles")
+    tiled = tiled.withColumnRenamed("cube", "_other_cube").hint("merge")
+
+    same_tile = (F.col("cube") == F.col("_other_cube")) & (F.col("_tile") == F.col("_other_tile"))
+    within_reach = geo.is_within(F.col("site"), F.col("other_site"), straight_km)
+    return probes.join(tiled, same_tile & within_reach, how).drop("_tile", "_other_tile", "_other_cube")

@@ -102,7 +102,7 @@ def allowance_tradeoff(
     )
 
 
-def arrival_delays(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def arrival_delays(messages: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Median and tail delay from event time to arrival per hour, from sketches with a rank error of 1/`accuracy`."""
     quantiles = F.percentile_approx(seconds_between("message_ts", "received_at"), [0.5, 0.95, 0.99], accuracy)
     return messages.groupBy(period_start("message_ts", HOUR).alias("hour_start")).agg(

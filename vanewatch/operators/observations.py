@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vanewatch import schemas
 from vanewatch.functions.clock import format_instant, parse_instant
-from vanewatch.functions.strict_json import parse_documents
+from vanewatch.functions.strict_json import computed_once, parse_documents
 
 # Flat column -> (section of the payload or None for the top level, key, type).
 PAYLOAD_FIELDS = {
@@ -23,7 +23,7 @@ PAYLOAD_FIELDS = {
     "api_message": (None, "message", "string"),
 }
 
-OBSERVATION_FIELDS = ("city", "country", "temperature_c", "humidity", "wind_speed", "weather_description")
+OBSERVATION_FIELDS = tuple(schemas.OBSERVATION_TYPES)
 
 # The provider's place id and time of measurement identify a measurement, however often it is sent.
 MEASUREMENT_KEY = ("provider_id", "measured_epoch_s")
@@ -92,20 +92,18 @@ def filed_date() -> Column:
     return F.when(F.col("object_key").rlike(day_in_key), iso_date.try_cast("date"))
 
 
-def parse_archive_objects(objects: DataFrame) -> DataFrame:
-    """Every archived object with its fields. `event_time` is null where the object is unreadable."""
-    parsed = parse_documents(objects, "json_text", f"{schemas.OBSERVATIONS}, event_time string")
+def parse_archive_objects(objects: DataFrame, fields: Sequence[str] = OBSERVATION_FIELDS) -> DataFrame:
+    """Every archived object with the named fields. `event_time` is null where the object is unreadable."""
+    schema = ", ".join(["event_time string", *[f"{name} {schemas.OBSERVATION_TYPES[name]}" for name in fields]])
     document = F.col("document")
-    return parsed.select(
-        *objects.columns,
-        parse_instant(document["event_time"]).alias("event_time"),
-        *[document[name].alias(name) for name in OBSERVATION_FIELDS],
-    )
+    event_time = computed_once(event_time=parse_instant(document["event_time"]))
+    parsed = parse_documents(objects, "json_text", schema)
+    return parsed.select(*objects.columns, event_time, *[document[name].alias(name) for name in fields])
 
 
-def archive_readings(objects: DataFrame) -> DataFrame:
-    """The archived objects that carry a valid `event_time`, typed."""
-    return parse_archive_objects(objects).where(F.col("event_time").isNotNull()).drop("json_text")
+def archive_readings(objects: DataFrame, fields: Sequence[str] = OBSERVATION_FIELDS) -> DataFrame:
+    """The archived objects that carry a valid `event_time`, with the named fields."""
+    return parse_archive_objects(objects, fields).where(F.col("event_time").isNotNull()).drop("json_text")
 
 
 def preview_metrics(observations: DataFrame, limit: int = 20) -> DataFrame:

@@ -1,12 +1,11 @@
 """Checks on messages and archives: what is unusable, why, and how the payloads are drifting."""
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanewatch.functions import weather
 from vanewatch.functions.clock import utc_date
+from vanewatch.functions.json_shape import blank_values, typed_paths
 from vanewatch.functions.strict_json import is_string, parse_documents
 from vanewatch.operators.observations import OBSERVATION_FIELDS, day_folder, object_folder, parse_archive_objects
 
@@ -19,11 +18,6 @@ _SCREENED_FIELDS = (
     "name variant, weather variant, sys struct<country string>, main struct<temp double>, wind struct<speed string>"
 )
 
-_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
-_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+(?![-+.\deE])"
-# From the end of the last match: punctuation, literals and keys (group 1), then one string or number value.
-_NEXT_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}"|{_NUMBER})'
-
 
 def with_defect(messages: DataFrame) -> DataFrame:
     """Add `reason`: the first thing that keeps a message from giving an observation, or null if nothing does."""
@@ -53,13 +47,13 @@ def field_profile(messages: DataFrame) -> DataFrame:
     first, so parsing and the walk to arbitrary depth run once per shape and not once per message.
     """
     text = F.col("payload").cast("string")
-    shapes = messages.where(F.is_valid_utf8(text)).groupBy(_blank_values(text).alias("shape"))
+    shapes = messages.where(F.is_valid_utf8(text)).groupBy(blank_values(text).alias("shape"))
     counted = shapes.agg(
         F.count("*").alias("messages"), F.min("message_ts").alias("first_seen"), F.max("message_ts").alias("last_seen")
     )
     objects = parse_documents(counted, "shape", "name string").where(F.col("document").isNotNull())
     return (
-        objects.select(F.inline(_typed_paths(F.col("shape"))), "messages", "first_seen", "last_seen")
+        objects.select(F.inline(typed_paths(F.col("shape"))), "messages", "first_seen", "last_seen")
         .groupBy("path", "json_type")
         .agg(
             F.sum("messages").alias("messages"),
@@ -92,7 +86,7 @@ def check_report(checked: DataFrame) -> DataFrame:
 
 def folder_audit(objects: DataFrame) -> DataFrame:
     """Per folder of the JSON archive: its size, its unreadable objects, and those that belong to another day."""
-    filed = parse_archive_objects(objects).withColumn("folder", object_folder())
+    filed = parse_archive_objects(objects, fields=()).withColumn("folder", object_folder())
     proper_folder = day_folder(utc_date("event_time").cast("string"))
     return filed.groupBy("folder").agg(
         F.count("*").alias("objects"),
@@ -102,25 +96,3 @@ def folder_audit(objects: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"),
     )
-
-
-def _blank_values(text: Column) -> Column:
-    """JSON with every string value as `"0"` and every number as `0`. Malformed values stay, so junk stays junk."""
-    return F.regexp_replace(text, _NEXT_VALUE, r"$1$2\0$2")
-
-
-def _typed_paths(json_text: Column) -> Column:
-    # Defined here so that it is sent by value and executors need no copy of this package.
-    def paths(text: str) -> list[tuple[str, str]]:
-        kinds = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
-        found, pending = set(), list(json.loads(text).items())
-        while pending:
-            path, value = pending.pop()
-            found.add((path, kinds[type(value)]))
-            if isinstance(value, dict):
-                pending.extend((f"{path}.{key}", child) for key, child in value.items())
-            elif isinstance(value, list):
-                pending.extend((f"{path}[]", child) for child in value)
-        return sorted(found)
-
-    return F.udf(paths, "array<struct<path: string, json_type: string>>", useArrow=True)(json_text)

@@ -3,6 +3,8 @@
 Sizes are measured, never assumed. The limits in `session` decide which plan runs and never change a result.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -20,13 +22,16 @@ class Lookup:
     """A table with few rows per key, computed and measured once, to be joined onto large tables.
 
     Up to `BROADCAST_BYTES` it is broadcast and the large side is never shuffled. Beyond that both sides are shuffled,
-    and the busy keys of the large side are salted into shares of about `GROUP_ROWS` rows.
+    and the busy keys of the large side are salted into shares of about `GROUP_ROWS` rows. A caller that can prove
+    the table to be small, whatever the data, gives `most_bytes` and saves the measuring.
     """
 
-    def __init__(self, table: DataFrame):
-        self.table = checkpointed(table)
-        size = self.table.agg(F.sum(_bytes_in_memory(F.struct(*table.columns), table.schema))).first()[0] or 0
-        self._is_broadcast = size <= BROADCAST_BYTES.of(table.sparkSession)
+    def __init__(self, table: DataFrame, most_bytes: float = math.inf):
+        limit = BROADCAST_BYTES.of(table.sparkSession)
+        if most_bytes > limit:
+            table = checkpointed(table)
+            most_bytes = table.agg(F.sum(_bytes_in_memory(F.struct(*table.columns), table.schema))).first()[0] or 0
+        self.table, self._is_broadcast = table, most_bytes <= limit
 
     def attach(self, rows: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
         """Join the table onto `rows`. `spread_by` names a column of `rows` that varies within a key."""

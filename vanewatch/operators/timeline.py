@@ -4,7 +4,7 @@ A window partitioned by city sorts a busy city's entire history on one core. Her
 are processed independently, and all that crosses a slice boundary is one summary row per slice.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +17,8 @@ from vanewatch.sources.workspace import stored
 
 _SLICE = "_slice"
 
+_Operation = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -55,19 +57,11 @@ class Timeline:
     def _order(self) -> list[str]:
         return [name for name in (self.delivery, self.time, *self.tie_breakers) if name]
 
-    def _in_parts(self, rows: DataFrame, operation: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply `operation` to the keys that stay whole and, with a slice number added, to those that are cut."""
+    def _in_parts(self, rows: DataFrame, operation: _Operation) -> DataFrame:
         rows = rows.where(F.col(self.key).isNotNull() & F.col(self.time).isNotNull())
         if self.slice_seconds:
             return operation(rows.withColumn(_SLICE, period_number(self.time, self.slice_seconds)))
-
-        small, large = split_large_groups(rows, self.key)
-        if large is None:
-            return operation(small)
-        # Ids rise along a range sort. It is stored because its boundaries are sampled, and differ from run to run.
-        slice_no = F.expr(f"monotonically_increasing_id() div {GROUP_ROWS.of(rows.sparkSession)}")
-        sliced = stored(large.orderBy(self.key, *self._order).withColumn(_SLICE, slice_no))
-        return operation(small).unionByName(operation(sliced))
+        return _whole_or_sliced(rows, self.key, self._order, operation)
 
     def _link(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
         newest_by = [self.time, *[name for name in self._order if name != self.time]]
@@ -133,6 +127,37 @@ class Timeline:
         )
 
 
+def with_running_totals(rows: DataFrame, key: str, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+    """For each named amount, add its sum over the key's rows up to this one, `<name>_so_far`, and `<name>_in_all`.
+
+    The key must not be null, and `order` must tell its rows apart.
+    """
+
+    def add_totals(part: DataFrame) -> DataFrame:
+        group = [name for name in (key, _SLICE) if name in part.columns]
+        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        if _SLICE in group:
+            earlier = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+            sums = part.groupBy(*group).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+            handovers = sums.select(
+                *group,
+                *[F.sum(name).over(earlier).alias(f"{name}_so_far") for name in amounts],
+                *[F.sum(name).over(Window.partitionBy(key)).alias(f"{name}_in_all") for name in amounts],
+            )
+            part = part.join(handovers.fillna(0), group)
+        else:
+            whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            part = part.select(
+                "*",
+                *[F.lit(0).alias(f"{name}_so_far") for name in amounts],
+                *[F.sum(amount).over(whole).alias(f"{name}_in_all") for name, amount in amounts.items()],
+            )
+        own_share = {f"{name}_so_far": F.sum(amount).over(so_far) for name, amount in amounts.items()}
+        return part.withColumns({name: F.col(name) + share for name, share in own_share.items()}).drop(_SLICE)
+
+    return _whole_or_sliced(rows, key, order, add_totals)
+
+
 def trailing(
     rows: DataFrame,
     keys: list[str],
@@ -156,3 +181,14 @@ def trailing(
         .where(F.col(_SLICE) == home)
         .drop("_second", _SLICE)
     )
+
+
+def _whole_or_sliced(rows: DataFrame, key: str, order: Sequence[Column | str], operation: _Operation) -> DataFrame:
+    """Apply `operation` to the keys that stay whole and, with a slice number added, to those that are cut."""
+    small, large = split_large_groups(rows, key)
+    if large is None:
+        return operation(small)
+    # Ids rise along a range sort. It is stored because its boundaries are sampled, and differ from run to run.
+    slice_no = F.expr(f"monotonically_increasing_id() div {GROUP_ROWS.of(rows.sparkSession)}")
+    sliced = stored(large.orderBy(key, *order).withColumn(_SLICE, slice_no))
+    return operation(small).unionByName(operation(sliced))

@@ -55,7 +55,8 @@ FROM dated GROUP BY event_date, city"""
 
 def local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily temperature curve by local hour."""
-    return climate.daily_curve(_readings(spark, data_dir), read_table(spark, data_dir, "polled_cities"))
+    readings = _readings(spark, data_dir, "city", "temperature_c")
+    return climate.daily_curve(readings, read_table(spark, data_dir, "polled_cities"))
 
 
 LOCAL_HOUR_PROFILE_SQL = f"""
@@ -68,7 +69,7 @@ FROM readings JOIN offsets USING (city) WHERE temperature_c BETWEEN -90 AND 60 A
 
 def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's history of conditions, every one valid from one change to the next."""
-    return climate.spells(_readings(spark, data_dir))
+    return climate.spells(_readings(spark, data_dir, "city", "weather_description"))
 
 
 WEATHER_SPELLS_SQL = f"""
@@ -86,7 +87,7 @@ FROM numbered GROUP BY city, spell_no, weather_description"""
 
 def city_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A straight line through each city's temperatures, to see where it is warming or cooling."""
-    return climate.temperature_trends(_readings(spark, data_dir))
+    return climate.temperature_trends(_readings(spark, data_dir, "city", "temperature_c"))
 
 
 CITY_TEMPERATURE_TREND_SQL = f"""
@@ -99,13 +100,14 @@ GROUP BY city HAVING max(days) >= 1"""
 
 def forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hour temperature forecasts for the archive's last day, learned from the days before it."""
-    return forecast.backtest(_readings(spark, data_dir))
+    return forecast.backtest(_readings(spark, data_dir, "city", "temperature_c"))
 
 
 def predict_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptions predicted from the three numbers, where they are missing and, as a test, on the last day."""
-    return descriptions.fill_and_test(_readings(spark, data_dir))
+    readings = _readings(spark, data_dir, "temperature_c", "humidity", "wind_speed", "weather_description")
+    return descriptions.fill_and_test(readings)
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive_readings(read_table(spark, data_dir, "archive_objects"))
+def _readings(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return archive_readings(read_table(spark, data_dir, "archive_objects"), fields)

@@ -7,9 +7,15 @@ RESPONSES = "response_id bigint, polled_at timestamp, city string, status_code i
 MESSAGES = "message_id bigint, delivery_no int, message_ts timestamp, received_at timestamp, payload binary"
 SCREENED_MESSAGES = f"{MESSAGES}, reason string, outcome string"
 
-OBSERVATIONS = (
-    "city string, country string, temperature_c double, humidity int, wind_speed double, weather_description string"
-)
+OBSERVATION_TYPES = {
+    "city": "string",
+    "country": "string",
+    "temperature_c": "double",
+    "humidity": "int",
+    "wind_speed": "double",
+    "weather_description": "string",
+}
+OBSERVATIONS = ", ".join(f"{name} {data_type}" for name, data_type in OBSERVATION_TYPES.items())
 
 # Date parts are strings so that folder names such as `month=01` keep their padding when read back.
 STAMPED_OBSERVATIONS = f"{OBSERVATIONS}, event_time string, year string, month string, day string, object_key string"

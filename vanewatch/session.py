@@ -1,7 +1,7 @@
 """The Spark session and the library's own settings on it."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -46,13 +46,21 @@ def runs_locally(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply `defaults` for the length of the block, leaving alone whatever the user has set."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply `values` for the length of the block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply `defaults` for the length of a block, leaving alone whatever the user has set."""
+    return settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})

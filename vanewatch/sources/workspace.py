@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not runs_locally(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="vanewatch-")
+        folder = ScratchFolder(spark, tempfile.gettempdir(), "vanewatch").uri
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

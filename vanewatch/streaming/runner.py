@@ -1,13 +1,14 @@
 """Starting, watching and stopping the streaming queries of one job."""
 
+import math
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from vanewatch.session import default_settings, runs_locally
+from vanewatch.session import default_settings, runs_locally, settings
 from vanewatch.sources.files import Location
 
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
@@ -22,34 +23,44 @@ _DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_STATE_SHARE = 1 / 16
 _WATCH_SECONDS = 1
 
 
 def run_streams(
-    spark: SparkSession, sinks: Mapping[str, DataStreamWriter], progress: str, every: str | None = None
+    spark: SparkSession,
+    sinks: Mapping[str, DataStreamWriter],
+    progress: str,
+    every: str | None = None,
+    small_state: Container[str] = (),
 ) -> None:
     """Run named sinks side by side, each keeping its offsets and state in its own subfolder of `progress`.
 
     With an interval such as `every="10 seconds"` they run until interrupted. Without one they work off what is
     waiting and return, and the next call resumes there. If one fails, the others are stopped and its error raised.
+
+    Every state partition commits files in every micro-batch, and adaptive execution cannot merge them. Sinks named in
+    `small_state` therefore get only a share of the usual number.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with default_settings(spark, _settings(spark, progress)), ExitStack() as cleanup:
+    with default_settings(spark, _defaults_for(spark, progress)), ExitStack() as cleanup:
+        few_partitions = {_PARTITIONS: str(math.ceil(int(spark.conf.get(_PARTITIONS)) * _SMALL_STATE_SHARE))}
         running: list[StreamingQuery] = []
         for name, sink in sinks.items():
-            running.append(sink.trigger(**trigger).start(checkpointLocation=posixpath.join(progress, name)))
+            with settings(spark, few_partitions if name in small_state else {}):
+                running.append(sink.trigger(**trigger).start(checkpointLocation=posixpath.join(progress, name)))
             cleanup.callback(running[-1].stop)
         while running:
             running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
 
 
-def _settings(spark: SparkSession, progress: str) -> dict[str, str]:
-    settings = dict(_DEFAULTS)
+def _defaults_for(spark: SparkSession, progress: str) -> dict[str, str]:
+    defaults = dict(_DEFAULTS)
     if runs_locally(spark):
-        # Every state partition commits files in every micro-batch, and adaptive execution cannot merge them.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
         if Location(spark, progress).qualified().startswith("file:"):
             # On a local disk the default manager starts a process for each rename.
             manager = f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
-            settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
-    return settings
+            defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
+    return defaults

@@ -40,7 +40,8 @@ def serve_series(
         COUNT_SERIES: windows.count_per_window(messages),
         TEMP_SERIES: windows.average_per_window(timed_readings(messages)),
     }
-    run_streams(spark, {name: serving.sink(closed[name], name) for name in series}, progress, every)
+    sinks = {name: serving.sink(closed[name], name) for name in series}
+    run_streams(spark, sinks, progress, every, small_state=[COUNT_SERIES])
 
 
 def track_windows(
