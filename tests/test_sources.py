@@ -18,6 +18,7 @@ def test_a_location_names_a_topic_or_a_folder():
     topic = open_messages("kafka://one:9092,two:9092/weather?startingOffsets=earliest")
     assert topic == KafkaTopic("one:9092,two:9092", "weather", {"startingOffsets": "earliest"})
     assert open_messages("hdfs://cluster/weather") == MessageFolder("hdfs://cluster/weather")
+    assert open_messages("weather?maxFilesPerTrigger=9") == MessageFolder("weather", {"maxFilesPerTrigger": "9"})
     with pytest.raises(ValueError, match="kafka://host:port/topic"):
         open_messages("kafka://one:9092")
 

@@ -1,6 +1,7 @@
 """Streaming jobs through stops, restarts and repeated micro-batches. Broken payloads are made up for the tests."""
 
 import json
+import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -42,6 +43,16 @@ def test_windows_close_at_the_watermark_and_stay_closed(spark, topic, place):
     assert_same_rows(rows_of(counts), [(at(seconds=start), 1) for start in (0, 30, 40, 50, 170, 180)])
 
 
+def test_a_backlog_can_be_worked_off_in_logged_steps(spark, topic, place, caplog):
+    for nth in range(2):
+        send(topic, message(nth, at(), "A", 1))
+    stepwise = MessageFolder(topic.path, {"maxFilesPerTrigger": "1"})
+    with caplog.at_level(logging.INFO, "vanewatch"):
+        ingest.archive_as_parquet(spark, stepwise, place("archive"), place("progress"))
+    logged = [line.partition(" in ")[0] for line in caplog.messages]
+    assert logged == [f"parquet_archive: batch {nth} read 1 rows" for nth in range(2)]
+
+
 def test_a_session_goes_on_after_a_restart(spark, topic, place):
     for minutes in [(0, 2), (4, 6.001), (10,)]:
         send(topic, *[message(0, at(minute), "A", 1) for minute in minutes])

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -44,9 +45,10 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "chart": dashboard.temperature_chart,
     "live-path": flows.run_live_path,
     "archive-path": flows.run_archive_path,
+    "dated-path": flows.run_dated_path,
 }
 
-_MESSAGES = "a folder, or kafka://host:port/topic"
+_MESSAGES = "a folder or kafka://host:port/topic, with any options of the source as ?name=value"
 
 # A parameter means the same in every job that has it.
 _OPTIONS = {
@@ -83,6 +85,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         jdbc_file = options.pop("jdbc_options")
         options["serving"] = open_serving(options["serving"], json.loads(jdbc_file.read_text()) if jdbc_file else None)
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("vanewatch").setLevel(logging.INFO)
     run = QUERIES[options.pop("name")].run if command == "query" else JOBS[command]
     result = run(open_session(f"vanewatch {command}"), **options)
     if output:

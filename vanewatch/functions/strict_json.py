@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from vanewatch.functions.columns import computed_once
+
 _SEAL = "seal_7c41e9"
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "recovered"}
 
@@ -34,11 +36,6 @@ def parse_documents(rows: DataFrame, source: str, schema: str) -> DataFrame:
     return parsed.select(*rows.columns, computed_once(is_json=valid, document=F.when(valid, F.get(frame["value"], 0))))
 
 
-def computed_once(**columns: Column) -> Column:
-    """Costly columns for a `select`. As a one-row generator they are not copied into every later filter on them."""
-    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
-
-
 def is_string(value: Column) -> Column:
     """Whether a variant is a JSON string. A field read as `string` cannot tell, since it takes any value's text."""
     return F.schema_of_variant(value).eqNullSafe("STRING")

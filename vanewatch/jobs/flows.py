@@ -1,12 +1,12 @@
-"""The two paths through the system, end to end. Each call works off what has arrived since the last one."""
+"""The paths through the system, end to end. Each call works off what has arrived since the last one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vanewatch.jobs.archive import rebuild_snapshot
+from vanewatch.jobs.archive import rebuild_snapshot, summarise_days
 from vanewatch.operators.dashboard import hottest_cities
 from vanewatch.sources.messages import MessageStore
 from vanewatch.sources.serving import TEMP_SERIES, ServingStore
-from vanewatch.streaming.ingest import archive_as_parquet, publish_responses
+from vanewatch.streaming.ingest import archive_as_json, archive_as_parquet, publish_responses
 from vanewatch.streaming.series import serve_series
 
 
@@ -29,3 +29,9 @@ def run_archive_path(
     """From messages through the columnar archive to a rebuilt city snapshot."""
     archive_as_parquet(spark, source, archive, progress)
     return rebuild_snapshot(spark, archive, snapshot)
+
+
+def run_dated_path(spark: SparkSession, source: MessageStore, objects: str, target: str, progress: str) -> DataFrame:
+    """From messages through the dated JSON archive to the daily weather per city."""
+    archive_as_json(spark, source, objects, progress)
+    return summarise_days(spark, objects, target, layout="lines")

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vanewatch.functions.columns import array_literal
 from vanewatch.operators.numbering import explode_range, numbered
 from vanewatch.operators.series import CITY_MINUTES, points
 from vanewatch.operators.skew import Lookup
@@ -14,6 +15,9 @@ OBSERVED = "observed"
 FORWARD = "forward"
 BACKWARD = "backward"
 
+# A minute and its number, with the row's header.
+_CALENDAR_ROW_BYTES = 24
+
 
 def fill_grid(temps: DataFrame) -> DataFrame:
     """One value for every minute that has any point and every city that has any point.
@@ -22,9 +26,9 @@ def fill_grid(temps: DataFrame) -> DataFrame:
     `backward` from its first. The grid is never formed as a product: the minutes are numbered, and each point
     unfolds over the stretch of numbers it stands for, so the work is the size of the result.
     """
-    known = checkpointed(points(temps))
+    known = points(temps)
     minutes, minute_count = numbered(known.select("window_start").distinct(), "window_start")
-    calendar = Lookup(minutes.withColumnRenamed("position", "minute_no"))
+    calendar = Lookup(minutes.withColumnRenamed("position", "minute_no"), most_bytes=minute_count * _CALENDAR_ROW_BYTES)
     linked = CITY_MINUTES.with_previous(calendar.attach(known, ["window_start"], spread_by="city"))
 
     here, value, previous = F.col("minute_no"), F.col("avg_temp_c"), F.col("previous")
@@ -68,7 +72,7 @@ def pivot_cities(temps: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     if not columns:
         return chosen.select("window_start")
     # Pivoting on a number keeps dots and backticks in city names away from Spark's column resolution.
-    numbers = chosen.withColumn("column_no", F.array_position(F.lit(list(columns)), F.col("city")))
+    numbers = chosen.withColumn("column_no", F.array_position(array_literal(columns, "string"), F.col("city")))
     wide = numbers.groupBy("window_start").pivot("column_no", list(range(1, len(columns) + 1))).max("avg_temp_c")
     return wide.orderBy("window_start").toDF("window_start", *columns.values())
 

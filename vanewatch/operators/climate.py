@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanewatch.functions.clock import DAY, HOUR, MICROS_PER_SECOND, second_of_day, seconds_between, utc_date
+from vanewatch.functions.columns import never_null
 from vanewatch.functions.weather import plausible_temperature, tidy_description
-from vanewatch.operators.skew import Lookup, never_null
+from vanewatch.operators.skew import Lookup
 from vanewatch.operators.timeline import Timeline, with_running_totals
 
 METRIC_MEANS = {"temperature_c": "avg_temp_c", "humidity": "avg_humidity", "wind_speed": "avg_wind_speed"}

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanewatch.operators.skew import Lookup, never_null, split_large_groups, with_group_figures
+from vanewatch.functions.columns import never_null
+from vanewatch.operators.skew import Lookup, split_large_groups, with_group_figures
 from vanewatch.sources.workspace import stored
 
 # Keeps floating-point noise from deciding about a value that lies exactly on the limit.

@@ -5,6 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vanewatch.functions.columns import array_literal
 from vanewatch.sources.workspace import checkpointed
 
 # `monotonically_increasing_id` counts rows within a partition in its low bits and holds the partition above them.
@@ -23,7 +24,7 @@ def numbered(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(laid_out.groupBy(partition).count().collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
-    offset = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), partition)
+    offset = F.get(array_literal(offsets, "bigint"), partition)
     return laid_out.withColumn("position", offset + F.col("_id") % (1 << _ROW_BITS) + 1).drop("_id"), offsets[-1]
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from vanewatch import schemas
 from vanewatch.functions.clock import format_instant, parse_instant
-from vanewatch.functions.strict_json import computed_once, parse_documents
+from vanewatch.functions.columns import computed_once
+from vanewatch.functions.strict_json import parse_documents
 
 # Flat column -> (section of the payload or None for the top level, key, type).
 PAYLOAD_FIELDS = {

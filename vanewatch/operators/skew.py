@@ -69,11 +69,6 @@ def split_large_groups(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame
     return rows.where(~is_large), rows.where(is_large)
 
 
-def never_null(name: str) -> Column:
-    """A text column as a key under which null matches itself and nothing else."""
-    return F.coalesce(F.concat(F.lit("="), name), F.lit(""))
-
-
 def _busiest_keys(rows: DataFrame, keys: list[str], over_rows: int) -> DataFrame:
     busy = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > over_rows)
     return busy.orderBy(F.desc("_rows")).limit(BUSIEST_KEYS)

@@ -1,9 +1,10 @@
-"""Who is sending: active and over-polled cities."""
+"""Who is sending, how often, and how new it is."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanewatch.functions.clock import HOUR, MINUTE, period_start
+from vanewatch.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, period_start
+from vanewatch.functions.weather import plausible_temperature
 from vanewatch.operators.observations import MEASUREMENT_KEY, measurements, with_payload_fields
 
 # 2**14 buckets: at most about 8 KB per sketch, with a standard error of 0.8%.
@@ -59,3 +60,38 @@ def repeated_sends(messages: DataFrame) -> DataFrame:
         F.avg("copies").alias("copies_per_measurement"),
         F.try_divide(F.max(measured_at) - F.min(measured_at), F.count("*") - 1).alias("update_interval_s"),
     )
+
+
+def shared_names(messages: DataFrame) -> DataFrame:
+    """Names under which several places report, with the lowest and highest of those places' mean temperatures.
+
+    The series and the snapshot go by name, so they blend such places; the two means show how much that matters.
+    """
+    named = with_payload_fields(messages, ("city", "provider_id", "temperature_c"))
+    places = (
+        named.dropna(subset=["city", "provider_id"])
+        .groupBy("city", "provider_id")
+        .agg(F.count("*").alias("sent"), F.avg(F.when(plausible_temperature(), F.col("temperature_c"))).alias("mean_c"))
+    )
+    names = places.groupBy("city").agg(
+        F.count("*").alias("places"),
+        F.sum("sent").alias("messages"),
+        F.min("mean_c").alias("coldest_avg_c"),
+        F.max("mean_c").alias("warmest_avg_c"),
+    )
+    return names.where(F.col("places") > 1)
+
+
+def measurement_ages(messages: DataFrame, stale_after_s: int = 10 * MINUTE) -> DataFrame:
+    """Per city, how old the provider's measurements were when they were sent, and how many were `stale`.
+
+    Windows go by the time of sending, so an old measurement passes for the present there.
+    """
+    age = F.unix_micros("message_ts") / MICROS_PER_SECOND - F.col("measured_epoch_s")
+    timed = with_payload_fields(messages, ("city", "measured_epoch_s")).dropna(subset=["measured_epoch_s"])
+    return timed.groupBy("city").agg(
+        F.count("*").alias("messages"),
+        F.avg(age).alias("avg_age_s"),
+        F.max(age).alias("max_age_s"),
+        F.count_if(age > stale_after_s).alias("stale"),
+    )

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vanewatch.jobs.archive import compact_objects, summarise_days
+from vanewatch.jobs.flows import run_dated_path
 from vanewatch.models import descriptions, forecast
 from vanewatch.operators import climate
 from vanewatch.operators.observations import archive_readings
 from vanewatch.operators.quality import folder_audit
-from vanewatch.plans.sql_views import READINGS
+from vanewatch.plans.sql_views import MESSAGES, READINGS
+from vanewatch.sources.messages import retained_messages
 from vanewatch.sources.tables import read_table, table_path
 from vanewatch.sources.workspace import Workspace
 
@@ -42,8 +44,7 @@ def daily_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_days(spark, table_path(data_dir, "archive_objects"), Workspace(spark, "daily") / "summary")
 
 
-DAILY_CITY_SUMMARY_SQL = f"""
-WITH {READINGS},
+_DAILY_SUMMARY = """
 dated AS (
   SELECT *, event_time::DATE AS event_date, count(*) OVER (PARTITION BY event_date, city, weather_description) AS votes
   FROM readings)
@@ -52,6 +53,18 @@ SELECT event_date, city, count(*) AS readings, min(temperature_c) AS min_temp_c,
        any_value(weather_description ORDER BY votes DESC, weather_description) AS usual_description
 FROM dated GROUP BY event_date, city"""
 
+DAILY_CITY_SUMMARY_SQL = f"WITH {READINGS}, {_DAILY_SUMMARY}"
+
+
+def messages_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated path end to end: messages, the JSON archive, and daily weather per city by day of arrival."""
+    work = Workspace(spark, "dated-path")
+    return run_dated_path(spark, retained_messages(data_dir), work / "archive", work / "summary", work / "progress")
+
+
+MESSAGES_TO_DAILY_SUMMARY_SQL = f"""
+WITH {MESSAGES}, readings AS (SELECT *, received_at AS event_time FROM messages), {_DAILY_SUMMARY}"""
+
 
 def local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily temperature curve by local hour."""

@@ -39,7 +39,7 @@ watermark AS (SELECT max(message_ts) - INTERVAL 2 MINUTE AS closed_to FROM messa
 # `clocked`: messages with the newest event time of all earlier deliveries.
 CLOCKED = f"""{MESSAGES},
 clocked AS (
-  SELECT *, max(message_ts) OVER (ORDER BY delivery_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+  SELECT *, max(message_ts) OVER (ORDER BY delivery_no::BIGINT RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
             AS newest_before
   FROM messages)"""
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vanewatch.jobs.series import count_active_cities
 from vanewatch.operators import lateness, windows
 from vanewatch.operators.observations import timed_readings
-from vanewatch.operators.traffic import busiest_cities, repeated_sends
+from vanewatch.operators.traffic import busiest_cities, measurement_ages, repeated_sends, shared_names
 from vanewatch.plans.sql_views import CLOCKED, MESSAGES
 from vanewatch.sources.messages import retained_messages
 from vanewatch.sources.tables import read_table
@@ -127,3 +127,30 @@ SELECT provider_id, count(*) AS messages, count(DISTINCT measured_epoch_s) AS me
        count(*) / measurements AS copies_per_measurement,
        (max(measured_epoch_s) - min(measured_epoch_s)) / nullif(measurements - 1, 0) AS update_interval_s
 FROM messages WHERE provider_id IS NOT NULL AND measured_epoch_s IS NOT NULL GROUP BY provider_id"""
+
+
+def shared_name_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that several places report under, and how far apart the temperatures are that their series blends."""
+    return shared_names(read_table(spark, data_dir, "raw_messages"))
+
+
+SHARED_NAME_PLACES_SQL = f"""
+WITH {MESSAGES}
+SELECT city, count(*) AS places, sum(sent)::BIGINT AS messages,
+       min(mean_c) AS coldest_avg_c, max(mean_c) AS warmest_avg_c
+FROM (SELECT city, count(*) AS sent, avg(temperature_c) FILTER (temperature_c BETWEEN -90 AND 60) AS mean_c
+      FROM messages WHERE city IS NOT NULL AND provider_id IS NOT NULL GROUP BY city, provider_id)
+GROUP BY city HAVING places > 1"""
+
+
+def measurement_age_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each city's measurements are when they are sent, to find feeds that look live but lag."""
+    return measurement_ages(read_table(spark, data_dir, "raw_messages"))
+
+
+MEASUREMENT_AGE_BY_CITY_SQL = f"""
+WITH {MESSAGES}
+SELECT city, count(*) AS messages, avg(age_s) AS avg_age_s, max(age_s) AS max_age_s,
+       count(*) FILTER (age_s > 600) AS stale
+FROM (SELECT city, epoch_us(message_ts) / 1e6 - measured_epoch_s AS age_s FROM messages)
+WHERE age_s IS NOT NULL GROUP BY city"""

@@ -17,10 +17,13 @@ _OFFSET_BITS = 48
 
 @dataclass(frozen=True)
 class MessageFolder:
-    """Messages landed as Parquet files."""
+    """Messages landed as Parquet files.
+
+    `options` go to the file stream as they are, for instance `maxFilesPerTrigger` to work off a backlog in steps.
+    """
 
     path: str
-    files_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every retained message."""
@@ -28,7 +31,7 @@ class MessageFolder:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Messages as they land, beginning with those already there."""
-        return stream_files(spark, self.path, schemas.MESSAGES, files_per_batch=self.files_per_batch)
+        return stream_files(spark, self.path, schemas.MESSAGES, **self.options)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """Publish a stream of messages, exactly once."""
@@ -67,14 +70,15 @@ MessageStore = MessageFolder | KafkaTopic
 
 
 def open_messages(location: str) -> MessageStore:
-    """A topic for `kafka://host:port[,host:port]/topic[?option=value]`, otherwise a folder."""
-    parts = urlsplit(location)
+    """A topic for `kafka://host:port[,host:port]/topic`, otherwise a folder. Either may end in `?option=value&...`."""
+    address, _, query = location.partition("?")
+    parts, options = urlsplit(address), dict(parse_qsl(query))
     if parts.scheme != "kafka":
-        return MessageFolder(location)
+        return MessageFolder(address, options)
     topic = parts.path.strip("/")
     if not parts.netloc or not topic:
         raise ValueError("a topic is written kafka://host:port/topic")
-    return KafkaTopic(parts.netloc, topic, dict(parse_qsl(parts.query)))
+    return KafkaTopic(parts.netloc, topic, options)
 
 
 def retained_messages(data_dir: str) -> MessageFolder:

@@ -46,12 +46,10 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """A folder, or a single file, as a stream. Each micro-batch takes all waiting files unless told otherwise."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.format(file_format).schema(schema).options(**options)
     if not Location(spark, path).is_file():
         return reader.load(path)
     # File streams take folders and globs only.

@@ -1,5 +1,6 @@
 """Starting, watching and stopping the streaming queries of one job."""
 
+import logging
 import math
 import posixpath
 from collections.abc import Container, Mapping
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from vanewatch.session import default_settings, runs_locally, settings
 from vanewatch.sources.files import Location
 
+_LOG = logging.getLogger(__name__)
+
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 _DEFAULTS = {
@@ -46,13 +49,41 @@ def run_streams(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with default_settings(spark, _defaults_for(spark, progress)), ExitStack() as cleanup:
         few_partitions = {_PARTITIONS: str(math.ceil(int(spark.conf.get(_PARTITIONS)) * _SMALL_STATE_SHARE))}
-        running: list[StreamingQuery] = []
+        running: dict[str, StreamingQuery] = {}
         for name, sink in sinks.items():
             with settings(spark, few_partitions if name in small_state else {}):
-                running.append(sink.trigger(**trigger).start(checkpointLocation=posixpath.join(progress, name)))
-            cleanup.callback(running[-1].stop)
-        while running:
-            running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
+                running[name] = sink.trigger(**trigger).start(checkpointLocation=posixpath.join(progress, name))
+            cleanup.callback(running[name].stop)
+        _watch(running)
+
+
+def _watch(running: dict[str, StreamingQuery]) -> None:
+    """Wait until every query has ended or one has failed, logging their micro-batches meanwhile."""
+    logged = dict.fromkeys(running, -1)
+    while running:
+        for name, query in list(running.items()):
+            if query.awaitTermination(_WATCH_SECONDS):
+                del running[name]
+            if _LOG.isEnabledFor(logging.INFO):
+                logged[name] = _log_batches(name, query, after=logged[name])
+
+
+def _log_batches(name: str, query: StreamingQuery, after: int) -> int:
+    """Log the micro-batches that came `after` a given one, and return the number of the last."""
+    for batch in query.recentProgress:
+        # A query that waits for data reports too, under the number of the batch to come.
+        if batch.batchId > after and "addBatch" in batch.durationMs:
+            after = batch.batchId
+            _LOG.info(
+                "%s: batch %d read %d rows in %d ms, watermark %s, %d late groups dropped",
+                name,
+                batch.batchId,
+                batch.numInputRows,
+                batch.batchDuration,
+                batch.eventTime.get("watermark", "none"),
+                sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
+            )
+    return after
 
 
 def _defaults_for(spark: SparkSession, progress: str) -> dict[str, str]:
