@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vanewatch import schemas
 from vanewatch.sources.messages import MessageFolder
+from vanewatch.sources.tables import table_path
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -48,6 +49,13 @@ def write_rows(folder: str | Path, schema: str, rows: Sequence[tuple]) -> None:
     unfinished.rename(Path(folder) / f"{uuid.uuid4().hex}.parquet")
 
 
+def data_folder(folder: Path, **tables: Sequence[tuple]) -> str:
+    """Write every table of a data folder. Those not given have no rows."""
+    for name, schema in schemas.TABLES.items():
+        write_rows(table_path(str(folder), name), schema, tables.get(name, []))
+    return str(folder)
+
+
 def forget_last_commit(progress: str) -> None:
     """Leave a job's progress as a crash would between writing a micro-batch and recording it, so that it runs again."""
     for commits in Path(progress).glob("*/commits"):

@@ -7,11 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.building import write_rows
-from vanewatch import schemas
+from tests.building import data_folder
 from vanewatch.session import BROADCAST_BYTES, GROUP_ROWS, SESSION_SETTINGS, default_settings
 from vanewatch.sources.messages import MessageFolder
-from vanewatch.sources.tables import table_path
 
 
 @pytest.fixture(scope="session")
@@ -72,16 +70,10 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """A data folder of small tables full of ties, nulls, boundaries and broken JSON."""
-    return _data_folder(tmp_path_factory.mktemp("awkward"), awkward.tables(seed=1))
+    return data_folder(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """A data folder whose tables have no rows."""
-    return _data_folder(tmp_path_factory.mktemp("empty"), {name: [] for name in schemas.TABLES})
-
-
-def _data_folder(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    for name, rows in tables.items():
-        write_rows(table_path(str(folder), name), schemas.TABLES[name], rows)
-    return str(folder)
+    return data_folder(tmp_path_factory.mktemp("empty"))

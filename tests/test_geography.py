@@ -1,12 +1,17 @@
 """Neighbours on the sphere."""
 
 import math
+from random import Random
 
-from tests.building import frame, temp_series
-from tests.comparing import assert_same_rows, rows_of
+import pytest
+
+from tests.building import data_folder, frame, temp_rows, temp_series
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from vanewatch import schemas
-from vanewatch.functions.geo import EARTH_RADIUS_KM
+from vanewatch.functions.geo import EARTH_RADIUS_KM, position
 from vanewatch.operators import geography
+from vanewatch.operators.nearby import Neighbourhoods
+from vanewatch.plans.catalog import QUERIES
 
 
 def along_equator(spark, places: list[tuple]):
@@ -19,6 +24,20 @@ def along_equator(spark, places: list[tuple]):
     return frame(spark, schemas.ROSTER, roster), temp_series(spark, temps)
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory) -> str:
+    """Dense towns, one of them silent and one far from all else, among scattered places."""
+    random, roster, temps = Random(11), [], []
+    # East of the first town and spread, both in degrees; places; share of them that report.
+    towns = [(0, 0.02, 200, 0.7), (0.45, 0.02, 40, 0), (0.4, 0.7, 60, 0.05), (9, 0.01, 81, 1)]
+    for east, spread, places, reporting in towns:
+        for nth in range(len(roster), len(roster) + places):
+            latitude, longitude = random.uniform(-spread, spread), east + random.uniform(-spread, spread)
+            roster.append((nth, f"P{nth}", "XA", latitude, longitude, 0))
+            temps.append((0, f"P{nth}", random.randrange(300) / 8 if random.random() < reporting else None))
+    return data_folder(tmp_path_factory.mktemp("crowded"), polled_cities=roster, temp_series=temp_rows(temps))
+
+
 def test_a_place_is_not_its_own_neighbour_but_its_twin_is(spark):
     places = [(-20, 10.0), (-20, 12.0), (29.9, 40.0), (80, 0.0), (0, None)]
     checked = geography.compare_with_neighbours(*along_equator(spark, places)).drop("city", "avg_temp_c")
@@ -41,3 +60,17 @@ def test_values_spread_inward_from_both_ends(spark):
         rows_of(filled),
         [(0, 0.0, 0), (1, 0.0, 1), (2, 0.0, 1), (3, 10.0, 2), (4, 30.0, 1), (5, 30.0, 0), (6, None, None)],
     )
+
+
+@pytest.mark.parametrize("name", ["neighbour_temperature_check", "warm_regions", "fill_silent_cities"])
+def test_crowds_give_what_comparing_all_pairs_gives(spark, crowded_dir, name):
+    assert_matches_sql(QUERIES[name].run(spark, crowded_dir), QUERIES[name].sql, crowded_dir)
+
+
+def test_the_sites_of_a_crowd_are_not_paired_up(spark):
+    coordinates = spark.range(2_000).selectExpr("id % 50 / 500 AS north", "id div 50 / 500 AS east")
+    sites = coordinates.select(position("north", "east").alias("site"))
+    pairs = Neighbourhoods(sites, radius_km=50).join(
+        sites, sites.toDF("other_site"), condense=lambda seen: seen.groupBy("cube", "other_site").count()
+    )
+    assert rows_of(pairs.select("count")) == [(2_000,)] * 2_000

@@ -1,7 +1,6 @@
 """Places compared with their neighbours.
 
-Neighbours are found through an equality join on grid cubes, never by comparing all places. Places that share their
-coordinates, as when a roster falls back on a default, are first reduced to one *site*.
+Places that share their coordinates, as when a roster falls back on a default, are first reduced to one *site*.
 """
 
 import math
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vanewatch.functions import geo
 from vanewatch.operators.components import connected_components
+from vanewatch.operators.nearby import Neighbourhoods, join_by_cube, nearby
 from vanewatch.operators.series import latest_per_city
 from vanewatch.operators.series_checks import STALE_AFTER_MINUTES, minutes_behind
 from vanewatch.operators.skew import Lookup
@@ -21,10 +21,6 @@ from vanewatch.sources.workspace import Workspace, checkpointed
 
 NEIGHBOUR_KM = 50
 
-_TILE_ROWS = 256
-# Three coordinates and a count, with their headers.
-_CUBE_BYTES = 48
-
 
 def located_places(roster: DataFrame, temps: DataFrame) -> DataFrame:
     """Roster entries that have both coordinates, with their `site` and the latest value stored under their name."""
@@ -34,14 +30,6 @@ def located_places(roster: DataFrame, temps: DataFrame) -> DataFrame:
     return Lookup(latest_per_city(temps)).attach(places, ["city"], spread_by="city_id", how="left")
 
 
-def nearby(seekers: DataFrame, others: DataFrame, straight_km: float) -> DataFrame:
-    """Join rows with a `site` to the rows whose `other_site` is within reach of it. `others` is read twice."""
-    side_km = 2 * straight_km
-    probes = seekers.withColumn("cube", F.explode(geo.cubes_around(F.col("site"), side_km)))
-    placed = others.withColumn("cube", geo.cube(F.col("other_site"), side_km))
-    return _join_by_cube(probes, placed, side_km, straight_km).drop("cube")
-
-
 def compare_with_neighbours(
     roster: DataFrame, temps: DataFrame, radius_km: float = NEIGHBOUR_KM, tolerance_c: float = 8
 ) -> DataFrame:
@@ -50,28 +38,18 @@ def compare_with_neighbours(
     All places of a site see the same sorted values, less one copy of their own. So the three values around the
     middle are found once per site, and each place picks its median from those.
     """
-    value = F.col("avg_temp_c")
+    value, neighbours = F.col("avg_temp_c"), F.col("neighbours")
     places = checkpointed(located_places(roster, temps).where(value.isNotNull()))
-    readings = places.groupBy(F.col("site").alias("other_site"), value).agg(F.count("*").alias("places"))
-    sites = places.groupBy("site").agg(F.min("city_id").alias("site_id"))
-    around = nearby(sites, readings, geo.chord_km(radius_km))
-    values_seen = around.groupBy("site_id", "site", value).agg(F.sum("places").alias("places"))
-    tallied = with_running_totals(values_seen, key="site_id", order=[value], seen=F.col("places"))
-
-    neighbours, middle = F.col("neighbours"), F.floor(F.col("seen_in_all") / 2)
-    middles = tallied.groupBy("site_id", "site").agg(
-        (F.max("seen_in_all") - 1).alias("neighbours"),
-        F.array(*[F.min(F.when(F.col("seen_so_far") >= middle + step, value)) for step in range(3)]).alias("middles"),
-    )
 
     def without_own(step: int) -> Column:
         return F.when(F.col("middles")[step] < value, F.col("middles")[step]).otherwise(F.col("middles")[step + 1])
 
     median = F.when(neighbours % 2 == 1, without_own(0)).when(neighbours > 0, (without_own(0) + without_own(1)) / 2)
     suspect = (neighbours >= 2) & (F.abs(value - median) > tolerance_c)
-    compared = Lookup(middles).attach(places, ["site"], spread_by="city_id")
-    return compared.select(
-        "city_id", "city", value, neighbours, median.alias("neighbour_median_c"), suspect.alias("suspect")
+    return (
+        Lookup(_middle_values(places, radius_km))
+        .attach(places, ["site"], spread_by="city_id")
+        .select("city_id", "city", value, neighbours, median.alias("neighbour_median_c"), suspect.alias("suspect"))
     )
 
 
@@ -92,7 +70,7 @@ def regions_above(
     # A site is within half the reach of its block's centre, which rules out most blocks by their centres alone.
     centres = places.select(F.col("block").alias("other_site")).distinct()
     candidates = nearby(sites, centres, 1.5 * reach_km).withColumnRenamed("other_site", "cube").where("block < cube")
-    linked = _join_by_cube(candidates, sites.toDF("cube", "other_site"), block_km, reach_km, how="left_semi")
+    linked = join_by_cube(candidates, sites.toDF("cube", "other_site"), block_km, reach_km, how="left_semi")
     components = connected_components(linked.select(F.to_json("block"), F.to_json("cube")).toDF("a", "b").distinct())
 
     region = Window.partitionBy(F.coalesce("component", "node"))
@@ -122,18 +100,18 @@ def spread_temperatures(
     is_recent = minutes_behind("window_start", temps) <= stale_after_minutes
     places = checkpointed(located_places(roster, temps).withColumn("own_c", F.when(is_recent, F.col("avg_temp_c"))))
     own, has_mean = F.col("own_c"), F.col("mean_c").isNotNull()
+    neighbourhoods = Neighbourhoods(places.where(own.isNull()), radius_km)
 
     # Each step writes the sites that were waiting before it. Those it gave a mean are the next frontier.
     sites = places.groupBy("site", own.isNull()).agg(F.count("*").alias("places"), F.avg(own).alias("mean_c"))
     steps = Workspace(roster.sparkSession, "spread")
     for step in count():
         sites = create_table(sites.select("site", "places", "mean_c"), steps / f"step={step}")
-        frontier, waiting = sites.where(has_mean), sites.where(~has_mean).drop("mean_c")
+        frontier, waiting = sites.where(has_mean).withColumnRenamed("site", "other_site"), sites.where(~has_mean)
         if frontier.isEmpty() or waiting.isEmpty():
             break
-        donors = nearby(waiting, frontier.toDF("other_site", "donors", "donor_c"), geo.chord_km(radius_km))
-        mean = F.sum(F.col("donors") * F.col("donor_c")) / F.sum("donors")
-        sites = waiting.join(donors.groupBy("site").agg(mean.alias("mean_c")), "site", "left")
+        donors = neighbourhoods.join(waiting.select("site"), frontier, lambda seen: _pooled(seen, "cube", "other_site"))
+        sites = waiting.drop("mean_c").join(_pooled(donors, "site").drop("places"), "site", "left")
 
     history = read_files(roster.sparkSession, steps.folder, sites.withColumn("step", F.lit(0)).schema)
     filled = Lookup(history.where(has_mean & (F.col("step") > 0)))
@@ -145,24 +123,43 @@ def spread_temperatures(
     )
 
 
-def _join_by_cube(
-    seekers: DataFrame, others: DataFrame, side_km: float, straight_km: float, how: str = "inner"
-) -> DataFrame:
-    """Join on `cube`, keeping the pairs whose `site` and `other_site` are within reach.
+def _middle_values(places: DataFrame, radius_km: float) -> DataFrame:
+    """Per site, its places' number of `neighbours` and the three `middles` of all values in reach, theirs included."""
+    value = F.col("avg_temp_c")
+    sites = places.groupBy("site").agg(F.min("city_id").alias("site_id"))
+    readings = places.groupBy(F.col("site").alias("other_site"), value).agg(F.count("*").alias("places"))
+    in_reach = Neighbourhoods(places, radius_km).join(sites, readings, _without_outer_values)
+    values_seen = in_reach.groupBy("site_id", "site", value).agg(F.sum("places").alias("places"))
 
-    A crowded cube is split into tiles of others, and its seekers visit every tile, so that its comparisons are shared
-    among tasks.
-    """
-    tiles = F.col("_tiles")
-    tile_counts = others.groupBy("cube").agg(F.ceil(F.count("*") / _TILE_ROWS).alias("_tiles"))
-    cubes = Lookup(tile_counts, most_bytes=geo.most_cubes(side_km) * _CUBE_BYTES)
-
-    probes = cubes.attach(seekers, ["cube"], spread_by="site")
-    probes = probes.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("_tiles")
-    own_tile = F.pmod(F.xxhash64(*others.columns), tiles)
-    tiled = cubes.attach(others, ["cube"], spread_by="other_site").withColumn("_other_tile", own_tile).drop("_tiles")
-    tiled = tiled.withColumnRenamed("cube", "_other_cube").hint("merge")
-
-    same_tile = (F.col("cube") == F.col("_other_cube")) & (F.col("_tile") == F.col("_other_tile"))
-    within_reach = geo.is_within(F.col("site"), F.col("other_site"), straight_km)
-    return probes.join(tiled, same_tile & within_reach, how).drop("_tile", "_other_tile", "_other_cube")
+    tallied = with_running_totals(values_seen, key="site_id", order=[value], seen=F.col("places"))
+    middle = F.floor(F.col("seen_in_all") / 2)
+    return tallied.groupBy("site_id", "site").agg(
+        (F.max("seen_in_all") - 1).alias("neighbours"),
+        F.array(*[F.min(F.when(F.col("seen_so_far") >= middle + step, value)) for step in range(3)]).alias("middles"),
+    )
+
+
+def _without_outer_values(seen: DataFrame) -> DataFrame:
+    """Of the values that a whole cube sees, keep those that the rim could push to the middle and count the rest."""
+    value, places, is_shared = F.col("avg_temp_c"), F.col("places"), F.col("other_site") == F.col("cube")
+    counted = seen.groupBy("cube", "other_site", value).agg(F.sum(places).alias("places"))
+    tallied = with_running_totals(
+        counted.withColumn("cube_key", F.to_json("cube")),
+        key="cube_key",
+        order=[value, "other_site"],
+        shared=F.when(is_shared, places).otherwise(0),
+        rim=F.when(is_shared, 0).otherwise(places),
+    )
+    middle, play = F.col("shared_in_all") / 2, F.col("rim_in_all") / 2 + 2
+    stand_in = (
+        F.when(is_shared & (F.col("shared_so_far") < middle - play), -math.inf)
+        .when(is_shared & (F.col("shared_so_far") - places > middle + play), math.inf)
+        .otherwise(value)
+    )
+    return tallied.groupBy("cube", "other_site", stand_in.alias("avg_temp_c")).agg(F.sum(places).alias("places"))
+
+
+def _pooled(sites: DataFrame, *key: str) -> DataFrame:
+    """Sites taken together by `key`, with the mean over all their places."""
+    mean = F.sum(F.col("places") * F.col("mean_c")) / F.sum("places")
+    return sites.groupBy(*key).agg(F.sum("places").alias("places"), mean.alias("mean_c"))

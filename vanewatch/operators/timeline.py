@@ -4,6 +4,7 @@ A window partitioned by city sorts a busy city's entire history on one core. Her
 are processed independently, and all that crosses a slice boundary is one summary row per slice.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 
 from vanewatch.functions.clock import DAY, period_number, shifted
 from vanewatch.operators.skew import split_large_groups
-from vanewatch.session import GROUP_ROWS
+from vanewatch.session import GROUP_ROWS, SHUFFLE_PARTITIONS
 from vanewatch.sources.workspace import stored
 
 _SLICE = "_slice"
 
+# Slices go to tasks by hash, so they are kept well under the size that one task can take.
+_SLICES_PER_GROUP = 4
+
 _Operation = Callable[[DataFrame], DataFrame]
 
 
@@ -27,7 +31,7 @@ class Timeline:
     Together these must identify a row. Rows with a null key or time belong to no timeline and are left out. For rows
     that come in numbered deliveries, `delivery` names a column that goes before the time in the order.
 
-    Keys are counted, and those over `GROUP_ROWS` are cut into slices of that size, even within one instant. A series
+    Keys are counted, and those over `GROUP_ROWS` are cut by their number of rows, even within one instant. A series
     whose spacing already bounds its rows gives `slice_seconds` instead and is cut by the calendar, without counting.
     """
 
@@ -60,7 +64,8 @@ class Timeline:
     def _in_parts(self, rows: DataFrame, operation: _Operation) -> DataFrame:
         rows = rows.where(F.col(self.key).isNotNull() & F.col(self.time).isNotNull())
         if self.slice_seconds:
-            return operation(rows.withColumn(_SLICE, period_number(self.time, self.slice_seconds)))
+            sliced = rows.withColumn(_SLICE, period_number(self.time, self.slice_seconds))
+            return operation(_shuffled_by_slice(sliced, self.key))
         return _whole_or_sliced(rows, self.key, self._order, operation)
 
     def _link(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
@@ -82,17 +87,14 @@ class Timeline:
 
     def _link_across_slices(self, rows: DataFrame, candidate: Column) -> DataFrame:
         group = [self.key, _SLICE]
-        # Both sides of the join read every column of this shuffle under one filter, so Spark runs it only once.
-        shuffled = rows.where(F.col(self.key).isNotNull() & F.col(_SLICE).isNotNull()).repartition(*group)
-
         slices = Window.partitionBy(self.key).orderBy(_SLICE)
         earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-        handovers = shuffled.groupBy(*group).agg(
+        handovers = rows.groupBy(*group).agg(
             F.coalesce(F.sum(F.count("*")).over(earlier_slices), F.lit(0)).alias("_rows_before"),
             F.lead(_SLICE).over(slices).isNull().alias("_is_last_slice"),
             F.max(F.max(candidate)).over(earlier_slices).alias("_carried"),
         )
-        linked = self._link_within(shuffled, group, candidate).join(handovers, group)
+        linked = self._link_within(rows, group, candidate).join(handovers, group)
         return linked.select(
             *rows.columns,
             (F.col("position") + F.col("_rows_before")).alias("position"),
@@ -188,7 +190,17 @@ def _whole_or_sliced(rows: DataFrame, key: str, order: Sequence[Column | str], o
     small, large = split_large_groups(rows, key)
     if large is None:
         return operation(small)
+    spark = rows.sparkSession
+    slice_rows = math.ceil(GROUP_ROWS.of(spark) / _SLICES_PER_GROUP)
     # Ids rise along a range sort. It is stored because its boundaries are sampled, and differ from run to run.
-    slice_no = F.expr(f"monotonically_increasing_id() div {GROUP_ROWS.of(rows.sparkSession)}")
+    slice_no = F.expr(f"monotonically_increasing_id() div {slice_rows}")
     sliced = stored(large.orderBy(key, *order).withColumn(_SLICE, slice_no))
-    return operation(small).unionByName(operation(sliced))
+    # With the number of tasks given, adaptive execution does not put the slices back together.
+    spread = _shuffled_by_slice(sliced, key, tasks=int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return operation(small).unionByName(operation(spread))
+
+
+def _shuffled_by_slice(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
+    """Slices and their summaries both read this shuffle. Stating their join's filter lets Spark run it only once."""
+    rows = rows.where(F.col(key).isNotNull() & F.col(_SLICE).isNotNull())
+    return rows.repartition(tasks, key, _SLICE) if tasks else rows.repartition(key, _SLICE)

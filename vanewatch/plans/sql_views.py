@@ -38,10 +38,11 @@ watermark AS (SELECT max(message_ts) - INTERVAL 2 MINUTE AS closed_to FROM messa
 
 # `clocked`: messages with the newest event time of all earlier deliveries.
 CLOCKED = f"""{MESSAGES},
-clocked AS (
-  SELECT *, max(message_ts) OVER (ORDER BY delivery_no::BIGINT RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-            AS newest_before
-  FROM messages)"""
+deliveries AS (
+  SELECT delivery_no,
+         max(max(message_ts)) OVER (ORDER BY delivery_no ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS newest_before
+  FROM messages GROUP BY delivery_no),
+clocked AS (FROM messages JOIN deliveries USING (delivery_no))"""
 
 RESPONSES = f"""
 responses AS (

@@ -24,6 +24,8 @@ BROADCAST_BYTES = Limit("spark.vanewatch.broadcastBytes", 64 * 1024 * 1024)
 # The most rows of one key that are processed together. A busier key is shared among tasks.
 GROUP_ROWS = Limit("spark.vanewatch.groupRows", 200_000)
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -9,7 +9,7 @@ from contextlib import ExitStack
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from vanewatch.session import default_settings, runs_locally, settings
+from vanewatch.session import SHUFFLE_PARTITIONS, default_settings, runs_locally, settings
 from vanewatch.sources.files import Location
 
 _LOG = logging.getLogger(__name__)
@@ -26,7 +26,6 @@ _DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_SHARE = 1 / 16
 _WATCH_SECONDS = 1
 
@@ -48,10 +47,10 @@ def run_streams(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with default_settings(spark, _defaults_for(spark, progress)), ExitStack() as cleanup:
-        few_partitions = {_PARTITIONS: str(math.ceil(int(spark.conf.get(_PARTITIONS)) * _SMALL_STATE_SHARE))}
+        few = math.ceil(int(spark.conf.get(SHUFFLE_PARTITIONS)) * _SMALL_STATE_SHARE)
         running: dict[str, StreamingQuery] = {}
         for name, sink in sinks.items():
-            with settings(spark, few_partitions if name in small_state else {}):
+            with settings(spark, {SHUFFLE_PARTITIONS: str(few)} if name in small_state else {}):
                 running[name] = sink.trigger(**trigger).start(checkpointLocation=posixpath.join(progress, name))
             cleanup.callback(running[name].stop)
         _watch(running)
@@ -89,7 +88,7 @@ def _log_batches(name: str, query: StreamingQuery, after: int) -> int:
 def _defaults_for(spark: SparkSession, progress: str) -> dict[str, str]:
     defaults = dict(_DEFAULTS)
     if runs_locally(spark):
-        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
         if Location(spark, progress).qualified().startswith("file:"):
             # On a local disk the default manager starts a process for each rename.
             manager = f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
