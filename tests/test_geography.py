@@ -10,7 +10,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from vanewatch import schemas
 from vanewatch.functions.geo import EARTH_RADIUS_KM, position
 from vanewatch.operators import geography
-from vanewatch.operators.nearby import Neighbourhoods
+from vanewatch.operators.nearby import nearby_condensed
 from vanewatch.plans.catalog import QUERIES
 
 
@@ -70,7 +70,7 @@ def test_crowds_give_what_comparing_all_pairs_gives(spark, crowded_dir, name):
 def test_the_sites_of_a_crowd_are_not_paired_up(spark):
     coordinates = spark.range(2_000).selectExpr("id % 50 / 500 AS north", "id div 50 / 500 AS east")
     sites = coordinates.select(position("north", "east").alias("site"))
-    pairs = Neighbourhoods(sites, radius_km=50).join(
-        sites, sites.toDF("other_site"), condense=lambda seen: seen.groupBy("cube", "other_site").count()
+    pairs = nearby_condensed(
+        sites, sites.toDF("other_site"), 50, condense=lambda seen: seen.groupBy("cube", "other_site").count()
     )
     assert rows_of(pairs.select("count")) == [(2_000,)] * 2_000

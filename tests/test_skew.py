@@ -12,7 +12,7 @@ from vanewatch.operators import skew
 from vanewatch.operators.components import connected_components
 from vanewatch.operators.numbering import explode_range, numbered
 from vanewatch.operators.timeline import Timeline
-from vanewatch.session import BROADCAST_BYTES, default_settings
+from vanewatch.session import BROADCAST_BYTES, GROUP_ROWS, default_settings
 
 EVENTS = "key string, time timestamp, id bigint, label string"
 
@@ -84,14 +84,16 @@ def test_each_row_finds_the_previous_one_that_qualifies(spark, events, either_pl
     for _, group in groupby(events, key=lambda event: event[0]):
         rows, previous = list(group), None
         for position, (_, _, nth, label) in enumerate(rows, start=1):
-            expected.append((nth, position, position == len(rows), previous))
+            expected.append((nth, position == len(rows), previous))
             previous = nth if label == "y" else previous
 
     linked = Timeline("key", "time", ("id",)).with_previous(frame(spark, EVENTS, events), among=F.col("label") == "y")
-    assert_same_rows(rows_of(linked.select("id", "position", "is_last", "previous.id")), expected)
+    assert_same_rows(rows_of(linked.select("id", "is_last", "previous.id")), expected)
 
 
-def test_runs_are_whole_across_slices(spark, events, either_plan, many_tasks):
+@pytest.mark.parametrize("shortest", [1, 4])
+@pytest.mark.parametrize("group_rows", ["3", "30", "1000"])
+def test_runs_are_whole_across_slices(spark, events, many_tasks, group_rows, shortest):
     expected = []
     for key, group in groupby(events, key=lambda event: event[0]):
         runs = [list(run) for _, run in groupby(group, key=lambda event: event[3])]
@@ -100,7 +102,9 @@ def test_runs_are_whole_across_slices(spark, events, either_plan, many_tasks):
             _, time, nth, label = run[0]
             expected.append((key, label, time, nth, run_no, len(run), run[-1][1], starts[run_no]))
 
-    assert_same_rows(rows_of(Timeline("key", "time", ("id",)).runs(frame(spark, EVENTS, events), "label")), expected)
+    with default_settings(spark, {GROUP_ROWS.key: group_rows}):
+        found = Timeline("key", "time", ("id",)).runs(frame(spark, EVENTS, events), "label", shortest)
+    assert_same_rows(rows_of(found), [run for run in expected if run[5] >= shortest])
 
 
 def test_components_follow_chains_that_no_task_sees_whole(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vanewatch.functions import geo
 from vanewatch.operators.components import connected_components
-from vanewatch.operators.nearby import Neighbourhoods, join_by_cube, nearby
+from vanewatch.operators.nearby import join_by_cube, nearby, nearby_condensed
 from vanewatch.operators.series import latest_per_city
 from vanewatch.operators.series_checks import STALE_AFTER_MINUTES, minutes_behind
 from vanewatch.operators.skew import Lookup
@@ -100,18 +100,16 @@ def spread_temperatures(
     is_recent = minutes_behind("window_start", temps) <= stale_after_minutes
     places = checkpointed(located_places(roster, temps).withColumn("own_c", F.when(is_recent, F.col("avg_temp_c"))))
     own, has_mean = F.col("own_c"), F.col("mean_c").isNotNull()
-    neighbourhoods = Neighbourhoods(places.where(own.isNull()), radius_km)
 
     # Each step writes the sites that were waiting before it. Those it gave a mean are the next frontier.
     sites = places.groupBy("site", own.isNull()).agg(F.count("*").alias("places"), F.avg(own).alias("mean_c"))
     steps = Workspace(roster.sparkSession, "spread")
     for step in count():
         sites = create_table(sites.select("site", "places", "mean_c"), steps / f"step={step}")
-        frontier, waiting = sites.where(has_mean).withColumnRenamed("site", "other_site"), sites.where(~has_mean)
+        frontier, waiting = sites.where(has_mean), sites.where(~has_mean).drop("mean_c")
         if frontier.isEmpty() or waiting.isEmpty():
             break
-        donors = neighbourhoods.join(waiting.select("site"), frontier, lambda seen: _pooled(seen, "cube", "other_site"))
-        sites = waiting.drop("mean_c").join(_pooled(donors, "site").drop("places"), "site", "left")
+        sites = waiting.join(_means_around(waiting, frontier, radius_km), "site", "left")
 
     history = read_files(roster.sparkSession, steps.folder, sites.withColumn("step", F.lit(0)).schema)
     filled = Lookup(history.where(has_mean & (F.col("step") > 0)))
@@ -128,7 +126,7 @@ def _middle_values(places: DataFrame, radius_km: float) -> DataFrame:
     value = F.col("avg_temp_c")
     sites = places.groupBy("site").agg(F.min("city_id").alias("site_id"))
     readings = places.groupBy(F.col("site").alias("other_site"), value).agg(F.count("*").alias("places"))
-    in_reach = Neighbourhoods(places, radius_km).join(sites, readings, _without_outer_values)
+    in_reach = nearby_condensed(sites, readings, geo.chord_km(radius_km), _without_outer_values)
     values_seen = in_reach.groupBy("site_id", "site", value).agg(F.sum("places").alias("places"))
 
     tallied = with_running_totals(values_seen, key="site_id", order=[value], seen=F.col("places"))
@@ -159,7 +157,12 @@ def _without_outer_values(seen: DataFrame) -> DataFrame:
     return tallied.groupBy("cube", "other_site", stand_in.alias("avg_temp_c")).agg(F.sum(places).alias("places"))
 
 
-def _pooled(sites: DataFrame, *key: str) -> DataFrame:
-    """Sites taken together by `key`, with the mean over all their places."""
-    mean = F.sum(F.col("places") * F.col("mean_c")) / F.sum("places")
-    return sites.groupBy(*key).agg(F.sum("places").alias("places"), mean.alias("mean_c"))
+def _means_around(sites: DataFrame, donors: DataFrame, radius_km: float) -> DataFrame:
+    """For the sites that have donors in reach, the `mean_c` over all places of those donors."""
+    mean = (F.sum(F.col("places") * F.col("mean_c")) / F.sum("places")).alias("mean_c")
+
+    def pooled(seen: DataFrame) -> DataFrame:
+        return seen.groupBy("cube", "other_site").agg(F.sum("places").alias("places"), mean)
+
+    others = donors.withColumnRenamed("site", "other_site")
+    return nearby_condensed(sites.select("site"), others, geo.chord_km(radius_km), pooled).groupBy("site").agg(mean)

@@ -14,45 +14,15 @@ from vanewatch.operators.skew import Lookup
 from vanewatch.sources.workspace import stored
 
 _TILE_ROWS = 256
+
+# More sites than this in one small cube are a crowd.
 _CROWD_SITES = 16
+_SMALL_CUBES_PER_REACH = 12
 
 # Three coordinates and a count, with their headers.
 _CUBE_BYTES = 48
 
 
-class Neighbourhoods:
-    """Finds what lies within `radius_km` of any of some `sites`, without pairing up the sites of a crowd.
-
-    The sites of one small cube see the same others, except along the rim of their circles. So where sites crowd
-    together, what they share is condensed once per cube, and only the rim is compared site by site.
-    """
-
-    def __init__(self, sites: DataFrame, radius_km: float):
-        self._reach_km = geo.chord_km(radius_km)
-        self._side_km = self._reach_km / 12
-        self._cube = geo.cube_centre(F.col("site"), self._side_km)
-        sizes = sites.select("site").distinct().groupBy(self._cube).count()
-        self._has_crowd = not sizes.where(F.col("count") > _CROWD_SITES).isEmpty()
-
-    def join(self, seekers: DataFrame, others: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Like `nearby`, but rows of `others` may be replaced by what `condense` makes of them.
-
-        `condense` gets the others once for each `cube` that can see them, and returns fewer rows of the same columns
-        that lead to the same answer. Those that the whole cube sees have been moved there: `other_site` is `cube`.
-        """
-        if not self._has_crowd:
-            return nearby(seekers, others, self._reach_km)
-
-        # No site is as much as one side from the centre of its cube.
-        centres, margin_km = seekers.select(self._cube.alias("site")).distinct(), self._side_km
-        visible = nearby(centres, others, self._reach_km + margin_km).withColumnRenamed("site", "cube")
-        cube, other_site = F.col("cube"), F.col("other_site")
-        moved = F.when(geo.is_within(cube, other_site, self._reach_km - margin_km), cube).otherwise(other_site)
-        condensed = stored(condense(visible.withColumn("other_site", moved)))
-        pairs = join_by_cube(seekers.withColumn("cube", self._cube), condensed, self._side_km, self._reach_km)
-        return pairs.drop("cube")
-
-
 def nearby(seekers: DataFrame, others: DataFrame, straight_km: float) -> DataFrame:
     """Join each seeker to the others within reach of it. `others` is read twice."""
     side_km = 2 * straight_km
@@ -61,6 +31,31 @@ def nearby(seekers: DataFrame, others: DataFrame, straight_km: float) -> DataFra
     return join_by_cube(probes, placed, side_km, straight_km).drop("cube")
 
 
+def nearby_condensed(
+    seekers: DataFrame, others: DataFrame, straight_km: float, condense: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Like `nearby`, but without pairing up the sites of a crowd.
+
+    The seekers of one small cube see the same others, except along the rim of their circles. So if they crowd
+    together anywhere, what they share is condensed once per cube, and only the rim is compared site by site.
+
+    `condense` gets the others once for each `cube` that can see them, and returns fewer rows of the same columns that
+    lead to the same answer. Those that the whole cube sees have been moved to its centre: `other_site` is `cube`.
+    """
+    side_km = straight_km / _SMALL_CUBES_PER_REACH
+    placed = seekers.withColumn("cube", geo.cube_centre(F.col("site"), side_km))
+    if placed.groupBy("cube").count().where(F.col("count") > _CROWD_SITES).isEmpty():
+        return nearby(seekers, others, straight_km)
+
+    # No site is as much as one side from the centre of its cube.
+    centres = placed.select(F.col("cube").alias("site")).distinct()
+    visible = nearby(centres, others, straight_km + side_km).withColumnRenamed("site", "cube")
+    cube, other_site = F.col("cube"), F.col("other_site")
+    moved = F.when(geo.is_within(cube, other_site, straight_km - side_km), cube).otherwise(other_site)
+    condensed = stored(condense(visible.withColumn("other_site", moved)))
+    return join_by_cube(placed, condensed, side_km, straight_km).drop("cube")
+
+
 def join_by_cube(
     seekers: DataFrame, others: DataFrame, side_km: float, straight_km: float, how: str = "inner"
 ) -> DataFrame:

@@ -94,8 +94,8 @@ def failure_bursts(responses: DataFrame, min_share: float = 0.5) -> DataFrame:
 def outages(responses: DataFrame, min_failures: int = 3) -> DataFrame:
     """Runs of consecutive failed polls per requested city. `recovered_at` is null while one still lasts."""
     polls = classify_responses(responses).withColumn("failed", ~_outcome_is(ACCEPTED))
-    runs = Timeline("city", "polled_at", ("response_id",)).runs(polls, "failed")
-    return runs.where(F.col("failed") & (F.col("length") >= min_failures)).select(
+    runs = Timeline("city", "polled_at", ("response_id",)).runs(polls, "failed", shortest=min_failures)
+    return runs.where("failed").select(
         F.col("response_id").alias("first_response_id"),
         "city",
         F.col("polled_at").alias("started_at"),

@@ -66,8 +66,8 @@ def interpolate(temps: DataFrame, longest_gap_minutes: int = 30) -> DataFrame:
         minutes_between("previous.window_start", "window_start").alias("gap"),
         (value - F.col("previous.avg_temp_c")).alias("rise"),
     )
-    minutes = explode_range(linked, "minutes_back", F.lit(0), F.when(gap <= longest_gap_minutes, gap - 1).otherwise(0))
-    return minutes.select(
+    missing = F.when(gap.between(1, longest_gap_minutes), gap - 1).otherwise(0)
+    return linked.withColumn("minutes_back", F.explode(F.sequence(F.lit(0), missing))).select(
         "city",
         shifted("window_start", -back * MINUTE).alias("window_start"),
         F.when(back == 0, value).otherwise(value - F.col("rise") * back / gap).alias("avg_temp_c"),

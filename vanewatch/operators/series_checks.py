@@ -24,8 +24,7 @@ def gaps(temps: DataFrame) -> DataFrame:
 
 def stuck_runs(temps: DataFrame, min_points: int = 20) -> DataFrame:
     """Long runs of one unchanging value, the sign of a frozen feed. Missing minutes do not break a run."""
-    runs = CITY_MINUTES.runs(points(temps), "avg_temp_c")
-    return runs.where(F.col("length") >= min_points).select(
+    return CITY_MINUTES.runs(points(temps), "avg_temp_c", shortest=min_points).select(
         "city",
         F.col("window_start").alias("first_window"),
         F.col("last_time").alias("last_window"),

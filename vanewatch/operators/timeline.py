@@ -1,14 +1,14 @@
 """Order-dependent operations per key, without ever sending a large key to one task.
 
 A window partitioned by city sorts a busy city's entire history on one core. Here such a key is cut into slices that
-are processed independently, and all that crosses a slice boundary is one summary row per slice.
+are processed independently, and all that crosses a slice boundary is a summary row or two per slice.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vanewatch.functions.clock import DAY, period_number, shifted
@@ -42,20 +42,28 @@ class Timeline:
     slice_seconds: int | None = None
 
     def with_previous(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
-        """Add `position` (from 1 within the key), `is_last` and `previous`.
+        """Add `is_last`, for the final row of a key, and `previous`.
 
         `previous` is the newest of the rows before this one as a struct, however far back, or null. With `among`,
         only rows that meet that condition can be the previous one.
         """
-        return self._in_parts(rows, lambda part: self._link(part, among).drop(_SLICE))
+        return self._in_parts(rows, lambda part: self._link(part, F.lit(True) if among is None else among))
 
-    def runs(self, rows: DataFrame, label: str) -> DataFrame:
-        """One row per longest stretch of consecutive rows that agree on the column `label`.
+    def runs(self, rows: DataFrame, label: str, shortest: int = 1) -> DataFrame:
+        """One row per longest stretch of at least `shortest` consecutive rows that agree on the column `label`.
 
-        Returns the key, label, time and tie-breakers of the run's first row, with `run_no` (from 1 within the key),
-        `length`, `last_time` and `next_time`, the start of the following run or null.
+        Returns the key, label, time and tie-breakers of the run's first row, with `run_no` (from 1 within the key,
+        short runs counted), `length`, `last_time` and `next_time`, the start of the following run or null.
         """
-        return self._in_parts(rows.select(self.key, *self._order, label), lambda part: self._runs(part, label))
+        is_long = F.col("length") >= shortest
+
+        def find_runs(part: DataFrame) -> DataFrame:
+            runs = self._runs_within_groups(part, label)
+            if _SLICE in part.columns:
+                runs = self._join_up(stored(runs.where(is_long | _is_at_edge())), label)
+            return runs.where(is_long)
+
+        return self._in_parts(rows.select(self.key, label, *self._order), find_runs)
 
     @property
     def _order(self) -> list[str]:
@@ -68,65 +76,76 @@ class Timeline:
             return operation(_shuffled_by_slice(sliced, self.key))
         return _whole_or_sliced(rows, self.key, self._order, operation)
 
-    def _link(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
-        newest_by = [self.time, *[name for name in self._order if name != self.time]]
-        row = F.struct(*newest_by, *[name for name in rows.columns if name not in (self.key, _SLICE, *newest_by)])
-        candidate = row if among is None else F.when(among, row)
-        if _SLICE in rows.columns:
-            return self._link_across_slices(rows, candidate)
-        return self._link_within(rows, [self.key], candidate)
-
-    def _link_within(self, rows: DataFrame, group: list[str], candidate: Column) -> DataFrame:
+    def _link(self, rows: DataFrame, among: Column) -> DataFrame:
+        group = _group_of(rows, self.key)
+        fields = list(dict.fromkeys([self.time, *self._order, *rows.drop(*group).columns]))
+        candidate = F.when(among, F.struct(*fields))
         in_order = Window.partitionBy(*group).orderBy(*self._order)
-        return rows.select(
+        linked = rows.select(
             "*",
-            F.row_number().over(in_order).cast("long").alias("position"),
             F.lead(self.time).over(in_order).isNull().alias("is_last"),
-            F.max(candidate).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("previous"),
+            F.max(candidate).over(_all_before(in_order)).alias("previous"),
         )
-
-    def _link_across_slices(self, rows: DataFrame, candidate: Column) -> DataFrame:
-        group = [self.key, _SLICE]
+        if _SLICE not in group:
+            return linked
+
+        newest = F.max(candidate)
+        if self._order == [self.time]:
+            # The same row picked field by field, which Spark can aggregate without sorting.
+            picked = [F.max_by(name, F.when(among, F.col(self.time))).alias(name) for name in fields]
+            newest = F.when(F.bool_or(among), F.struct(*picked))
         slices = Window.partitionBy(self.key).orderBy(_SLICE)
-        earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
         handovers = rows.groupBy(*group).agg(
-            F.coalesce(F.sum(F.count("*")).over(earlier_slices), F.lit(0)).alias("_rows_before"),
             F.lead(_SLICE).over(slices).isNull().alias("_is_last_slice"),
-            F.max(F.max(candidate)).over(earlier_slices).alias("_carried"),
+            F.max(newest).over(_all_before(slices)).alias("_carried"),
         )
-        linked = self._link_within(rows, group, candidate).join(handovers, group)
-        return linked.select(
-            *rows.columns,
-            (F.col("position") + F.col("_rows_before")).alias("position"),
+        return linked.join(handovers, group).select(
+            *rows.drop(_SLICE).columns,
             (F.col("is_last") & F.col("_is_last_slice")).alias("is_last"),
             F.greatest("previous", "_carried").alias("previous"),
         )
 
-    def _runs(self, rows: DataFrame, label: str) -> DataFrame:
-        time, position, previous = F.col(self.time), F.col("position"), F.col("previous")
-
-        # A boundary stands before each run and after a key's last row; two adjacent boundaries describe a run.
-        def boundary(row_no: Column, time_before: Column, opens: bool) -> Column:
-            return F.struct(row_no.alias("_row_no"), time_before.alias("_time_before"), F.lit(opens).alias("_opens"))
-
-        starts_run = previous.isNull() | ~previous[label].eqNullSafe(F.col(label))
-        opening = F.when(starts_run, boundary(position, previous[self.time], opens=True))
-        closing = F.when(F.col("is_last"), boundary(position + 1, time, opens=False))
-        boundaries = (
-            self._link(rows)
-            .select(*rows.columns, F.inline(F.array(opening, closing)))
-            .where(F.col("_row_no").isNotNull())
+    def _runs_within_groups(self, rows: DataFrame, label: str) -> DataFrame:
+        """Keep the rows that start a run; each learns where its run ends from the next."""
+        in_order = Window.partitionBy(*_group_of(rows, self.key)).orderBy(*self._order)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        marked = rows.select(
+            "*",
+            F.row_number().over(in_order).alias("_row_no"),
+            F.lag(label).over(in_order).alias("_label_before"),
+            F.lag(self.time).over(in_order).alias("_time_before"),
+            F.count("*").over(whole).alias("_rows"),
+            F.last(self.time).over(whole).alias("_final_time"),
+        )
+        starts = marked.where((F.col("_row_no") == 1) | ~F.col(label).eqNullSafe(F.col("_label_before")))
+        return starts.select(
+            *rows.columns,
+            F.row_number().over(in_order).cast("long").alias("run_no"),
+            (F.coalesce(F.lead("_row_no").over(in_order), F.col("_rows") + 1) - F.col("_row_no")).alias("length"),
+            F.coalesce(F.lead("_time_before").over(in_order), "_final_time").alias("last_time"),
+            F.lead(self.time).over(in_order).alias("next_time"),
         )
 
-        ends = replace(self, tie_breakers=("_row_no",))._link(boundaries)
-        return ends.where(previous.isNotNull()).select(
-            self.key,
-            *[previous[name].alias(name) for name in (label, self.time, *self.tie_breakers)],
-            (position - 1).alias("run_no"),
-            (F.col("_row_no") - previous["_row_no"]).alias("length"),
-            F.col("_time_before").alias("last_time"),
-            F.when(F.col("_opens"), time).alias("next_time"),
+    def _join_up(self, pieces: DataFrame, label: str) -> DataFrame:
+        """Whole runs from the runs of single slices. Only the two at the edges of a slice can go on beyond it."""
+        in_order = Window.partitionBy(self.key).orderBy(_SLICE, "run_no")
+        opens_slice = F.col("run_no") == 1
+        goes_on = F.lag(_SLICE).over(in_order).isNotNull() & F.col(label).eqNullSafe(F.lag(label).over(in_order))
+        edges = (
+            pieces.where(_is_at_edge())
+            .withColumn("next_time", F.coalesce("next_time", F.lead(self.time).over(in_order)))
+            .withColumn("_runs_begun", F.when(opens_slice & ~goes_on, 1).otherwise(F.col("run_no") - 1))
+            .withColumn("_run", F.sum("_runs_begun").over(in_order))
+        )
+        outer = edges.groupBy(self.key, F.col("_run").alias("run_no")).agg(
+            *[F.min_by(name, _SLICE).alias(name) for name in (label, *self._order)],
+            F.sum("length").alias("length"),
+            *[F.max_by(name, _SLICE).alias(name) for name in ("last_time", "next_time")],
         )
+        first_runs = edges.where(opens_slice).select(self.key, _SLICE, "_run")
+        inner = pieces.where(~_is_at_edge()).join(first_runs, [self.key, _SLICE])
+        renumbered = inner.withColumn("run_no", F.col("_run") + F.col("run_no") - 1)
+        return renumbered.drop(_SLICE, "_run").unionByName(outer)
 
 
 def with_running_totals(rows: DataFrame, key: str, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
@@ -136,10 +155,10 @@ def with_running_totals(rows: DataFrame, key: str, order: Sequence[Column | str]
     """
 
     def add_totals(part: DataFrame) -> DataFrame:
-        group = [name for name in (key, _SLICE) if name in part.columns]
+        group = _group_of(part, key)
         so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         if _SLICE in group:
-            earlier = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+            earlier = _all_before(Window.partitionBy(key).orderBy(_SLICE))
             sums = part.groupBy(*group).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
             handovers = sums.select(
                 *group,
@@ -204,3 +223,17 @@ def _shuffled_by_slice(rows: DataFrame, key: str, tasks: int | None = None) -> D
     """Slices and their summaries both read this shuffle. Stating their join's filter lets Spark run it only once."""
     rows = rows.where(F.col(key).isNotNull() & F.col(_SLICE).isNotNull())
     return rows.repartition(tasks, key, _SLICE) if tasks else rows.repartition(key, _SLICE)
+
+
+def _group_of(rows: DataFrame, key: str) -> list[str]:
+    """The columns whose rows are processed together."""
+    return [key, _SLICE] if _SLICE in rows.columns else [key]
+
+
+def _all_before(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _is_at_edge() -> Column:
+    """Whether a run is the first or the last of its slice."""
+    return (F.col("run_no") == 1) | F.col("next_time").isNull()
