@@ -42,6 +42,12 @@ def test_responses_reach_the_dashboard(spark, tmp_path, place, capsys, store):
     assert rows_of(spark.read.parquet(place("chart"))) == [(at(), 21.5)]
 
 
+def test_a_row_limit_out_of_range_is_a_usage_error(place, capsys):
+    with pytest.raises(SystemExit):
+        run("dashboard", serving=place("serving"), limit="7")
+    assert "--limit: must be from 50 to 2000" in capsys.readouterr().err
+
+
 def test_a_query_can_be_saved(spark, empty_dir, place):
     run("query", "dashboard_kpis", data_dir=empty_dir, output=place("result"))
     assert rows_of(spark.read.parquet(place("result"))) == [(0, 0, 0)]

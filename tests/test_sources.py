@@ -2,17 +2,23 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.building import at, frame
 from tests.comparing import assert_same_rows, rows_of
+from vanewatch import schemas
 from vanewatch.session import default_settings
 from vanewatch.sources.batch_tables import BatchLog, VersionedTable
 from vanewatch.sources.messages import KafkaTopic, MessageFolder, open_messages, records_as_messages
+from vanewatch.sources.serving import COUNT_SERIES, ServingFolder
 from vanewatch.sources.workspace import Workspace, checkpointed, shared_folder
 
+RECORDS = "partition int, offset bigint, timestamp timestamp, value binary"
+
 
 def test_a_location_names_a_topic_or_a_folder():
     topic = open_messages("kafka://one:9092,two:9092/weather?startingOffsets=earliest")
@@ -25,12 +31,30 @@ def test_a_location_names_a_topic_or_a_folder():
 
 def test_records_of_different_partitions_get_different_ids(spark):
     rows = [(partition, offset, at(offset), b"{}") for partition in (0, 1) for offset in (0, 1)]
-    records = frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", rows)
-    messages = records_as_messages(records)
+    messages = records_as_messages(frame(spark, RECORDS, rows))
     assert messages.select("message_id").distinct().count() == 4
     assert rows_of(messages.select("message_ts", "payload")) == [row[2:] for row in rows]
 
 
+def test_a_topic_is_subscribed_to_with_its_options(spark):
+    session = Mock()
+    session.readStream.load.return_value = frame(spark, RECORDS, [(0, 7, at(), b"{}")])
+    messages = KafkaTopic("broker:9092", "weather", {"maxOffsetsPerTrigger": "5"}).stream(session)
+    assert messages.dtypes == frame(spark, schemas.MESSAGES, []).dtypes
+    assert session.readStream.load.call_args.kwargs == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "weather",
+        "maxOffsetsPerTrigger": "5",
+    }
+
+
+def test_a_series_not_yet_served_is_empty_but_a_wrong_folder_is_an_error(spark, tmp_path, place):
+    assert ServingFolder(str(tmp_path)).read(spark, COUNT_SERIES).isEmpty()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        ServingFolder(place("misspelt")).read(spark, COUNT_SERIES)
+
+
 def test_a_log_holds_a_repeated_batch_once(spark, place):
     schema = "key string, value int"
     log = BatchLog(spark, place("log"), schema)

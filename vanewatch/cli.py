@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from vanewatch.jobs import archive, backfill, dashboard, flows, series
+from vanewatch.operators.dashboard import FEWEST_ROWS, MOST_ROWS
 from vanewatch.plans.catalog import QUERIES
 from vanewatch.session import open_session
 from vanewatch.sources.archives import OBJECT_LAYOUTS
@@ -48,6 +49,14 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "dated-path": flows.run_dated_path,
 }
 
+
+def row_limit(text: str) -> int:
+    """The dashboard's row limit, checked before Spark is started."""
+    if not FEWEST_ROWS <= int(text) <= MOST_ROWS:
+        raise argparse.ArgumentTypeError(f"must be from {FEWEST_ROWS} to {MOST_ROWS}")
+    return int(text)
+
+
 _MESSAGES = "a folder or kafka://host:port/topic, with any options of the source as ?name=value"
 
 # A parameter means the same in every job that has it.
@@ -72,7 +81,7 @@ _OPTIONS = {
     "jump_c": {"type": float, "help": "largest change, in degrees, that raises no alert"},
     "departure_c": {"type": float, "help": "largest departure, in degrees, that raises no alert"},
     "recent_hours": {"type": int, "help": "whole hours that keep their minutes"},
-    "limit": {"type": int, "help": "recent rows to load, 50 to 2000"},
+    "limit": {"type": row_limit, "help": f"recent rows to load, {FEWEST_ROWS} to {MOST_ROWS}"},
     "city": {"help": "narrow the temperature panels to this city"},
 }
 

@@ -71,8 +71,8 @@ def with_failed_checks(observations: DataFrame) -> DataFrame:
         ~weather.plausible_humidity(),
         ~weather.plausible_wind(),
     )
-    names = [F.when(failure, name) for name, failure in zip(ARCHIVE_CHECKS, failures, strict=True)]
-    return observations.withColumn("failed_checks", F.array_compact(F.array(*names)))
+    names = [F.when(failure, name).otherwise("") for name, failure in zip(ARCHIVE_CHECKS, failures, strict=True)]
+    return observations.withColumn("failed_checks", F.array_remove(F.array(*names), ""))
 
 
 def check_report(checked: DataFrame) -> DataFrame:

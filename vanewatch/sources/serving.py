@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from vanewatch import schemas
-from vanewatch.sources.tables import parquet_sink, read_table, table_path
+from vanewatch.sources.files import Location
+from vanewatch.sources.tables import empty_table, parquet_sink, read_table, table_path
 from vanewatch.sources.workspace import cached
 
 COUNT_SERIES = "count_series"
@@ -27,7 +28,9 @@ class ServingFolder:
     path: str
 
     def read(self, spark: SparkSession, series: str) -> DataFrame:
-        """The stored series."""
+        """The stored series. One that has not been started yet is empty; a missing serving folder is an error."""
+        if not Location(spark, table_path(self.path, series)).exists() and Location(spark, self.path).exists():
+            return empty_table(spark, schemas.TABLES[series])
         return read_table(spark, self.path, series)
 
     def sink(self, windows: DataFrame, series: str) -> DataStreamWriter:
