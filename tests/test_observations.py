@@ -74,6 +74,11 @@ def test_the_profile_counts_a_path_once_per_message_and_type(spark):
     )
 
 
+def test_a_key_that_is_half_a_character_does_not_stop_the_profile(spark):
+    profile = field_profile(messages_of(spark, ['{"\\ud800": 1}']))
+    assert rows_of(profile.select("path", "json_type")) == [("?", "number")]
+
+
 def test_a_row_lists_every_check_it_fails(spark):
     rows = [observation("A", 60.0, 100, 0.0), observation("A", -999.0, 101, -1.0, None), NOTHING]
     checked = with_failed_checks(frame(spark, schemas.OBSERVATIONS, rows))

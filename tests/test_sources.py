@@ -4,18 +4,21 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.building import at, frame
+from tests.building import at, frame, message, send
 from tests.comparing import assert_same_rows, rows_of
 from vanewatch import schemas
 from vanewatch.session import default_settings
 from vanewatch.sources.batch_tables import BatchLog, VersionedTable
 from vanewatch.sources.messages import KafkaTopic, MessageFolder, open_messages, records_as_messages
 from vanewatch.sources.serving import COUNT_SERIES, ServingFolder
+from vanewatch.sources.tables import create_table, parquet_sink
 from vanewatch.sources.workspace import Workspace, checkpointed, shared_folder
+from vanewatch.streaming.runner import run_streams
 
 RECORDS = "partition int, offset bigint, timestamp timestamp, value binary"
 
@@ -55,6 +58,16 @@ def test_a_series_not_yet_served_is_empty_but_a_wrong_folder_is_an_error(spark,
         ServingFolder(place("misspelt")).read(spark, COUNT_SERIES)
 
 
+def test_written_times_have_the_statistics_that_let_a_scan_skip_them(spark, topic, place):
+    send(topic, message(1, at(), "A", 1))
+    create_table(topic.read(spark), place("batch"))
+    run_streams(spark, {"copy": parquet_sink(topic.stream(spark), place("stream"))}, place("progress"))
+    for table in ("batch", "stream"):
+        (written,) = Path(place(table)).glob("part-*")
+        times = pq.read_metadata(written).row_group(0).column(2)
+        assert times.path_in_schema == "message_ts" and times.physical_type == "INT64" and times.statistics.has_min_max
+
+
 def test_a_log_holds_a_repeated_batch_once(spark, place):
     schema = "key string, value int"
     log = BatchLog(spark, place("log"), schema)

@@ -16,6 +16,7 @@ from vanewatch.session import open_session
 from vanewatch.sources.archives import OBJECT_LAYOUTS
 from vanewatch.sources.messages import open_messages
 from vanewatch.sources.serving import DATABASE_TABLES, open_serving
+from vanewatch.sources.tables import write_table
 from vanewatch.streaming import alerts, city_tables, ingest, measurements
 from vanewatch.streaming.series import VIEWS, serve_series, track_windows
 
@@ -99,7 +100,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run = QUERIES[options.pop("name")].run if command == "query" else JOBS[command]
     result = run(open_session(f"vanewatch {command}"), **options)
     if output:
-        result.write.parquet(output)
+        write_table(result, output)
     elif result is not None:
         result.show(shown, truncate=False)
 

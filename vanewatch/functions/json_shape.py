@@ -30,7 +30,8 @@ def typed_paths(json_text: Column) -> Column:
         found, pending = set(), list(json.loads(text).items())
         while pending:
             path, value = pending.pop()
-            found.add((path, kinds[type(value)]))
+            # An escape can name half a character, which no column can hold.
+            found.add((path.encode(errors="replace").decode(), kinds[type(value)]))
             if isinstance(value, dict):
                 pending.extend((f"{path}.{key}", child) for key, child in value.items())
             elif isinstance(value, list):

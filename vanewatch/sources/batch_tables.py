@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanewatch.sources.files import Location
-from vanewatch.sources.tables import empty_table, read_files
+from vanewatch.sources.tables import empty_table, read_files, write_table
 
 
 class BatchLog:
@@ -16,7 +16,8 @@ class BatchLog:
         self._spark, self._root, self._schema = spark, Location(spark, path), schema
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet((self._root / f"batch_id={batch_id}").uri)
+        """Store the rows of one micro-batch."""
+        write_table(rows, (self._root / f"batch_id={batch_id}").uri, "overwrite")
 
     def read(self) -> DataFrame:
         """Every appended row."""
@@ -64,10 +65,11 @@ class VersionedTable:
                 "a table and its progress folder must be kept together"
             )
         slot = self._slot(version)
-        revision(self._read_version(newest)).write.mode("overwrite").parquet(slot.uri)
+        write_table(revision(self._read_version(newest)), slot.uri, "overwrite")
         (slot / f"{self._MARKER}{version}").touch()
 
     def exists(self) -> bool:
+        """Whether any version is complete."""
         return self._newest_version() >= 0
 
     def _newest_version(self) -> int:

@@ -9,8 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from vanewatch import schemas
+from vanewatch.session import default_settings
 from vanewatch.sources.files import Location
 
+# Spark's default encoding of times has no usable statistics, so a filter on time could skip nothing.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _JSON_COLUMNS = {"payload", "body", "json_text"}
 
 # JSON compresses so well that this much of a file keeps a core busy for longer than a shuffle of it takes.
@@ -62,9 +66,17 @@ def parquet_sink(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").outputMode("append").option("path", path)
 
 
+def write_table(
+    rows: DataFrame, path: str, mode: str = "error", partition_by: str | None = None, **options: str | int
+) -> None:
+    """Write Parquet with `PARQUET_SETTINGS`. `mode` and `options` are those of Spark's writer."""
+    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.options(**options).parquet(path, mode=mode, partitionBy=partition_by)
+
+
 def create_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. Fails if something is already there."""
-    rows.write.parquet(path)
+    write_table(rows, path)
     return read_files(rows.sparkSession, path, rows.schema)
 
 
@@ -74,7 +86,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     own_prefixes = ("_", ".", f"{partition_by}=" if partition_by else "part-")
     if target.is_file() or not all(name.startswith(own_prefixes) for name in target.names("*")):
         raise ValueError(f"{path} holds something other than an earlier result of this job")
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    write_table(rows, path, "overwrite", partition_by, partitionOverwriteMode="static")
     return read_files(rows.sparkSession, path, rows.schema)
 
 
@@ -83,8 +95,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
 
     Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
     """
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
+    write_table(rows.hint("rebalance", column), path, "overwrite", column, partitionOverwriteMode="dynamic")
     return read_files(rows.sparkSession, path, rows.schema)
 
 

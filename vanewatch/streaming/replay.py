@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from vanewatch.sources.files import Location
 from vanewatch.sources.messages import MessageFolder
+from vanewatch.sources.tables import write_table
 from vanewatch.sources.workspace import Workspace
 
 _FOLDER_PREFIX = "delivery_no="
@@ -37,6 +38,6 @@ def _write_deliveries(messages: DataFrame, folder: Location) -> list[str]:
     """Write one subfolder per delivery and return their names in order."""
     cores = messages.sparkSession.sparkContext.defaultParallelism
     rows_per_file = max(messages.count() // (_FILES_PER_CORE * cores), _FEWEST_ROWS)
-    writer = messages.write.option("maxRecordsPerFile", rows_per_file).option("parquet.enable.dictionary", "false")
-    writer.parquet(folder.uri, partitionBy="delivery_no")
+    options = {"maxRecordsPerFile": rows_per_file, "parquet.enable.dictionary": "false"}
+    write_table(messages, folder.uri, partition_by="delivery_no", **options)
     return sorted(folder.names(f"{_FOLDER_PREFIX}*"), key=lambda name: int(name.removeprefix(_FOLDER_PREFIX)))

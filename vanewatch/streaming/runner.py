@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vanewatch.session import SHUFFLE_PARTITIONS, default_settings, runs_locally, settings
 from vanewatch.sources.files import Location
+from vanewatch.sources.tables import PARQUET_SETTINGS
 
 _LOG = logging.getLogger(__name__)
 
@@ -86,7 +87,7 @@ def _log_batches(name: str, query: StreamingQuery, after: int) -> int:
 
 
 def _defaults_for(spark: SparkSession, progress: str) -> dict[str, str]:
-    defaults = dict(_DEFAULTS)
+    defaults = _DEFAULTS | PARQUET_SETTINGS
     if runs_locally(spark):
         defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
         if Location(spark, progress).qualified().startswith("file:"):
