@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from tests.building import at, payload, response, write_rows
+from tests.building import at, message, payload, response, send, write_rows
 from tests.comparing import rows_of
 from vanewatch import schemas
 from vanewatch.cli import JOBS, main
@@ -42,6 +42,13 @@ def test_responses_reach_the_dashboard(spark, tmp_path, place, capsys, store):
     assert rows_of(spark.read.parquet(place("chart"))) == [(at(), 21.5)]
 
 
+def test_a_tracked_table_can_be_exported(spark, topic, place):
+    send(topic, message(1, at(), "A", 1), message(2, at(1), "A", 3))
+    run("alert-jumps", source=topic.path, target=place("alerts"), progress=place("progress"), jump_c="1.5")
+    run("read", job="alert-jumps", table=place("alerts"), output=place("export"))
+    assert rows_of(spark.read.parquet(place("export"))) == [(2, "A", at(1), 3.0, at(), 1.0)]
+
+
 def test_a_row_limit_out_of_range_is_a_usage_error(place, capsys):
     with pytest.raises(SystemExit):
         run("dashboard", serving=place("serving"), limit="7")

@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from vanewatch.jobs import archive, backfill, dashboard, flows, series
+from vanewatch.jobs import archive, backfill, dashboard, flows, results, series
 from vanewatch.operators.dashboard import FEWEST_ROWS, MOST_ROWS
 from vanewatch.plans.catalog import QUERIES
 from vanewatch.session import open_session
@@ -34,6 +34,7 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "first-copies": measurements.pass_first_copies,
     "alert-jumps": alerts.alert_on_jumps,
     "alert-departures": alerts.alert_on_departures,
+    "read": results.read_result,
     "snapshot": archive.rebuild_snapshot,
     "validate": archive.validate_archive,
     "compact": archive.compact_objects,
@@ -72,6 +73,8 @@ _OPTIONS = {
     "snapshot": {"help": "folder of the city snapshot; it is replaced"},
     "sketches": {"help": "folder of the per-minute sketches"},
     "target": {"help": "folder the job writes to"},
+    "job": {"choices": list(results.READERS), "help": "the job that keeps the table"},
+    "table": {"help": "that job's target folder"},
     "quarantine": {"help": "folder for the rows that are set aside"},
     "progress": {"help": "durable, shared folder for offsets and state; keep it to resume"},
     "every": {"help": "run continuously at an interval such as '10 seconds'; otherwise catch up and stop"},

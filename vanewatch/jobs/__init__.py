@@ -1 +1 @@
-"""Batch jobs that write tables. Each takes its locations as arguments and is safe to run again."""
+"""Batch jobs. Each takes its locations as arguments and is safe to run again."""
