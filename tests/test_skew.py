@@ -1,5 +1,6 @@
 """The building blocks that keep a busy key from landing in one task."""
 
+from collections import Counter
 from itertools import groupby
 from random import Random
 
@@ -91,6 +92,12 @@ def test_each_row_finds_the_previous_one_that_qualifies(spark, events, either_pl
     assert_same_rows(rows_of(linked.select("id", "is_last", "previous.id")), expected)
 
 
+def test_a_burst_within_one_instant_is_shared_among_tasks(spark, lopsided, tight_limits):
+    linked = Timeline("key", "time", ("id",)).with_previous(lopsided.withColumn("time", F.timestamp_seconds(F.lit(0))))
+    placed = rows_of(linked.select("key", "previous.id", F.spark_partition_id()))
+    assert max(Counter(task for key, _, task in placed if key == 0).values()) < 900 / 4
+
+
 @pytest.mark.parametrize("shortest", [1, 4])
 @pytest.mark.parametrize("group_rows", ["3", "30", "1000"])
 def test_runs_are_whole_across_slices(spark, events, many_tasks, group_rows, shortest):

@@ -9,7 +9,7 @@ from vanewatch.operators.observations import OBSERVATION_FIELDS, archive_reading
 from vanewatch.operators.quality import CLEAN, QUARANTINE, check_report, with_failed_checks
 from vanewatch.sources.archives import read_archive_objects, read_parquet_archive
 from vanewatch.sources.tables import replace_partitions, replace_table, require_apart
-from vanewatch.sources.workspace import cached
+from vanewatch.sources.workspace import short_lived_tables, stored
 
 
 def rebuild_snapshot(spark: SparkSession, archive: str, snapshot: str) -> DataFrame:
@@ -41,7 +41,9 @@ def compact_objects(
     require_apart(spark, objects, target, quarantine)
     is_readable = F.col("event_time").isNotNull()
     parsed = parse_archive_objects(read_archive_objects(spark, objects, layout))
-    with cached(parsed.withColumn("json_text", F.when(~is_readable, F.col("json_text")))) as rows:
+    with short_lived_tables():
+        # Parsed once for both outputs, keeping only the texts that the quarantine needs.
+        rows = stored(parsed.withColumn("json_text", F.when(~is_readable, F.col("json_text"))))
         unreadable = rows.where(~is_readable).select("object_key", "json_text", filed_date().alias("filed_date"))
         replace_partitions(unreadable, quarantine, "filed_date")
         readings = rows.where(is_readable).select(

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import chain, repeat
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +57,14 @@ class ServingDatabase:
 
     def sink(self, windows: DataFrame, series: str) -> DataStreamWriter:
         """Append each window when it closes, creating the table if it is missing."""
-        # Only the first micro-batch after a start can have been stored before.
-        appenders = chain([self.append_missing], repeat(self.append))
-        return windows.writeStream.outputMode("append").foreachBatch(lambda rows, _id: next(appenders)(rows, series))
+        batches_since_start = count()
+
+        def store(closed: DataFrame, _batch_id: int) -> None:
+            # Only the first micro-batch after a start can have been stored before.
+            append = self.append if next(batches_since_start) else self.append_missing
+            append(closed, series)
+
+        return windows.writeStream.outputMode("append").foreachBatch(store)
 
     def append(self, windows: DataFrame, series: str) -> None:
         """Add rows to a series, creating its table if it is missing."""
@@ -69,6 +74,7 @@ class ServingDatabase:
 
     def append_missing(self, windows: DataFrame, series: str) -> None:
         """Add the rows whose window and city are not stored yet. Only their stretch of time is fetched to compare."""
+        # Appending nothing makes sure that there is a table to compare with.
         self.append(windows.limit(0), series)
         with cached(windows):
             oldest, newest = windows.agg(F.min("window_start"), F.max("window_start")).first()
