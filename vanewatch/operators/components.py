@@ -2,19 +2,25 @@
 
 In each step every node merges into the node with the lowest hash that it is known to be connected to. Its direct
 neighbours alone remove a constant share of the nodes, so a chain of any length is done in a logarithmic number of
-ever smaller steps. Each task also follows the links it happens to hold, which finishes short chains at once.
+ever smaller steps. Each task also follows the links it happens to hold, which finishes short chains at once. All joins
+go through `Lookup`, so neither a hub nor a giant component gathers in one task.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vanewatch.operators.skew import Lookup
 from vanewatch.sources.workspace import stored
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCHES_AT_ONCE = 32
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the ends of undirected `links(a, b)`: rows of `(node, component)`, the component being one of its nodes.
@@ -23,13 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges, remaining = [], stored(links)
     while not merges or not remaining.isEmpty():
-        merges.append(stored(_merge_targets(remaining, seed=len(merges))))
+        merges.append(Lookup(_merge_targets(remaining, seed=len(merges))))
         remaining = stored(_contract(remaining, merges[-1]))
 
     # Follow the merges from the last and smallest back to the original nodes.
-    labels = merges.pop()
+    labels = merges.pop().table
     for merge in reversed(merges):
-        followed = merge.join(labels.toDF("component", "final"), "component", "left")
+        followed = Lookup(labels.toDF("component", "final")).attach(merge.table, ["component"], "node", "left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
@@ -37,40 +43,39 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     hashed = links.select("a", "b", *[F.xxhash64(end, F.lit(seed)).alias(f"{end}_hash") for end in ("a", "b")])
     node_type = links.schema["a"].dataType.simpleString()
-    offers = hashed.mapInArrow(_offers_within_batches(), f"node {node_type}, hash bigint, offer {node_type}")
+    offers = hashed.mapInArrow(_offers_within_tasks(), f"node {node_type}, hash bigint, offer {node_type}")
     return offers.groupBy("node").agg(F.min(F.struct("hash", "offer"))["offer"].alias("component"))
 
 
-def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
-    moved = links.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
-    between = moved.where(F.col("new_a") != F.col("new_b"))
-    return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
+def _contract(links: DataFrame, merge: Lookup) -> DataFrame:
+    one_moved = merge.attach(links.toDF("node", "other"), ["node"], "other").select("other", "component")
+    moved = merge.attach(one_moved.toDF("node", "other"), ["node"], "other")
+    ends = F.col("component"), F.col("other")
+    return moved.where(ends[0] != ends[1]).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
 
+def _offers_within_tasks() -> Callable[[Batches], Batches]:
+    """Components of a bounded number of links at a time. A closure, so executors need no copy of this package."""
 
-def _offers_within_batches() -> Callable[[Batches], Batches]:
-    """Union-find over one Arrow batch of links at a time. A closure, so executors need no copy of this package."""
+    def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+        """Hook each root onto its lowest linked root and shorten all paths, until no link spans two trees."""
+        roots = np.arange(nodes)
+        while (apart := a != b).any():
+            a, b = a[apart], b[apart]
+            np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+            while ((shortened := roots[roots]) != roots).any():
+                roots = shortened
+            a, b = roots[a], roots[b]
+        return roots
 
     def offers(batches: Batches) -> Batches:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            parents.clear()
-            for a, b, a_hash, b_hash in zip(*batch.to_pydict().values(), strict=True):
-                lower, higher = sorted([root((a_hash, a)), root((b_hash, b))])
-                parents[higher] = lower
-            roots, node_type = [root(node) for node in parents], batch.schema.field("a").type
-            yield pa.record_batch(
-                {
-                    "node": pa.array([name for _, name in parents], node_type),
-                    "hash": pa.array([rank for rank, _ in roots], pa.int64()),
-                    "offer": pa.array([name for _, name in roots], node_type),
-                }
-            )
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held]).dictionary_encode()
+            indices, hashes = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+            hashes[indices] = np.concatenate([batch[f"{end}_hash"] for end in "ab" for batch in held])
+            by_hash = np.argsort(hashes)
+            roots = by_hash[lowest_connected(*np.split(np.argsort(by_hash)[indices], 2), len(hashes))]
+            nodes = ends.dictionary
+            yield pa.record_batch({"node": nodes.take(by_hash), "hash": hashes[roots], "offer": nodes.take(roots)})
 
     return offers
