@@ -49,6 +49,22 @@ class Location:
         """Create an empty marker file."""
         self._files.createNewFile(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. Fails if it exists."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def move_to(self, target: "Location") -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
