@@ -4,6 +4,7 @@ import random
 import re
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,10 +54,12 @@ def sample_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*content.values(), strict=True))
 
 
-def sql_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+def sql_rows(sql: str, data_dir: str, **more_tables: dict) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the corpus tables."""
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(data_dir, name)}')")
+        for name, columns in more_tables.items():
+            connection.register(name, pa.table(columns))
         relation = connection.sql(sql)
         return relation.columns, relation.fetchall()

@@ -6,15 +6,44 @@ Where SQL can state a result, the DuckDB statement stands beside the query.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vanewatch.llm.capture_index import capture_history
 from vanewatch.llm.exact_dedup import exact_copies
+from vanewatch.llm.extraction import extract_articles
+from vanewatch.llm.hamming_search import nearest_codes, sign_code
+from vanewatch.llm.language_model import score_documents, train_language_model
+from vanewatch.llm.near_dedup import near_copies
 from vanewatch.llm.packing import Packing, pack_documents
+from vanewatch.llm.pieces import SentencePieces, decode_ids, encode_texts
 from vanewatch.llm.tables import held_out, read_corpus_table
+from vanewatch.llm.tasks import ids_and_texts
 from vanewatch.llm.token_shards import read_token_shards, write_token_shards
 from vanewatch.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from vanewatch.llm.unigram import WordCounts
 from vanewatch.llm.vocabularies import JsonTokenizer, vocabulary_path
-from vanewatch.sources.workspace import Workspace
+from vanewatch.llm.warc import write_archives
+from vanewatch.sources.workspace import Workspace, stored
 
 _TOXICITY_FOLDS = 3
+_LANGUAGE_MODEL_FOLDS = 5
+
+_WORDS_SQL = r"""
+SELECT doc_id, regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+) AS words FROM documents
+"""
+
+
+def sentence_pieces(tokenizer_dir: str | None = None) -> SentencePieces:
+    """A BPE model of 32,000 pieces with byte fallback."""
+    return SentencePieces.load(vocabulary_path("piece_bpe_32k.model", tokenizer_dir))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding the stored ids gives the text back."""
+    model, texts = sentence_pieces(), ids_and_texts(read_corpus_table(spark, data_dir, "documents"))
+    encoded = stored(encode_texts(texts, model).select("doc_id", "ids", F.xxhash64("text").alias("text_hash")))
+    round_trip = (F.xxhash64("text") == F.col("text_hash")).alias("round_trip")
+    return decode_ids(encoded, model).select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip)
 
 
 def training_packing(tokenizer_dir: str | None = None) -> Packing:
@@ -58,3 +87,78 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
        doc_id IS NOT DISTINCT FROM max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
 FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its group of texts connected by a similarity of 0.75, of which the smallest id stays."""
+    return near_copies(read_corpus_table(spark, data_dir, "documents"))
+
+
+NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE texts AS ({_WORDS_SQL}),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[at_word:at_word + 4], ' ')
+                                    FOR at_word IN range(1, greatest(len(words) - 4, 1) + 1)]) AS shingle
+    FROM texts WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shared AS (
+    SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS n
+    FROM shingles one JOIN shingles other USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT a, b FROM shared JOIN sizes one ON one.doc_id = a JOIN sizes other ON other.doc_id = b
+    WHERE 100 * n >= 75 * (one.n_shingles + other.n_shingles - n)),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under an attention model and under word counts, both learnt from four fifths."""
+    docs, is_held_out = read_corpus_table(spark, data_dir, "documents"), held_out(_LANGUAGE_MODEL_FOLDS)
+    counts = WordCounts(training := docs.where(~is_held_out))
+    scores = score_documents(docs, train_language_model(training, counts, sentence_pieces()), counts)
+    return scores.select("doc_id", is_held_out.alias("held_out"), *scores.columns[1:])
+
+
+# All columns of `language_model_scores` but the model's own. DuckDB has no CRC-32, so it takes `folds(doc_id, held_out)`.
+UNIGRAM_SCORES_SQL = f"""
+WITH texts AS ({_WORDS_SQL}),
+tokens AS (SELECT doc_id, held_out, unnest(list_append(words, ' ')) AS token FROM texts JOIN folds USING (doc_id)),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT sum(c)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 0.5) / (n + 0.5 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
+"""
+
+
+def nearest_sign_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten whose components differ least from it in sign."""
+    codes = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", sign_code("embedding").alias("code"))
+    return nearest_codes(codes.where(F.col("vec_id") % 100 == 0).withColumnRenamed("vec_id", "query_id"), codes, k=10)
+
+
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC files, and return each record as read back, with its place in the capture index."""
+    folder = Workspace(spark, "archives") / "warc"
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return capture_history(spark, folder).select(*records, "url_key", "date", "position", "capture_no")
+
+
+# The columns of `archived_captures` that do not come from the index.
+ARCHIVED_RECORDS_SQL = """
+SELECT page_id, payload_bytes, payload_digest, if(response = page_id, 'response', 'revisit') AS record_type,
+       nullif(response, page_id) AS refers_to
+FROM (SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+             if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS response
+      FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
+"""
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without its site's template, menus, adverts and comments."""
+    articles = extract_articles(read_corpus_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))

@@ -4,7 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 from typing import TypeVar
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import vanewatch
 from vanewatch.llm.ragged import run_starts
@@ -39,7 +40,7 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty())
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """`mapInArrow` for a function of this package."""
     _ship_package(rows.sparkSession)
     return rows.mapInArrow(work, schema)
@@ -52,6 +53,32 @@ def map_slices(
     return map_batches(rows, lambda batches: (pa.record_batch(work(s)) for s in slices(batches, sized_by)), schema)
 
 
+def map_visits(
+    residents: DataFrame, visitors: DataFrame, work: Callable[[pa.RecordBatch, Batches], Batches], schema: str
+) -> DataFrame:
+    """Call `work` for each value of the long column `place` that both tables have, with the rows of either.
+
+    A place's residents are held in memory and must be bounded. Unlike in a cogroup, its visitors stream past.
+    """
+
+    def parts(batches: Batches) -> Batches:
+        for batch in batches:
+            changes = run_starts(batch["place"].to_numpy()) | run_starts(batch["visits"].to_numpy())
+            yield from (batch[start:end] for start, end in pairwise([*np.flatnonzero(changes), len(batch)]))
+
+    def on_partition(batches: Batches) -> Batches:
+        for _, at_place in groupby(parts(batches), lambda part: part["place"][0]):
+            held = None
+            for visits, side in groupby(at_place, lambda part: part["visits"][0].as_py()):
+                if not visits:
+                    held = pa.concat_batches(list(side))
+                elif held is not None:
+                    yield from work(held, side)
+
+    rows = residents.withColumn("visits", F.lit(0)).unionByName(visitors.withColumn("visits", F.lit(1)), True)
+    return map_batches(rows.repartition("place").sortWithinPartitions("place", "visits"), on_partition, schema)
+
+
 def column_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], result_type: str) -> Callable:
     """A Spark function of one column, computed a slice at a time."""
     _ship_package(spark)
