@@ -6,6 +6,7 @@ calls an element furniture, that is believed, which also serves hosts with too f
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 from vanewatch.llm.dom import FURNITURE_TAGS, HEADINGS, Node
 from vanewatch.llm.wrapper import FLOW, FLOW_TAGS, Branch
@@ -31,9 +32,8 @@ def article_leaves(page: Branch) -> set[Node]:
     headlines = [path for path in headlines if not _is_constant(path[-1])] or headlines[-1:]
     if not (core := _core(paths, headlines)):
         return set()
-    # The headline is the one nearest to the core in the tree, if it does not come after it.
-    headlines = [path for path in headlines if core[-1] in path or paths.index(path) < paths.index(core)]
-    headline = max(reversed(headlines), key=lambda path: len(set(path) & set(core)), default=())
+    # The headline is the one nearest to the core in the tree.
+    headline = max(reversed(_headlines_of(core, headlines, paths)), key=lambda path: len({*path} & {*core}), default=())
     return set(_Reader(core, headline, {path[-1] for path in paths}).along(_top(core, headline)))
 
 
@@ -54,23 +54,30 @@ def _wraps_page(branch: Branch, page_characters: int) -> bool:
     """Some sites put all in a form or in a `div class="has-sidebar"`, or leave a menu unclosed before the article."""
     tags, share = {part.tag for part in branch}, _characters(branch) / (page_characters or 1)
     has_title = "h1" in tags and (branch.tag not in FURNITURE_TAGS - {"form"} or "article" in tags)
-    return "main" in tags or has_title and FLOW in tags and share >= 0.4
+    return "main" in tags or has_title and share >= _SUBSTANTIAL and sum(part.slot.prose > 0 for part in branch) > 1
 
 
 def _core(paths: list[Path], headlines: list[Path]) -> Path:
-    places = {path: prose for path in paths if path[-1].tag not in _TEXT_PARTS and (prose := _prose(path[-1]))}
+    """It is looked for in an `article` with a headline, or else from the last headline before the most prose on."""
+    places = {path: prose for path in paths if path[-1].tag not in _TEXT_PARTS and (prose := _prose_each(path[-1]))}
     marked = {branch for path in headlines for branch in path if branch.tag == "article"}
-    in_marked = {path: prose for path, prose in places.items() if not marked.isdisjoint(path)}
-    if headlines and not in_marked:
-        later = {*paths[paths.index(headlines[0]) :], *(path for path in places if path[-1] in headlines[0])}
-        places = {path: prose for path, prose in places.items() if path in later} or places
-    places = in_marked or places
-    most = max(places.values(), default=0)
-    return next((path for path, prose in places.items() if prose >= _SUBSTANTIAL * most and _has_paragraphs(path[-1])), None) or max(places, key=places.get, default=())
+    places = {path: prose for path, prose in places.items() if not marked.isdisjoint(path)} or places
+    if not places:
+        return ()
+    largest = max(places, key=places.get)
+    start = [paths[0], *_headlines_of(largest, headlines, paths)][-1]
+    later = {*start, *(path[-1] for path in paths[paths.index(start) :])}
+    substantial = (path for path in places if path[-1] in later and places[path] >= _SUBSTANTIAL * places[largest])
+    return next(path for path in substantial if path == largest or _has_paragraphs(path[-1]))
+
+
+def _headlines_of(place: Path, headlines: list[Path], paths: list[Path]) -> list[Path]:
+    """Those within a place or before it."""
+    return [path for path in headlines if place[-1] in path or paths.index(path) < paths.index(place)]
 
 
 def _has_paragraphs(branch: Branch) -> bool:
-    return len(branch.leaves) > 1 or any(child.tag in FLOW_TAGS or child.tag == FLOW for child in branch.children)
+    return len(branch.slot.texts) > branch.slot.pages or any(child.tag in (FLOW, "p") for child in branch.children)
 
 
 def _top(core: Path, headline: Path) -> int:
@@ -88,27 +95,27 @@ class _Reader:
         self._core, self._headline, self._visible = core, headline, visible
         # If even the core is constant, the pages are copies of one article and repetition tells nothing.
         self._varies = any(not _is_constant(part) for part in core[-1] if part.leaves and part in visible)
+        paragraphs = (child for child in core[-1].children if child.tag in _TEXT_PARTS - {"h1"} and child in visible)
+        self._main_text = max(paragraphs, key=_prose, default=core[-1])
 
-    def along(self, depth: int) -> Iterator[Node]:
+    def along(self, depth: int) -> list[Node]:
         """The text of a branch on the core's path: its children from the first part of the article to the last."""
-        branch, onward = self._core[depth], self._core[depth + 1 : depth + 2]
-        texts = [list(self.along(depth + 1) if child in onward else self._within(child)) for child in branch.children]
-        is_text_level = not onward or onward[0] is self._core[-1] and depth > 0 or branch.tag == "article"
-        parts = [
-            at
-            for at, child in enumerate(branch.children)
-            if texts[at]
-            and (
-                child in onward
-                or child in self._headline
-                or any(_are_alike(child, other) for other in onward)
-                or is_text_level and (child.tag in _TEXT_PARTS or child.tag == "table")
-                or branch.tag == "article" and child.tag == "section"
-            )
-        ]
-        yield from self._own_leaves(branch)
-        for leaves in texts[parts[0] : parts[-1] + 1] if parts else []:
-            yield from leaves
+        branch = self._core[depth]
+        texts = [self.along(depth + 1) if child in self._core else self._within(child) for child in branch.children]
+        parts = [at for at, child in enumerate(branch.children) if texts[at] and self._is_part(child, depth)]
+        return [*self._own_leaves(branch), *chain.from_iterable(texts[parts[0] : parts[-1] + 1] if parts else [])]
+
+    def _is_part(self, child: Branch, depth: int) -> bool:
+        """Whether a child on the core's path surely belongs to the article. Others do if they stand between such."""
+        parent, *below = self._core[depth:]
+        if child in self._core or child in self._headline or below and _are_alike(child, below[0]):
+            return True
+        holds_text = parent.tag == "article" or not below or len(below) == 1 and depth > 0
+        return holds_text and self._is_running_text(child) or (parent.tag, child.tag) == ("article", "section")
+
+    def _is_running_text(self, branch: Branch) -> bool:
+        is_plain = not branch.names or branch.names == self._main_text.names
+        return is_plain and (branch.tag in _TEXT_PARTS or branch.tag == "table")
 
     def _within(self, branch: Branch) -> list[Node]:
         if branch not in self._visible:
@@ -122,8 +129,8 @@ class _Reader:
         slot, pages = branch.slot, self._core[-1].slot.pages
         if not self._varies:
             return branch.leaves
-        is_running_text = branch is self._core[-1] or branch.tag == "h1" or branch.tag in _TEXT_PARTS and not branch.names and branch in self._core[-1].children
-        if not is_running_text and 4 * slot.pages >= pages and _is_constant(branch):
+        is_main = branch in (self._core[-1], self._main_text) or branch.tag == "h1" and branch in self._core[-1].children
+        if not is_main and 4 * slot.pages >= pages and _is_constant(branch):
             return []
         return [leaf for leaf in branch.leaves if slot.texts[leaf.text] < max(_ENOUGH_PAGES, _NEARLY_ALL * pages)]
 
@@ -138,6 +145,11 @@ def _is_constant(branch: Branch) -> bool:
     return branch.slot.variety < _LEAST_VARIETY
 
 
+def _prose_each(branch: Branch) -> float:
+    """Of a list of records, such as comments, one record counts."""
+    return _prose(branch) * (branch.slot.pages / branch.slot.repeats if branch.children else 1)
+
+
 def _prose(branch: Branch) -> float:
     parts = (child for child in branch.children if child.tag in _TEXT_PARTS and not child.is_furniture)
     return branch.slot.prose + sum(map(_prose, parts))

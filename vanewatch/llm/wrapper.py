@@ -10,7 +10,8 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 from vanewatch.llm.dom import HEADINGS, TEXT, Node
 
@@ -22,6 +23,10 @@ FLOW_TAGS = (HEADINGS - {"h1"}) | {TEXT, "p", "pre"}
 # More runs than this under one parent are no layout but data, and are folded by tag alone.
 _MOST_RUNS = 64
 
+# A page shares a template if this much of it matches, or if there are so many templates that it must take the nearest.
+_SAME_LAYOUT, _MOST_LAYOUTS = 0.6, 12
+_FULL_MATCH = 8
+
 
 @dataclass(eq=False)
 class Slot:
@@ -31,9 +36,16 @@ class Slot:
     names: frozenset[str]
     children: list["Slot"] = field(default_factory=list)
     pages: int = 0
+    repeats: int = 0
     texts: Counter[str] = field(default_factory=Counter)
     link_chars: dict[str, int] = field(default_factory=dict)
 
+    def count(self, branch: "Branch") -> None:
+        self.pages += 1
+        self.repeats += branch.repeats
+        self.texts.update({leaf.text for leaf in branch.leaves})
+        self.link_chars.update((leaf.text, leaf.link_chars) for leaf in branch.leaves)
+
     @cached_property
     def prose(self) -> float:
         """Characters outside links per page. A text counts once however many pages repeat it."""
@@ -65,19 +77,16 @@ class Branch:
 
 
 def align(pages: list[Node]) -> list[Branch]:
-    """Fold the pages and tie every branch to its slot in their common template. Equal pages are counted once."""
-    pages_with = Counter(name for page in pages for name in {name for node in nodes(page) for name in node.names})
-    shared_names = {name for name, count in pages_with.items() if count > 1 or len(pages) == 1}
-    template, counted = Slot("body", frozenset()), set()
-    folded = [_fold([page], "body", shared_names, _outlines(page, shared_names)) for page in pages]
+    """Fold the pages and tie every branch to its slot in the template of its layout. Equal pages count once."""
+    folded, templates, counted = list(map(_Folder(pages).fold, pages)), defaultdict(list), set()
     for page in folded:
-        _insert(template, page, _match(template, page)[1])
+        _insert(*_best_template(templates[_headline_depth(page)], page), page)
         if (texts := tuple(leaf.text for branch in page for leaf in branch.leaves)) not in counted:
+            counted.add(texts)
             for branch in page:
-                _count(branch)
-        counted.add(texts)
+                branch.slot.count(branch)
     for branch in (branch for page in folded for branch in page if not branch.slot.pages):
-        _count(branch)
+        branch.slot.count(branch)
     return folded
 
 
@@ -89,37 +98,49 @@ def nodes(root: Node) -> Iterator[Node]:
         waiting += reversed(node.children)
 
 
-def _count(branch: Branch) -> None:
-    branch.slot.pages += 1
-    branch.slot.texts.update({leaf.text for leaf in branch.leaves})
-    branch.slot.link_chars.update((leaf.text, leaf.link_chars) for leaf in branch.leaves)
+class _Folder:
+    """Turns trees into branches. A name that only one page has, such as `post-4711`, says nothing and is dropped."""
+
+    def __init__(self, pages: list[Node]):
+        pages_with = Counter(name for page in pages for name in {name for node in nodes(page) for name in node.names})
+        shared_names = {name for name, count in pages_with.items() if count > 1 or len(pages) == 1}
+        everything = [node for page in pages for node in nodes(page)]
+        for node in everything:
+            node.names &= shared_names
+
+        # Some sites write paragraphs as a row of `div` elements of one class.
+        neighbours = (pair for node in everything for pair in pairwise(node.children) if pair[0].names == pair[1].names)
+        paragraph_names = {pair[0].names for pair in neighbours if pair[0].names and all(map(_is_text_div, pair))}
+
+        # An outline is equal for nodes built of the same kinds of parts, whatever their number.
+        self._outlines: dict[Node, Hashable] = {}
+        for node in reversed(everything):
+            if node.names in paragraph_names and _is_text_div(node):
+                node.tag = "p"
+            is_flow = node.tag in FLOW_TAGS and not node.names and not node.is_furniture
+            self._outlines[node] = FLOW if is_flow else self._outline(node)
 
+    def fold(self, *run: Node) -> Branch:
+        tag = FLOW if self._outlines[run[0]] == FLOW else run[0].tag
+        parts = [part for node in run for part in ([node] if node.tag == TEXT else node.children)]
+        # Loose text beside elements is a paragraph among them.
+        is_paragraph = tag == FLOW or all(part.tag == TEXT for part in parts)
+        leaves = [part for part in parts if is_paragraph and part.tag == TEXT]
+        parts = [part for part in parts if not is_paragraph or part.tag != TEXT]
 
-def _outlines(page: Node, shared_names: set[str]) -> dict[Node, Hashable]:
-    """A key for each node that is equal for nodes built of the same kinds of parts, whatever their number."""
-    outlines = {}
-    for node in reversed(list(nodes(page))):
-        if node.tag in FLOW_TAGS and not node.is_furniture and node.names.isdisjoint(shared_names):
-            outlines[node] = FLOW
-        else:
-            parts = frozenset((outlines[child], child.tag == TEXT, child.link_chars * 2 > len(child.text)) for child in node.children)
-            outlines[node] = node.tag, node.names & shared_names, node.is_furniture, parts
-    return outlines
+        outline = self._outlines.get
+        runs = _grouped(parts, outline) if len(run) > 1 else [list(like) for _, like in groupby(parts, outline)]
+        if len(runs) > _MOST_RUNS:
+            runs = _grouped(parts, lambda part: outline(part) == FLOW or (part.tag, part.is_furniture))
+        return Branch(tag, run[0].names, run[0].is_furniture, len(run), leaves, [self.fold(*like) for like in runs])
 
+    def _outline(self, node: Node) -> Hashable:
+        parts = ((self._outlines[part], part.tag == TEXT, 2 * part.link_chars > len(part.text)) for part in node.children)
+        return node.tag, node.names, node.is_furniture, frozenset(parts)
 
-def _fold(run: list[Node], tag: str, shared_names: set[str], outlines: dict[Node, Hashable]) -> Branch:
-    parts = [part for node in run for part in ([node] if node.tag == TEXT else node.children)]
-    leaves = [part for part in parts if part.tag == TEXT]
-    if tag == FLOW or len(leaves) == len(parts):
-        parts = [part for part in parts if part.tag != TEXT]
-    else:
-        leaves = []
 
-    runs = _grouped(parts, outlines.get) if len(run) > 1 else [list(like) for _, like in groupby(parts, outlines.get)]
-    if len(runs) > _MOST_RUNS:
-        runs = _grouped(parts, lambda part: outlines[part] == FLOW or (part.tag, part.is_furniture))
-    children = [_fold(like, FLOW if outlines[like[0]] == FLOW else like[0].tag, shared_names, outlines) for like in runs]
-    return Branch(tag, run[0].names & shared_names, run[0].is_furniture, len(run), leaves, children)
+def _is_text_div(node: Node) -> bool:
+    return node.tag == "div" and all(child.tag == TEXT for child in node.children)
 
 
 def _grouped(parts: list[Node], key: Callable[[Node], Hashable]) -> list[list[Node]]:
@@ -142,15 +163,32 @@ def _match(slot: Slot, branch: Branch) -> tuple[int, tuple]:
         above = best.copy()
         for at, child in enumerate(branch.children):
             weight, below = _match(slot_child, child)
-            best[at + 1] = max(above[at + 1], best[at], key=lambda option: option[0])
+            best[at + 1] = max(above[at + 1], best[at], key=itemgetter(0))
             if above[at][0] + weight > best[at + 1][0]:
                 best[at + 1] = above[at][0] + weight, (*above[at][1], (slot_child, child, below))
     # Where the structure leaves a choice, a text that the slot has held before decides.
     is_familiar = any(leaf.text in slot.texts for leaf in branch.leaves[:1])
-    return best[-1][0] + 2 + 2 * (slot.names == branch.names) + is_familiar, best[-1][1]
+    own = _FULL_MATCH if slot.names == branch.names else _FULL_MATCH // 2
+    return best[-1][0] + own + is_familiar, best[-1][1]
+
+
+def _headline_depth(branch: Branch) -> int:
+    """Layouts without class names look much alike, but seldom have their deepest headline on the same level."""
+    deepest = max(map(_headline_depth, branch.children), default=0)
+    return deepest + 1 if deepest or branch.tag == "h1" else 0
+
+
+def _best_template(templates: list[Slot], page: Branch) -> tuple[Slot, tuple]:
+    """The template that explains most of a page, and their mapping. A page unlike all starts a new one."""
+    matches = ((*_match(template, page), template) for template in templates)
+    weight, mapping, template = max(matches, key=itemgetter(0), default=(0, (), None))
+    if weight < _SAME_LAYOUT * _FULL_MATCH * sum(1 for _ in page) and len(templates) < _MOST_LAYOUTS:
+        templates.append(Slot(page.tag, page.names))
+        return templates[-1], ()
+    return template, mapping
 
 
-def _insert(slot: Slot, branch: Branch, mapping: tuple) -> None:
+def _insert(slot: Slot, mapping: tuple, branch: Branch) -> None:
     """Tie a branch to its slot. A child without a partner gets a new slot after that of the child before it."""
     branch.slot, at = slot, 0
     partners = {child: (slot_child, below) for slot_child, child, below in mapping}
@@ -159,4 +197,4 @@ def _insert(slot: Slot, branch: Branch, mapping: tuple) -> None:
             partners[child] = Slot(child.tag, child.names), ()
             slot.children.insert(at, partners[child][0])
         at = slot.children.index(partners[child][0], at) + 1
-        _insert(partners[child][0], child, partners[child][1])
+        _insert(*partners[child], child)
