@@ -62,7 +62,7 @@ def test_a_pair_is_learnt_that_no_additive_weights_can_express(spark):
 
 
 def test_unseen_inflections_count_wherever_they_stand(model):
-    filler = " ".join(f"filler{number}" for number in range(50_000))
+    filler = prose(random.Random(4), 50_000)
     late, clean = model.scores(pa.array([f"{filler} GRUMBOID, grumbesque!", filler])).to_pylist()
     assert late > 0.7 > clean
 

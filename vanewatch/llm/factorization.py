@@ -24,9 +24,9 @@ class Fitting:
     batch_rows: int = 512
     learning_rate: float = 0.1
     dropout: float = 0.3
-    l1_penalty: float = 0.02
-    l2_penalty: float = 0.05
-    factor_penalty: float = 0.5
+    l1_penalty: float = 0.01
+    l2_penalty: float = 0.02
+    factor_penalty: float = 1.0
 
 
 @dataclass(frozen=True)
