@@ -1,6 +1,7 @@
 """Neighbours on the sphere."""
 
 import math
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -12,6 +13,7 @@ from vanewatch.functions.geo import EARTH_RADIUS_KM, position
 from vanewatch.operators import geography
 from vanewatch.operators.nearby import nearby_condensed
 from vanewatch.plans.catalog import QUERIES
+from vanewatch.sources.workspace import shared_folder
 
 
 def along_equator(spark, places: list[tuple]):
@@ -62,8 +64,28 @@ def test_values_spread_inward_from_both_ends(spark):
     )
 
 
+def test_a_long_silent_chain_is_filled_by_writing_only_each_frontier(spark):
+    before = set(Path(shared_folder(spark)).glob("spread-*"))
+    places = [(0, 7.0), *[(45 * hop, None) for hop in range(1, 51)], (9_000, None)]
+    filled = geography.spread_temperatures(*along_equator(spark, places)).drop("city")
+    assert_same_rows(rows_of(filled), [*[(hop, 7.0, hop) for hop in range(51)], (51, None, None)])
+    (steps,) = set(Path(shared_folder(spark)).glob("spread-*")) - before
+    assert spark.read.parquet(str(steps)).count() == 51
+
+
+@pytest.mark.parametrize("name", ["neighbour_temperature_check", "fill_silent_cities"])
+def test_a_dense_region_gives_what_comparing_all_pairs_gives(spark, tmp_path, name):
+    random = Random(12)
+    spots = [(random.uniform(0, 0.6), random.uniform(0, 2.2)) for _ in range(1_800)]
+    spots += [(random.uniform(0.3, 0.31), random.uniform(0.3, 0.31)) for _ in range(900)]
+    roster = [(nth, f"P{nth}", "XA", *spot, 0) for nth, spot in enumerate(spots)]
+    temps = [(0, f"P{nth}", random.randrange(9_000) / 256) for nth, (_, east) in enumerate(spots) if east < 0.8]
+    folder = data_folder(tmp_path, polled_cities=roster, temp_series=temp_rows(temps))
+    assert_matches_sql(QUERIES[name].run(spark, folder), QUERIES[name].sql, folder)
+
+
 @pytest.mark.parametrize("name", ["neighbour_temperature_check", "warm_regions", "fill_silent_cities"])
-def test_crowds_give_what_comparing_all_pairs_gives(spark, crowded_dir, name):
+def test_crowds_give_what_comparing_all_pairs_gives(spark, crowded_dir, either_plan, name):
     assert_matches_sql(QUERIES[name].run(spark, crowded_dir), QUERIES[name].sql, crowded_dir)
 
 

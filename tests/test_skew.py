@@ -121,3 +121,17 @@ def test_components_follow_chains_that_no_task_sees_whole(spark):
         labels = connected_components(frame(spark, "a bigint, b bigint", links))
     components = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert_same_rows(rows_of(components), [(0, 200, 201), (500, 599, 100), (900, 900, 1)])
+
+
+def test_the_links_of_a_hub_are_spread_over_tasks(spark, tight_limits, many_tasks, monkeypatch):
+    attach, largest_shares = skew.Lookup.attach, []
+
+    def measured(*arguments):
+        sizes = (joined := attach(*arguments)).groupBy(F.spark_partition_id()).count()
+        largest_shares.append(sizes.agg(F.max("count") / F.sum("count")).first()[0])
+        return joined
+
+    monkeypatch.setattr(skew.Lookup, "attach", measured)
+    labels = connected_components(spark.range(2_000).selectExpr("'hub' AS a", "string(id) AS b"))
+    assert rows_of(labels.groupBy("component").count().drop("component")) == [(2_001,)]
+    assert max(largest_shares) < 0.3

@@ -4,20 +4,19 @@ Places that share their coordinates, as when a roster falls back on a default, a
 """
 
 import math
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanewatch.functions import geo
 from vanewatch.operators.components import connected_components
-from vanewatch.operators.nearby import join_by_cube, nearby, nearby_condensed
+from vanewatch.operators.medians import middle_values
+from vanewatch.operators.nearby import join_by_cube, nearby
 from vanewatch.operators.series import latest_per_city
 from vanewatch.operators.series_checks import STALE_AFTER_MINUTES, minutes_behind
 from vanewatch.operators.skew import Lookup
-from vanewatch.operators.timeline import with_running_totals
-from vanewatch.sources.tables import create_table, read_files
-from vanewatch.sources.workspace import Workspace, checkpointed
+from vanewatch.operators.spreading import spread_means
+from vanewatch.sources.workspace import checkpointed
 
 NEIGHBOUR_KM = 50
 
@@ -94,25 +93,15 @@ def spread_temperatures(
 ) -> DataFrame:
     """A current temperature for every place: its own if recent, else the mean of neighbours that got one before it.
 
-    `fill_round` counts the steps from the nearest reporting place. This is a breadth-first search: a place reached
-    in one step can only have valued neighbours from the step before, so each step reads just the current frontier.
+    `fill_round` counts the steps from the nearest reporting place.
     """
     is_recent = minutes_behind("window_start", temps) <= stale_after_minutes
     places = checkpointed(located_places(roster, temps).withColumn("own_c", F.when(is_recent, F.col("avg_temp_c"))))
-    own, has_mean = F.col("own_c"), F.col("mean_c").isNotNull()
-
-    # Each step writes the sites that were waiting before it. Those it gave a mean are the next frontier.
-    sites = places.groupBy("site", own.isNull()).agg(F.count("*").alias("places"), F.avg(own).alias("mean_c"))
-    steps = Workspace(roster.sparkSession, "spread")
-    for step in count():
-        sites = create_table(sites.select("site", "places", "mean_c"), steps / f"step={step}")
-        frontier, waiting = sites.where(has_mean), sites.where(~has_mean).drop("mean_c")
-        if frontier.isEmpty() or waiting.isEmpty():
-            break
-        sites = waiting.join(_means_around(waiting, frontier, radius_km), "site", "left")
-
-    history = read_files(roster.sparkSession, steps.folder, sites.withColumn("step", F.lit(0)).schema)
-    filled = Lookup(history.where(has_mean & (F.col("step") > 0)))
+    own, size = F.col("own_c"), F.count("*").alias("places")
+
+    reporting = places.where(own.isNotNull()).groupBy("site").agg(size, F.avg(own).alias("mean_c"))
+    silent = places.where(own.isNull()).groupBy("site").agg(size)
+    filled = Lookup(spread_means(reporting, silent, geo.chord_km(radius_km)))
     return filled.attach(places, ["site"], spread_by="city_id", how="left").select(
         "city_id",
         "city",
@@ -123,46 +112,6 @@ def spread_temperatures(
 
 def _middle_values(places: DataFrame, radius_km: float) -> DataFrame:
     """Per site, its places' number of `neighbours` and the three `middles` of all values in reach, theirs included."""
-    value = F.col("avg_temp_c")
-    sites = places.groupBy("site").agg(F.min("city_id").alias("site_id"))
-    readings = places.groupBy(F.col("site").alias("other_site"), value).agg(F.count("*").alias("places"))
-    in_reach = nearby_condensed(sites, readings, geo.chord_km(radius_km), _without_outer_values)
-    values_seen = in_reach.groupBy("site_id", "site", value).agg(F.sum("places").alias("places"))
-
-    tallied = with_running_totals(values_seen, key="site_id", order=[value], seen=F.col("places"))
-    middle = F.floor(F.col("seen_in_all") / 2)
-    return tallied.groupBy("site_id", "site").agg(
-        (F.max("seen_in_all") - 1).alias("neighbours"),
-        F.array(*[F.min(F.when(F.col("seen_so_far") >= middle + step, value)) for step in range(3)]).alias("middles"),
-    )
-
-
-def _without_outer_values(seen: DataFrame) -> DataFrame:
-    """Of the values that a whole cube sees, keep those that the rim could push to the middle and count the rest."""
-    value, places, is_shared = F.col("avg_temp_c"), F.col("places"), F.col("other_site") == F.col("cube")
-    counted = seen.groupBy("cube", "other_site", value).agg(F.sum(places).alias("places"))
-    tallied = with_running_totals(
-        counted.withColumn("cube_key", F.to_json("cube")),
-        key="cube_key",
-        order=[value, "other_site"],
-        shared=F.when(is_shared, places).otherwise(0),
-        rim=F.when(is_shared, 0).otherwise(places),
-    )
-    middle, play = F.col("shared_in_all") / 2, F.col("rim_in_all") / 2 + 2
-    stand_in = (
-        F.when(is_shared & (F.col("shared_so_far") < middle - play), -math.inf)
-        .when(is_shared & (F.col("shared_so_far") - places > middle + play), math.inf)
-        .otherwise(value)
-    )
-    return tallied.groupBy("cube", "other_site", stand_in.alias("avg_temp_c")).agg(F.sum(places).alias("places"))
-
-
-def _means_around(sites: DataFrame, donors: DataFrame, radius_km: float) -> DataFrame:
-    """For the sites that have donors in reach, the `mean_c` over all places of those donors."""
-    mean = (F.sum(F.col("places") * F.col("mean_c")) / F.sum("places")).alias("mean_c")
-
-    def pooled(seen: DataFrame) -> DataFrame:
-        return seen.groupBy("cube", "other_site").agg(F.sum("places").alias("places"), mean)
-
-    others = donors.withColumnRenamed("site", "other_site")
-    return nearby_condensed(sites.select("site"), others, geo.chord_km(radius_km), pooled).groupBy("site").agg(mean)
+    readings = places.groupBy("site", "avg_temp_c").count().toDF("other_site", "value", "places")
+    seen = middle_values(places.select("site").distinct(), readings, geo.chord_km(radius_km))
+    return seen.select("site", (F.col("places") - 1).alias("neighbours"), "middles")

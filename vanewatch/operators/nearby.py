@@ -17,7 +17,7 @@ _TILE_ROWS = 256
 
 # More sites than this in one small cube are a crowd.
 _CROWD_SITES = 16
-_SMALL_CUBES_PER_REACH = 12
+SMALL_CUBES_PER_REACH = 12
 
 # Three coordinates and a count, with their headers.
 _CUBE_BYTES = 48
@@ -42,18 +42,23 @@ def nearby_condensed(
     `condense` gets the others once for each `cube` that can see them, and returns fewer rows of the same columns that
     lead to the same answer. Those that the whole cube sees have been moved to its centre: `other_site` is `cube`.
     """
-    side_km = straight_km / _SMALL_CUBES_PER_REACH
+    side_km = straight_km / SMALL_CUBES_PER_REACH
     placed = seekers.withColumn("cube", geo.cube_centre(F.col("site"), side_km))
     if placed.groupBy("cube").count().where(F.col("count") > _CROWD_SITES).isEmpty():
         return nearby(seekers, others, straight_km)
 
+    condensed = stored(condense(seen_from_small_cubes(placed.select("cube").distinct(), others, straight_km)))
+    return join_by_cube(placed, condensed, side_km, straight_km).drop("cube")
+
+
+def seen_from_small_cubes(cubes: DataFrame, others: DataFrame, straight_km: float) -> DataFrame:
+    """The others once for each `cube` that can see them, moved to its centre if all of it does."""
     # No site is as much as one side from the centre of its cube.
-    centres = placed.select(F.col("cube").alias("site")).distinct()
-    visible = nearby(centres, others, straight_km + side_km).withColumnRenamed("site", "cube")
+    side_km = straight_km / SMALL_CUBES_PER_REACH
+    visible = nearby(cubes.toDF("site"), others, straight_km + side_km).withColumnRenamed("site", "cube")
     cube, other_site = F.col("cube"), F.col("other_site")
     moved = F.when(geo.is_within(cube, other_site, straight_km - side_km), cube).otherwise(other_site)
-    condensed = stored(condense(visible.withColumn("other_site", moved)))
-    return join_by_cube(placed, condensed, side_km, straight_km).drop("cube")
+    return visible.withColumn("other_site", moved)
 
 
 def join_by_cube(
