@@ -74,3 +74,13 @@ def test_a_sketch_stays_small_and_accurate_for_many_cities(spark):
     sketches = minute_sketches(messages)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 20_000
     assert active_cities(sketches).where("grain = 'all'").first().cities == pytest.approx(100_000, rel=0.03)
+
+
+@pytest.mark.parametrize("cities", [3_000, 100_000])
+def test_repeating_or_rearranging_messages_changes_no_estimate(spark, cities):
+    text = F.format_string('{"name": "City %d"}', "id").cast("binary")
+    times = F.timestamp_seconds(F.when(F.col("id") % 10 == 0, 3_600).otherwise(0))
+    messages = spark.range(cities, numPartitions=1).select(times.alias("message_ts"), text.alias("payload"))
+    variants = [messages, messages.union(messages), messages.repartition(5), messages.sortWithinPartitions("payload")]
+    estimates = [set(rows_of(active_cities(minute_sketches(variant)).drop("messages"))) for variant in variants]
+    assert all(estimate == estimates[0] for estimate in estimates)

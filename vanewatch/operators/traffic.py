@@ -30,9 +30,11 @@ def merge_sketches(sketches: DataFrame) -> DataFrame:
 
 def active_cities(sketches: DataFrame) -> DataFrame:
     """Estimated distinct cities per `minute`, per `hour` and over `all` time, by merging `minute_sketches`."""
+    # A sketch that was never merged estimates from the order in which it met its values. A merge erases that order.
+    merged = F.hll_union_agg("sketch")
     figures = (
         F.coalesce(F.sum("messages"), F.lit(0)).alias("messages"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("cities"),
+        F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("cities"),
     )
     periods = F.create_map(F.lit("minute"), "minute_start", F.lit("hour"), period_start("minute_start", HOUR))
     by_period = (
