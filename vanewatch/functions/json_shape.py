@@ -1,6 +1,5 @@
 """The shape of a JSON text: its keys and the types of its values, without the values."""
 
-import json
 from string import digits
 
 from pyspark.sql import Column
@@ -21,21 +20,7 @@ def blank_values(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_VALUE, r"$1$2\0$2")
 
 
-def typed_paths(json_text: Column) -> Column:
-    """The distinct `(path, json_type)` pairs at any depth of a blanked object. Runs in Python, so use it on shapes."""
-
-    # Defined here so that it is sent by value and executors need no copy of this package.
-    def paths(text: str) -> list[tuple[str, str]]:
-        kinds = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
-        found, pending = set(), list(json.loads(text).items())
-        while pending:
-            path, value = pending.pop()
-            # An escape can name half a character, which no column can hold.
-            found.add((path.encode(errors="replace").decode(), kinds[type(value)]))
-            if isinstance(value, dict):
-                pending.extend((f"{path}.{key}", child) for key, child in value.items())
-            elif isinstance(value, list):
-                pending.extend((f"{path}[]", child) for child in value)
-        return sorted(found)
-
-    return F.udf(paths, "array<struct<path: string, json_type: string>>", useArrow=True)(json_text)
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant within a shape, which its first character tells."""
+    names = {"{": "object", "[": "array", '"': "string", "0": "number", "t": "boolean", "f": "boolean", "n": "null"}
+    return F.create_map(*[F.lit(text) for pair in names.items() for text in pair])[F.to_json(value).substr(1, 1)]

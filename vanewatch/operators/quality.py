@@ -1,17 +1,25 @@
 """Checks on messages and archives: what is unusable, why, and how the payloads are drifting."""
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanewatch.functions import weather
 from vanewatch.functions.clock import utc_date
-from vanewatch.functions.json_shape import blank_values, typed_paths
+from vanewatch.functions.json_shape import blank_values, json_type
 from vanewatch.functions.strict_json import is_string, parse_documents
 from vanewatch.operators.observations import OBSERVATION_FIELDS, day_folder, object_folder, parse_archive_objects
+from vanewatch.session import settings
+from vanewatch.sources.tables import create_table, read_files
+from vanewatch.sources.workspace import Workspace, stored
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
+_LEVELS_PER_PASS = 4
+
 ARCHIVE_CHECKS = ("incomplete", "bad_temperature", "bad_humidity", "bad_wind")
 
 _SCREENED_FIELDS = (
@@ -53,7 +61,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
     )
     objects = parse_documents(counted, "shape", "name string").where(F.col("document").isNotNull())
     return (
-        objects.select(F.inline(typed_paths(F.col("shape"))), "messages", "first_seen", "last_seen")
+        _typed_paths(objects.select(*counted.columns, F.monotonically_increasing_id().alias("shape_no")))
         .groupBy("path", "json_type")
         .agg(
             F.sum("messages").alias("messages"),
@@ -96,3 +104,40 @@ def folder_audit(objects: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"),
     )
+
+
+def stock_of(**stores: tuple[DataFrame, str | None]) -> DataFrame:
+    """Per named store and city, the `stored_rows` and the mean of the column given with the store, if any."""
+
+    def valued(name: str, rows: DataFrame, value: str | None) -> DataFrame:
+        city = F.col("city") if "city" in rows.columns else F.lit(None)
+        number = F.col(value) if value else F.lit(None)
+        return rows.select(F.lit(name), city.cast("string"), number.cast("double")).toDF("store", "city", "value")
+
+    stacked = reduce(lambda above, below: above.union(below), (valued(name, *store) for name, store in stores.items()))
+    return stacked.groupBy("store", "city").agg(F.count("*").alias("stored_rows"), F.avg("value").alias("avg_value"))
+
+
+def _typed_paths(shapes: DataFrame) -> DataFrame:
+    """Each row once for every `path` and `json_type` at any depth of its `shape`. Goes down a few levels per pass."""
+    spark, carried = shapes.sparkSession, shapes.drop("shape").columns
+    step = F.when(F.col("key").isNull(), "[]").otherwise(F.concat(F.when(F.isnull("path"), "").otherwise("."), "key"))
+    is_container = F.col("json_type").isin("object", "array")
+
+    def children(parents: DataFrame) -> DataFrame:
+        rows = parents.lateralJoin(spark.tvf.variant_explode(F.col("node").outer()))
+        path, kind = F.concat_ws("", "path", step), json_type(F.col("value"))
+        return rows.select(*carried, path.alias("path"), kind.alias("json_type"), F.col("value").alias("node"))
+
+    passes, waiting = Workspace(spark, "paths"), stored(shapes.withColumn("path", F.lit(None).cast("string")))
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        for number in count():
+            levels = [children(waiting.withColumn("node", F.try_parse_json("shape")))]
+            while len(levels) < _LEVELS_PER_PASS:
+                levels.append(children(levels[-1].where(is_container)))
+            found = levels.pop().withColumn("shape", F.when(is_container, F.to_json("node")))
+            for level in levels:
+                found = found.unionByName(level, allowMissingColumns=True)
+            waiting = create_table(found.drop("node").distinct(), passes / f"pass={number}").dropna(subset="shape")
+            if waiting.isEmpty():
+                return read_files(spark, passes.folder, waiting.drop("shape").schema).distinct()
