@@ -11,6 +11,8 @@ from tests.building import data_folder
 from vanewatch.session import BROADCAST_BYTES, GROUP_ROWS, SESSION_SETTINGS, default_settings
 from vanewatch.sources.messages import MessageFolder
 
+LOCAL_CHECKPOINT_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,6 +24,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.shuffle.partitions", "8")
+        # On a local disk the default manager starts a process for each rename.
+        .config("spark.sql.streaming.checkpointFileManagerClass", LOCAL_CHECKPOINT_MANAGER)
         # A zone with daylight saving and a 45-minute offset exposes any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
@@ -64,6 +68,8 @@ def topic(tmp_path) -> MessageFolder:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder of realistic size and dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from tests.building import at, forget_last_commit, frame, message, send, temp_rows, temp_series
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from vanewatch import schemas
 from vanewatch.jobs.dashboard import refresh_dashboard
 from vanewatch.sources.serving import COUNT_SERIES, TEMP_SERIES, ServingDatabase, ServingFolder, open_serving
@@ -44,6 +44,17 @@ def test_the_dashboard_is_the_same_from_a_database_as_from_folders(spark, awkwar
     assert_same_rows(rows_of(refresh_dashboard(spark, database)), rows_of(refresh_dashboard(spark, folders)))
 
 
+def test_the_database_works_out_each_panel_and_sends_only_the_answers(spark, database):
+    history = [(minute, city, float(minute)) for minute in range(200) for city in ("A", "a", "", None)]
+    database.append(temp_series(spark, [*history, (7, "A ", 1.0), (8, "A ", None), (3, "Never", None)]), TEMP_SERIES)
+    extract = database.extract(spark, TEMP_SERIES, limit=50)
+    assert rows_of(extract.size) == [(803,)]
+    assert_same_rows(rows_of(extract.newest), temp_rows(history[-52:]))
+    assert_same_rows(rows_of(extract.latest), temp_rows([*history[-4:], (7, "A ", 1.0), (3, "Never", None)]))
+    for answer, clause in [(extract.size, "COUNT(*)"), (extract.newest, "FIRST 50 ROWS"), (extract.latest, "GROUP BY")]:
+        assert clause in plan_of(answer) and "Exchange" not in plan_of(answer)
+
+
 def test_the_dashboard_shows_zeros_for_empty_tables(spark, database):
     for series in (COUNT_SERIES, TEMP_SERIES):
         database.append(frame(spark, schemas.TABLES[series], []), series)

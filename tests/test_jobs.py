@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.building import archived, at, message, observation, send, temp_rows, write_rows
+from tests.building import archived, at, message, observation, payload, response, send, temp_rows, write_rows
 from tests.comparing import assert_same_rows, rows_of
 from vanewatch import schemas
 from vanewatch.jobs import archive, backfill, series
-from vanewatch.sources.messages import MessageFolder
+from vanewatch.jobs.flows import run_dated_path
+from vanewatch.jobs.repair import republish_lost
+from vanewatch.sources.messages import MessageFolder, open_messages
 from vanewatch.sources.serving import TEMP_SERIES, ServingFolder
 from vanewatch.sources.tables import table_path
-from vanewatch.streaming.ingest import archive_as_json
+from vanewatch.streaming.ingest import archive_as_json, relay_messages
 
 DAY = 1_440
 FIRST_DAY, SECOND_DAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -69,6 +71,63 @@ def test_compacting_again_replaces_only_the_days_it_was_given(spark, place):
     assert Path(place("table/event_date=2024-01-02")).is_dir()
 
 
+def test_compacting_folder_by_folder_equals_compacting_all_at_once(spark, place):
+    objects = [archived(at(day * DAY + 5), "A", day, weather_description="fog") for day in range(3)]
+    for day in (1, 2):
+        # Stamped just before midnight, but filed under the next day.
+        _, text = archived(at(day * DAY, seconds=-1), "A", 10 * day, weather_description="rain")
+        objects += [(f"year=2024/month=01/day=0{day + 1}/late_{nth}.json", text) for nth in range(2)]
+    write_rows(place("objects"), schemas.ARCHIVE_OBJECTS, [*objects, ("year=2024/month=01/day=02/cut.json", "{")])
+
+    def run(name: str, days: list[date] | None) -> list[list[tuple]]:
+        outputs = place(f"{name}/table"), place(f"{name}/bad")
+        table = archive.compact_objects(spark, place("objects"), *outputs, days=days)
+        summary = archive.summarise_days(spark, place("objects"), place(f"{name}/summary"), days=days)
+        return [sorted(rows_of(rows)) for rows in (table, summary, spark.read.parquet(place(f"{name}/bad")))]
+
+    for day in (2, 1, 3, 2):
+        stepwise = run("stepwise", [date(2024, 1, day)])
+    assert stepwise == run("at once", None) and [len(rows) for rows in stepwise] == [7, 3, 1]
+
+
+def test_an_object_that_was_repaired_or_spoilt_changes_tables(spark, place):
+    (first_key, first), (second_key, second) = archived(at(), "A", 1), archived(at(DAY), "A", 2)
+    for name, texts in {"before": (first[:-1], second), "after": (first, second[:-1])}.items():
+        write_rows(place(name), schemas.ARCHIVE_OBJECTS, list(zip((first_key, second_key), texts, strict=True)))
+        table = archive.compact_objects(spark, place(name), place("table"), place("quarantine"))
+        summary = archive.summarise_days(spark, place(name), place("summary"))
+    assert rows_of(table.select("object_key")) == [(first_key,)]
+    assert rows_of(summary.select("event_date")) == [(FIRST_DAY,)]
+    assert rows_of(spark.read.parquet(place("quarantine")).select("object_key")) == [(second_key,)]
+
+
+def test_the_dated_path_leaves_days_without_new_messages_alone(spark, topic, place):
+    files = []
+    for minutes in [(0, DAY), (DAY + 1,)]:
+        send(topic, *[message(minute, at(minute), "A", 1) for minute in minutes])
+        summary = run_dated_path(spark, topic, place("objects"), place("summary"), place("progress"))
+        files.append(list(Path(place("summary/event_date=2024-01-01")).glob("part-*")))
+        # From now on the first day's objects would not count, if they were read again.
+        next(Path(place("objects/year=2024/month=01/day=01")).glob("part-*")).write_text("")
+    assert_same_rows(rows_of(summary.select("event_date", "readings")), [(FIRST_DAY, 1), (SECOND_DAY, 2)])
+    assert files[0] == files[1]
+
+
+@pytest.mark.parametrize("additions", [False, True])
+def test_a_lost_measurement_is_published_once_from_its_first_response(spark, topic, place, additions):
+    send(topic, message(1, at(), "A", 1, id=1, dt=1))
+    polls = [(1, 0, 200, 1), (4, 2, 200, 2), (3, 2, 200, 2), (2, 3, 200, 2), (5, 1, 500, 2), (6, 0, 200, None)]
+    answers = [response(nth, at(when), "A", code, payload("A", nth, id=1, dt=dt)) for nth, when, code, dt in polls]
+    write_rows(place("responses"), schemas.RESPONSES, answers)
+    messages = open_messages(f"{topic.path}?additions={place('more')}" if additions else topic.path)
+
+    assert [republish_lost(spark, place("responses"), messages).count() for _ in range(2)] == [1, 0]
+    relay_messages(spark, messages, received := MessageFolder(place("received")), place("progress"))
+    assert_same_rows(rows_of(received.read(spark).select("message_id", "message_ts")), [(1, at()), (3, at(2))])
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        received.append(topic.read(spark))
+
+
 def test_what_the_json_archiver_writes_can_be_compacted(spark, topic, place):
     send(topic, message(1, at(), "A", 1))
     archive_as_json(spark, topic, place("lines"), place("progress"))

@@ -17,9 +17,12 @@ SIZE_DEPENDENT = [
     "fill_silent_cities",
     "hourly_hottest_cities",
     "late_message_audit",
+    "lateness_allowance_tradeoff",
     "local_hour_profile",
+    "merge_city_spellings",
     "neighbour_temperature_check",
     "poll_outages",
+    "stream_batch_reconciliation",
     "stream_departure_from_normal",
     "stream_temperature_jumps",
     "temperature_history_filled",

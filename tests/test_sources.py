@@ -2,7 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import Mock
+from unittest.mock import Mock, call
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from tests.building import at, frame, message, send
 from tests.comparing import assert_same_rows, rows_of
 from vanewatch import schemas
+from vanewatch.jobs import flows
 from vanewatch.session import default_settings
-from vanewatch.sources.batch_tables import BatchLog, VersionedTable
-from vanewatch.sources.messages import KafkaTopic, MessageFolder, open_messages, records_as_messages
+from vanewatch.sources.batch_tables import BatchLog, KeyedLog, VersionedTable
+from vanewatch.sources.messages import (
+    KafkaTopic,
+    MessageFolder,
+    messages_as_records,
+    open_messages,
+    records_as_messages,
+)
 from vanewatch.sources.serving import COUNT_SERIES, ServingFolder
-from vanewatch.sources.tables import create_table, parquet_sink
+from vanewatch.sources.sinks import parquet_sink
+from vanewatch.sources.tables import create_table
 from vanewatch.sources.workspace import Workspace, checkpointed, shared_folder
 from vanewatch.streaming.runner import run_streams
 
@@ -32,26 +40,49 @@ def test_a_location_names_a_topic_or_a_folder():
         open_messages("kafka://one:9092")
 
 
-def test_records_of_different_partitions_get_different_ids(spark):
+def test_records_without_usable_headers_go_by_their_place_and_their_own_time(spark):
     rows = [(partition, offset, at(offset), b"{}") for partition in (0, 1) for offset in (0, 1)]
-    messages = records_as_messages(frame(spark, RECORDS, rows))
+    junk = "array(struct('message_id' AS key, X'FF' AS value), struct('message_ts' AS key, binary('soon') AS value))"
+    messages = records_as_messages(frame(spark, RECORDS, rows).selectExpr("*", f"if(offset = 0, {junk}, null) headers"))
     assert messages.select("message_id").distinct().count() == 4
     assert rows_of(messages.select("message_ts", "payload")) == [row[2:] for row in rows]
 
 
-def test_a_topic_is_subscribed_to_with_its_options(spark):
-    session = Mock()
-    session.readStream.load.return_value = frame(spark, RECORDS, [(0, 7, at(), b"{}")])
-    messages = KafkaTopic("broker:9092", "weather", {"maxOffsetsPerTrigger": "5"}).stream(session)
-    assert messages.dtypes == frame(spark, schemas.MESSAGES, []).dtypes
-    assert session.readStream.load.call_args.kwargs == {
+@pytest.mark.parametrize(("access", "start"), [("stream", "latest"), ("read", "earliest")])
+def test_id_and_event_time_survive_a_topic(spark, access, start):
+    sent = frame(spark, schemas.MESSAGES, [message(-5, at(seconds=0.000001), "A", 1), (2**62, 1, at(), at(), None)])
+    records = messages_as_records(sent)
+    assert records.dtypes == [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
+
+    load = Mock(return_value=records.selectExpr("*", "3 AS partition", "7L AS offset", "now() AS timestamp"))
+    session = SimpleNamespace(read=SimpleNamespace(load=load), readStream=SimpleNamespace(load=load))
+    received = getattr(KafkaTopic("broker:9092", "weather", {"startingOffsets": "latest"}), access)(session)
+    carried = ("message_id", "message_ts", "payload")
+    assert received.dtypes == sent.dtypes and rows_of(received.select(*carried)) == rows_of(sent.select(*carried))
+    assert load.call_args.kwargs == {
         "format": "kafka",
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "weather",
-        "maxOffsetsPerTrigger": "5",
+        "includeHeaders": "true",
+        "startingOffsets": start,
     }
 
 
+@pytest.mark.parametrize(("access", "writer"), [("sink", "writeStream"), ("append", "write")])
+def test_a_topic_is_written_to_with_its_options(spark, access, writer):
+    messages = Mock()
+    getattr(KafkaTopic("broker:9092", "weather", {"kafka.acks": "all"}), access)(messages)
+    options = {"topic": "weather", "kafka.bootstrap.servers": "broker:9092", "kafka.acks": "all"}
+    assert getattr(messages.select(), writer).mock_calls[:2] == call.format("kafka").options(**options).call_list()
+
+
+def test_the_live_path_subscribes_to_what_it_has_just_published(monkeypatch):
+    for step in ("publish_responses", "serve_dashboard", "hottest_cities"):
+        monkeypatch.setattr(flows, step, Mock())
+    flows.run_live_path(Mock(), "responses", KafkaTopic("broker:9092", "weather"), "rejected", Mock(), "progress")
+    assert flows.serve_dashboard.call_args.args[1].options == {"startingOffsets": "earliest"}
+
+
 def test_a_series_not_yet_served_is_empty_but_a_wrong_folder_is_an_error(spark, tmp_path, place):
     assert ServingFolder(str(tmp_path)).read(spark, COUNT_SERIES).isEmpty()
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
@@ -74,8 +105,21 @@ def test_a_log_holds_a_repeated_batch_once(spark, place):
     assert log.read().isEmpty()
     for batch_id, rows in [(9, [("a", 1), ("b", 1)]), (10, [("a", None)]), (10, [("a", None)])]:
         log.append(frame(spark, schema, rows), batch_id)
-    assert log.read().count() == 3
-    assert_same_rows(rows_of(log.read_newest("key")), [("a", None), ("b", 1)])
+    assert_same_rows(rows_of(log.read()), [("a", 1), ("b", 1), ("a", None)])
+
+
+def test_a_keyed_log_reads_few_folders_after_many_batches(spark, place):
+    schema, expected = "key int, value int", {}
+    log = KeyedLog(spark, place("log"), schema, ["key"], fan_in=3)
+    assert log.read().isEmpty()
+    for batch_id in sorted([*range(20), 8, 13]):
+        rows = {batch_id: 1, -1: batch_id, -2 - batch_id % 4: None if batch_id % 3 else batch_id}
+        log.append(frame(spark, schema, list(rows.items())), batch_id)
+        expected |= rows
+        if batch_id in (1, 8, 16, 19):
+            assert_same_rows(rows_of(log.read()), expected.items())
+    # Twenty batches are two runs of nine and two single ones.
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 4
 
 
 def test_a_versioned_table_takes_each_version_once_and_in_order(spark, place):

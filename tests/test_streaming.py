@@ -2,6 +2,8 @@
 
 import json
 import logging
+import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,16 +11,32 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import at, forget_last_commit, message, observation, payload, response, send, write_rows
+from tests.building import (
+    at,
+    data_folder,
+    forget_last_commit,
+    message,
+    observation,
+    payload,
+    response,
+    send,
+    write_rows,
+)
 from tests.comparing import assert_same_rows, rows_of
 from vanewatch import schemas
+from vanewatch.functions.clock import DAY
+from vanewatch.jobs.dashboard import refresh_dashboard, serve_dashboard
+from vanewatch.operators.dashboard import Dashboard
 from vanewatch.operators.quality import CLEAN, QUARANTINE
+from vanewatch.plans.catalog import QUERIES
+from vanewatch.session import SHUFFLE_PARTITIONS, settings
 from vanewatch.sources.archives import read_json_archive, read_parquet_archive
 from vanewatch.sources.messages import MessageFolder
 from vanewatch.sources.serving import COUNT_SERIES, TEMP_SERIES, ServingFolder
+from vanewatch.sources.sinks import Sink
 from vanewatch.sources.workspace import shared_folder
 from vanewatch.streaming import alerts, city_tables, ingest, measurements
-from vanewatch.streaming.replay import replay_deliveries
+from vanewatch.streaming.replay import replay_deliveries, replay_with_one_stop
 from vanewatch.streaming.runner import run_streams
 from vanewatch.streaming.series import read_windows, serve_series, track_windows
 
@@ -67,7 +85,7 @@ def test_one_failing_stream_stops_the_job(spark, topic, place):
     send(topic, message(1, at(), "A", 1))
     healthy, broken = topic.stream(spark).writeStream.format("noop"), topic.stream(spark).writeStream.foreachBatch(fail)
     with pytest.raises(StreamingQueryException, match="the sink is gone"):
-        run_streams(spark, {"healthy": healthy, "broken": broken}, place("progress"), every="1 second")
+        run_streams(spark, {"healthy": Sink(healthy), "broken": Sink(broken)}, place("progress"), every="1 second")
     assert spark.streams.active == []
 
 
@@ -226,10 +244,83 @@ def test_departures_are_appended_once(spark, topic, place):
     assert_same_rows(rows_of(raised), [(1, "warm"), (3, "cold")])
 
 
+def test_a_replay_lands_deliveries_in_numeric_order(spark, topic):
+    def landed(source: MessageFolder) -> list[int]:
+        return sorted(row.delivery_no for row in source.read(spark).collect())
+
+    send(topic, *[message(delivery, at(), "A", 1, delivery) for delivery in (10, -1, 2)])
+    steps = [(number, landed(source)) for number, source in replay_deliveries(topic.read(spark))]
+    assert steps == [(-1, [-1]), (2, [-1, 2]), (10, [-1, 2, 10])]
+    assert [landed(source) for source in replay_with_one_stop(topic.read(spark))] == [[-1], [-1, 2, 10]]
+
+
 @pytest.mark.parametrize(
-    ("most_steps", "landed"), [(None, [[-1], [-1, 2], [-1, 2, 10]]), (2, [[-1], [-1, 2, 10]]), (1, [[-1, 2, 10]])]
+    "name",
+    [
+        "stream_current_conditions",
+        "incremental_city_snapshot",
+        "stream_temperature_jumps",
+        "stream_distinct_measurements",
+    ],
 )
-def test_a_replay_lands_deliveries_in_numeric_order(spark, topic, most_steps, landed):
-    send(topic, *[message(delivery, at(), "A", 1, delivery) for delivery in (10, -1, 2)])
-    steps = replay_deliveries(topic.read(spark), most_steps)
-    assert [sorted(row.delivery_no for row in source.read(spark).collect()) for source in steps] == landed
+def test_each_of_many_deliveries_is_a_batch_of_its_own(spark, tmp_path, caplog, name):
+    messages = [message(nth, at(nth), "A", nth, delivery=nth, id=1, dt=nth) for nth in range(7)]
+    with caplog.at_level(logging.INFO, "vanewatch"), settings(spark, {SHUFFLE_PARTITIONS: "1"}):
+        QUERIES[name].run(spark, data_folder(tmp_path, raw_messages=messages))
+    assert re.findall(r"batch (\d+) read [1-9]", caplog.text) == list("0123456")
+
+
+def test_a_file_with_an_old_date_is_archived_once(spark, topic, place):
+    send(topic, message(1, at(), "A", 1))
+    ingest.archive_as_parquet(spark, topic, place("archive"), place("progress"))
+    earlier = set(Path(topic.path).iterdir())
+    send(topic, message(2, at(), "B", 1))
+    (restored,) = set(Path(topic.path).iterdir()) - earlier
+    os.utime(restored, (time.time() - 30 * DAY,) * 2)
+    for _ in range(2):
+        ingest.archive_as_parquet(spark, topic, place("archive"), place("progress"))
+    assert_same_rows(rows_of(read_parquet_archive(spark, place("archive")).select("city")), [("A",), ("B",)])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.archive_as_parquet,
+        ingest.archive_as_json,
+        measurements.pass_first_copies,
+        city_tables.track_current_conditions,
+    ],
+)
+def test_a_table_and_its_progress_are_refused_without_each_other(spark, topic, place, job):
+    send(topic, message(1, at(), "A", 1, id=1, dt=1))
+    job(spark, topic, place("table"), place("progress"))
+    written = sorted(Path(place("table")).rglob("*"))
+    send(topic, message(2, at(), "B", 1, id=1, dt=2))
+    for table, progress in [("table", "new progress"), ("new table", "progress")]:
+        with pytest.raises(ValueError, match="kept together"):
+            job(spark, topic, place(table), place(progress))
+    assert sorted(Path(place("table")).rglob("*")) == written
+
+
+@pytest.mark.parametrize(("newest_s", "sessions"), [(240.0004, 0), (240.0005, 1)])
+def test_a_session_closes_at_the_very_microsecond(spark, topic, place, newest_s, sessions):
+    send(topic, message(1, at(seconds=0.0005), "A", 1), message(2, at(seconds=newest_s), "B", 1))
+    track_windows(spark, topic, "reporting_sessions", place("sessions"), place("progress"))
+    assert read_windows(spark, "reporting_sessions", place("sessions")).count() == sessions
+
+
+def test_a_refresh_reads_the_summary_and_only_the_hours_after_it(spark, topic, place):
+    serving = ServingFolder(place("serving"))
+    send(topic, message(0, at(-300), "Gone", 9), *[message(nth, at(nth), "A", nth) for nth in range(-200, 0)])
+    serve_dashboard(spark, topic, serving, place("progress"))
+    for serve, minutes in [(serve_dashboard, range(70)), (serve_series, range(70, 130))]:
+        send(topic, *[message(nth, at(nth), "AB"[nth % 2], nth if nth < 69 else None) for nth in minutes])
+        serve(spark, topic, serving, place("progress"))
+    counts, temps = serving.read(spark, COUNT_SERIES), serving.read(spark, TEMP_SERIES)
+    expected = rows_of(Dashboard(limit=150).refresh(counts, temps))
+
+    # The damage to the history is made up for the test.
+    for table in Path(serving.path).glob("*.parquet"):
+        for file in (file for hour in sorted(table.glob("*=*"))[:-2] for file in hour.glob("part-*")):
+            file.write_bytes(b"unreadable")
+    assert_same_rows(rows_of(refresh_dashboard(spark, serving, limit=150)), expected)

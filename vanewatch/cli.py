@@ -5,11 +5,12 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from vanewatch.jobs import archive, backfill, dashboard, flows, results, series
+from vanewatch.jobs import archive, backfill, dashboard, flows, repair, results, series
 from vanewatch.operators.dashboard import FEWEST_ROWS, MOST_ROWS
 from vanewatch.plans.catalog import QUERIES
 from vanewatch.session import open_session
@@ -18,15 +19,17 @@ from vanewatch.sources.messages import open_messages
 from vanewatch.sources.serving import DATABASE_TABLES, open_serving
 from vanewatch.sources.tables import write_table
 from vanewatch.streaming import alerts, city_tables, ingest, measurements
-from vanewatch.streaming.series import VIEWS, serve_series, track_windows
+from vanewatch.streaming.series import VIEWS, track_windows
 
 JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "publish": ingest.publish_responses,
+    "republish": repair.republish_lost,
+    "relay": ingest.relay_messages,
     "screen": ingest.screen_messages,
     "archive-parquet": ingest.archive_as_parquet,
     "archive-json": ingest.archive_as_json,
     "subscribe": ingest.subscribe_to_readings,
-    "serve": serve_series,
+    "serve": dashboard.serve_dashboard,
     "track-windows": track_windows,
     "track-conditions": city_tables.track_current_conditions,
     "track-averages": city_tables.track_city_averages,
@@ -43,12 +46,16 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "backfill-temperatures": backfill.backfill_temperatures,
     "deduplicate": series.write_deduplicated,
     "downsample": series.write_downsampled,
+    "merge-spellings": series.write_respelt,
     "active-cities": series.count_active_cities,
     "dashboard": dashboard.refresh_dashboard,
     "chart": dashboard.temperature_chart,
     "live-path": flows.run_live_path,
+    "dashboard-path": flows.run_dashboard_path,
     "archive-path": flows.run_archive_path,
     "dated-path": flows.run_dated_path,
+    "all-paths": flows.run_all_paths,
+    "replay-dashboard": flows.replay_dashboard,
 }
 
 
@@ -69,6 +76,8 @@ _OPTIONS = {
     "responses": {"help": "folder of landed API responses"},
     "objects": {"help": "the dated JSON archive"},
     "layout": {"choices": list(OBJECT_LAYOUTS), "help": "objects as rows of a Parquet table, JSON lines or files"},
+    "days": {"nargs": "+", "type": date.fromisoformat, "help": "read only the folders of these days, as YYYY-MM-DD"},
+    "roster": {"help": "table of the polled cities"},
     "archive": {"help": "folder of the columnar archive"},
     "snapshot": {"help": "folder of the city snapshot; it is replaced"},
     "sketches": {"help": "folder of the per-minute sketches"},

@@ -1,14 +1,18 @@
 """Batch jobs over the archives."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanewatch.functions.clock import utc_date
-from vanewatch.operators.climate import city_averages, daily_summary
-from vanewatch.operators.observations import OBSERVATION_FIELDS, archive_readings, filed_date, parse_archive_objects
+from vanewatch.operators.climate import city_averages, daily_summary, daily_totals
+from vanewatch.operators.observations import OBSERVATION_FIELDS, filed_date, object_folder, parse_archive_objects
 from vanewatch.operators.quality import CLEAN, QUARANTINE, check_report, with_failed_checks
-from vanewatch.sources.archives import read_archive_objects, read_parquet_archive
-from vanewatch.sources.tables import replace_partitions, replace_table, require_apart
+from vanewatch.sources.archives import Days, files_per_day, read_archive_objects, read_parquet_archive
+from vanewatch.sources.day_tables import DayTable, Folders
+from vanewatch.sources.files import Location
+from vanewatch.sources.tables import replace_table, require_apart
 from vanewatch.sources.workspace import short_lived_tables, stored
 
 
@@ -30,30 +34,55 @@ def validate_archive(spark: SparkSession, archive: str, target: str) -> DataFram
 
 
 def compact_objects(
-    spark: SparkSession, objects: str, target: str, quarantine: str, layout: str = "table"
+    spark: SparkSession, objects: str, target: str, quarantine: str, layout: str = "table", days: Days = None
 ) -> DataFrame:
     """Compact small JSON objects into typed Parquet with one folder per day, and return that table.
 
-    Unreadable objects go to the quarantine with their key and text, by the day they were filed under. A rerun
-    replaces the days that its input covers, so give it whole days: an object stamped just before midnight can be
-    filed under the next.
+    Unreadable objects go to the quarantine with their key and text, by the day they were filed under. The input is any
+    whole folders of the archive. A run replaces what those folders gave before in both outputs, and nothing else.
     """
     require_apart(spark, objects, target, quarantine)
-    is_readable = F.col("event_time").isNotNull()
-    parsed = parse_archive_objects(read_archive_objects(spark, objects, layout))
+    is_readable, table = F.col("event_time").isNotNull(), DayTable(spark, target, "event_date")
+    parsed = parse_archive_objects(read_archive_objects(spark, objects, layout, days))
     with short_lived_tables():
         # Parsed once for both outputs, keeping only the texts that the quarantine needs.
         rows = stored(parsed.withColumn("json_text", F.when(~is_readable, F.col("json_text"))))
+        folders = Folders(rows)
         unreadable = rows.where(~is_readable).select("object_key", "json_text", filed_date().alias("filed_date"))
-        replace_partitions(unreadable, quarantine, "filed_date")
+        DayTable(spark, quarantine, "filed_date").replace(folders, unreadable)
         readings = rows.where(is_readable).select(
             "object_key", "event_time", utc_date("event_time").alias("event_date"), *OBSERVATION_FIELDS
         )
-        return replace_partitions(readings, target, "event_date")
+        table.replace(folders, readings)
+        return table.read(like=readings)
+
 
+def summarise_days(
+    spark: SparkSession, objects: str, target: str, layout: str = "table", days: Days = None
+) -> DataFrame:
+    """Write the daily weather per city in one folder per day, and return the table.
 
-def summarise_days(spark: SparkSession, objects: str, target: str, layout: str = "table") -> DataFrame:
-    """Write the daily weather per city in one folder per day, replacing those days, and return the table."""
+    The input is any whole folders of the archive. Totals per archive folder are kept with the table, so a day comes
+    out the same whether its readings were summarised in one run or in many.
+    """
     require_apart(spark, objects, target)
-    readings = archive_readings(read_archive_objects(spark, objects, layout))
-    return replace_partitions(daily_summary(readings), target, "event_date")
+    parsed = parse_archive_objects(read_archive_objects(spark, objects, layout, days))
+    summary, totals = (DayTable(spark, path, "event_date") for path in (target, posixpath.join(target, "_totals/days")))
+    with short_lived_tables():
+        fresh = stored(daily_totals(parsed, F.concat(object_folder(), F.lit("/")).alias("object_key")))
+        changed = totals.replace(Folders(fresh), fresh.dropna(subset="event_date"))
+        current = totals.read(like=fresh, days=changed)
+        emptied = changed - {day for day, in current.select("event_date").distinct().collect()}
+        summary.replace_days(rows := daily_summary(current), emptied)
+    return summary.read(like=rows)
+
+
+def summarise_new_days(spark: SparkSession, objects: str, target: str) -> DataFrame:
+    """`summarise_days` for those days of a streamed JSON archive that have gained files since the last call."""
+    done = Location(spark, target) / "_summarised"
+    states, known = {day: f"{day}_{files}" for day, files in files_per_day(spark, objects).items()}, {*done.names("*")}
+    days = [day for day, state in states.items() if state not in known]
+    summary = summarise_days(spark, objects, target, "lines", days)
+    for day in days:
+        (done / states[day]).touch()
+    return summary

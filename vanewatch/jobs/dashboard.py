@@ -1,20 +1,48 @@
-"""What a dashboard front end calls on each refresh. Results are DataFrames; the caller decides what to fetch."""
+"""Feeding a dashboard, and what its front end calls on each refresh. The caller decides what to fetch of a result."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vanewatch.operators.dashboard import DEFAULT_ROWS, Dashboard
+from vanewatch.operators.windows import ALLOWED_LATENESS_S
+from vanewatch.sources.messages import MessageStore
 from vanewatch.sources.serving import COUNT_SERIES, TEMP_SERIES, ServingStore
+from vanewatch.streaming.series import serve_series
+
+
+def serve_dashboard(
+    spark: SparkSession,
+    source: MessageStore,
+    serving: ServingStore,
+    progress: str,
+    every: str | None = None,
+    series: Sequence[str] = (COUNT_SERIES, TEMP_SERIES),
+    lateness_s: int = ALLOWED_LATENESS_S,
+) -> None:
+    """Feed the serving tables: messages per 10 seconds and mean temperature per city and minute.
+
+    A message whose window has closed is dropped. In folders, a summary that spares every refresh the history is kept
+    beside each series.
+    """
+
+    def summarise() -> None:
+        for name in series:
+            serving.summarise(spark, name)
+
+    serve_series(spark, source, serving, progress, every, series, lateness_s, upkeep=summarise)
 
 
 def refresh_dashboard(
     spark: SparkSession, serving: ServingStore, limit: int = DEFAULT_ROWS, city: str | None = None
 ) -> DataFrame:
     """Answer all eight panels, loading `limit` recent rows (50 to 2000), for one city or for all."""
-    return Dashboard(limit, city).refresh(serving.read(spark, COUNT_SERIES), serving.read(spark, TEMP_SERIES))
+    dashboard = Dashboard(limit, city)
+    return dashboard.refresh_from(*(serving.extract(spark, series, limit) for series in (COUNT_SERIES, TEMP_SERIES)))
 
 
 def temperature_chart(
     spark: SparkSession, serving: ServingStore, limit: int = DEFAULT_ROWS, city: str | None = None
 ) -> DataFrame:
     """Build the filled line chart of the `limit` most recent temperature rows, with a column per city."""
-    return Dashboard(limit, city).wide_chart(serving.read(spark, TEMP_SERIES))
+    return Dashboard(limit, city).wide_chart(serving.extract(spark, TEMP_SERIES, limit).newest)

@@ -1,26 +1,55 @@
 """The paths through the system, end to end. Each call works off what has arrived since the last one."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vanewatch.jobs.archive import rebuild_snapshot, summarise_days
-from vanewatch.operators.dashboard import hottest_cities
+from vanewatch import schemas
+from vanewatch.jobs.archive import rebuild_snapshot, summarise_new_days
+from vanewatch.jobs.dashboard import refresh_dashboard, serve_dashboard
+from vanewatch.operators.dashboard import DEFAULT_ROWS, hottest_cities
+from vanewatch.operators.quality import stock_of
+from vanewatch.sources.archives import read_json_archive, read_parquet_archive
 from vanewatch.sources.messages import MessageStore
-from vanewatch.sources.serving import TEMP_SERIES, ServingStore
+from vanewatch.sources.serving import COUNT_SERIES, TEMP_SERIES, ServingStore
+from vanewatch.sources.tables import read_files, write_table
+from vanewatch.sources.workspace import Workspace
 from vanewatch.streaming.ingest import archive_as_json, archive_as_parquet, publish_responses
-from vanewatch.streaming.series import serve_series
+from vanewatch.streaming.replay import replay_deliveries
 
 
 def run_live_path(
     spark: SparkSession, responses: str, messages: MessageStore, quarantine: str, serving: ServingStore, progress: str
 ) -> DataFrame:
-    """From landed API responses through messages and closed minute averages to the ten hottest cities.
-
-    Publishing comes before subscribing, so a Kafka topic needs the option `startingOffsets=earliest`.
-    """
+    """From landed API responses through messages and closed minute averages to the ten hottest cities."""
     publish_responses(spark, responses, messages, quarantine, progress)
-    serve_series(spark, messages, serving, progress, series=[TEMP_SERIES])
+    serve_dashboard(spark, messages.from_earliest(), serving, progress, series=[TEMP_SERIES])
     # The last digits of a mean depend on the order in which it was summed, and must not decide a place.
-    return hottest_cities(serving.read(spark, TEMP_SERIES), decimals=6)
+    return hottest_cities(serving.extract(spark, TEMP_SERIES).latest, decimals=6)
+
+
+def run_dashboard_path(
+    spark: SparkSession,
+    source: MessageStore,
+    serving: ServingStore,
+    progress: str,
+    limit: int = DEFAULT_ROWS,
+    city: str | None = None,
+) -> DataFrame:
+    """From messages through both serving tables to a refreshed dashboard."""
+    serve_dashboard(spark, source, serving, progress)
+    return refresh_dashboard(spark, serving, limit, city)
+
+
+def replay_dashboard(
+    spark: SparkSession, source: MessageStore, serving: ServingStore, limit: int = DEFAULT_ROWS, city: str | None = None
+) -> DataFrame:
+    """Replay retained messages into empty serving tables, and return the dashboard as it was after each delivery."""
+    work = Workspace(spark, "refreshes")
+    for delivery_no, landed in replay_deliveries(source.read(spark)):
+        panels = run_dashboard_path(spark, landed, serving, work / "progress", limit, city)
+        refresh = panels.select(F.lit(delivery_no).cast("int").alias("delivery_no"), "*")
+        write_table(refresh, work / "panels", "append")
+    return read_files(spark, work / "panels", refresh.schema)
 
 
 def run_archive_path(
@@ -32,6 +61,36 @@ def run_archive_path(
 
 
 def run_dated_path(spark: SparkSession, source: MessageStore, objects: str, target: str, progress: str) -> DataFrame:
-    """From messages through the dated JSON archive to the daily weather per city."""
+    """From messages through the dated JSON archive to the daily weather per city. Only days with new objects change."""
     archive_as_json(spark, source, objects, progress)
-    return summarise_days(spark, objects, target, layout="lines")
+    return summarise_new_days(spark, objects, target)
+
+
+def run_all_paths(
+    spark: SparkSession,
+    responses: str,
+    messages: MessageStore,
+    quarantine: str,
+    objects: str,
+    archive: str,
+    snapshot: str,
+    serving: ServingStore,
+    progress: str,
+) -> DataFrame:
+    """From landed API responses into both archives, both series and the snapshot, and take stock of each per city.
+
+    Every subscriber keeps its own progress. If a part fails, so does the run, and the next one resumes each part.
+    """
+    publish_responses(spark, responses, messages, quarantine, progress)
+    published = messages.from_earliest()
+    serve_dashboard(spark, published, serving, progress)
+    archive_as_json(spark, published, objects, progress)
+    averages = run_archive_path(spark, published, archive, snapshot, progress)
+    return stock_of(
+        quarantine=(read_files(spark, quarantine, schemas.REJECTIONS), None),
+        json_archive=(read_json_archive(spark, objects), "temperature_c"),
+        parquet_archive=(read_parquet_archive(spark, archive), "temperature_c"),
+        snapshot=(averages, "avg_temp_c"),
+        temp_series=(serving.read(spark, TEMP_SERIES), "avg_temp_c"),
+        count_series=(serving.read(spark, COUNT_SERIES), "events"),
+    )

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vanewatch import schemas
 from vanewatch.functions.clock import utc_date
 from vanewatch.operators.series import deduplicate, downsample
+from vanewatch.operators.spellings import merge_spellings
 from vanewatch.operators.traffic import active_cities, merge_sketches, minute_sketches
 from vanewatch.sources.files import Location
 from vanewatch.sources.messages import MessageStore
 from vanewatch.sources.serving import TEMP_SERIES, ServingStore
-from vanewatch.sources.tables import create_table, read_partitions, replace_partitions
+from vanewatch.sources.tables import create_table, read_files, read_partitions, replace_partitions
 from vanewatch.sources.workspace import stored
 
 
@@ -22,6 +24,12 @@ def write_downsampled(spark: SparkSession, serving: ServingStore, target: str, r
     return create_table(downsample(serving.read(spark, TEMP_SERIES), recent_hours), target)
 
 
+def write_respelt(spark: SparkSession, serving: ServingStore, roster: str, target: str) -> DataFrame:
+    """Write the temperature series as a new table with variant spellings under the roster's names, and return it."""
+    merged = merge_spellings(serving.read(spark, TEMP_SERIES), read_files(spark, roster, schemas.ROSTER))
+    return create_table(merged, target)
+
+
 def count_active_cities(spark: SparkSession, source: MessageStore, sketches: str) -> DataFrame:
     """Store a small sketch of each minute's cities, and estimate distinct cities from all sketches stored so far.
 

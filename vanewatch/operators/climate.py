@@ -3,7 +3,7 @@
 `observations` are flat rows without a time; `readings` are archived objects with their `event_time`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanewatch.functions.clock import DAY, HOUR, MICROS_PER_SECOND, second_of_day, seconds_between, utc_date
@@ -73,10 +73,10 @@ def prevailing_conditions(observations: DataFrame) -> DataFrame:
     return ranked.select(*counts.columns, share.alias("share"), position.alias("position"))
 
 
-def daily_summary(readings: DataFrame) -> DataFrame:
-    """One row of weather per UTC day and city. Aggregating per description first gives the commonest in one scan."""
-    temperature, description = "temperature_c", F.col("weather_description")
-    by_description = readings.groupBy(utc_date("event_time").alias("event_date"), "city", description).agg(
+def daily_totals(readings: DataFrame, *apart: Column) -> DataFrame:
+    """Sums and extremes per UTC day, city and description, and whatever else is kept `apart`."""
+    temperature = "temperature_c"
+    return readings.groupBy(utc_date("event_time").alias("event_date"), "city", "weather_description", *apart).agg(
         F.count("*").alias("rows"),
         F.min(temperature).alias("lowest"),
         F.max(temperature).alias("highest"),
@@ -86,6 +86,16 @@ def daily_summary(readings: DataFrame) -> DataFrame:
         F.count("humidity").alias("humidity_count"),
         F.max("wind_speed").alias("strongest"),
     )
+
+
+def daily_summary(totals: DataFrame) -> DataFrame:
+    """One row of weather per day and city, from any parts of its `daily_totals`."""
+    description = F.col("weather_description")
+    by_description = totals.groupBy("event_date", "city", description).agg(
+        *[F.sum(name).alias(name) for name in ("rows", "temp_sum", "temp_count", "humidity_sum", "humidity_count")],
+        *[F.max(name).alias(name) for name in ("highest", "strongest")],
+        F.min("lowest").alias("lowest"),
+    )
     commonest = F.min(F.when(description.isNotNull(), F.struct(-F.col("rows"), description)))
     return by_description.groupBy("event_date", "city").agg(
         F.sum("rows").alias("readings"),

@@ -11,14 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanewatch.operators.chart import fill_recent, wide_chart
+from vanewatch.operators.extracts import Extract, newest_rows
 from vanewatch.operators.numbering import first_rows, numbered
 from vanewatch.operators.series import latest_per_city
+from vanewatch.operators.skew import Lookup
 
 DEFAULT_ROWS = 300
 FEWEST_ROWS = 50
 MOST_ROWS = 2_000
 HOTTEST_CITIES = 10
 
+_FIGURES = ("events_total", "avg_total", "latest_events")
+
 
 def city_choices(temps: DataFrame) -> DataFrame:
     """The distinct cities, numbered in order."""
@@ -46,24 +50,26 @@ def recent_counts(counts: DataFrame, limit: int = DEFAULT_ROWS) -> DataFrame:
 
 
 def recent_temperatures(temps: DataFrame, limit: int = DEFAULT_ROWS) -> DataFrame:
-    """The newest temperature rows of all cities together, numbered in time order.
-
-    The time column alone tells how far back they reach, and the scan of the other columns skips what is older.
-    """
+    """The newest temperature rows of all cities together, numbered in time order."""
     start = F.col("window_start")
-    oldest_needed = temps.select(start).orderBy(start.desc()).limit(limit).agg(F.min(start)).scalar()
     ties = [F.asc_nulls_last("city"), F.desc_nulls_last("avg_temp_c"), F.asc("window_end")]
-    return first_rows(temps.where(start >= oldest_needed), limit, [start.desc(), *ties], shown_in=[start.asc(), *ties])
+    return first_rows(newest_rows(temps, limit), limit, [start.desc(), *ties], shown_in=[start.asc(), *ties])
 
 
 def headline_figures(counts: DataFrame, temps: DataFrame) -> DataFrame:
     """One row: the stored rows of each series and the count of the newest window. Empty tables give zeros."""
-    newest = F.max(F.struct("window_start", "events"))["events"]
-    of_counts = counts.agg(F.count("*").alias("events_total"), newest.alias("latest_events"))
-    of_temps = temps.agg(F.count("*").alias("avg_total"))
-    return of_counts.unionByName(of_temps, allowMissingColumns=True).agg(
-        *[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("events_total", "avg_total", "latest_events")]
-    )
+    return _figures(Extract.of(counts), Extract.of(temps))
+
+
+def rankings(refreshes: DataFrame, key: str, decimals: int | None = None) -> DataFrame:
+    """For stacked refreshes that `key` tells apart: the cities of each from the hottest, with its headline figures."""
+    latest = refreshes.where(F.col("panel") == "latest").select(key, "city", F.col("value").alias("avg_temp_c"))
+    ranked, _ = numbered(latest, key, *_hottest_first(decimals))
+    figures = [F.max(F.when(F.col("panel") == name, F.col("value"))).cast("long").alias(name) for name in _FIGURES]
+    firsts = ranked.groupBy(key).agg(F.min("position").alias("first_position"))
+    rows = Lookup(firsts.join(refreshes.groupBy(key).agg(*figures), key)).attach(ranked, [key], spread_by="city")
+    position = (F.col("position") - F.col("first_position") + 1).cast("int").alias("position")
+    return rows.select(key, "city", position, "avg_temp_c", *_FIGURES)
 
 
 @dataclass(frozen=True)
@@ -83,8 +89,12 @@ class Dashboard:
 
     def refresh(self, counts: DataFrame, temps: DataFrame) -> DataFrame:
         """All eight panels in one plan, as rows of `(panel, window_start, city, value)`."""
-        figures = headline_figures(counts, temps)
-        traffic = recent_counts(counts, self.limit).select("window_start", F.col("events").alias("value"))
+        return self.refresh_from(Extract.of(counts), Extract.of(temps))
+
+    def refresh_from(self, counts: Extract, temps: Extract) -> DataFrame:
+        """`refresh` without the history of either series."""
+        figures = _figures(counts, temps)
+        traffic = recent_counts(counts.newest, self.limit).select("window_start", F.col("events").alias("value"))
         panels = _stack(
             figures.unpivot([], figures.columns, "panel", "value"),
             _panel("recent_events", traffic),
@@ -94,7 +104,7 @@ class Dashboard:
 
     def temperature_panels(self, temps: DataFrame) -> DataFrame:
         """The three panels that follow the city filter, as rows of `(panel, window_start, city, avg_temp_c)`."""
-        return self._panels_of_all_cities(temps).where(self._is_shown)
+        return self._panels_of_all_cities(Extract.of(temps)).where(self._is_shown)
 
     def chart(self, temps: DataFrame) -> DataFrame:
         """The recent temperature rows as a filled grid of minutes and cities. Older rows never feed the fill."""
@@ -108,14 +118,21 @@ class Dashboard:
     def _is_shown(self) -> Column:
         return F.lit(True) if self.city is None else F.col("city") == self.city
 
-    def _panels_of_all_cities(self, temps: DataFrame) -> DataFrame:
+    def _panels_of_all_cities(self, temps: Extract) -> DataFrame:
+        recent = recent_temperatures(temps.newest, self.limit)
         return _stack(
-            _panel("recent_temps", recent_temperatures(temps, self.limit).select("window_start", "city", "avg_temp_c")),
-            _panel("latest", latest_per_city(temps).select("city", "avg_temp_c")),
-            _panel("top_ten", hottest_cities(temps).select("city", "avg_temp_c")),
+            _panel("recent_temps", recent.select("window_start", "city", "avg_temp_c")),
+            _panel("latest", latest_per_city(temps.latest).select("city", "avg_temp_c")),
+            _panel("top_ten", hottest_cities(temps.latest).select("city", "avg_temp_c")),
         )
 
 
+def _figures(counts: Extract, temps: Extract) -> DataFrame:
+    newest = counts.newest.agg(F.max(F.struct("window_start", "events"))["events"])
+    parts = (part.toDF(name) for part, name in zip((counts.size, temps.size, newest), _FIGURES, strict=True))
+    return _stack(*parts).agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _FIGURES])
+
+
 def _with_city_choices(panels: DataFrame) -> DataFrame:
     """Add the panel `cities`. Every city has one `latest` row, which spares a scan of the series."""
     panel = F.col("panel")

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanewatch.functions.clock import HOUR, period_end, period_start, seconds_between, shifted
+from vanewatch.functions.clock import DAY, HOUR, MINUTE, period_end, period_start, seconds_between, shifted
 from vanewatch.operators.observations import timed_readings, with_payload_fields
 from vanewatch.operators.skew import Lookup
 from vanewatch.operators.windows import ALLOWED_LATENESS_S, AVERAGE_WINDOW_S, COUNT_WINDOW_S
+from vanewatch.sources.workspace import checkpointed
 
 ALLOWANCES_S = (0, 30, 120, 300, 900, 3_600)
 
@@ -111,6 +112,43 @@ def arrival_delays(messages: DataFrame, accuracy: int = 2_000) -> DataFrame:
     )
 
 
+def backlog(messages: DataFrame) -> DataFrame:
+    """For each minute with traffic, the messages sent, received and `waiting` at its end, and the oldest of those.
+
+    No message is unfolded over the minutes it waits. What waits after a minute is what later minutes receive less what
+    they send, and the oldest is the oldest that any later minute receives. Those sums run by day and then over days.
+    """
+    sent, received = period_start("message_ts", MINUTE), period_start("received_at", MINUTE)
+    is_arrival, is_delayed = F.col("is_arrival") == 1, sent < received
+    minutes = checkpointed(
+        messages.select("*", F.posexplode(F.array(sent, received)).alias("is_arrival", "minute_start"))
+        .groupBy("minute_start", period_start("minute_start", DAY).alias("day"))
+        .agg(
+            F.count_if(~is_arrival).alias("sent"),
+            F.count_if(is_arrival).alias("received"),
+            F.zeroifnull(F.sum(F.when(is_arrival, F.length("payload")))).alias("received_bytes"),
+            (F.count_if(is_delayed & is_arrival) - F.count_if(is_delayed & ~is_arrival)).alias("cleared"),
+            F.min(F.when(is_delayed & is_arrival, F.col("message_ts"))).alias("oldest"),
+        )
+    )
+
+    def afterwards(prefix: str, time: str, *within: str) -> list[Column]:
+        later = Window.partitionBy(*within).orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, -1)
+        return [F.sum("cleared").over(later).alias(f"{prefix}_cleared"), F.min("oldest").over(later).alias(prefix)]
+
+    days = minutes.groupBy("day").agg(F.sum("cleared").alias("cleared"), F.min("oldest").alias("oldest"))
+    rows = minutes.select("*", *afterwards("same_day", "minute_start", "day"))
+    waiting = F.zeroifnull("same_day_cleared") + F.zeroifnull("later_days_cleared")
+    return rows.join(days.select("day", *afterwards("later_days", "day")), "day").select(
+        "minute_start",
+        "sent",
+        "received",
+        "received_bytes",
+        waiting.alias("waiting"),
+        F.when(waiting > 0, F.least("same_day", "later_days")).alias("oldest_waiting_ts"),
+    )
+
+
 def clocks_ahead(messages: DataFrame, allowance_s: int = ALLOWED_LATENESS_S) -> DataFrame:
     """Cities with messages timed after their own arrival. Only these payloads are parsed.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vanewatch.functions.clock import MINUTE, period_start
 from vanewatch.functions.strict_json import is_string, parse_documents
 from vanewatch.operators.components import connected_components
-from vanewatch.operators.observations import with_payload_fields
+from vanewatch.operators.observations import MEASUREMENT_KEY, measurements, with_payload_fields
 from vanewatch.operators.skew import with_group_figures
 from vanewatch.operators.timeline import Timeline
 from vanewatch.sources.workspace import checkpointed
@@ -32,9 +32,25 @@ def classify_responses(responses: DataFrame, fields: Sequence[str] = ()) -> Data
 
 
 def accepted_messages(responses: DataFrame) -> DataFrame:
-    """One message per accepted response, holding the whole body and timed at the poll."""
+    """One message per accepted response."""
     answered = classify_responses(responses.where(F.col("status_code") == HTTP_OK))
-    return answered.where(_outcome_is(ACCEPTED)).select(
+    return as_messages(answered.where(_outcome_is(ACCEPTED)))
+
+
+def lost_responses(responses: DataFrame, messages: DataFrame) -> DataFrame:
+    """For each measurement that was fetched but is in no message, its first response by poll time and id.
+
+    Both sides are reduced to a row per measurement in every task, before they meet.
+    """
+    fetched = measurements(responses.where(F.col("status_code") == HTTP_OK), source="body")
+    firsts = fetched.groupBy(*MEASUREMENT_KEY).agg(F.min(F.struct("polled_at", "response_id", "body")).alias("first"))
+    published = measurements(messages).select(*MEASUREMENT_KEY).distinct()
+    return firsts.join(published, list(MEASUREMENT_KEY), "left_anti").select("first.*")
+
+
+def as_messages(responses: DataFrame) -> DataFrame:
+    """Each response as a message that holds its whole body, under its id and timed at the poll."""
+    return responses.select(
         F.col("response_id").alias("message_id"),
         F.lit(0).alias("delivery_no"),
         F.col("polled_at").alias("message_ts"),

@@ -13,6 +13,9 @@ COUNT_WINDOW_S = 10
 AVERAGE_WINDOW_S = MINUTE
 ALLOWED_LATENESS_S = 2 * MINUTE
 
+_STRETCH = 1_000
+_LAST_MICROSECOND = 9 * 10**15
+
 
 def with_lateness(messages: DataFrame, seconds: int = ALLOWED_LATENESS_S) -> DataFrame:
     """Keep windows open until the newest message of any city is `seconds` past their end."""
@@ -43,10 +46,19 @@ def sliding_averages(readings: DataFrame, seconds: int = 10 * MINUTE, every_seco
     )
 
 
-def reporting_sessions(readings: DataFrame, gap_seconds: int = 2 * MINUTE) -> DataFrame:
-    """Stretches in which a city was never silent for more than `gap_seconds`."""
+def reporting_sessions(
+    readings: DataFrame, gap_seconds: int = 2 * MINUTE, lateness_s: int = ALLOWED_LATENESS_S
+) -> DataFrame:
+    """Stretches in which a city was never silent for more than `gap_seconds`. Sets its own watermark.
+
+    A session can end at any microsecond, but a watermark has only milliseconds. So sessions run on a clock that counts
+    a millisecond for each microsecond, and on which times outside the years 1685 to 2255 fall together.
+    """
+    micros = F.greatest(F.least(F.unix_micros("message_ts"), F.lit(_LAST_MICROSECOND)), F.lit(-_LAST_MICROSECOND))
     return (
-        readings.groupBy("city", F.session_window("message_ts", _duration(gap_seconds)))
+        readings.withColumn("stretched_ts", F.timestamp_millis(micros))
+        .withWatermark("stretched_ts", _duration(lateness_s * _STRETCH))
+        .groupBy("city", F.session_window("stretched_ts", _duration(gap_seconds * _STRETCH)))
         .agg(
             F.min("message_ts").alias("first_ts"), F.max("message_ts").alias("last_ts"), F.count("*").alias("messages")
         )

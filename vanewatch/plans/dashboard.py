@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanewatch.jobs.dashboard import refresh_dashboard
+from vanewatch.jobs.flows import replay_dashboard
 from vanewatch.operators import chart, dashboard
 from vanewatch.operators.dashboard import Dashboard
-from vanewatch.plans.sql_views import COUNTS, TEMPS
+from vanewatch.plans.sql_views import CLOCKED, COUNTS, TEMPS
+from vanewatch.sources.messages import retained_messages
 from vanewatch.sources.serving import ServingFolder
 from vanewatch.sources.tables import read_table
+from vanewatch.sources.workspace import Workspace
 
 FEATURED_CITIES = ("Aabrenor", "Oskavel", "Tirrowen")
 
@@ -158,3 +161,34 @@ SELECT window_start, city, coalesce(earlier_c, later_c) AS avg_temp_c,
        CASE WHEN own_c IS NOT NULL THEN 'observed' WHEN earlier_c IS NOT NULL THEN 'forward' ELSE 'backward' END
          AS origin
 FROM grid"""
+
+
+def messages_to_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the messages delivery by delivery, and return the city ranking and headline figures after each."""
+    serving = ServingFolder(Workspace(spark, "live-dashboard") / "serving")
+    # The last digits of a mean depend on the order in which it was summed, and must not decide a place.
+    return dashboard.rankings(replay_dashboard(spark, retained_messages(data_dir), serving), "delivery_no", decimals=6)
+
+
+MESSAGES_TO_LIVE_DASHBOARD_SQL = f"""
+WITH {CLOCKED},
+refreshes AS (
+  SELECT delivery_no, max(max(message_ts)) OVER (ORDER BY delivery_no) - INTERVAL 2 MINUTE AS closed_to
+  FROM messages GROUP BY delivery_no),
+accepted AS (
+  SELECT *, time_bucket(size, message_ts) + size AS window_end
+  FROM (SELECT *, unnest([INTERVAL 10 SECOND, INTERVAL 1 MINUTE]) AS size FROM clocked)
+  WHERE newest_before IS NULL OR window_end > newest_before - INTERVAL 2 MINUTE),
+counts AS (SELECT window_end, count(*) AS events FROM accepted WHERE size = INTERVAL 10 SECOND GROUP BY ALL),
+means AS (
+  SELECT window_end, city, avg(temperature_c) AS mean_c FROM accepted WHERE size = INTERVAL 1 MINUTE GROUP BY ALL),
+traffic AS (
+  SELECT delivery_no, count(events) AS events_total, coalesce(arg_max(events, window_end), 0) AS latest_events
+  FROM refreshes LEFT JOIN counts ON window_end <= closed_to GROUP BY ALL),
+latest AS (
+  SELECT delivery_no, city, arg_max(mean_c, window_end) AS avg_temp_c, count(*) AS minutes
+  FROM refreshes JOIN means ON window_end <= closed_to GROUP BY ALL)
+SELECT delivery_no, city,
+       row_number() OVER (PARTITION BY delivery_no ORDER BY round(avg_temp_c, 6) DESC, city)::INTEGER AS position,
+       avg_temp_c, events_total, sum(minutes) OVER (PARTITION BY delivery_no)::BIGINT AS avg_total, latest_events
+FROM latest JOIN traffic USING (delivery_no)"""

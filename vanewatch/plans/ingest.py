@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanewatch import schemas
-from vanewatch.jobs.flows import run_archive_path, run_live_path
-from vanewatch.operators.observations import flatten_observations, with_payload_fields
+from vanewatch.jobs.flows import run_all_paths, run_archive_path, run_live_path
+from vanewatch.jobs.repair import republish_lost
+from vanewatch.operators.observations import MEASUREMENT_KEY, flatten_observations, measurements, with_payload_fields
 from vanewatch.operators.quality import QUARANTINE, field_profile
 from vanewatch.plans.sql_views import MESSAGES, RESPONSES
 from vanewatch.sources.archives import read_json_archive, read_parquet_archive
-from vanewatch.sources.messages import MessageFolder, retained_messages
+from vanewatch.sources.messages import ExtendedFolder, MessageFolder, retained_messages
 from vanewatch.sources.serving import ServingFolder
 from vanewatch.sources.tables import read_files, read_table, table_path
 from vanewatch.sources.workspace import Workspace
 from vanewatch.streaming import ingest
-from vanewatch.streaming.replay import replay_deliveries
+from vanewatch.streaming.replay import replay_with_one_stop
 
 
 def publish_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ FROM messages"""
 def archive_messages_as_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into a columnar archive, stopping after the first delivery and resuming, and return it."""
     work = Workspace(spark, "parquet-archive")
-    for source in replay_deliveries(read_table(spark, data_dir, "raw_messages"), most_steps=2):
+    for source in replay_with_one_stop(read_table(spark, data_dir, "raw_messages")):
         ingest.archive_as_parquet(spark, source, work / "archive", work / "progress")
     return read_parquet_archive(spark, work / "archive")
 
@@ -120,7 +121,7 @@ FROM nodes WHERE path IS NOT NULL GROUP BY 1, 2"""
 def stream_readings_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe when the first delivery is already there, stop while the rest arrive, and return what was received."""
     work = Workspace(spark, "subscribe")
-    for source in replay_deliveries(read_table(spark, data_dir, "raw_messages"), most_steps=2):
+    for source in replay_with_one_stop(read_table(spark, data_dir, "raw_messages")):
         ingest.subscribe_to_readings(spark, source, work / "readings", work / "progress")
     return read_files(spark, work / "readings", schemas.TIMED_READINGS)
 
@@ -160,7 +161,7 @@ FROM latest QUALIFY position <= 10"""
 def messages_to_city_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive path end to end, run after the first delivery and again after the rest: the final city snapshot."""
     work = Workspace(spark, "archive-path")
-    for source in replay_deliveries(read_table(spark, data_dir, "raw_messages"), most_steps=2):
+    for source in replay_with_one_stop(read_table(spark, data_dir, "raw_messages")):
         snapshot = run_archive_path(spark, source, work / "archive", work / "snapshot", work / "progress")
     return snapshot
 
@@ -168,3 +169,56 @@ def messages_to_city_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 MESSAGES_TO_CITY_SNAPSHOT_SQL = f"""
 WITH {MESSAGES}
 SELECT city, avg(temperature_c) AS avg_temp_c FROM messages GROUP BY city"""
+
+
+def republish_lost_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the measurements that were fetched but never arrived, and return them as a subscriber receives them."""
+    work = Workspace(spark, "republish")
+    topic = ExtendedFolder(retained_messages(data_dir), additions=MessageFolder(work / "additions"))
+    republish_lost(spark, table_path(data_dir, "api_responses"), topic)
+    ingest.relay_messages(spark, topic.additions, received := MessageFolder(work / "received"), work / "progress")
+    return measurements(received.read(spark), ("city", "temperature_c")).select(
+        *MEASUREMENT_KEY,
+        F.col("message_id").alias("response_id"),
+        F.col("message_ts").alias("event_time"),
+        F.col("payload").cast("string"),
+        "city",
+        "temperature_c",
+    )
+
+
+REPUBLISH_LOST_MEASUREMENTS_SQL = f"""
+WITH {MESSAGES}, {RESPONSES}
+SELECT provider_id, measured_epoch_s, response_id, polled_at AS event_time, body AS payload, name AS city, temperature_c
+FROM responses ANTI JOIN messages USING (provider_id, measured_epoch_s)
+WHERE status_code = 200 AND provider_id IS NOT NULL AND measured_epoch_s IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY provider_id, measured_epoch_s ORDER BY polled_at, response_id) = 1"""
+
+
+def responses_to_all_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole deployment at once, from API responses into every store, with the rows and mean of each per city."""
+    work = Workspace(spark, "all-paths")
+    return run_all_paths(
+        spark,
+        responses=table_path(data_dir, "api_responses"),
+        messages=MessageFolder(work / "messages"),
+        serving=ServingFolder(work / "serving"),
+        **{name: work / name for name in ("quarantine", "objects", "archive", "snapshot", "progress")},
+    )
+
+
+RESPONSES_TO_ALL_STORES_SQL = f"""
+WITH {RESPONSES},
+accepted AS (SELECT name, polled_at, temperature_c FROM responses WHERE outcome = 'accepted'),
+watermark AS (SELECT max(polled_at) - INTERVAL 2 MINUTE FROM accepted),
+stock (store, city, value) AS (
+  SELECT 'quarantine', city, NULL::DOUBLE FROM responses WHERE outcome <> 'accepted'
+  UNION ALL SELECT unnest(['json_archive', 'parquet_archive']), name, temperature_c FROM accepted
+  UNION ALL SELECT 'snapshot', name, avg(temperature_c) FROM accepted GROUP BY name
+  UNION ALL SELECT 'temp_series', name, avg(temperature_c)
+  FROM (SELECT *, time_bucket(INTERVAL 1 MINUTE, polled_at) + INTERVAL 1 MINUTE AS window_end FROM accepted)
+  WHERE window_end <= (FROM watermark) GROUP BY name, window_end
+  UNION ALL SELECT 'count_series', NULL, count(*)
+  FROM (SELECT time_bucket(INTERVAL 10 SECOND, polled_at) + INTERVAL 10 SECOND AS window_end FROM accepted)
+  WHERE window_end <= (FROM watermark) GROUP BY window_end)
+SELECT store, city, count(*) AS stored_rows, avg(value) AS avg_value FROM stock GROUP BY ALL"""

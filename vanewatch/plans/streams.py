@@ -9,12 +9,9 @@ from vanewatch.sources.serving import COUNT_SERIES, DATABASE_TABLES, TEMP_SERIES
 from vanewatch.sources.tables import read_table, table_path
 from vanewatch.sources.workspace import Workspace
 from vanewatch.streaming import alerts, city_tables, measurements
-from vanewatch.streaming.replay import replay_deliveries
+from vanewatch.streaming.replay import replay_deliveries, replay_with_one_stop
 from vanewatch.streaming.series import read_windows, serve_series, track_windows
 
-# Where a result does not depend on how deliveries are batched, a long history is caught up on in this many runs.
-_MOST_RUNS = 4
-
 
 def stream_events_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into the count series and return its closed 10-second windows."""
@@ -47,7 +44,7 @@ def serve_both_series_with_restart(spark: SparkSession, data_dir: str) -> DataFr
     """
     work = Workspace(spark, "both-series")
     serving = ServingFolder(work / "serving")
-    for source in replay_deliveries(read_table(spark, data_dir, "raw_messages")):
+    for _, source in replay_deliveries(read_table(spark, data_dir, "raw_messages")):
         serve_series(spark, source, serving, work / "progress")
     counts, temps = (
         serving.read(spark, series).withColumn("series", F.lit(DATABASE_TABLES[series]))
@@ -122,7 +119,7 @@ FROM minute_means GROUP BY hour_start, city HAVING hour_start + INTERVAL 1 HOUR
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each delivery into a table of every city's current conditions, and return it."""
     work = Workspace(spark, "current-conditions")
-    for source in replay_deliveries(read_table(spark, data_dir, "raw_messages"), _MOST_RUNS):
+    for _, source in replay_deliveries(read_table(spark, data_dir, "raw_messages")):
         city_tables.track_current_conditions(spark, source, work / "conditions", work / "progress")
     return city_tables.read_current_conditions(spark, work / "conditions")
 
@@ -138,7 +135,7 @@ def incremental_city_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a snapshot of city averages from the columnar archive, merge each delivery into it, and return it."""
     work = Workspace(spark, "city-averages")
     archive = table_path(data_dir, "flat_observations")
-    for source in replay_deliveries(read_table(spark, data_dir, "raw_messages"), _MOST_RUNS):
+    for _, source in replay_deliveries(read_table(spark, data_dir, "raw_messages")):
         city_tables.track_city_averages(spark, archive, source, work / "snapshot", work / "progress")
     return city_tables.read_city_averages(spark, work / "snapshot")
 
@@ -151,9 +148,9 @@ GROUP BY city"""
 
 
 def stream_distinct_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each measurement once, from its first message, with a restart after the first delivery."""
+    """Each measurement once, from its first message, with a restart after every delivery."""
     work = Workspace(spark, "first-copies")
-    for source in replay_deliveries(read_table(spark, data_dir, "raw_messages"), most_steps=2):
+    for _, source in replay_deliveries(read_table(spark, data_dir, "raw_messages")):
         measurements.pass_first_copies(spark, source, work / "measurements", work / "progress")
     return measurements.read_first_copies(spark, work / "measurements")
 
@@ -170,7 +167,7 @@ def stream_publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     """Every fetched measurement and whether it was published. Most messages arrive after the responses."""
     work = Workspace(spark, "publish-ledger")
     responses = table_path(data_dir, "api_responses")
-    for source in replay_deliveries(read_table(spark, data_dir, "raw_messages"), most_steps=2):
+    for source in replay_with_one_stop(read_table(spark, data_dir, "raw_messages")):
         measurements.track_publishing(spark, responses, source, work / "ledger", work / "progress")
     return measurements.read_publish_ledger(spark, work / "ledger")
 
@@ -190,7 +187,7 @@ FROM polled LEFT JOIN sent USING (provider_id, measured_epoch_s)"""
 def stream_temperature_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for jumps of over 5 degrees between a city's successive messages, raised delivery by delivery."""
     work = Workspace(spark, "jumps")
-    for source in replay_deliveries(read_table(spark, data_dir, "raw_messages"), _MOST_RUNS):
+    for _, source in replay_deliveries(read_table(spark, data_dir, "raw_messages")):
         alerts.alert_on_jumps(spark, source, work / "alerts", work / "progress")
     return alerts.read_jump_alerts(spark, work / "alerts")
 

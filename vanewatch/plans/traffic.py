@@ -95,6 +95,26 @@ FROM (SELECT *, date_diff('microsecond', received_at, message_ts) / 1e6 AS lead_
 WHERE lead_s > 0 GROUP BY city"""
 
 
+def topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, the messages sent, received and still under way, to see when the subscriber falls behind."""
+    return lateness.backlog(read_table(spark, data_dir, "raw_messages"))
+
+
+TOPIC_BACKLOG_SQL = f"""
+WITH {MESSAGES},
+timed AS (
+  SELECT message_ts, octet_length(payload) AS size, time_bucket(INTERVAL 1 MINUTE, message_ts) AS sent_in,
+         time_bucket(INTERVAL 1 MINUTE, received_at) AS received_in FROM messages),
+minutes AS (SELECT sent_in AS minute_start FROM timed UNION SELECT received_in FROM timed)
+SELECT minute_start, count(*) FILTER (sent_in = minute_start) AS sent,
+       count(*) FILTER (received_in = minute_start) AS received,
+       coalesce(sum(size) FILTER (received_in = minute_start), 0)::BIGINT AS received_bytes,
+       count(*) FILTER (sent_in <= minute_start AND minute_start < received_in) AS waiting,
+       min(message_ts) FILTER (sent_in <= minute_start AND minute_start < received_in) AS oldest_waiting_ts
+FROM minutes JOIN timed ON minute_start BETWEEN least(sent_in, received_in) AND greatest(sent_in, received_in)
+GROUP BY minute_start"""
+
+
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail delay between a message's event time and its arrival, hour by hour."""
     return lateness.arrival_delays(read_table(spark, data_dir, "raw_messages"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vanewatch.jobs.backfill import backfill_counts, backfill_temperatures
-from vanewatch.jobs.series import write_deduplicated, write_downsampled
+from vanewatch.jobs.series import write_deduplicated, write_downsampled, write_respelt
 from vanewatch.plans.sql_views import COUNTS, MESSAGES, TEMPS
 from vanewatch.sources.messages import retained_messages
 from vanewatch.sources.serving import ServingFolder
+from vanewatch.sources.tables import table_path
 from vanewatch.sources.workspace import Workspace
 
 
@@ -69,3 +70,22 @@ sized AS (
 SELECT city, start AS window_start, start + size AS window_end, count(*) AS points,
        avg(value) AS avg_temp_c, min(value) AS min_temp_c, max(value) AS max_temp_c
 FROM sized GROUP BY city, start, size"""
+
+
+def merge_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The temperature series rewritten with recased, padded and decomposed names merged into the roster's."""
+    target = Workspace(spark, "spellings") / "series"
+    return write_respelt(spark, ServingFolder(data_dir), table_path(data_dir, "polled_cities"), target)
+
+
+MERGE_CITY_SPELLINGS_SQL = f"""
+WITH {TEMPS},
+names AS (SELECT DISTINCT city AS name FROM polled_cities WHERE city IS NOT NULL),
+forms AS (SELECT nfc_normalize(lower(trim(name, ' '))) AS plain, min(name) AS first_name FROM names GROUP BY plain),
+renamed AS (
+  SELECT temps.*, coalesce(name, first_name) AS target
+  FROM temps LEFT JOIN names ON name = city LEFT JOIN forms ON plain = nfc_normalize(lower(trim(city, ' '))))
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, coalesce(target, city) AS city,
+       max(avg_temp_c) AS avg_temp_c, count(*) AS stored_rows,
+       count(*) FILTER (target <> renamed.city) AS renamed_rows, count(target) > 0 AS listed
+FROM renamed GROUP BY 1, 3"""

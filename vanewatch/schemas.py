@@ -2,6 +2,7 @@
 
 # The poller's log: one row per request, with either an HTTP answer or the text of an exception.
 RESPONSES = "response_id bigint, polled_at timestamp, city string, status_code int, body string, error_text string"
+REJECTIONS = "response_id bigint, polled_at timestamp, city string, status_code int, error_kind string, message string"
 
 # The message topic. `message_ts` is event time; `delivery_no` numbers the fetch that brought the record.
 MESSAGES = "message_id bigint, delivery_no int, message_ts timestamp, received_at timestamp, payload binary"

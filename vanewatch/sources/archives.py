@@ -1,12 +1,21 @@
 """The archives of observations: columnar and dated JSON."""
 
+import re
+from collections import Counter
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from vanewatch import schemas
 from vanewatch.sources.files import Location
-from vanewatch.sources.tables import read_files
+from vanewatch.sources.sinks import Sink
+from vanewatch.sources.tables import empty_table, read_files
+
+Days = Sequence[date] | None
+
+_DAY_FOLDER = re.compile(r"year=(\d+)/month=(\d+)/day=(\d+)/")
 
 
 def read_parquet_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -14,10 +23,10 @@ def read_parquet_archive(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path, schemas.OBSERVATIONS)
 
 
-def json_archive_sink(stamped: DataFrame, path: str) -> DataStreamWriter:
+def json_archive_sink(stamped: DataFrame, path: str) -> Sink:
     """Append JSON lines under `year=YYYY/month=MM/day=DD`, exactly once and with null fields spelled out."""
     writer = stamped.writeStream.format("json").partitionBy("year", "month", "day")
-    return writer.options(path=path, ignoreNullFields="false")
+    return Sink(writer.options(path=path, ignoreNullFields="false"), path)
 
 
 def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -25,27 +34,51 @@ def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path, schemas.STAMPED_OBSERVATIONS, "json")
 
 
-def read_archive_objects(spark: SparkSession, path: str, layout: str = "table") -> DataFrame:
-    """A dated JSON archive as unparsed rows of `schemas.ARCHIVE_OBJECTS`. `layout` is one of `OBJECT_LAYOUTS`."""
-    return OBJECT_LAYOUTS[layout](spark, path)
+def read_archive_objects(spark: SparkSession, path: str, layout: str = "table", days: Days = None) -> DataFrame:
+    """A dated JSON archive as unparsed rows of `schemas.ARCHIVE_OBJECTS`. `layout` is one of `OBJECT_LAYOUTS`.
+
+    With `days`, only the folders of those days are read.
+    """
+    folders = None if days is None else [f"year={day.year:04}/month={day:%m}/day={day:%d}/" for day in days]
+    return OBJECT_LAYOUTS[layout](spark, path, folders)
+
+
+def files_per_day(spark: SparkSession, path: str) -> Counter[date]:
+    """How many files `json_archive_sink` has committed for each day. Opens none of them."""
+    files = read_json_archive(spark, path).inputFiles()
+    return Counter(date(*map(int, _DAY_FOLDER.findall(file)[-1])) for file in files)
 
 
-def _objects_in_table(spark: SparkSession, path: str) -> DataFrame:
+def _objects_in_table(spark: SparkSession, path: str, folders: list[str] | None) -> DataFrame:
     """A Parquet table that lists the objects' keys and texts."""
-    return read_files(spark, path, schemas.ARCHIVE_OBJECTS)
+    objects, key = read_files(spark, path, schemas.ARCHIVE_OBJECTS), F.col("object_key")
+    if not folders:
+        return objects if folders is None else objects.limit(0)
+    # The range lets the scan skip row groups. "0" is the character after "/".
+    in_range = (key >= min(folders)) & (key < max(folders)[:-1] + "0")
+    return objects.where(in_range & key.substr(1, len(folders[0])).isin(folders))
 
 
-def _objects_in_lines(spark: SparkSession, path: str) -> DataFrame:
+def _objects_in_lines(spark: SparkSession, path: str, folders: list[str] | None) -> DataFrame:
     """What `json_archive_sink` writes. A line too damaged to name its key goes by the name of its file."""
+    lines = spark.read.schema("value string, year string, month string, day string").text(path)
+    if not lines.inputFiles():
+        return empty_table(spark, schemas.ARCHIVE_OBJECTS)
+    if folders is not None:
+        lines = lines.where(F.format_string("year=%s/month=%s/day=%s/", "year", "month", "day").isin(folders))
     file_key = F.regexp_extract(F.col("_metadata.file_path"), r"year=[^/]*/month=[^/]*/day=[^/]*/[^/]*$", 0)
     object_key = F.coalesce(F.get_json_object("value", "$.object_key"), file_key)
-    return spark.read.text(path).select(object_key.alias("object_key"), F.col("value").alias("json_text"))
+    return lines.select(object_key.alias("object_key"), F.col("value").alias("json_text"))
 
 
-def _objects_in_files(spark: SparkSession, path: str) -> DataFrame:
-    """A tree of folders with one object per file, whose path below the root is its key."""
-    root = Location(spark, path).qualified().rstrip("/") + "/"
-    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.json").load(path)
+def _objects_in_files(spark: SparkSession, path: str, folders: list[str] | None) -> DataFrame:
+    """A tree of folders with one object per file, whose path from the year on is its key."""
+    tree = Location(spark, path)
+    root = re.sub(r"year=\d+/(month=\d+/(day=\d+/)?)?$", "", tree.qualified().rstrip("/") + "/")
+    paths = [path] if folders is None else [(tree / folder).uri for folder in folders if (tree / folder).exists()]
+    if not paths:
+        return empty_table(spark, schemas.ARCHIVE_OBJECTS)
+    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.json").load(paths)
     return files.select(
         F.substr("path", F.lit(len(root) + 1)).alias("object_key"), F.col("content").cast("string").alias("json_text")
     )

@@ -1,6 +1,6 @@
 """Parquet tables for `foreachBatch` jobs. Spark may hand over a micro-batch twice; these make that harmless."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +21,60 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """Every appended row."""
-        return self._read_batches().drop("batch_id")
+        if not self._root.exists():
+            return empty_table(self._spark, self._schema)
+        return read_files(self._spark, self._root.uri, self._schema)
 
-    def read_newest(self, *key: str) -> DataFrame:
-        """The last row appended for each key, for logs whose later rows revise earlier ones."""
-        rows = self._read_batches()
-        values = [name for name in rows.columns if name not in (*key, "batch_id")]
-        return rows.groupBy(*key).agg(*[F.max_by(name, "batch_id").alias(name) for name in values])
 
-    def _read_batches(self) -> DataFrame:
-        schema = f"{self._schema}, batch_id bigint"
-        if not self._root.exists():
-            return empty_table(self._spark, schema)
-        return read_files(self._spark, self._root.uri, schema)
+class KeyedLog:
+    """A table whose micro-batches each revise a few of very many keys: the last row for a key counts.
+
+    Batches are merged like the digits of a counter: every `fan_in` runs of one level become one run of the next. So a
+    read opens fewer than `fan_in` folders per level, and a row is rewritten only once per level. A run counts when its
+    marker appears. Runs take turns in twice as many slots as are in use, which lets a reader finish meanwhile.
+    """
+
+    _MARKER = "_batches_"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fan_in: int = 8):
+        self._spark, self._root, self._schema = spark, Location(spark, path), f"{schema}, batch_id bigint"
+        self._key, self._fan_in = key, fan_in
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch, which has one row per key, unless it was stored before. The first is 0."""
+        if not _is_next(self._root, batch_id, newest=self._batches() - 1):
+            return
+        level, number = 0, batch_id + 1
+        while number % self._fan_in == 0:
+            level, number = level + 1, number // self._fan_in
+        run = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if level:
+            run = self._newest(self._read_runs(batch_id, levels=level).unionByName(run))
+        write_table(run, self._slot(level, number).uri, "overwrite")
+        (self._slot(level, number) / f"{self._MARKER}{batch_id + 1}").touch()
+
+    def read(self) -> DataFrame:
+        """The last row for each key."""
+        batches = self._batches()
+        return self._newest(self._read_runs(batches, levels=batches.bit_length())).drop("batch_id")
+
+    def _batches(self) -> int:
+        return _highest_marker(self._root, self._MARKER, default=0)
+
+    def _read_runs(self, batches: int, levels: int) -> DataFrame:
+        """The runs that are in use on the lowest `levels` after so many batches."""
+        slots = []
+        for level in range(levels):
+            last = batches // self._fan_in**level
+            slots += [self._slot(level, last - back).uri for back in range(last % self._fan_in)]
+        return read_files(self._spark, slots, self._schema) if slots else empty_table(self._spark, self._schema)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [F.max_by(name, "batch_id").alias(name) for name in rows.columns if name not in self._key]
+        return rows.groupBy(*self._key).agg(*values)
+
+    def _slot(self, level: int, number: int) -> Location:
+        return self._root / f"slot-{level}-{number % (2 * self._fan_in)}"
 
 
 class VersionedTable:
@@ -57,24 +98,22 @@ class VersionedTable:
     def revise(self, version: int, revision: Callable[[DataFrame], DataFrame]) -> None:
         """Store `revision(current rows)` as `version`, unless that version was stored before. The first is 0."""
         newest = self._newest_version()
-        if version == newest:
+        if not _is_next(self._root, version, newest):
             return
-        if version != newest + 1:
-            raise ValueError(
-                f"{self._root.uri} is at version {newest} and cannot take version {version}; "
-                "a table and its progress folder must be kept together"
-            )
         slot = self._slot(version)
         write_table(revision(self._read_version(newest)), slot.uri, "overwrite")
         (slot / f"{self._MARKER}{version}").touch()
 
+    def replace(self, rows: DataFrame) -> None:
+        """Store `rows` as the next version."""
+        self.revise(self._newest_version() + 1, lambda _current: rows)
+
     def exists(self) -> bool:
         """Whether any version is complete."""
         return self._newest_version() >= 0
 
     def _newest_version(self) -> int:
-        markers = self._root.names(f"slot-*/{self._MARKER}*")
-        return max((int(name.removeprefix(self._MARKER)) for name in markers), default=-1)
+        return _highest_marker(self._root, self._MARKER, default=-1)
 
     def _read_version(self, version: int) -> DataFrame:
         if version < 0:
@@ -83,3 +122,17 @@ class VersionedTable:
 
     def _slot(self, version: int) -> Location:
         return self._root / f"slot-{version % self.SLOTS}"
+
+
+def _highest_marker(root: Location, prefix: str, default: int) -> int:
+    return max((int(name.removeprefix(prefix)) for name in root.names(f"slot-*/{prefix}*")), default=default)
+
+
+def _is_next(root: Location, version: int, newest: int) -> bool:
+    """False for a repeat of the newest version. Any other than these two is an error."""
+    if version not in (newest, newest + 1):
+        raise ValueError(
+            f"{root.uri} is at version {newest} and cannot take version {version}; "
+            "a table and its progress folder must be kept together"
+        )
+    return version > newest

@@ -28,10 +28,6 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """A file's length in bytes."""
-        return self._files.getFileStatus(self._path).getLen()
-
     def overlaps(self, other: "Location") -> bool:
         """Whether the two are the same or one lies inside the other."""
         mine, theirs = (location.qualified().rstrip("/") + "/" for location in (self, other))

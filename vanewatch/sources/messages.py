@@ -1,19 +1,25 @@
 """The raw message stream, on a Kafka topic or in a folder. Both read and write rows of `schemas.MESSAGES`."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from vanewatch import schemas
-from vanewatch.sources.tables import parquet_sink, read_files, stream_files, table_path
+from vanewatch.sources.files import Location
+from vanewatch.sources.sinks import Sink, is_written_by_stream, parquet_sink
+from vanewatch.sources.tables import read_files, stream_files, table_path, write_table
 
-# A message id holds the record's offset in its low bits and its partition above them.
+# Record headers that carry a message's own id and its event time in microseconds, both as decimal text.
+_ID_HEADER, _TIME_HEADER = "message_id", "message_ts"
+
+# The id of a record without that header holds its offset in the low bits and its partition above them.
 _OFFSET_BITS = 48
 
+_ADDITIONS = "additions"
+
 
 @dataclass(frozen=True)
 class MessageFolder:
@@ -33,10 +39,20 @@ class MessageFolder:
         """Messages as they land, beginning with those already there."""
         return stream_files(spark, self.path, schemas.MESSAGES, **self.options)
 
-    def sink(self, messages: DataFrame) -> DataStreamWriter:
+    def from_earliest(self) -> "MessageFolder":
+        """The same folder, which is always streamed from its start."""
+        return self
+
+    def sink(self, messages: DataFrame) -> Sink:
         """Publish a stream of messages, exactly once."""
         return parquet_sink(messages, self.path)
 
+    def append(self, messages: DataFrame) -> None:
+        """Publish a table of messages."""
+        if is_written_by_stream(messages.sparkSession, self.path):
+            raise ValueError(f"{self.path} belongs to a stream; name a folder for additions with ?{_ADDITIONS}=FOLDER")
+        write_table(messages, self.path, "append")
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -51,30 +67,73 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every retained message."""
-        return records_as_messages(spark.read.load(format="kafka", subscribe=self.topic, **self._connection()))
+        return records_as_messages(spark.read.load(**self._subscription() | {"startingOffsets": "earliest"}))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Messages as they arrive. By the connector's default, a new subscriber starts at the latest offsets."""
-        return records_as_messages(spark.readStream.load(format="kafka", subscribe=self.topic, **self._connection()))
+        return records_as_messages(spark.readStream.load(**self._subscription()))
 
-    def sink(self, messages: DataFrame) -> DataStreamWriter:
-        """Publish payloads at least once, without a key so that a busy city does not overload one partition."""
-        records = messages.select(F.col("payload").alias("value"))
-        return records.writeStream.format("kafka").options(topic=self.topic, **self._connection())
+    def from_earliest(self) -> "KafkaTopic":
+        """The topic for a new subscriber that must not miss what is there already, unless `options` name a start."""
+        return replace(self, options={"startingOffsets": "earliest", **self.options})
+
+    def sink(self, messages: DataFrame) -> Sink:
+        """Publish a stream of messages, at least once."""
+        writer = messages_as_records(messages).writeStream
+        return Sink(writer.format("kafka").options(topic=self.topic, **self._connection()))
+
+    def append(self, messages: DataFrame) -> None:
+        """Publish a table of messages, at least once."""
+        messages_as_records(messages).write.format("kafka").options(topic=self.topic, **self._connection()).save()
+
+    def _subscription(self) -> dict[str, str]:
+        return {"format": "kafka", "subscribe": self.topic, "includeHeaders": "true", **self._connection()}
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
-MessageStore = MessageFolder | KafkaTopic
+@dataclass(frozen=True)
+class ExtendedFolder:
+    """A folder that is read-only or belongs to a stream, and a second one that takes its `additions`, read as one."""
+
+    original: MessageFolder
+    additions: MessageFolder
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.original.read(spark).union(self._existing_additions(spark).read(spark))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return self.original.stream(spark).unionByName(self._existing_additions(spark).stream(spark))
+
+    def from_earliest(self) -> "ExtendedFolder":
+        return self
+
+    def sink(self, messages: DataFrame) -> Sink:
+        return self.original.sink(messages)
+
+    def append(self, messages: DataFrame) -> None:
+        self.additions.append(messages)
+
+    def _existing_additions(self, spark: SparkSession) -> MessageFolder:
+        Location(spark, self.additions.path).make_folder()
+        return self.additions
+
+
+MessageStore = MessageFolder | ExtendedFolder | KafkaTopic
 
 
 def open_messages(location: str) -> MessageStore:
-    """A topic for `kafka://host:port[,host:port]/topic`, otherwise a folder. Either may end in `?option=value&...`."""
+    """A topic for `kafka://host:port[,host:port]/topic`, otherwise a folder. Either may end in `?option=value&...`.
+
+    The option `additions=FOLDER` makes a folder an `ExtendedFolder`.
+    """
     address, _, query = location.partition("?")
     parts, options = urlsplit(address), dict(parse_qsl(query))
     if parts.scheme != "kafka":
-        return MessageFolder(address, options)
+        additions = options.pop(_ADDITIONS, None)
+        folder = MessageFolder(address, options)
+        return ExtendedFolder(folder, MessageFolder(additions, options)) if additions else folder
     topic = parts.path.strip("/")
     if not parts.netloc or not topic:
         raise ValueError("a topic is written kafka://host:port/topic")
@@ -86,12 +145,31 @@ def retained_messages(data_dir: str) -> MessageFolder:
     return MessageFolder(table_path(data_dir, "raw_messages"))
 
 
+def messages_as_records(messages: DataFrame) -> DataFrame:
+    """Messages as Kafka records. They have no key, so that a busy city does not overload one partition."""
+
+    def header(name: str, number: Column) -> Column:
+        return F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+
+    headers = F.array(header(_ID_HEADER, F.col("message_id")), header(_TIME_HEADER, F.unix_micros("message_ts")))
+    return messages.select(F.col("payload").alias("value"), headers.alias("headers"))
+
+
 def records_as_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. One read is one fetch, so its records share a delivery number and arrival time."""
+    """Kafka records as messages. One without usable headers goes by its place in the topic and its own time.
+
+    One read is one fetch, so its records share a delivery number and arrival time.
+    """
+
+    def carried(name: str) -> Column:
+        last = F.try_element_at(F.filter("headers", lambda header: header["key"] == name), F.lit(-1))
+        return last["value"].cast("string").try_cast("long")
+
+    place = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
     return records.select(
-        (F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
+        F.coalesce(carried(_ID_HEADER), place).alias("message_id"),
         F.lit(0).alias("delivery_no"),
-        F.col("timestamp").alias("message_ts"),
+        F.coalesce(F.timestamp_micros(carried(_TIME_HEADER)), "timestamp").alias("message_ts"),
         F.current_timestamp().alias("received_at"),
         F.col("value").alias("payload"),
     )

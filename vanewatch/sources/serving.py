@@ -1,17 +1,24 @@
 """The two serving tables behind the dashboard, in folders or in a database."""
 
+import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from vanewatch import schemas
+from vanewatch.functions.clock import HOUR, period_start
+from vanewatch.operators.dashboard import MOST_ROWS
+from vanewatch.operators.extracts import Extract, newest_rows
+from vanewatch.operators.series import latest_per_city
+from vanewatch.sources.batch_tables import VersionedTable
 from vanewatch.sources.files import Location
-from vanewatch.sources.tables import empty_table, parquet_sink, read_table, table_path
+from vanewatch.sources.serving_sql import Statements
+from vanewatch.sources.sinks import Sink, parquet_sink
+from vanewatch.sources.tables import empty_table, read_files, table_path
 from vanewatch.sources.workspace import cached
 
 COUNT_SERIES = "count_series"
@@ -20,22 +27,69 @@ TEMP_SERIES = "temp_series"
 # What each series is called in a serving database.
 DATABASE_TABLES = {COUNT_SERIES: "events_per_window", TEMP_SERIES: "avg_temp_by_city"}
 
+_HOUR_FOLDER = "from_epoch_s"
+
 
 @dataclass(frozen=True)
 class ServingFolder:
-    """Serving tables as Parquet, laid out like a data folder. Appends happen exactly once."""
+    """Serving tables as Parquet, laid out like a data folder with a subfolder per hour. Appends happen exactly once.
+
+    Windows close in order, so a summary of a series up to some window stays true. An extract is that summary and the
+    few windows after it; it is right however stale the summary is, and without one it reads the whole series.
+    """
 
     path: str
 
     def read(self, spark: SparkSession, series: str) -> DataFrame:
         """The stored series. One that has not been started yet is empty; a missing serving folder is an error."""
-        if not Location(spark, table_path(self.path, series)).exists() and Location(spark, self.path).exists():
-            return empty_table(spark, schemas.TABLES[series])
-        return read_table(spark, self.path, series)
-
-    def sink(self, windows: DataFrame, series: str) -> DataStreamWriter:
+        return self._rows_after(spark, series, None)
+
+    def extract(self, spark: SparkSession, series: str, limit: int = MOST_ROWS) -> Extract:
+        """What a refresh of `limit` rows needs."""
+        if limit > MOST_ROWS:
+            return Extract.of(self.read(spark, series))
+        return self._extract_and_tail(spark, series)[0]
+
+    def summarise(self, spark: SparkSession, series: str) -> None:
+        """Bring the summary up to date: the number of rows, the newest rows, and each city's latest value."""
+        extract, tail = self._extract_and_tail(spark, series)
+        if tail.isEmpty():
+            return
+        size = extract.size.agg(F.sum("rows").alias("rows"))
+        parts = {"size": size, "newest": newest_rows(extract.newest, MOST_ROWS)}
+        if series == TEMP_SERIES:
+            parts["latest"] = latest_per_city(extract.latest)
+        summary = empty_table(spark, _summary_schema(series))
+        for name, rows in parts.items():
+            summary = summary.unionByName(rows.withColumn("part", F.lit(name)), allowMissingColumns=True)
+        self._summary(spark, series).replace(summary)
+
+    def sink(self, windows: DataFrame, series: str) -> Sink:
         """Append each window when it closes."""
-        return parquet_sink(windows, table_path(self.path, series))
+        filed = windows.withColumn(_HOUR_FOLDER, _hour_of(F.col("window_start")))
+        return parquet_sink(filed, table_path(self.path, series), _HOUR_FOLDER)
+
+    def _extract_and_tail(self, spark: SparkSession, series: str) -> tuple[Extract, DataFrame]:
+        if not self._summary(spark, series).exists():
+            return Extract.of(whole := self.read(spark, series)), whole
+        summary = self._summary(spark, series).read()
+        size, newest, latest = (summary.where(F.col("part") == name) for name in ("size", "newest", "latest"))
+        tail = self._rows_after(spark, series, newest.agg(F.max(F.unix_seconds("window_start"))).first()[0])
+        summarised = Extract(size.select("rows"), newest.select(tail.columns), latest.select(tail.columns))
+        return summarised + Extract.of(tail), tail
+
+    def _rows_after(self, spark: SparkSession, series: str, epoch_s: int | None) -> DataFrame:
+        path, schema = table_path(self.path, series), schemas.TABLES[series]
+        if not Location(spark, path).exists() and Location(spark, self.path).exists():
+            return empty_table(spark, schema)
+        if epoch_s is None:
+            return read_files(spark, path, schema)
+        last, rows = F.timestamp_seconds(F.lit(epoch_s)), read_files(spark, path, f"{schema}, {_HOUR_FOLDER} bigint")
+        in_reach = F.col(_HOUR_FOLDER).isNull() | (F.col(_HOUR_FOLDER) >= _hour_of(last))
+        return rows.where(in_reach & (F.col("window_start") > last)).drop(_HOUR_FOLDER)
+
+    def _summary(self, spark: SparkSession, series: str) -> VersionedTable:
+        return VersionedTable(spark, posixpath.join(self.path, f"{series}.summary"), _summary_schema(series))
 
 
 @dataclass(frozen=True)
@@ -55,7 +109,19 @@ class ServingDatabase:
         """The stored series, fetched over several connections that each take a stretch of time."""
         return self._scan(spark, series, self._stretches(spark, series))
 
-    def sink(self, windows: DataFrame, series: str) -> DataStreamWriter:
+    def extract(self, spark: SparkSession, series: str, limit: int = MOST_ROWS) -> Extract:
+        """What a refresh of `limit` rows needs. Each part is a statement of its own, sent only if that part is used."""
+        statements = self._statements(spark, series)
+        size = self._answer(spark, statements.size()).toDF("rows").select(F.col("rows").cast("long"))
+        newest = _as_declared(self._answer(spark, statements.newest_rows(limit)), series)
+        if series == COUNT_SERIES:
+            return Extract(size, newest, newest)
+        return Extract(size, newest, _as_declared(self._answer(spark, statements.latest_rows()), series))
+
+    def summarise(self, spark: SparkSession, series: str) -> None:
+        """Nothing to do: a database answers a refresh from its own indexes."""
+
+    def sink(self, windows: DataFrame, series: str) -> Sink:
         """Append each window when it closes, creating the table if it is missing."""
         batches_since_start = count()
 
@@ -64,7 +130,7 @@ class ServingDatabase:
             append = self.append if next(batches_since_start) else self.append_missing
             append(closed, series)
 
-        return windows.writeStream.outputMode("append").foreachBatch(store)
+        return Sink(windows.writeStream.outputMode("append").foreachBatch(store))
 
     def append(self, windows: DataFrame, series: str) -> None:
         """Add rows to a series, creating its table if it is missing."""
@@ -88,8 +154,16 @@ class ServingDatabase:
 
     def _scan(self, spark: SparkSession, series: str, cuts: Mapping[str, str] | None = None) -> DataFrame:
         table = spark.read.format("jdbc").options(**{**(cuts or {}), **self._table_options(series)}).load()
-        declared = StructType.fromDDL(schemas.TABLES[series])
-        return table.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in declared])
+        return _as_declared(table, series)
+
+    def _answer(self, spark: SparkSession, statement: str) -> DataFrame:
+        """Answers are small, so they are filtered in Spark, which compares names exactly."""
+        options = {"url": self.url, "query": statement, **self.options, "pushDownPredicate": "false"}
+        return spark.read.format("jdbc").options(**options).load()
+
+    def _statements(self, spark: SparkSession, series: str) -> Statements:
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return Statements(DATABASE_TABLES[series], self.url.split(":")[1], dialect.quoteIdentifier)
 
     def _table_options(self, series: str) -> dict[str, str]:
         table = {"url": self.url, "dbtable": DATABASE_TABLES[series], "numPartitions": str(self.connections)}
@@ -97,9 +171,7 @@ class ServingDatabase:
 
     def _stretches(self, spark: SparkSession, series: str) -> dict[str, str]:
         """Options that divide a scan by time. They only place the cuts; rows beyond the bounds are still read."""
-        time = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("window_start")
-        extent = f"SELECT MIN({time}) AS oldest, MAX({time}) AS newest FROM {DATABASE_TABLES[series]}"
-        bounds = spark.read.format("jdbc").options(url=self.url, query=extent, **self.options).load()
+        bounds = self._answer(spark, self._statements(spark, series).extent())
         oldest, newest = bounds.select([F.col(name).cast("string") for name in bounds.columns]).first()
         return {"partitionColumn": "window_start", "lowerBound": oldest, "upperBound": newest} if oldest else {}
 
@@ -110,3 +182,16 @@ ServingStore = ServingFolder | ServingDatabase
 def open_serving(location: str, options: Mapping[str, str] | None = None) -> ServingStore:
     """A database for a `jdbc:` URL, otherwise a folder."""
     return ServingDatabase(location, options or {}) if location.startswith("jdbc:") else ServingFolder(location)
+
+
+def _summary_schema(series: str) -> str:
+    return f"{schemas.TABLES[series]}, part string, rows bigint"
+
+
+def _hour_of(time: Column) -> Column:
+    return F.unix_seconds(period_start(time, HOUR))
+
+
+def _as_declared(rows: DataFrame, series: str) -> DataFrame:
+    declared = StructType.fromDDL(schemas.TABLES[series])
+    return rows.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in declared])

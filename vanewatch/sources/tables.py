@@ -5,7 +5,6 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from vanewatch import schemas
@@ -15,12 +14,8 @@ from vanewatch.sources.files import Location
 # Spark's default encoding of times has no usable statistics, so a filter on time could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-_JSON_COLUMNS = {"payload", "body", "json_text"}
-
-# JSON compresses so well that this much of a file keeps a core busy for longer than a shuffle of it takes.
-_JSON_BYTES_PER_TASK = 256 * 1024
-# From this size on Spark splits a file among tasks by itself.
-_SPLITTABLE_BYTES = 16 * 1024 * 1024
+# Spark would silently skip a file dated over a week before the newest it has seen, as in a restored backlog.
+_NO_AGE_LIMIT = {"maxFileAge": "3650000d"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,15 +28,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
-def read_files(spark: SparkSession, path: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str | list[str], schema: str | StructType, file_format: str = "parquet"
+) -> DataFrame:
     """A file table with its columns in declared order, partition columns included.
 
     For a table written by a stream, pass its root: Spark then follows the sink's commit log and skips files left by
     failed tasks, which a glob or a subfolder would pick up.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = spark.read.format(file_format).schema(declared).load(path).select(*declared.names)
-    return _shared_among_cores(rows, path)
+    return spark.read.format(file_format).schema(declared).load(path).select(*declared.names)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -52,18 +48,16 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def stream_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """A folder, or a single file, as a stream. Each micro-batch takes all waiting files unless told otherwise."""
-    reader = spark.readStream.format(file_format).schema(schema).options(**options)
+    """A folder, or a single file, as a stream. Each micro-batch takes all waiting files unless told otherwise.
+
+    A file is taken however old it is. Give `maxFileAge` to let the stream forget the names of old files.
+    """
+    reader = spark.readStream.format(file_format).schema(schema).options(**_NO_AGE_LIMIT).options(**options)
     if not Location(spark, path).is_file():
         return reader.load(path)
     # File streams take folders and globs only.
     folder, name = posixpath.split(path)
-    return _shared_among_cores(reader.load(posixpath.join(folder, f"{{{name}}}")), path)
-
-
-def parquet_sink(stream: DataFrame, path: str) -> DataStreamWriter:
-    """Append a stream to a Parquet table, exactly once."""
-    return stream.writeStream.format("parquet").outputMode("append").option("path", path)
+    return reader.load(posixpath.join(folder, f"{{{name}}}"))
 
 
 def write_table(
@@ -110,13 +104,3 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
     for one, other in combinations(paths, 2):
         if Location(spark, one).overlaps(Location(spark, other)):
             raise ValueError(f"{one} and {other} overlap; a job's inputs and outputs must be separate folders")
-
-
-def _shared_among_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Spread a small single file of JSON texts, which Spark would otherwise parse in one task."""
-    if _JSON_COLUMNS.isdisjoint(rows.columns):
-        return rows
-    location = Location(rows.sparkSession, path)
-    size = location.size() if location.is_file() else 0
-    tasks = min(size // _JSON_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < _SPLITTABLE_BYTES else rows

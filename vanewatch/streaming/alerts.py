@@ -11,6 +11,7 @@ from vanewatch.operators.observations import timed_readings
 from vanewatch.sources.archives import read_parquet_archive
 from vanewatch.sources.batch_tables import BatchLog, VersionedTable
 from vanewatch.sources.messages import MessageStore
+from vanewatch.sources.sinks import Sink
 from vanewatch.sources.workspace import short_lived_tables
 from vanewatch.streaming.runner import run_streams
 
@@ -46,7 +47,7 @@ def alert_on_jumps(
             last_readings.revise(batch_id, alert_and_remember)
 
     usable = timed_readings(source.stream(spark)).dropna(subset=["city", "temperature_c"])
-    run_streams(spark, {"jumps": usable.writeStream.foreachBatch(process)}, progress, every)
+    run_streams(spark, {"jumps": Sink(usable.writeStream.foreachBatch(process), target)}, progress, every)
 
 
 def read_jump_alerts(spark: SparkSession, target: str) -> DataFrame:
@@ -71,7 +72,7 @@ def alert_on_departures(
         alerts.append(departures_from_normal(arrived, normals, departure_c), batch_id)
 
     readings = timed_readings(source.stream(spark))
-    run_streams(spark, {"departures": readings.writeStream.foreachBatch(process)}, progress, every)
+    run_streams(spark, {"departures": Sink(readings.writeStream.foreachBatch(process), target)}, progress, every)
 
 
 def read_departure_alerts(spark: SparkSession, target: str) -> DataFrame:

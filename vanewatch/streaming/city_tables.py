@@ -4,6 +4,8 @@ Each micro-batch is reduced to a row per city and merged into a `VersionedTable`
 and no message is too late.
 """
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from vanewatch.operators.observations import flatten_observations, newest_per_ci
 from vanewatch.sources.archives import read_parquet_archive
 from vanewatch.sources.batch_tables import VersionedTable
 from vanewatch.sources.messages import MessageStore
+from vanewatch.sources.sinks import Sink
 from vanewatch.streaming.runner import run_streams
 
 
@@ -26,7 +29,7 @@ def track_current_conditions(
 
     observations = flatten_observations(source.stream(spark), keep=["message_id", "message_ts"])
     usable = observations.dropna(subset=["city", "temperature_c"])
-    run_streams(spark, {"current_conditions": usable.writeStream.foreachBatch(upsert)}, progress, every)
+    run_streams(spark, {"current_conditions": Sink(usable.writeStream.foreachBatch(upsert), target)}, progress, every)
 
 
 def read_current_conditions(spark: SparkSession, target: str) -> DataFrame:
@@ -39,15 +42,16 @@ def track_city_averages(
 ) -> None:
     """Keep all-history city averages current: start from the columnar archive, then add each batch of messages."""
     table = VersionedTable(spark, target, schemas.CITY_TOTALS)
-    if not table.exists():
-        table.revise(0, lambda _empty: _totals(read_parquet_archive(spark, archive)))
 
     def upsert(arrived: DataFrame, batch_id: int) -> None:
         # Version 0 is the archive's, so batches make versions from 1.
         table.revise(batch_id + 1, lambda current: _added_up(_totals(arrived).unionByName(current)))
 
-    readings = timed_readings(source.stream(spark))
-    run_streams(spark, {"city_averages": readings.writeStream.foreachBatch(upsert)}, progress, every)
+    name, sink = "city_averages", Sink(timed_readings(source.stream(spark)).writeStream.foreachBatch(upsert), target)
+    if not table.exists():
+        sink.claim(spark, posixpath.join(progress, name))
+        table.replace(_totals(read_parquet_archive(spark, archive)))
+    run_streams(spark, {name: sink}, progress, every)
 
 
 def read_city_averages(spark: SparkSession, target: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stateless jobs that move messages: publish, screen, archive and subscribe. None of them shuffles."""
+"""Stateless jobs that move messages: publish, relay, screen, archive and subscribe. None of them shuffles."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from vanewatch.operators.quality import CLEAN, QUARANTINE, with_defect
 from vanewatch.operators.responses import accepted_messages, rejections
 from vanewatch.sources.archives import json_archive_sink
 from vanewatch.sources.files import Location
-from vanewatch.sources.messages import MessageFolder, MessageStore
-from vanewatch.sources.tables import parquet_sink, read_files, stream_files
+from vanewatch.sources.messages import KafkaTopic, MessageStore
+from vanewatch.sources.sinks import parquet_sink
+from vanewatch.sources.tables import read_files, stream_files
 from vanewatch.streaming.runner import run_streams
 
 
@@ -32,6 +33,13 @@ def publish_responses(
     run_streams(spark, sinks, progress, every)
 
 
+def relay_messages(
+    spark: SparkSession, source: MessageStore, messages: MessageStore, progress: str, every: str | None = None
+) -> None:
+    """Pass messages on with their ids and event times, for instance from a topic to a folder."""
+    run_streams(spark, {"relayed": messages.sink(source.stream(spark))}, progress, every)
+
+
 def archive_as_parquet(
     spark: SparkSession, source: MessageStore, target: str, progress: str, every: str | None = None
 ) -> None:
@@ -58,7 +66,7 @@ def screen_messages(
     """
     outcome = F.when(F.col("reason").isNull(), CLEAN).otherwise(QUARANTINE)
     screened = with_defect(source.stream(spark)).withColumn("outcome", outcome)
-    run_streams(spark, {"screened": parquet_sink(screened, target).partitionBy("outcome")}, progress, every)
+    run_streams(spark, {"screened": parquet_sink(screened, target, "outcome")}, progress, every)
 
 
 def read_screened(spark: SparkSession, target: str, outcome: str) -> DataFrame:
@@ -74,7 +82,7 @@ def subscribe_to_readings(
         "message_id", F.col("message_ts").alias("event_time"), "city", "temperature_c"
     )
     subscribed = Location(spark, progress) / "subscribed"
-    if isinstance(source, MessageFolder) and not subscribed.exists():
+    if not isinstance(source, KafkaTopic) and not subscribed.exists():
         # A folder has no latest offset to start from. A pass that reads no rows marks the waiting files as seen.
         run_streams(spark, {"readings": parquet_sink(readings.where(F.lit(False)), target)}, progress)
         subscribed.touch()

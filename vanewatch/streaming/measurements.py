@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from vanewatch import schemas
 from vanewatch.operators.observations import MEASUREMENT_KEY, measurements
 from vanewatch.operators.responses import HTTP_OK
-from vanewatch.sources.batch_tables import BatchLog
+from vanewatch.sources.batch_tables import BatchLog, KeyedLog
 from vanewatch.sources.messages import MessageStore
+from vanewatch.sources.sinks import Sink
 from vanewatch.sources.tables import stream_files
 from vanewatch.streaming.runner import run_streams
 
@@ -31,8 +32,8 @@ def pass_first_copies(
         (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
     )
     new = seen.where("is_new").select(*MEASUREMENT_KEY, "first.*").drop("delivery_no")
-    log = BatchLog(spark, target, schemas.MEASUREMENTS)
-    run_streams(spark, {"first_copies": new.writeStream.outputMode("update").foreachBatch(log.append)}, progress, every)
+    writer = new.writeStream.outputMode("update").foreachBatch(BatchLog(spark, target, schemas.MEASUREMENTS).append)
+    run_streams(spark, {"first_copies": Sink(writer, target)}, progress, every)
 
 
 def read_first_copies(spark: SparkSession, target: str) -> DataFrame:
@@ -67,11 +68,14 @@ def track_publishing(
         )
         .where(F.col("fetched") > 0)
     )
-    log = BatchLog(spark, target, schemas.PUBLISH_LEDGER)
-    run_streams(spark, {"ledger": ledger.writeStream.outputMode("update").foreachBatch(log.append)}, progress, every)
+    writer = ledger.writeStream.outputMode("update").foreachBatch(_ledger(spark, target).append)
+    run_streams(spark, {"ledger": Sink(writer, target)}, progress, every)
 
 
 def read_publish_ledger(spark: SparkSession, target: str) -> DataFrame:
     """The current state of the ledger kept by `track_publishing`. A measurement not yet published is `lost`."""
-    ledger = BatchLog(spark, target, schemas.PUBLISH_LEDGER).read_newest(*MEASUREMENT_KEY)
-    return ledger.withColumn("lost", F.col("published") == 0)
+    return _ledger(spark, target).read().withColumn("lost", F.col("published") == 0)
+
+
+def _ledger(spark: SparkSession, target: str) -> KeyedLog:
+    return KeyedLog(spark, target, schemas.PUBLISH_LEDGER, MEASUREMENT_KEY)

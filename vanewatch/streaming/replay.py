@@ -1,4 +1,8 @@
-"""Feeding retained messages to a streaming job in the order in which they first arrived."""
+"""Feeding retained messages to a streaming job in the order in which they first arrived.
+
+Each replay lands deliveries in a new folder and yields that folder after every step; run the job in the loop. The
+folder is a copy of the messages, removed when the loop ends. An empty table still gives one step.
+"""
 
 from collections.abc import Iterator
 
@@ -11,33 +15,30 @@ from vanewatch.sources.workspace import Workspace
 
 _FOLDER_PREFIX = "delivery_no="
 
-# Each step reads only a part of the files, and should still have one for every core.
-_FILES_PER_CORE = 8
-_FEWEST_ROWS = 10_000
+# Parsing costs far more than reading, so row groups are small enough for several tasks to share a file.
+_COPY_OPTIONS = {"parquet.block.size": 1024 * 1024, "parquet.enable.dictionary": "false"}
+
+
+def replay_deliveries(messages: DataFrame) -> Iterator[tuple[int | None, MessageFolder]]:
+    """One step for each delivery, however many there are, with that delivery's number."""
+    return ((number, landed) for number, _, landed in _landings(messages))
+
 
+def replay_with_one_stop(messages: DataFrame) -> Iterator[MessageFolder]:
+    """A step for the first delivery, and one for all that arrive while the job is stopped after it."""
+    return (landed for step, (_, is_last, landed) in enumerate(_landings(messages)) if step == 0 or is_last)
 
-def replay_deliveries(messages: DataFrame, most_steps: int | None = None) -> Iterator[MessageFolder]:
-    """Land one delivery after another in a new folder, yielding that folder after each. Run the job in the loop.
 
-    With `most_steps`, the last step lands all deliveries that remain. An empty table still gives one step. The folder
-    is a copy of the messages, removed when the loop ends.
-    """
+def _landings(messages: DataFrame) -> Iterator[tuple[int | None, bool, MessageFolder]]:
     spark = messages.sparkSession
     with Workspace(spark, "replay") as workspace:
         waiting, landed = Location(spark, workspace / "waiting"), Location(spark, workspace / "landed")
-        deliveries = _write_deliveries(messages, waiting)
+        write_table(messages, waiting.uri, partition_by="delivery_no", **_COPY_OPTIONS)
         landed.make_folder()
-        singly = max(min(most_steps or len(deliveries), len(deliveries)) - 1, 0)
-        for step in [*([name] for name in deliveries[:singly]), deliveries[singly:]]:
-            for name in step:
-                (waiting / name).move_to(landed / name)
-            yield MessageFolder(landed.uri)
-
-
-def _write_deliveries(messages: DataFrame, folder: Location) -> list[str]:
-    """Write one subfolder per delivery and return their names in order."""
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    rows_per_file = max(messages.count() // (_FILES_PER_CORE * cores), _FEWEST_ROWS)
-    options = {"maxRecordsPerFile": rows_per_file, "parquet.enable.dictionary": "false"}
-    write_table(messages, folder.uri, partition_by="delivery_no", **options)
-    return sorted(folder.names(f"{_FOLDER_PREFIX}*"), key=lambda name: int(name.removeprefix(_FOLDER_PREFIX)))
+        names = waiting.names(f"{_FOLDER_PREFIX}*")
+        deliveries = sorted((int(name.removeprefix(_FOLDER_PREFIX)), name) for name in names)
+        if not deliveries:
+            yield None, True, MessageFolder(landed.uri)
+        for number, name in deliveries:
+            (waiting / name).move_to(landed / name)
+            yield number, number == deliveries[-1][0], MessageFolder(landed.uri)

@@ -3,14 +3,14 @@
 import logging
 import math
 import posixpath
-from collections.abc import Container, Mapping
+from collections.abc import Callable, Container, Mapping
 from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from vanewatch.session import SHUFFLE_PARTITIONS, default_settings, runs_locally, settings
-from vanewatch.sources.files import Location
+from vanewatch.session import SHUFFLE_PARTITIONS, default_settings, settings
+from vanewatch.sources.sinks import Sink
 from vanewatch.sources.tables import PARQUET_SETTINGS
 
 _LOG = logging.getLogger(__name__)
@@ -33,39 +33,49 @@ _WATCH_SECONDS = 1
 
 def run_streams(
     spark: SparkSession,
-    sinks: Mapping[str, DataStreamWriter],
+    sinks: Mapping[str, Sink],
     progress: str,
     every: str | None = None,
     small_state: Container[str] = (),
+    upkeep: Callable[[], None] | None = None,
 ) -> None:
     """Run named sinks side by side, each keeping its offsets and state in its own subfolder of `progress`.
 
     With an interval such as `every="10 seconds"` they run until interrupted. Without one they work off what is
     waiting and return, and the next call resumes there. If one fails, the others are stopped and its error raised.
+    A sink whose folder was written under other progress is refused before anything starts. `upkeep` is called once the
+    streams have caught up, or with an interval after every round of micro-batches.
 
     Every state partition commits files in every micro-batch, and adaptive execution cannot merge them. Sinks named in
     `small_state` therefore get only a share of the usual number.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with default_settings(spark, _defaults_for(spark, progress)), ExitStack() as cleanup:
+    for name, sink in sinks.items():
+        sink.claim(spark, posixpath.join(progress, name))
+    with default_settings(spark, _DEFAULTS | PARQUET_SETTINGS), ExitStack() as cleanup:
         few = math.ceil(int(spark.conf.get(SHUFFLE_PARTITIONS)) * _SMALL_STATE_SHARE)
         running: dict[str, StreamingQuery] = {}
         for name, sink in sinks.items():
             with settings(spark, {SHUFFLE_PARTITIONS: str(few)} if name in small_state else {}):
-                running[name] = sink.trigger(**trigger).start(checkpointLocation=posixpath.join(progress, name))
+                running[name] = sink.writer.trigger(**trigger).start(checkpointLocation=posixpath.join(progress, name))
             cleanup.callback(running[name].stop)
-        _watch(running)
+        _watch(running, upkeep if every else None)
+    if upkeep and not every:
+        upkeep()
 
 
-def _watch(running: dict[str, StreamingQuery]) -> None:
+def _watch(running: dict[str, StreamingQuery], on_progress: Callable[[], None] | None) -> None:
     """Wait until every query has ended or one has failed, logging their micro-batches meanwhile."""
     logged = dict.fromkeys(running, -1)
     while running:
+        before = dict(logged)
         for name, query in list(running.items()):
             if query.awaitTermination(_WATCH_SECONDS):
                 del running[name]
-            if _LOG.isEnabledFor(logging.INFO):
+            if on_progress or _LOG.isEnabledFor(logging.INFO):
                 logged[name] = _log_batches(name, query, after=logged[name])
+        if on_progress and logged != before:
+            on_progress()
 
 
 def _log_batches(name: str, query: StreamingQuery, after: int) -> int:
@@ -84,14 +94,3 @@ def _log_batches(name: str, query: StreamingQuery, after: int) -> int:
                 sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
             )
     return after
-
-
-def _defaults_for(spark: SparkSession, progress: str) -> dict[str, str]:
-    defaults = _DEFAULTS | PARQUET_SETTINGS
-    if runs_locally(spark):
-        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-        if Location(spark, progress).qualified().startswith("file:"):
-            # On a local disk the default manager starts a process for each rename.
-            manager = f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
-            defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
-    return defaults

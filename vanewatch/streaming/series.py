@@ -10,14 +10,15 @@ from vanewatch.operators.observations import timed_readings
 from vanewatch.operators.windows import ALLOWED_LATENESS_S, with_lateness
 from vanewatch.sources.messages import MessageStore
 from vanewatch.sources.serving import COUNT_SERIES, TEMP_SERIES, ServingStore
-from vanewatch.sources.tables import empty_table, parquet_sink, read_files
+from vanewatch.sources.sinks import parquet_sink
+from vanewatch.sources.tables import empty_table, read_files
 from vanewatch.streaming.runner import run_streams
 
-# Further views of the readings, for `track_windows`.
-VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "sliding_averages": windows.sliding_averages,
-    "reporting_sessions": windows.reporting_sessions,
-    "hourly_rollup": windows.hourly_rollup,
+# Further views for `track_windows`, as functions of the readings and the allowed lateness.
+VIEWS: dict[str, Callable[[DataFrame, int], DataFrame]] = {
+    "sliding_averages": lambda readings, seconds: windows.sliding_averages(with_lateness(readings, seconds)),
+    "reporting_sessions": lambda readings, seconds: windows.reporting_sessions(readings, lateness_s=seconds),
+    "hourly_rollup": lambda readings, seconds: windows.hourly_rollup(with_lateness(readings, seconds)),
 }
 
 
@@ -29,11 +30,12 @@ def serve_series(
     every: str | None = None,
     series: Sequence[str] = (COUNT_SERIES, TEMP_SERIES),
     lateness_s: int = ALLOWED_LATENESS_S,
+    upkeep: Callable[[], None] | None = None,
 ) -> None:
     """Feed the serving tables: messages per 10 seconds and mean temperature per city and minute.
 
     A message whose window has closed is dropped. Each series is a query of its own, so the counts never read or
-    parse a payload; the job fails if either does.
+    parse a payload; the job fails if either does. `upkeep` is called when windows may have been added.
     """
     messages = with_lateness(source.stream(spark), lateness_s)
     closed = {
@@ -41,7 +43,7 @@ def serve_series(
         TEMP_SERIES: windows.average_per_window(timed_readings(messages)),
     }
     sinks = {name: serving.sink(closed[name], name) for name in series}
-    run_streams(spark, sinks, progress, every, small_state=[COUNT_SERIES])
+    run_streams(spark, sinks, progress, every, small_state=[COUNT_SERIES], upkeep=upkeep)
 
 
 def track_windows(
@@ -54,11 +56,11 @@ def track_windows(
     lateness_s: int = ALLOWED_LATENESS_S,
 ) -> None:
     """Append one view of the readings to a table: sliding_averages, reporting_sessions or hourly_rollup."""
-    readings = timed_readings(with_lateness(source.stream(spark), lateness_s))
-    run_streams(spark, {view: parquet_sink(VIEWS[view](readings), target)}, progress, every)
+    closed = VIEWS[view](timed_readings(source.stream(spark)), lateness_s)
+    run_streams(spark, {view: parquet_sink(closed, target)}, progress, every)
 
 
 def read_windows(spark: SparkSession, view: str, target: str) -> DataFrame:
     """The table kept by `track_windows`."""
-    schema = VIEWS[view](empty_table(spark, schemas.LAST_READINGS)).schema
+    schema = VIEWS[view](empty_table(spark, schemas.LAST_READINGS), ALLOWED_LATENESS_S).schema
     return read_files(spark, target, schema)
