@@ -43,7 +43,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to a data folder's documents. Each result is written to the shared folder as Parquet and reread."""
+    """Apply `STAGES` to a data folder's documents, writing each result to the shared folder and rereading it."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
