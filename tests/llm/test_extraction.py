@@ -19,35 +19,42 @@ LAYOUTS = {
     "semantic": "<header><h1>Site</h1><nav>{menu}</nav></header><div class='cookie-bar'><p>{notice}</p></div><main>"
     "<article><header><h1>{title}</h1><p>By {name}</p></header>{first}<div class='ad'>{advert}</div>{rest}"
     "<footer>{menu}</footer></article><section id='comments'>{comments}</section></main><aside><p>{advert}</p></aside>",
-    "meaningless_classes": "<div class='k1'><h1>Site</h1></div><div class='k2'>{menu}</div><div class='k3'><p>{notice}</p>"
-    "</div><div class='k4'><div class='k5 n{number}'><h1>{title}</h1><div class='k6'>{first}<div class='k7'>Please "
-    "give generously</div>{rest}</div></div><div class='k8'>{comments}</div><div class='k9'><p>{advert}</p></div></div>",
+    "meaningless_classes": "<div class='k1'><h1>Site</h1></div><div class='k2'>{menu}</div>"
+    "<div class='k3'><p>{notice}</p></div><div class='k4'><div class='k5 n{number}'><h1>{title}</h1>"
+    "<div class='k6'>{first}<div class='k7'>Please give generously</div>{rest}</div></div>"
+    "<div class='k8'>{comments}</div><div class='k9'><p>{advert}</p></div></div>",
     "bare_divs": "<div>{menu}</div><div>{notice}</div><div>{advert}</div><div><div><h1>{title}</h1>{first}{rest}"
     "<p>Thanks for reading</p><div>{menu}</div></div><div>{comments}</div></div><div>All rights reserved</div>",
     "table": "<table><tr><td colspan=2>Site<tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{advert}<tr><td>{notice}",
     "flat": "<div>{menu}</div><h1>{title}</h1>{first}{rest}<div>{comments}</div><div>{advert}</div><p>{notice}</p>",
-    "sections": "<form><div class='has-sidebar'><div>{menu}</div><div class='a'><h1>{title}</h1><section>{first}</section>"
-    "<div class='b'>{menu}</div><section>{rest}</section></div><div class='c'>{comments}</div></div></form>",
-    "minor_heading": "<div id='a'><h1>Site</h1>{menu}</div><div id='b'><h2>{title}</h2><div id='c'>{first}{rest}</div></div>"
-    "<div id='d'><h3>More</h3><p>{advert}</p></div><div id='e'>{notice}</div>",
+    "sections": "<form><div class='has-sidebar'><div>{menu}</div><div class='a'><h1>{title}</h1>"
+    "<section>{first}</section><div class='b'>{menu}</div><section>{rest}</section></div>"
+    "<div class='c'>{comments}</div></div></form>",
+    "minor_heading": "<div id='a'><h1>Site</h1>{menu}</div><div id='b'><h2>{title}</h2>"
+    "<div id='c'>{first}{rest}</div></div><div id='d'><h3>More</h3><p>{advert}</p></div><div id='e'>{notice}</div>",
     "comments_within": "<div>{menu}</div><article><h1>{title}</h1>{first}{rest}<div class='q'><h3>Your say</h3>"
     "{comments}</div></article><div>{notice}</div>",
 }
 PARAGRAPHS = ["<p>{}</p>", "<p>{}", "<div class='t'>{}</div>", "{}<br><br>"]
+SOUP = "<p> </p> <div> </div> <h1> <li> <article> <header> <td> <a <!-- ' = > x y".split()
 
 
 def site(layout: str, paragraph: str, size: int) -> tuple[list[str], list[str]]:
     """Pages and their articles. Menus, adverts and comments vary too, and often outweigh the article."""
     chance, pages, articles = random.Random(size), [], []
     for number in range(size):
-        title, *blocks = [prose(chance, 5), *(prose(chance, chance.randrange(8, 60)) for _ in range(chance.randint(2, 6)))]
+        title = prose(chance, 5)
+        blocks = [prose(chance, chance.randrange(8, 60)) for _ in range(chance.randint(2, 6))]
         parts = {
             "menu": "<ul>" + "".join(f"<li><a href='/'>{prose(chance, 3)}</a>" for _ in range(12)) + "</ul>",
-            "comments": "".join(f"<div><b>{prose(chance, 1)}</b><p>{prose(chance, 40)}</p></div>" for _ in range(chance.randrange(9))),
+            "comments": "".join(
+                f"<div><b>{prose(chance, 1)}</b><p>{prose(chance, 40)}</p></div>" for _ in range(chance.randrange(9))
+            ),
             "first": paragraph.format(blocks[0]),
             "rest": "".join(map(paragraph.format, blocks[1:])),
         }
-        pages.append(layout.format(title=title, notice=NOTICE, advert=prose(chance, 15), name=prose(chance, 2), number=number, **parts))
+        advert, name = prose(chance, 15), prose(chance, 2)
+        pages.append(layout.format(title=title, notice=NOTICE, advert=advert, name=name, number=number, **parts))
         articles.append("\n".join([title, *blocks]))
     return pages, articles
 
@@ -83,22 +90,24 @@ def test_a_line_that_many_articles_quote_is_no_template():
     ("page", "text"),
     [
         ("plain  text, 1 < 2", "plain text, 1 < 2"),
-        ("<p>a&amp;b &lt;i&gt; &#233;&#x1F642; &amp;amp; <b>bo</b>ld\n\t<a href=x>link</a> </p>", "a&b <i> é🙂 &amp; bold link"),
+        ("<p>a&amp;b &lt;i&gt; &#233;&#x1F642; &amp;amp;", "a&b <i> é🙂 &amp;"),
+        ("<p> <b>bo</b>ld\n\t<a href=x>link</a> </p>", "bold link"),
         ("<title>t</title><script>'</p><p>'</script><STYLE>p{}</STYLE ><!-- <p>c --><p title='>'>a<br>b", "a\nb"),
         ("<p>a<span hidden>b<span>c</span>d</span> e<button>f</button><p style='display: none'>g", "a e"),
-        ("<article><h1>t</h1><p>a<ul><li>b<li>c</ul><blockquote><p>d</blockquote><table><tr><td>e<td>f", "t\na\nb\nc\nd\ne\nf"),
+        ("<article><h1>t</h1><p>a<ul><li>b<li>c</ul><blockquote><p>d</blockquote>", "t\na\nb\nc\nd"),
+        ("<article><h1>t</h1><p>a<table><tr><td>b<td>c", "t\na\nb\nc"),
         ("<nav><a href=x>menu</a><article><h1>t</h1><p>after a menu left open</article>", "t\nafter a menu left open"),
         ("<nav>menu</nav><div class=ad>buy</div><article><h1></h1></article><footer>end</footer>", ""),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<p>cut off<script>never closed<p>code", "cut off"),
     ],
-    ids=range(9),
+    ids=lambda text: text[:20],
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert main_texts([page]) == [text]
 
 
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <li> <article> <header> <td> <a <!-- ' = > x y".split()))))
+@given(st.lists(st.lists(st.sampled_from(SOUP))))
 def test_any_tag_soup_gives_some_of_its_text(soups):
     for soup, text in zip(soups, main_texts(["".join(soup) for soup in soups]), strict=True):
         assert text.count("x") <= soup.count("x")
@@ -106,9 +115,10 @@ def test_any_tag_soup_gives_some_of_its_text(soups):
 
 def test_odd_rows_and_a_host_cut_into_groups(spark):
     pages, articles = site(LAYOUTS["meaningless_classes"], "<p>{}</p>", 120)
-    rows = [(number, f"https://Example.org:{number}/a", *both) for number, both in enumerate(zip(pages, articles, strict=True))]
+    rows = [(number, f"https://Example.org:{number}/a", pages[number], articles[number]) for number in range(120)]
     lines = [f"line {number}" for number in range(20_000)]
-    rows += [rows[0], (None, None, None, ""), (None, "::", "", ""), (-1, "http://long.example", "<p>".join(lines), "\n".join(lines))]
+    rows += [rows[0], (None, None, None, ""), (None, "::", "", "")]
+    rows += [(-1, "http://long.example", "<p>".join(lines), "\n".join(lines))]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
     result = extract_articles(with_clashing_columns(table), group_pages=30)
     assert_same_rows(rows_of(result), [(page_id, url, text) for page_id, url, _, text in rows])

@@ -24,7 +24,8 @@ def by_brute_force(queries, rows, k):
 
 def searched(spark, queries, rows, **options):
     tables = [(queries, "query_id long, code binary"), (rows, "vec_id long, code binary")]
-    return Counter(rows_of(nearest_codes(*(with_clashing_columns(spark.createDataFrame(*t)) for t in tables), **options)))
+    frames = [with_clashing_columns(spark.createDataFrame(*table)) for table in tables]
+    return Counter(rows_of(nearest_codes(*frames, **options)))
 
 
 def test_the_sample_gets_exactly_the_neighbours_of_brute_force(spark, sample_dir):

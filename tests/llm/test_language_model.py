@@ -56,7 +56,8 @@ def test_gradients_agree_with_finite_differences(weights):
 
 def test_averaged_tasks_learn_a_word_that_depends_on_one_further_back(spark):
     chance, answers = random.Random(5), {"red": "apple", "blue": "sky", "green": "grass"}
-    texts = [" ".join(f"{colour} as the {answers[colour]}" for colour in chance.choices([*answers], k=6)) for _ in range(3_000)]
+    phrases = [f"{colour} as the {thing}" for colour, thing in answers.items()]
+    texts = [" ".join(chance.choices(phrases, k=6)) for _ in range(3_000)]
     docs = documents(spark, list(enumerate(texts)))
     counts = WordCounts(docs)
     schedule = Schedule(passes=3, share=1, task_tokens=30_000, batch_windows=16)

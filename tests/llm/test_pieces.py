@@ -24,7 +24,9 @@ def field(number: int, value: int | float | bytes) -> bytes:
 
     if isinstance(value, bytes):
         return varint(number << 3 | 2) + varint(len(value)) + value
-    return varint(number << 3) + varint(value) if isinstance(value, int) else varint(number << 3 | 5) + struct.pack("<f", value)
+    if isinstance(value, float):
+        return varint(number << 3 | 5) + struct.pack("<f", value)
+    return varint(number << 3) + varint(value)
 
 
 def made_up_unigram_model(byte_fallback: bool = True) -> bytes:
@@ -82,7 +84,8 @@ def test_odd_rows_survive_the_round_trip_without_a_shuffle(spark):
     result = decode_ids(encode_texts(docs, model), model, into="decoded")
     assert result.columns == [*docs.columns, "ids", "decoded"] and "Exchange" not in plan_of(result)
     library, texts = SentencePieceProcessor(model_proto=model.content), [text or "" for _, text in ODD_DOCUMENTS]
-    assert rows_of(result.select("ids", "decoded")) == [(library.encode(text), text.replace("▁", " ")) for text in texts]
+    expected = [(library.encode(text), text.replace("▁", " ")) for text in texts]
+    assert rows_of(result.select("ids", "decoded")) == expected
     assert decode_ids(encode_texts(docs.limit(0), model), model).collect() == []
 
 
@@ -94,5 +97,6 @@ def test_lists_that_are_no_text_decode_to_null(spark):
 
 def test_the_sample_gets_the_library_s_ids(spark, sample_dir):
     library = SentencePieceProcessor(model_proto=sentence_pieces().content)
-    encoded = [(doc_id, library.encode(text)) for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text")]
+    texts = sample_rows(sample_dir, "documents", "doc_id", "text")
+    encoded = [(doc_id, library.encode(text)) for doc_id, text in texts]
     assert sorted(rows_of(piece_round_trip(spark, sample_dir))) == sorted((*row, len(row[1]), True) for row in encoded)

@@ -16,7 +16,8 @@ from vanewatch.llm.toxicity import Training, drop_toxic, score_toxicity, train_t
 def trained(spark, examples, training=Training()):
     docs = documents(spark, [(number, text) for number, (text, _) in enumerate(examples)])
     labels = [(number, label) for number, (_, label) in enumerate(examples)]
-    return train_toxicity(with_clashing_columns(docs), spark.createDataFrame(labels, "doc_id long, toxic int"), training)
+    labelled = with_clashing_columns(docs), spark.createDataFrame(labels, "doc_id long, toxic int")
+    return train_toxicity(*labelled, training)
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,7 @@ def test_a_pair_is_learnt_that_no_additive_weights_can_express(spark):
     # Made up for the test: each word is an insult to one invented group and praise for the other.
     chance = random.Random(3)
     cases = {"wug zorps": 1, "wug blicks": 0, "fep zorps": 0, "fep blicks": 1}
-    model = trained(spark, [(f"{prose(chance, 6, 9)} {pair}", toxic) for pair, toxic in cases.items() for _ in range(150)])
+    model = trained(spark, [(f"{prose(chance, 6, 9)} {pair}", toxic) for pair, toxic in [*cases.items()] * 150])
     scores = model.scores(pa.array([f"{prose(chance, 6, 9)} {pair}" for pair in cases])).to_pylist()
     assert scores == pytest.approx(list(cases.values()), abs=0.2)
 
@@ -90,7 +91,7 @@ def test_without_both_labels_every_text_gets_the_base_rate(spark, labels, score)
 
 def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_dir):
     rows = toxicity_scores(spark, sample_dir).collect()
-    assert sorted(row.doc_id for row in rows) == sorted(*zip(*sample_rows(sample_dir, "documents", "doc_id"), strict=True))
+    assert sorted((row.doc_id,) for row in rows) == sorted(sample_rows(sample_dir, "documents", "doc_id"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     labels = dict(sample_rows(sample_dir, "labels", "doc_id", "toxic"))
     clean, toxic = (np.array([r.score for r in rows if r.held_out and labels.get(r.doc_id) == kind]) for kind in (0, 1))

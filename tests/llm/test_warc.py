@@ -83,7 +83,10 @@ def test_pages_come_back_whole_and_large_repeats_as_revisits(spark, place, eithe
 def test_histories_are_numbered_across_runs_and_ranges(spark, place):
     chance, start = random.Random(8), datetime(2024, 1, 1, tzinfo=UTC)
     paths = ["hot" if number % 3 == 0 else "hp"[number % 2] + "o" * chance.randrange(30) for number in range(900)]
-    pages = [(number - 9, f"http://example.org/{path}", "", start + timedelta(days=chance.randrange(40))) for number, path in enumerate(paths)]
+    pages = [
+        (number, f"http://example.org/{path}", "", start + timedelta(days=chance.randrange(40)))
+        for number, path in enumerate(paths, start=-9)
+    ]
     table = spark.createDataFrame(pages, f"{PAGES}, fetched timestamp")
     assert write_archives(table, place("warc"), Archiving(file_bytes=20_000), fetched_at="fetched").count() > 8
 

@@ -129,7 +129,8 @@ class _Reader:
         slot, pages = branch.slot, self._core[-1].slot.pages
         if not self._varies:
             return branch.leaves
-        is_main = branch in (self._core[-1], self._main_text) or branch.tag == "h1" and branch in self._core[-1].children
+        is_title = branch.tag == "h1" and branch in self._core[-1].children
+        is_main = is_title or branch in (self._core[-1], self._main_text)
         if not is_main and 4 * slot.pages >= pages and _is_constant(branch):
             return []
         return [leaf for leaf in branch.leaves if slot.texts[leaf.text] < max(_ENOUGH_PAGES, _NEARLY_ALL * pages)]

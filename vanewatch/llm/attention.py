@@ -80,6 +80,7 @@ class Network:
         """A model that predicts the symbols' frequencies. Each head starts out looking further back than the last."""
         shape, random = self.shape, np.random.default_rng(0)
         class_frequencies = np.bincount(self._class_of, self._frequencies)
+        slopes = 0.5 / 16.0 ** np.arange(shape.heads)
 
         def matrix(rows: int, columns: int) -> np.ndarray:
             return random.normal(0, 0.5 / rows**0.5, (rows, columns))
@@ -89,7 +90,7 @@ class Network:
             "query": matrix(shape.width, shape.heads * shape.head_width),
             "key": matrix(shape.width, shape.head_width),
             "value": matrix(shape.width, shape.head_width),
-            "distance": -np.outer(0.5 / 16.0 ** np.arange(shape.heads), np.arange(shape.overlap + shape.stride)).ravel(),
+            "distance": -np.outer(slopes, np.arange(shape.overlap + shape.stride)).ravel(),
             "mix": matrix(shape.heads * shape.head_width, shape.width),
             "expand": matrix(shape.width, shape.inner_width),
             "contract": matrix(shape.inner_width, shape.width),

@@ -98,7 +98,8 @@ def _merge_range(slices: pa.Table) -> pa.Table:
     rows = np.arange(len(entries))
     opens_history = run_starts(entries.field("url_key").to_numpy(zero_copy_only=False))
     capture_no = rows - np.maximum.accumulate(rows * opens_history) + 1
-    return pa.table([*entries.flatten(), pa.repeat(slices["range"][0], len(rows)), rows + 1, capture_no], schema=_MERGED)
+    numbers = [pa.repeat(slices["range"][0], len(rows)), rows + 1, capture_no]
+    return pa.table([*entries.flatten(), *numbers], schema=_MERGED)
 
 
 def _range_starts(merged: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A forgiving HTML parser. It keeps the tree of block elements, with each stretch of inline content as one text leaf."""
+"""A forgiving HTML parser. It keeps the tree of block elements, with each stretch of inline content as a leaf."""
 
 import html
 import re
@@ -60,7 +60,7 @@ class Node:
 
 
 def parse(page: str) -> Node:
-    """Scripts, styles, controls and comments are skipped. Texts are decoded, with single spaces and none at the ends."""
+    """Scripts, styles, controls and comments are skipped. Texts are decoded and trimmed, with single spaces."""
     tree, at, never_closed = _TreeBuilder(), 0, set()
     while match := _TAG.search(page, at):
         tree.add_text(page[at : match.start()])

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanewatch.functions.columns import array_literal
-from vanewatch.llm.ragged import Ragged, find, ranges, run_starts
+from vanewatch.llm.ragged import Ragged, find, run_starts
 from vanewatch.llm.tasks import Batches, map_visits
 from vanewatch.operators.skew import Lookup
 from vanewatch.sources.workspace import stored
@@ -34,7 +34,7 @@ def sign_code(vector: str) -> Column:
 
     def digit(index: Column) -> Column:
         components = [F.get(vector, 4 * index + place) for place in range(4)]
-        bits = [F.when((value > 0) & ~F.isnan(value), 8 >> place).otherwise(0) for place, value in enumerate(components)]
+        bits = [F.when((part > 0) & ~F.isnan(part), 8 >> place).otherwise(0) for place, part in enumerate(components)]
         return F.hex(sum(bits))
 
     digits = F.transform(F.sequence(F.lit(0), F.shiftright(F.size(vector) + 7, 3) * 2 - 1), digit)
@@ -44,9 +44,9 @@ def sign_code(vector: str) -> Column:
 def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, cell_rows: int = 8_192) -> DataFrame:
     """The `k` of `rows(vec_id, code)` nearest to each of `queries(query_id, code)`: `query_id, rank, vec_id, distance`.
 
-    Codes are binary, and shorter ones are filled up with zero bits. Ties go to the smaller `vec_id`, null first. A query
-    that is also a row finds itself, and a repeated row is found as often as it occurs. A null code finds nothing and is
-    never found. With fewer than `k` rows all are returned. `cell_rows` sizes the work and changes no result.
+    Codes are binary, and shorter ones are filled up with zero bits. Ties go to the smaller `vec_id`, null first. A
+    query that is also a row finds itself, and a repeated row is found as often as it occurs. A null code finds nothing
+    and is never found. With fewer than `k` rows all are returned. `cell_rows` sizes the work and changes no result.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -82,8 +82,8 @@ def packed_pools(packing: Packing, batches: Batches) -> Iterator[PackedPool]:
         # The ids are copied, or they would keep the texts of their batch in memory.
         return documents, pa.concat_arrays([part["doc_id"]]), part["share"][0].as_py()
 
-    sequences = 0
-    for parts in bundles(map(tokenised, slices(batches, "text")), lambda part: len(part[0].values), packing.pool_tokens):
+    tokenised_parts, sequences = map(tokenised, slices(batches, "text")), 0
+    for parts in bundles(tokenised_parts, lambda part: len(part[0].values), packing.pool_tokens):
         documents, doc_ids, (share, *_) = zip(*parts, strict=True)
         pool = _pack((share << 32) + sequences, pa.concat_arrays(doc_ids), Ragged.stacked(documents), packing.window)
         sequences += pool.windows

@@ -115,14 +115,15 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under an attention model and under word counts, both learnt from four fifths."""
+    """Each document's log10 probability under an attention model and under word counts, learnt from four fifths."""
     docs, is_held_out = read_corpus_table(spark, data_dir, "documents"), held_out(_LANGUAGE_MODEL_FOLDS)
     counts = WordCounts(training := docs.where(~is_held_out))
     scores = score_documents(docs, train_language_model(training, counts, sentence_pieces()), counts)
     return scores.select("doc_id", is_held_out.alias("held_out"), *scores.columns[1:])
 
 
-# All columns of `language_model_scores` but the model's own. DuckDB has no CRC-32, so it takes `folds(doc_id, held_out)`.
+# All columns of `language_model_scores` but the model's own.
+# DuckDB has no CRC-32, so the statement takes a table `folds(doc_id, held_out)`.
 UNIGRAM_SCORES_SQL = f"""
 WITH texts AS ({_WORDS_SQL}),
 tokens AS (SELECT doc_id, held_out, unnest(list_append(words, ' ')) AS token FROM texts JOIN folds USING (doc_id)),

@@ -50,7 +50,8 @@ class Transducer:
         is_cut[1:-1] = self._lexicon.never_joins(text.values[:-1], text.values[1:])
         is_cut[text.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        stretches = Words.of(Ragged(text.values, cuts).to_bytes().view(pa.string()), np.searchsorted(cuts, text.offsets))
+        strings = Ragged(text.values, cuts).to_bytes().view(pa.string())
+        stretches = Words.of(strings, np.searchsorted(cuts, text.offsets))
         return stretches.expand(self._paths(stretches.distinct))
 
     def decode(self, ids: Ragged) -> pa.BinaryArray:
@@ -161,10 +162,11 @@ class _MergeGrammar:
             return 0.0
         if self._merges(after)[-1][0] != self._pieces[after].text:
             return math.inf
-        return 0.0 if before < 0 or self._pieces[before].kind == Kind.BYTE or self._stay_apart(before, after) else math.inf
+        starts_afresh = before < 0 or self._pieces[before].kind == Kind.BYTE
+        return 0.0 if starts_afresh or self._stay_apart(before, after) else math.inf
 
     def _stay_apart(self, before: int, after: int) -> bool:
-        """Replay the merges of both pieces, best first and leftmost on a tie, and see if one across would come first."""
+        """Replay the merges of both pieces, best first and leftmost on a tie, until one across would come first."""
         left, right = iter(self._merges(before)), iter(self._merges(after))
         (_, left_edge, left_next), (right_edge, _, right_next) = next(left), next(right)
         while not left_next < self._scores.get(left_edge + right_edge, -math.inf) >= right_next:

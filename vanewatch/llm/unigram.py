@@ -23,6 +23,9 @@ END = " "
 
 TALLY = "n_tokens long, n_frequent long, frequent_sum double, rare_words array<string>"
 
+# A broadcast word's offset and count.
+_ENTRY_BYTES = 12
+
 
 @dataclass(frozen=True)
 class FrequentWords:
@@ -41,7 +44,7 @@ class FrequentWords:
             "n_tokens": tokens.texts.lengths,
             "n_frequent": tokens.texts.lengths - rare.lengths,
             "frequent_sum": tokens.texts.with_values(logarithms).sums(),
-            "rare_words": pa.ListArray.from_arrays(pa.array(rare.offsets, pa.int32()), tokens.distinct.take(rare.values)),
+            "rare_words": pa.ListArray.from_arrays(rare.offsets.astype(np.int32), tokens.distinct.take(rare.values)),
         }
 
 
@@ -52,7 +55,8 @@ class WordCounts:
         counts = map_slices(docs.select(text_or_empty()), _count_words, "word string, count long")
         self.table = stored(counts.groupBy("word").agg(F.sum("count").alias("count")))
         sizes = F.count("*").alias("words"), F.sum("count").alias("tokens"), F.min("count").alias("least")
-        tiers = self.table.groupBy(F.length(F.bin("count"))).agg(*sizes, F.sum(F.octet_length("word") + 12).alias("size"))
+        size = F.sum(F.octet_length("word") + _ENTRY_BYTES).alias("size")
+        tiers = self.table.groupBy(F.length(F.bin("count"))).agg(*sizes, size)
         self._tiers = sorted(tiers.collect(), key=lambda tier: -tier.least)
         self.tokens, self.distinct = (sum(tier[name] for tier in self._tiers) for name in ("tokens", "words"))
 
@@ -72,7 +76,8 @@ class WordCounts:
         """
         rows = stored(tallies.withColumn("row", F.monotonically_increasing_id()))
         rare = rows.select("row", F.explode("rare_words").alias("word")).join(self.table, "word")
-        found = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 0.5)).alias("rare_sum"))
+        rare_sum = F.sum(F.log10(F.col("count") + 0.5))
+        found = rare.groupBy("row").agg(F.count("*").alias("n_rare"), rare_sum.alias("rare_sum"))
         known = F.col("n_frequent") + F.zeroifnull("n_rare")
         numerators = F.col("frequent_sum") + F.zeroifnull("rare_sum") + (F.col("n_tokens") - known) * math.log10(0.5)
         score = numerators - F.col("n_tokens") * math.log10(self.tokens + 0.5 * (self.distinct + 1))

@@ -75,7 +75,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     folder, schema = Location(spark, folder).qualified(), CAPTURE.append(pa.field("payload", pa.binary()))
 
     def read(batches: Batches) -> Batches:
-        records = (record for batch in batches for name in batch["file"].to_pylist() for record in captures(folder, name))
+        names = (name for batch in batches for name in batch["file"].to_pylist())
+        records = (record for name in names for record in captures(folder, name))
         for some in bundles(records, lambda record: record["length"] + len(record["payload"] or b""), SLICE_BYTES):
             yield pa.RecordBatch.from_pylist(some, schema)
 

@@ -10,7 +10,10 @@ from urllib.parse import quote
 
 _GZIP = 31
 _READ_BYTES = 8_192
-_URL = re.compile(r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#|$)")
+_URL = re.compile(
+    r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?"
+    r"(?P<host>[^/?#]*?)(?::(?P<port>\d*))?(?P<path>/[^?#]*)?(?:\?(?P<query>[^#]*))?(?:#|$)"
+)
 _PRINTABLE = "".join(map(chr, range(0x21, 0x7F)))
 
 

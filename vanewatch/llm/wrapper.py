@@ -135,7 +135,9 @@ class _Folder:
         return Branch(tag, run[0].names, run[0].is_furniture, len(run), leaves, [self.fold(*like) for like in runs])
 
     def _outline(self, node: Node) -> Hashable:
-        parts = ((self._outlines[part], part.tag == TEXT, 2 * part.link_chars > len(part.text)) for part in node.children)
+        parts = (
+            (self._outlines[part], part.tag == TEXT, 2 * part.link_chars > len(part.text)) for part in node.children
+        )
         return node.tag, node.names, node.is_furniture, frozenset(parts)
 
 
