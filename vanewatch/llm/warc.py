@@ -114,12 +114,20 @@ def _write_files(folder: str, archiving: Archiving, batches: Batches) -> Batches
     rows = (row for part in slices(batches, "payload") for row in part.to_pylist())
     records = (_record(archiving.compression_level, **row) for row in rows)
     for members in bundles(records, len, archiving.file_bytes):
-        content = b"".join(members)
-        name = f"{xxhash.xxh3_128_hexdigest(content)}.warc.gz"
+        name = f"{xxhash.xxh3_128_hexdigest(b''.join(map(xxhash.xxh3_128_digest, members)))}.warc.gz"
+        content = b"".join([_file_header(archiving.compression_level, name), *members])
         storage.publish(folder, name, content)
         yield pa.record_batch({"file": [name], "records": [len(members)], "bytes": [len(content)]})
 
 
+def _file_header(level: int, name: str) -> bytes:
+    """The `warcinfo` record that opens a file. It has no time of its own, so that a repeated task writes the same."""
+    record_id, _, date = _identity(name, page_id=None, url=None, seconds=0)
+    headers = {"WARC-Type": "warcinfo", "WARC-Record-ID": record_id, "WARC-Date": date, "WARC-Filename": name}
+    fields = b"software: vanewatch\r\nformat: WARC File Format 1.1\r\n"
+    return warc_format.record_bytes(headers | {"Content-Type": "application/warc-fields"}, fields, level)
+
+
 def _record(level: int, page: dict, payload: bytes, original: dict | None) -> bytes:
     """A revisit keeps the HTTP head, and with it the length of the payload that it leaves out."""
     digest = warc_format.labelled_digest(payload)
