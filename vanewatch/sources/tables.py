@@ -37,7 +37,8 @@ def read_files(
     failed tasks, which a glob or a subfolder would pick up.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.read.format(file_format).schema(declared).load(path).select(*declared.names)
+    quoted_names = ["`" + name.replace("`", "``") + "`" for name in declared.names]
+    return spark.read.format(file_format).schema(declared).load(path).select(*quoted_names)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
