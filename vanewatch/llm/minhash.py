@@ -1,4 +1,4 @@
-"""Word shingles, MinHash signatures, and the sequential Bayesian test on them (Satuluri and Parthasarathy, VLDB 2012)."""
+"""Word shingles, MinHash signatures, and a sequential Bayesian test (Satuluri and Parthasarathy, VLDB 2012)."""
 
 import math
 from dataclasses import dataclass
@@ -62,7 +62,7 @@ class Similarity:
         return {compared: fewest(compared + 1) for compared in ends}
 
     def shingle_sets(self, texts: pa.StringArray) -> Ragged:
-        """The distinct 64-bit shingle hashes of each text, sorted. Fewer words than a shingle takes make one shingle."""
+        """The distinct 64-bit shingle hashes of each text, sorted. A text of too few words is one shingle."""
         words = split_words(texts, lower=True)
         lengths, gap = words.texts.lengths, self.shingle_words - 1
         starts = offsets_of(lengths + gap)
@@ -105,14 +105,28 @@ class Similarity:
         """For pairs of signatures that agree on some band."""
         return (left == right).reshape(-1, self.bands, self.band_hashes).all(axis=2).argmax(axis=1)
 
-    def links(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """The exact test, on two rows of `shingle_sets`."""
-        shared, threshold = int(np.count_nonzero(find(one, other)[1])), self._exact_threshold
-        return shared > 0 and shared * threshold.denominator >= (len(one) + len(other) - shared) * threshold.numerator
+    def links(self, index: "SetIndex", shingles: np.ndarray) -> np.ndarray:
+        """The exact test: which sets of the index a row of `shingle_sets` is linked with."""
+        shared, (numerator, denominator) = index.shared_with(shingles), self._exact_threshold.as_integer_ratio()
+        return (shared > 0) & (shared * denominator >= (index.sizes + len(shingles) - shared) * numerator)
 
     @cached_property
     def _exact_threshold(self) -> Fraction:
-        return Fraction(str(self.threshold))
+        return Fraction(self.threshold).limit_denominator()
+
+
+class SetIndex:
+    """Some sets, inverted so that one more is intersected with all of them at once."""
+
+    def __init__(self, sets: Ragged):
+        order = np.argsort(sets.values)
+        starts = np.flatnonzero(run_starts(sets.values[order]))
+        self.sizes, self._elements = sets.lengths, sets.values[order[starts]]
+        self._holders = Ragged(sets.row_numbers()[order], np.append(starts, len(order)))
+
+    def shared_with(self, elements: np.ndarray) -> np.ndarray:
+        places, is_held = find(self._elements, elements)
+        return np.bincount(self._holders.take(places[is_held]).values, minlength=len(self.sizes))
 
 
 def _odd_numbers(count: int) -> np.ndarray:

@@ -7,9 +7,11 @@ A bucket may hold a third of the corpus, so its pairs are never listed:
 2. Every member of a bucket is compared with the bucket's first member. That alone connects a group of near copies.
 3. Only pairs that lie in different components can still change the result. In each bucket, the members outside its
    largest component are compared with all members, in tiles of bounded size and inside tasks.
+
+Nor do texts travel per pair. Similar documents share a *place* of bounded size. A document's text goes once to each
+place where a pair of it has survived, and is compared there with the full sets.
 """
 
-from collections import defaultdict
 from functools import partial
 
 import numpy as np
@@ -18,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanewatch.llm.minhash import Similarity
+from vanewatch.llm.minhash import SetIndex, Similarity
 from vanewatch.llm.ragged import Ragged, ranges
 from vanewatch.llm.tasks import Batches, ids_and_texts, map_batches, map_slices, map_visits, slices, spans, whole_groups
 from vanewatch.operators.components import connected_components
@@ -60,20 +62,23 @@ def _links(signed: DataFrame, texts: DataFrame, similarity: Similarity, block: i
     """Pairs `(a, b)` with the same connected components as all links have."""
     same_sets = _with_first_of_group(signed, "set_digest", "left")
     is_copy = F.coalesce(F.col("first") != F.col("doc_id"), F.lit(False))
-    distinct = same_sets.where(~is_copy).select("doc_id", "signature")
+    distinct = stored(same_sets.where(~is_copy).select("doc_id", "signature"))
     members = _with_first_of_group(_banded(distinct, similarity), "bucket", "inner")
     members = stored(members.where(F.col("first") != F.col("doc_id")))
 
-    candidates = Lookup(members.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct())
-    signatures = stored(candidates.attach(distinct, ["doc_id"], "signature"))
-    texts = stored(candidates.attach(texts, ["doc_id"], "text"))
+    places = _places(members, block)
+    signatures = stored(places.attach(distinct, ["doc_id"], "signature"))
+    texts = stored(places.attach(texts, ["doc_id"], "text"))
+    members = places.attach(members, ["doc_id"], "bucket")
 
     def confirmed(tiles: DataFrame) -> DataFrame:
         rows = tiles.join(signatures, "doc_id").repartition("tile").sortWithinPartitions("tile", "is_guest")
-        survivors = stored(map_batches(rows, partial(_survivors, similarity), "host long, guest long"))
-        return _confirmed(survivors, texts, similarity, block)
+        visits = stored(map_batches(rows, partial(_visits, similarity), "place long, doc_id long").distinct())
+        hosts = texts.join(visits.select("place").distinct(), "place")
+        guests = visits.join(texts.drop("place"), "doc_id")
+        return map_visits(hosts, guests, partial(_compare_sets, similarity), "a long, b long")
 
-    stars = Lookup(connected_components(confirmed(_tiles_around_firsts(members, block))).toDF("doc_id", "label"))
+    stars = Lookup(connected_components(confirmed(_tiles_around_firsts(members))).toDF("doc_id", "label"))
     labelled = stars.attach(members, ["doc_id"], "bucket", "left").withColumn("label", F.coalesce("label", "doc_id"))
     bridges = confirmed(_tiles_across_components(stored(labelled), block))
     return bridges.union(stars.table).union(same_sets.where(is_copy).select("doc_id", "first"))
@@ -93,7 +98,8 @@ def _sign(similarity: Similarity, batch: pa.RecordBatch) -> dict:
 def _banded(signatures: DataFrame, similarity: Similarity) -> DataFrame:
     band, width = F.col("band"), 2 * similarity.band_hashes
     rows = signatures.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
-    return rows.select("doc_id", band, F.xxhash64(band, F.substring("signature", band * width + 1, width)).alias("bucket"))
+    bucket = F.xxhash64(band, F.substring("signature", band * width + 1, width))
+    return rows.select("doc_id", band, bucket.alias("bucket"))
 
 
 def _with_first_of_group(rows: DataFrame, key: str, how: str) -> DataFrame:
@@ -102,21 +108,29 @@ def _with_first_of_group(rows: DataFrame, key: str, how: str) -> DataFrame:
     return Lookup(groups.where(F.col("first") < F.col("last")).drop("last")).attach(rows, [key], "doc_id", how)
 
 
-def _block_of(doc_id: str, among: Column, block: int) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.ceil(among / block))
+def _block_of(name: str, among: Column, block: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.ceil(among / block))
+
 
+def _places(members: DataFrame, block: int) -> Lookup:
+    """A `place` for each document in a shared bucket. Those with the same smallest first tend to be alike."""
+    everyone = members.select(F.explode(F.array("doc_id", "first")).alias("doc_id"), "first")
+    anchored = stored(everyone.groupBy("doc_id").agg(F.min("first").alias("anchor")))
+    sized = with_group_figures(anchored, "anchor", "doc_id", size=F.count("*"))
+    place = F.xxhash64("anchor", _block_of("doc_id", F.col("size"), block))
+    return Lookup(sized.select("doc_id", place.alias("place")))
 
-def _tiles_around_firsts(members: DataFrame, block: int) -> DataFrame:
-    """Tiles for `_survivors` in which the first of some buckets is the guest of a block of their other members."""
-    pairs = with_group_figures(stored(members.select("doc_id", "first").distinct()), "first", "doc_id", size=F.count("*"))
-    hosts = pairs.withColumn("tile", F.xxhash64("first", _block_of("doc_id", F.col("size"), block)))
-    guests = hosts.select("tile", "first", F.lit(True)).distinct()
-    tiles = hosts.select("tile", "doc_id", F.lit(False).alias("is_guest")).union(guests)
+
+def _tiles_around_firsts(members: DataFrame) -> DataFrame:
+    """Tiles for `_visits` in which the first of some buckets is the guest of their other members in one place."""
+    tile = F.xxhash64("first", "place").alias("tile")
+    sides = members.select(tile, F.posexplode(F.array("doc_id", "first")).alias("is_guest", "doc_id")).distinct()
+    tiles = sides.withColumn("is_guest", F.col("is_guest") == 1)
     return tiles.withColumns({"label": F.col("doc_id"), "band": F.lit(0), "on_both_sides": F.lit(False)})
 
 
 def _tiles_across_components(members: DataFrame, block: int) -> DataFrame:
-    """Tiles for `_survivors` in which a bucket's members outside its largest component are the guests of all."""
+    """Tiles for `_visits` in which a bucket's members outside its largest component are the guests of all."""
     parts = members.groupBy("bucket", "label").count()
     buckets = parts.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "label")).alias("main"))
     size, outsiders = F.col("size"), F.col("size") - F.col("main.count")
@@ -124,7 +138,7 @@ def _tiles_across_components(members: DataFrame, block: int) -> DataFrame:
     mixed = mixed.withColumn("on_both_sides", F.col("label") != F.col("main.label"))
 
     def side(rows: DataFrame, is_guest: bool, own_size: Column, other_size: Column) -> DataFrame:
-        blocks = [_block_of("doc_id", own_size, block), F.col("other_block")]
+        blocks = [_block_of("doc_id" if is_guest else "place", own_size, block), F.col("other_block")]
         tile = F.xxhash64("bucket", *(reversed(blocks) if is_guest else blocks)).alias("tile")
         copies = explode_range(rows, "other_block", F.lit(0).cast("long"), F.ceil(other_size / block) - 1)
         return copies.select(tile, "doc_id", F.lit(is_guest).alias("is_guest"), "label", "band", "on_both_sides")
@@ -132,14 +146,14 @@ def _tiles_across_components(members: DataFrame, block: int) -> DataFrame:
     return side(mixed, False, size, outsiders).union(side(mixed.where("on_both_sides"), True, outsiders, size))
 
 
-def _survivors(similarity: Similarity, batches: Batches) -> Batches:
-    """Test each guest of a tile against its hosts with another label.
+def _visits(similarity: Similarity, batches: Batches) -> Batches:
+    """Test each guest of a tile against its hosts with another label, and name the places of those that survive.
 
-    A pair is reported once: in one direction, and not if an earlier band than the tile's has brought it together.
+    A pair counts once: in one direction, and not if an earlier band than the tile's has brought it together.
     """
     for batch in whole_groups(batches, "tile"):
-        names = ("tile", "is_guest", "doc_id", "label", "band", "on_both_sides")
-        tile, is_guest, doc_id, label, band, on_both_sides = (np.asarray(batch[name]) for name in names)
+        names = ("tile", "is_guest", "doc_id", "place", "label", "band", "on_both_sides")
+        tile, is_guest, doc_id, place, label, band, on_both_sides = (np.asarray(batch[name]) for name in names)
         signatures = Ragged.from_bytes(batch["signature"]).values.view(np.uint16).reshape(len(batch), -1)
         hosts, guests = np.flatnonzero(~is_guest), np.flatnonzero(is_guest)
         firsts = np.searchsorted(tile[hosts], tile[guests])
@@ -150,36 +164,19 @@ def _survivors(similarity: Similarity, batches: Batches) -> Batches:
             wanted = (label[host] != label[guest]) & (~on_both_sides[host] | (doc_id[host] > doc_id[guest]))
             host, guest = similarity.plausible(signatures, host[wanted], guest[wanted])
             is_new = similarity.first_shared_band(signatures[host], signatures[guest]) >= band[host]
-            yield pa.record_batch({"host": doc_id[host[is_new]], "guest": doc_id[guest[is_new]]})
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity, block: int) -> DataFrame:
-    """The pairs whose full sets are similar enough.
-
-    Texts do not travel per pair. Hosts with the same first guest have most guests in common, so a block of them
-    shares a place, and a guest goes once to each place where it has hosts.
-    """
-    anchored = stored(pairs.groupBy("host").agg(F.min("guest").alias("anchor")))
-    sized = with_group_figures(anchored, "anchor", "host", size=F.count("*"))
-    places = Lookup(sized.select("host", F.xxhash64("anchor", _block_of("host", F.col("size"), block)).alias("place")))
-    visits = places.attach(pairs, ["host"], "guest").groupBy("place", F.col("guest").alias("doc_id"))
-    guests = visits.agg(F.collect_set("host").alias("hosts")).join(texts, "doc_id")
-    hosts = places.table.withColumnRenamed("host", "doc_id").join(texts, "doc_id")
-    return map_visits(hosts, guests, partial(_compare_sets, similarity), "a long, b long")
+            visits = np.unique([place[host[is_new]], doc_id[guest[is_new]]], axis=1)
+            yield pa.record_batch(list(visits), ["place", "doc_id"])
 
 
 def _compare_sets(similarity: Similarity, hosts: pa.RecordBatch, guests: Batches) -> Batches:
-    sets = defaultdict(list)
-    for part in slices([hosts], "text"):
-        for host, shingles in zip(part["doc_id"].to_pylist(), similarity.shingle_sets(part["text"]), strict=True):
-            sets[host].append(shingles)
+    """Link each guest with the hosts of a place that are similar enough; with one only of those already connected."""
+    index = SetIndex(Ragged.stacked([similarity.shingle_sets(part["text"]) for part in slices([hosts], "text")]))
+    connected_to = hosts["doc_id"].to_numpy().copy()
     for part in slices(guests, "text"):
-        visits = zip(part["doc_id"].to_pylist(), part["hosts"].to_pylist(), similarity.shingle_sets(part["text"]))
-        links = [
-            (host, guest)
-            for guest, its_hosts, shingles in visits
-            for host in its_hosts
-            if any(similarity.links(other, shingles) for other in sets[host])
-        ]
-        if links:
-            yield pa.record_batch(dict(zip("ab", zip(*links, strict=True), strict=True)))
+        partners = []
+        for shingles in similarity.shingle_sets(part["text"]):
+            partners.append(found := np.unique(connected_to[similarity.links(index, shingles)]))
+            if len(found) > 1:
+                connected_to[np.isin(connected_to, found)] = found[0]
+        links = Ragged.from_lists(partners, np.int64)
+        yield pa.record_batch({"a": links.values, "b": part["doc_id"].take(links.row_numbers())})
