@@ -124,14 +124,14 @@ def test_components_follow_chains_that_no_task_sees_whole(spark):
 
 
 def test_the_links_of_a_hub_are_spread_over_tasks(spark, tight_limits, many_tasks, monkeypatch):
-    attach, largest_shares = skew.Lookup.attach, []
+    attach, task_rows = skew.Lookup.attach, []
 
     def measured(*arguments):
         sizes = (joined := attach(*arguments)).groupBy(F.spark_partition_id()).count()
-        largest_shares.append(sizes.agg(F.max("count") / F.sum("count")).first()[0])
+        task_rows.extend(row["count"] for row in sizes.collect())
         return joined
 
     monkeypatch.setattr(skew.Lookup, "attach", measured)
-    labels = connected_components(spark.range(2_000).selectExpr("'hub' AS a", "string(id) AS b"))
+    labels = connected_components(spark.range(2_000, numPartitions=1).selectExpr("'hub' AS a", "string(id) AS b"))
     assert rows_of(labels.groupBy("component").count().drop("component")) == [(2_001,)]
-    assert max(largest_shares) < 0.3
+    assert sum(task_rows) > 2_000 and max(task_rows) < 0.3 * 2_000
