@@ -35,11 +35,11 @@ LAYOUTS = {
     "comments_within": "<div>{menu}</div><article><h1>{title}</h1>{first}{rest}<div class='q'><h3>Your say</h3>"
     "{comments}</div></article><div>{notice}</div>",
 }
-PARAGRAPHS = ["<p>{}</p>", "<p>{}", "<div class='t'>{}</div>", "{}<br><br>"]
+PARAGRAPHS = ["<p>{}</p>", "<p>{}", "<div class='t'>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"]
 SOUP = "<p> </p> <div> </div> <h1> <li> <article> <header> <td> <a <!-- ' = > x y".split()
 
 
-def site(layout: str, paragraph: str, size: int) -> tuple[list[str], list[str]]:
+def site(layout: str, paragraph: str, size: int, comment_words: int = 40) -> tuple[list[str], list[str]]:
     """Pages and their articles. Menus, adverts and comments vary too, and often outweigh the article."""
     chance, pages, articles = random.Random(size), [], []
     for number in range(size):
@@ -48,7 +48,8 @@ def site(layout: str, paragraph: str, size: int) -> tuple[list[str], list[str]]:
         parts = {
             "menu": "<ul>" + "".join(f"<li><a href='/'>{prose(chance, 3)}</a>" for _ in range(12)) + "</ul>",
             "comments": "".join(
-                f"<div><b>{prose(chance, 1)}</b><p>{prose(chance, 40)}</p></div>" for _ in range(chance.randrange(9))
+                f"<div><b>{prose(chance, 1)}</b><p>{prose(chance, comment_words)}</p></div>"
+                for _ in range(chance.randrange(9))
             ),
             "first": paragraph.format(blocks[0]),
             "rest": "".join(map(paragraph.format, blocks[1:])),
@@ -67,6 +68,20 @@ def test_the_template_of_a_site_is_told_from_its_articles(layout, paragraph, siz
     assert main_texts(pages) == articles
 
 
+@pytest.mark.parametrize("names", [20, 1_000_000])
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", "<div>{}</div>"])
+def test_generated_class_names_are_ignored(paragraph, names):
+    chance, (pages, articles) = random.Random(0), site(LAYOUTS["bare_divs"], paragraph, 30)
+    named = [re.sub("<(div|p)>", lambda tag: f"<{tag[1]} class=x{chance.randrange(names)}>", page) for page in pages]
+    assert main_texts(named) == articles
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_single_comments_may_be_longer_than_the_article(layout):
+    pages, articles = site(LAYOUTS[layout], "<p>{}</p>", 12, comment_words=250)
+    assert main_texts(pages) == articles
+
+
 def test_one_host_may_use_several_layouts():
     pages, articles = zip(*(site(LAYOUTS[name], "<p>{}</p>", 6 + at) for at, name in enumerate(LAYOUTS)), strict=True)
     assert main_texts(sum(pages, [])) == sum(articles, [])
@@ -98,6 +113,7 @@ def test_a_line_that_many_articles_quote_is_no_template():
         ("<article><h1>t</h1><p>a<table><tr><td>b<td>c", "t\na\nb\nc"),
         ("<nav><a href=x>menu</a><article><h1>t</h1><p>after a menu left open</article>", "t\nafter a menu left open"),
         ("<nav>menu</nav><div class=ad>buy</div><article><h1></h1></article><footer>end</footer>", ""),
+        ("<h1>t</h1><div><p>a<div><p>b<div><p>c<div><p>divs left open", "t\na\nb\nc\ndivs left open"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<p>cut off<script>never closed<p>code", "cut off"),
     ],

@@ -6,7 +6,7 @@ calls an element furniture, that is believed, which also serves hosts with too f
 """
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, takewhile
 
 from vanewatch.llm.dom import FURNITURE_TAGS, HEADINGS, Node
 from vanewatch.llm.wrapper import FLOW, FLOW_TAGS, Branch
@@ -67,8 +67,12 @@ def _core(paths: list[Path], headlines: list[Path]) -> Path:
     largest = max(places, key=places.get)
     start = [paths[0], *_headlines_of(largest, headlines, paths)][-1]
     later = {*start, *(path[-1] for path in paths[paths.index(start) :])}
-    substantial = (path for path in places if path[-1] in later and places[path] >= _SUBSTANTIAL * places[largest])
-    return next(path for path in substantial if path == largest or _has_paragraphs(path[-1]))
+    earlier = takewhile(lambda path: path != largest, places)
+    # An element around the most prose is the article itself only if that prose is a comment's.
+    around = set() if any(map(_is_record, largest)) else set(largest)
+    rivals = (path for path in earlier if path[-1] in later and path[-1] not in around)
+    substantial = (path for path in rivals if places[path] >= _SUBSTANTIAL * places[largest])
+    return next((path for path in substantial if _has_paragraphs(path[-1])), largest)
 
 
 def _headlines_of(place: Path, headlines: list[Path], paths: list[Path]) -> list[Path]:
@@ -85,7 +89,7 @@ def _top(core: Path, headline: Path) -> int:
     depths = [len(core) - 1, *[depth for depth, branch in enumerate(core) if branch.tag == "article"][-1:]]
     if headline:
         depths.append(len(set(headline) & set(core)) - 1)
-    if len(core) > 1 and (core[-1].repeats > 1 or sum(_are_alike(core[-1], other) for other in core[-2].children) > 1):
+    if len(core) > 1 and (_is_repeated(core[-1]) or sum(_are_alike(core[-1], other) for other in core[-2].children) > 1):
         depths.append(len(core) - 2)
     return min(depths)
 
@@ -102,7 +106,13 @@ class _Reader:
         """The text of a branch on the core's path: its children from the first part of the article to the last."""
         branch = self._core[depth]
         texts = [self.along(depth + 1) if child in self._core else self._within(child) for child in branch.children]
-        parts = [at for at, child in enumerate(branch.children) if texts[at] and self._is_part(child, depth)]
+        parts, is_past_core = [], depth == len(self._core) - 1
+        for at, child in enumerate(branch.children):
+            if texts[at] and self._is_part(child, depth):
+                parts.append(at)
+            elif texts[at] and parts and is_past_core and _holds_records(child):
+                break
+            is_past_core |= child in self._core
         return [*self._own_leaves(branch), *chain.from_iterable(texts[parts[0] : parts[-1] + 1] if parts else [])]
 
     def _is_part(self, child: Branch, depth: int) -> bool:
@@ -110,11 +120,14 @@ class _Reader:
         parent, *below = self._core[depth:]
         if child in self._core or child in self._headline or below and _are_alike(child, below[0]):
             return True
-        holds_text = parent.tag == "article" or not below or len(below) == 1 and depth > 0
+        levels_above_text = len(below) - _is_repeated(self._core[-1])
+        is_below_headline = bool(self._headline) and parent not in self._headline and self._headline[-2] in self._core
+        holds_text = parent.tag == "article" or is_below_headline or levels_above_text <= min(depth, 1)
         return holds_text and self._is_running_text(child) or (parent.tag, child.tag) == ("article", "section")
 
     def _is_running_text(self, branch: Branch) -> bool:
-        is_plain = not branch.names or branch.names == self._main_text.names
+        is_styled_paragraph = branch in self._core[-1].children and not _is_repeated(branch)
+        is_plain = not branch.names or branch.names == self._main_text.names or is_styled_paragraph
         return is_plain and (branch.tag in _TEXT_PARTS or branch.tag == "table")
 
     def _within(self, branch: Branch) -> list[Node]:
@@ -138,8 +151,21 @@ class _Reader:
 
 def _are_alike(one: Branch, other: Branch) -> bool:
     """Whether both are sections or paragraphs of one text. A bare `div` may as well be a column of the layout."""
-    is_telling = one.names or one.tag == "section" or one.leaves and other.leaves
-    return one.tag == other.tag and one.names == other.names and bool(is_telling)
+    is_in_a_row = one.outline == other.outline and (one.leaves or _is_repeated(one) or _is_repeated(other))
+    return one.tag == other.tag and one.names == other.names and bool(one.names or one.tag == "section" or is_in_a_row)
+
+
+def _is_repeated(branch: Branch) -> bool:
+    return branch.slot.repeats > branch.slot.pages
+
+
+def _is_record(branch: Branch) -> bool:
+    """Whether it is one of several like things that each hold several texts, as comments do and paragraphs do not."""
+    return _is_repeated(branch) and sum(part.slot.texts.total() for part in branch) > branch.slot.repeats
+
+
+def _holds_records(branch: Branch) -> bool:
+    return any(part.tag in ("article", "div") and _is_record(part) for part in branch)
 
 
 def _is_constant(branch: Branch) -> bool:
@@ -148,7 +174,7 @@ def _is_constant(branch: Branch) -> bool:
 
 def _prose_each(branch: Branch) -> float:
     """Of a list of records, such as comments, one record counts."""
-    return _prose(branch) * (branch.slot.pages / branch.slot.repeats if branch.children else 1)
+    return _prose(branch) * (branch.slot.pages / branch.slot.repeats if _is_record(branch) else 1)
 
 
 def _prose(branch: Branch) -> float:

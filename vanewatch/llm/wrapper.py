@@ -27,6 +27,9 @@ _MOST_RUNS = 64
 _SAME_LAYOUT, _MOST_LAYOUTS = 0.6, 12
 _FULL_MATCH = 8
 
+# A name must be on this many pages, or on most, and have one tag and depth in this share of its uses.
+_NAME_PAGES, _SAME_ROLE = 5, 0.9
+
 
 @dataclass(eq=False)
 class Slot:
@@ -65,6 +68,7 @@ class Branch:
     tag: str
     names: frozenset[str]
     is_furniture: bool
+    outline: Hashable
     repeats: int
     leaves: list[Node]
     children: list["Branch"]
@@ -99,14 +103,13 @@ def nodes(root: Node) -> Iterator[Node]:
 
 
 class _Folder:
-    """Turns trees into branches. A name that only one page has, such as `post-4711`, says nothing and is dropped."""
+    """Turns trees into branches."""
 
     def __init__(self, pages: list[Node]):
-        pages_with = Counter(name for page in pages for name in {name for node in nodes(page) for name in node.names})
-        shared_names = {name for name, count in pages_with.items() if count > 1 or len(pages) == 1}
-        everything = [node for page in pages for node in nodes(page)]
+        telling_names, everything = _telling_names(pages), [node for page in pages for node in nodes(page)]
         for node in everything:
-            node.names &= shared_names
+            if not node.is_furniture:
+                node.names &= telling_names
 
         # Some sites write paragraphs as a row of `div` elements of one class.
         neighbours = (pair for node in everything for pair in pairwise(node.children) if pair[0].names == pair[1].names)
@@ -132,7 +135,8 @@ class _Folder:
         runs = _grouped(parts, outline) if len(run) > 1 else [list(like) for _, like in groupby(parts, outline)]
         if len(runs) > _MOST_RUNS:
             runs = _grouped(parts, lambda part: outline(part) == FLOW or (part.tag, part.is_furniture))
-        return Branch(tag, run[0].names, run[0].is_furniture, len(run), leaves, [self.fold(*like) for like in runs])
+        children = [self.fold(*like) for like in runs]
+        return Branch(tag, run[0].names, run[0].is_furniture, outline(run[0]), len(run), leaves, children)
 
     def _outline(self, node: Node) -> Hashable:
         parts = (
@@ -141,6 +145,20 @@ class _Folder:
         return node.tag, node.names, node.is_furniture, frozenset(parts)
 
 
+def _telling_names(pages: list[Node]) -> set[str]:
+    """Names that recur in one role. `post-4711` does not recur, and a generated name turns up anywhere."""
+    roles, pages_with = defaultdict(Counter), defaultdict(set)
+    for page in pages:
+        level, depth = [page], 0
+        while level:
+            for node, name in ((node, name) for node in level for name in node.names):
+                roles[name][depth, node.tag] += 1
+                pages_with[name].add(page)
+            level, depth = [child for node in level for child in node.children], depth + 1
+    recurring = (name for name in roles if len(pages_with[name]) >= min(_NAME_PAGES, _SAME_LAYOUT * len(pages)))
+    return {name for name in recurring if max(roles[name].values()) > max(1, _SAME_ROLE * roles[name].total())}
+
+
 def _is_text_div(node: Node) -> bool:
     return node.tag == "div" and all(child.tag == TEXT for child in node.children)
 
