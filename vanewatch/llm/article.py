@@ -89,7 +89,8 @@ def _top(core: Path, headline: Path) -> int:
     depths = [len(core) - 1, *[depth for depth, branch in enumerate(core) if branch.tag == "article"][-1:]]
     if headline:
         depths.append(len(set(headline) & set(core)) - 1)
-    if len(core) > 1 and (_is_repeated(core[-1]) or sum(_are_alike(core[-1], other) for other in core[-2].children) > 1):
+    siblings = core[-2].children if len(core) > 1 else []
+    if _is_repeated(core[-1]) or sum(_are_alike(core[-1], other) for other in siblings) > 1:
         depths.append(len(core) - 2)
     return min(depths)
 
