@@ -13,6 +13,8 @@ All texts of a batch advance through the machine together, as arrays.
 """
 
 import math
+from array import array
+from collections.abc import Iterator
 from functools import cache, lru_cache
 from itertools import pairwise
 
@@ -20,12 +22,18 @@ import numpy as np
 import pyarrow as pa
 
 from vanewatch.llm.piece_model import Kind, Piece, PieceModel
-from vanewatch.llm.ragged import Ragged, find, offsets_of, ranges
+from vanewatch.llm.ragged import Ragged, offsets_of, ranges
 from vanewatch.llm.words import WordMemo, Words
 
 # How much less likely than the rarest piece a unigram model takes an unknown character to be.
 _UNKNOWN_PENALTY = 10.0
 
+# The slots for arcs of G that have been worked out; a prime. A new arc replaces the one in its slot.
+_KNOWN_ARCS = 2_097_143
+
+_LONG_STRETCH = 128
+_CHARACTERS_AT_ONCE = 8_192
+
 
 class Transducer:
     """A compiled model."""
@@ -64,11 +72,16 @@ class Transducer:
         return text.where(keep).to_bytes()
 
     def _shortest_paths(self, stretches: pa.StringArray) -> Ragged:
+        text = Ragged.from_bytes(stretches)
+        short, long = np.flatnonzero(text.lengths <= _LONG_STRETCH), np.flatnonzero(text.lengths > _LONG_STRETCH)
+        paths = [self._paths_in_step(text.take(short)), Ragged.from_lists([self._long_path(text[row]) for row in long])]
+        return Ragged.stacked(paths).take(np.argsort(np.concatenate([short, long])))
+
+    def _paths_in_step(self, text: Ragged) -> Ragged:
         """Relax the arcs of the composed machine in topological order; a state is a place in a stretch.
 
         Under G a prefix has a single finite path, so the best arc into a place also gives the state of G there.
         """
-        text = Ragged.from_bytes(stretches)
         start, end, piece = self._lexicon.arcs(text)
         stretch = text.row_numbers()[start]
         source, target, depth = start + stretch, end + stretch, end - text.offsets[stretch]
@@ -76,7 +89,8 @@ class Transducer:
         distance, best_arc = np.full(states[-1], np.inf), np.full(states[-1], -1)
         distance[states[:-1]], written = 0, np.append(piece, -1)
 
-        for arcs in Ragged(np.argsort(depth, kind="stable"), offsets_of(np.bincount(depth))):
+        by_depth = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
+        for arcs in Ragged(by_depth, offsets_of(np.bincount(depth))):
             sources, targets = source[arcs], target[arcs]
             through = distance[sources] + self._weights[piece[arcs]]
             if self._grammar:
@@ -91,13 +105,29 @@ class Transducer:
             state = source[best_arc[state]]
         return Ragged(written[best_arc].astype(np.int32), states).where(on_path)
 
+    def _long_path(self, stretch: np.ndarray) -> list[int]:
+        """The same search for a stretch that would advance alone, and has too many arcs to hold at once."""
+        distance, written = array("d", [math.inf]) * (len(stretch) + 1), array("i", [-1]) * (len(stretch) + 1)
+        distance[0], pair_weight = 0, self._grammar.weight if self._grammar else lambda *_: 0
+        for starts, ends, pieces in self._lexicon.arcs_in_order(stretch):
+            columns = (column.tolist() for column in (starts, ends, pieces, self._weights[pieces]))
+            for start, end, piece, weight in zip(*columns, strict=True):
+                if (through := distance[start] + weight) < distance[end] and not pair_weight(written[start], piece):
+                    distance[end], written[end] = through, piece
+
+        path, place = [], len(stretch)
+        while place:
+            path.append(written[place])
+            place -= len(self._surfaces[written[place]])
+        return path[::-1]
+
 
 class _Lexicon:
     """L: the trie of all pieces, with state 0 as its root."""
 
     def __init__(self, pieces: list[Piece]):
         transitions, outputs = {}, {}
-        self._byte_ids = np.zeros(256, np.int64)
+        self._byte_ids, self._longest = np.zeros(256, np.int64), max(len(piece.surface) for piece in pieces)
         self._apart = np.tile(~_continues_character(np.arange(256)), 256)
         for piece_id, piece in enumerate(pieces):
             if piece.kind == Kind.BYTE:
@@ -108,7 +138,12 @@ class _Lexicon:
                     state = transitions.setdefault(state << 8 | byte, len(transitions) + 1)
                 outputs[state] = piece_id
                 self._apart[[left << 8 | right for left, right in pairwise(piece.surface)]] = False
-        self._keys, self._targets = np.array(sorted(transitions.items()), np.int64).T.copy()
+        # Each state has a row of targets by byte, up to the highest byte it reads. Target 0 means that there is none.
+        (states, symbols), self._row_sizes = np.divmod([*transitions], 256), np.zeros(len(transitions) + 1, np.int32)
+        np.maximum.at(self._row_sizes, states, symbols + 1)
+        self._rows = offsets_of(self._row_sizes + 1)
+        self._targets = np.zeros(self._rows[-1], np.min_scalar_type(len(transitions)))
+        self._targets[self._rows[states] + symbols] = [*transitions.values()]
         self._outputs = np.full(len(transitions) + 1, -1)
         self._outputs[list(outputs)] = list(outputs.values())
 
@@ -125,8 +160,9 @@ class _Lexicon:
 
         arcs, start, state, length = [], characters, np.zeros(len(characters), np.int64), 0
         while len(start):
-            places, matched = find(self._keys, state << 8 | text.values[start + length])
-            start, state, length = start[matched], self._targets[places[matched]], length + 1
+            state = self._targets[self._rows[state] + np.minimum(text.values[start + length], self._row_sizes[state])]
+            matched = np.flatnonzero(state)
+            start, state, length = start[matched], state[matched].astype(np.intp), length + 1
             is_final = self._outputs[state] >= 0
             found = start[is_final]
             arcs.append((found, found + length, self._outputs[state[is_final]]))
@@ -139,6 +175,14 @@ class _Lexicon:
         arcs.append((spelt_out, spelt_out + 1, self._byte_ids[text.values[spelt_out]]))
         return tuple(map(np.concatenate, zip(*arcs, strict=True)))
 
+    def arcs_in_order(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The `arcs` of one text by their first byte, for some characters at a time."""
+        for first, end in pairwise([*np.flatnonzero(~_continues_character(text))[::_CHARACTERS_AT_ONCE], len(text)]):
+            part = text[first : end + self._longest]
+            starts, ends, pieces = self.arcs(Ragged(part, np.array([0, len(part)])))
+            order = np.argsort(starts)[: np.count_nonzero(starts < end - first)]
+            yield first + starts[order], first + ends[order], pieces[order]
+
 
 class _MergeGrammar:
     """G: a state per piece and an arc per pair, far too many to build, so arcs are worked out when first needed."""
@@ -148,16 +192,22 @@ class _MergeGrammar:
         self._scores = {piece.text: piece.score for piece in pieces if piece.kind == Kind.NORMAL}
         if not self._scores.keys() >= set("".join(self._scores)):
             raise ValueError("every character within a BPE piece must be a piece itself")
-        self._merges = cache(self._merges)
-        self._weight = lru_cache(maxsize=1 << 18)(self._weight)
+        self._merges, self.weight = cache(self._merges), lru_cache(maxsize=1 << 16)(self._weight)
+        self._known_pairs, self._known_weights = np.full(_KNOWN_ARCS, -1), np.zeros(_KNOWN_ARCS, np.float32)
 
     def weights(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """`before` is -1 at the start of a text."""
-        pairs = pa.array(before * len(self._pieces) + after).dictionary_encode()
-        return np.fromiter(map(self._weight, pairs.dictionary.to_numpy().tolist()), float)[pairs.indices.to_numpy()]
-
-    def _weight(self, pair: int) -> float:
-        before, after = divmod(pair, len(self._pieces))
+        pairs = (before + 1) * len(self._pieces) + after
+        slots = pairs % _KNOWN_ARCS
+        weights, is_new = self._known_weights[slots], self._known_pairs[slots] != pairs
+        if is_new.any():
+            new_pairs, places = np.unique(pairs[is_new], return_inverse=True)
+            befores, afters = np.divmod(new_pairs - len(self._pieces), len(self._pieces))
+            weights[is_new] = np.fromiter(map(self._weight, befores.tolist(), afters.tolist()), np.float32)[places]
+            self._known_pairs[slots[is_new]], self._known_weights[slots[is_new]] = pairs[is_new], weights[is_new]
+        return weights
+
+    def _weight(self, before: int, after: int) -> float:
         if self._pieces[after].kind == Kind.BYTE:
             return 0.0
         if self._merges(after)[-1][0] != self._pieces[after].text:
