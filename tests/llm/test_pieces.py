@@ -3,7 +3,7 @@ import struct
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
@@ -55,6 +55,12 @@ def test_shortest_paths_are_the_ids_of_merging_by_rank(both, texts):
     assert [ids.tolist() for ids in model.encode(pa.array(texts, pa.string()))] == list(map(library.encode, texts))
 
 
+def test_long_stretches_without_a_cut(both):
+    model, library = both
+    texts = ["a" + " " * 20_001 + "b", "ни" * 10_000, "".join(random.Random(1).choices("aeinrst", k=20_000))]
+    assert [ids.tolist() for ids in model.encode(pa.array(texts))] == library.encode(texts)
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 31_999) | st.integers(0, 270), max_size=8)))
 def test_any_ids_decode_as_in_the_library(lists):
@@ -65,6 +71,7 @@ def test_any_ids_decode_as_in_the_library(lists):
 
 @settings(deadline=None)
 @given(TEXTS)
+@example(["".join(random.Random(2).choices("abe-é", k=500))])
 def test_a_unigram_path_is_as_likely_as_the_library_s_and_spells_the_same(texts):
     content = made_up_unigram_model()
     library = SentencePieceProcessor(model_proto=content)
@@ -81,11 +88,11 @@ def test_a_model_without_byte_fallback_is_refused():
 
 def test_odd_rows_survive_the_round_trip_without_a_shuffle(spark):
     model, docs = sentence_pieces(), with_clashing_columns(documents(spark, ODD_DOCUMENTS))
-    result = decode_ids(encode_texts(docs, model), model, into="decoded")
-    assert result.columns == [*docs.columns, "ids", "decoded"] and "Exchange" not in plan_of(result)
+    result = decode_ids(encode_texts(docs, model, verified="same").selectExpr("*", "ids AS copy"), model)
+    assert result.columns == [*docs.columns[:-1], "same", "copy", "text"] and "Exchange" not in plan_of(result)
     library, texts = SentencePieceProcessor(model_proto=model.content), [text or "" for _, text in ODD_DOCUMENTS]
-    expected = [(library.encode(text), text.replace("▁", " ")) for text in texts]
-    assert rows_of(result.select("ids", "decoded")) == expected
+    expected = [("▁" not in text, library.encode(text), text.replace("▁", " ")) for text in texts]
+    assert rows_of(result.select("same", "copy", "text")) == expected
     assert decode_ids(encode_texts(docs.limit(0), model), model).collect() == []
 
 

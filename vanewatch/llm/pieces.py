@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding of DataFrame columns. Both are one pass without a shuffle."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -9,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructField, StructType
 
 from vanewatch.llm.piece_model import PieceModel
 from vanewatch.llm.ragged import Ragged
-from vanewatch.llm.tasks import column_function, text_or_empty
+from vanewatch.llm.tasks import map_slices
 from vanewatch.llm.transducer import Transducer
 
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -42,19 +44,44 @@ class SentencePieces:
         return pc.if_else(pc.and_(lists.is_valid(), known.lengths == ids.lengths), _as_text(content), None)
 
 
-def encode_texts(rows: DataFrame, model: SentencePieces, text: str = "text", into: str = "ids") -> DataFrame:
-    """Add or replace the column `into` with the ids of each whole text. A null or empty text has none."""
-    encode = column_function(rows.sparkSession, lambda texts: model.encode(texts).to_arrow(), "array<int>")
-    return rows.withColumn(into, encode(text_or_empty(text)))
+def encode_texts(
+    rows: DataFrame, model: SentencePieces, text: str = "text", into: str = "ids", verified: str | None = None
+) -> DataFrame:
+    """Replace the column `text` by a last column `into` with the ids of each whole text. Null or empty gives none.
+
+    `verified` names one more column, which tells whether decoding the ids gives the text back.
+    """
+
+    def encode(texts: pa.StringArray) -> list[pa.Array]:
+        ids = model.encode(texts).to_arrow()
+        return [ids, pc.equal(model.decode(ids), texts.fill_null(""))] if verified else [ids]
+
+    return _converted(rows, text, encode, {into: "array<int>"} | ({verified: "boolean"} if verified else {}))
 
 
 def decode_ids(rows: DataFrame, model: SentencePieces, ids: str = "ids", into: str = "text") -> DataFrame:
-    """Add or replace the column `into` with the text of each list of ids.
+    """Replace the column `ids` by a last column `into` with the text of each list of ids.
 
     A null list, or one with a null or foreign id, gives null. A byte that is not part of a character gives U+FFFD.
     Decoding undoes encoding except for what the model's normaliser changed, and U+2581 comes back as a space.
     """
-    return rows.withColumn(into, column_function(rows.sparkSession, model.decode, "string")(ids))
+    return _converted(rows, ids, lambda lists: [model.decode(lists)], {into: "string"})
+
+
+def _converted(
+    rows: DataFrame, source: str, convert: Callable[[pa.Array], list[pa.Array]], added: dict[str, str]
+) -> DataFrame:
+    """Other columns stay, unless they have the name of an added one. Results leave the task a slice at a time."""
+    kept = [at for at, name in enumerate(rows.columns) if name not in (source, *added)]
+    fields = [*(rows.schema[at] for at in kept), *(StructField(name, DataType.fromDDL(added[name])) for name in added)]
+    # Columns go to the task by number, since it cannot take every name.
+    numbered, source_at = rows.toDF(*map(str, range(len(rows.columns)))), str(rows.columns.index(source))
+
+    def work(part: pa.RecordBatch) -> dict:
+        columns = [*part.select(kept).columns, *convert(part[source_at])]
+        return {field.name: column for field, column in zip(fields, columns, strict=True)}
+
+    return map_slices(numbered, work, StructType(fields), sized_by=source_at)
 
 
 def _as_text(content: pa.BinaryArray) -> pa.StringArray:

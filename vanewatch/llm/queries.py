@@ -13,7 +13,7 @@ from vanewatch.llm.hamming_search import nearest_codes, sign_code
 from vanewatch.llm.language_model import score_documents, train_language_model
 from vanewatch.llm.near_dedup import near_copies
 from vanewatch.llm.packing import Packing, pack_documents
-from vanewatch.llm.pieces import SentencePieces, decode_ids, encode_texts
+from vanewatch.llm.pieces import SentencePieces, encode_texts
 from vanewatch.llm.tables import held_out, read_corpus_table
 from vanewatch.llm.tasks import ids_and_texts
 from vanewatch.llm.token_shards import read_token_shards, write_token_shards
@@ -21,7 +21,7 @@ from vanewatch.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from vanewatch.llm.unigram import WordCounts
 from vanewatch.llm.vocabularies import JsonTokenizer, vocabulary_path
 from vanewatch.llm.warc import write_archives
-from vanewatch.sources.workspace import Workspace, stored
+from vanewatch.sources.workspace import Workspace
 
 _TOXICITY_FOLDS = 3
 _LANGUAGE_MODEL_FOLDS = 5
@@ -39,11 +39,10 @@ def sentence_pieces(tokenizer_dir: str | None = None) -> SentencePieces:
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, and whether decoding the stored ids gives the text back."""
-    model, texts = sentence_pieces(), ids_and_texts(read_corpus_table(spark, data_dir, "documents"))
-    encoded = stored(encode_texts(texts, model).select("doc_id", "ids", F.xxhash64("text").alias("text_hash")))
-    round_trip = (F.xxhash64("text") == F.col("text_hash")).alias("round_trip")
-    return decode_ids(encoded, model).select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip)
+    """Each document's SentencePiece ids, and whether decoding them gives the text back."""
+    texts = ids_and_texts(read_corpus_table(spark, data_dir, "documents"))
+    encoded = encode_texts(texts, sentence_pieces(), verified="round_trip")
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def training_packing(tokenizer_dir: str | None = None) -> Packing:
