@@ -43,7 +43,7 @@ def hard_corpus():
     texts += [numbered_words(0, 34), numbered_words(0, 44), numbered_words(100, 33), numbered_words(100, 44)]
     texts += ["Two  WORDS", " two\twords\n", "words two", "É", "é", *["many copies of one short text"] * 30]
     chance.shuffle(texts)
-    return ODD_DOCUMENTS + list(enumerate(texts, start=100))
+    return [*ODD_DOCUMENTS, *enumerate(texts, start=100), (4, numbered_words(100, 45))]
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
