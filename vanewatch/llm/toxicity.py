@@ -53,13 +53,14 @@ class Terms:
     def features(self, texts: pa.StringArray) -> tuple[Ragged, np.ndarray]:
         """Which terms each text holds, and their values. Terms found nearly everywhere count less.
 
-        Repeats count ever less, so that pairs of harmless terms do not add up in a very long text.
+        Repeats count ever less, and those of common terms least, so that sheer length neither condemns nor excuses.
         """
         words = split_words(texts, lower=True)
         hashed = _term_memo()(words.distinct)
         places, in_use = find(self.hashes, hashed.values)
         features, counts = _counted(words.expand(hashed.with_values(places).where(in_use)))
-        values = 2 * counts / (counts + 2) * np.clip(-np.log(self.shares) / 3, 0.2, 1)[features.values]
+        rarity = np.clip(-np.log(self.shares) / 3, 0.2, 1)[features.values]
+        values = 2 * rarity * counts / (counts + 2 * rarity)
         return features.with_values(features.values.astype(np.int32)), values.astype(np.float32)
 
 
