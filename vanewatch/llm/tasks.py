@@ -47,7 +47,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
 
 def map_slices(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, sized_by: str = "text"
+    rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str | StructType, sized_by: str = "text"
 ) -> DataFrame:
     """Turn each slice of about `SLICE_BYTES` into named columns."""
     return map_batches(rows, lambda batches: (pa.record_batch(work(s)) for s in slices(batches, sized_by)), schema)
@@ -94,6 +94,8 @@ def slices(batches: Iterable[pa.RecordBatch], sized_by: str, size: int = SLICE_B
     for batch in batches:
         for start, end in spans(_sizes(batch[sized_by]), size):
             yield batch[start:end]
+            # Arrow would keep what this slice has freed, where numpy cannot use it.
+            pa.default_memory_pool().release_unused()
 
 
 def spans(sizes: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
