@@ -1,80 +1,86 @@
-"""A Bloom filter of the hashes that may occur more than once in a table.
+"""Two Bloom filters that find the hashes which may occur more than once in a table.
 
-Every row hits a few cells. Tasks report only which cells they hit, and at most twice each, so a value that fills a
-third of the table costs no more than a pair. Reducers each own a range of cells and keep one bit per cell: hit twice or
-not. A repeated hash has all its bits set; a unique one only by chance.
+The filter of *seen* hashes grows with the table and never leaves the cluster. It is cut into ranges, has a single probe
+and is so sparse that a task reports just the cells it hits, four bytes each and none more than twice; a value that
+fills a third of the table costs no more than a pair. The reducer of a range enters every cell that was hit again into
+its part of the dense filter of *repeated* hashes. Only that one is broadcast, and it grows only with the repeats.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from vanewatch.llm.ragged import Ragged, run_starts
-from vanewatch.llm.tasks import Batches, bundles, column_function, map_batches
+from vanewatch.llm.tasks import Batches, bundles, column_function, map_batches, partitions_for
 
-_RANGE_CELLS = 1 << 18
+# A range has 2**32 cells, so at most one of its unique rows in 500 shares a cell.
+_FEWEST_RANGE_ROWS, _MOST_RANGE_ROWS = 10_000, 8_000_000
 _ROWS_AT_ONCE = 500_000
 
+# Odd multipliers, one for each probe of the dense filter.
+_PROBES = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64)
+
 
 @dataclass(frozen=True)
 class FilterSize:
-    """`bits_per_row` of 16 lets about one unique row in 200 through.
+    """With 16 bits for each repeated value, about one unique row in 400 gets through.
 
-    The filter is broadcast, so it never outgrows `most_bytes`. A table too large for that only gets more false alarms.
+    The filter is broadcast, so it never outgrows `most_bytes`. More repeats than fit only raise more false alarms.
     """
 
-    bits_per_row: int = 16
+    bits_per_value: int = 16
     most_bytes: int = 256 * 1024 * 1024
 
-    def layout(self, rows: int) -> "_Layout":
-        cells = 8 * max(1, min(math.ceil(rows * self.bits_per_row / 8), self.most_bytes))
-        return _Layout(cells, probes=min(3, max(1, round(math.log(2) * cells / max(rows, 1)))))
-
 
 def possibly_repeated(rows: DataFrame, key: Column, size: FilterSize = FilterSize()) -> Column:
     """Pass over `rows` now and return a condition for a second pass: true wherever the 64-bit `key` repeats."""
-    layout = size.layout(rows.count())
-    hits = map_batches(rows.select(key.alias("key")), layout.hits, "cell_range int, cells array<int>")
-    parts = hits.groupBy("cell_range").applyInArrow(_cells_hit_twice, "cell_range int, bits binary")
+    spark, count = rows.sparkSession, rows.count()
+    ranges = max(partitions_for(spark, count, _FEWEST_RANGE_ROWS), -(-count // _MOST_RANGE_ROWS))
 
-    bits = np.zeros((math.ceil(layout.cells / _RANGE_CELLS), _RANGE_CELLS // 8), np.uint8)
-    for part in parts.collect():
-        bits[part.cell_range] = np.frombuffer(part.bits, np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(bits.ravel()[: layout.cells // 8])
+    def repeats(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.sort(np.concatenate([batch["cells"].flatten().to_numpy().view(np.uint32) for batch in batches]))
+        bits = _dense_filter(np.unique(cells[~run_starts(cells)]), size.bits_per_value, size.most_bytes // ranges)
+        yield pa.record_batch({"range": [key[0].as_py()], "bits": [bits.tobytes()]})
 
-    def contains(keys: pa.Array) -> pa.Array:
-        cells = layout.cells_of(keys.to_numpy())
-        return pa.array((shared.value[cells >> 3] >> (cells & 7) & 1).all(axis=1))
+    hits = map_batches(rows.select(key.alias("key")), partial(_hits, ranges), "range long, cells array<int>")
+    found = dict(hits.groupBy("range").applyInArrow(repeats, "range long, bits binary").collect())
+    parts = [found.get(number, bytes(1)) for number in range(ranges)]
+    shared = spark.sparkContext.broadcast(Ragged.from_bytes(pa.array(parts, pa.large_binary())))
+    return column_function(spark, lambda keys: pa.array(_contains(shared.value, keys.to_numpy())), "boolean")(key)
 
-    return column_function(rows.sparkSession, contains, "boolean")(key)
 
+def _cells(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's range, and its cell there."""
+    return (keys >> 32) % ranges, keys & 0xFFFFFFFF
 
-@dataclass(frozen=True)
-class _Layout:
-    cells: int
-    probes: int
-
-    def cells_of(self, keys: np.ndarray) -> np.ndarray:
-        """A row of cells for each key, by double hashing."""
-        first = keys.view(np.uint64)[:, None]
-        step = (first >> np.uint64(32)) | (first << np.uint64(32)) | np.uint64(1)
-        return ((first + step * np.arange(self.probes, dtype=np.uint64)) % np.uint64(self.cells)).astype(np.int64)
-
-    def hits(self, batches: Batches) -> Batches:
-        for held in bundles(batches, len, _ROWS_AT_ONCE):
-            keys = np.concatenate([batch["key"].to_numpy() for batch in held])
-            cells, counts = np.unique(self.cells_of(keys), return_counts=True)
-            cell_range, within = np.divmod(np.repeat(cells, np.minimum(counts, 2)), _RANGE_CELLS)
-            starts = np.flatnonzero(run_starts(cell_range))
-            by_range = Ragged(within.astype(np.int32), np.append(starts, len(within)))
-            yield pa.record_batch({"cell_range": cell_range[starts].astype(np.int32), "cells": by_range.to_arrow()})
-
-
-def _cells_hit_twice(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = sum(np.bincount(batch["cells"].flatten().to_numpy(), minlength=_RANGE_CELLS) for batch in batches)
-    bits = np.packbits(counts > 1, bitorder="little").tobytes()
-    yield pa.record_batch({"cell_range": pa.array([key[0].as_py()], pa.int32()), "bits": [bits]})
+
+def _hits(ranges: int, batches: Batches) -> Batches:
+    for held in bundles(batches, len, _ROWS_AT_ONCE):
+        number, cell = _cells(np.concatenate([batch["key"].to_numpy() for batch in held]), ranges)
+        hit, counts = np.unique(number << 32 | cell, return_counts=True)
+        number, cell = _cells(np.repeat(hit, np.minimum(counts, 2)), ranges)
+        starts = np.flatnonzero(run_starts(number))
+        by_range = Ragged(cell.astype(np.int32), np.append(starts, len(cell)))
+        yield pa.record_batch({"range": number[starts], "cells": by_range.to_arrow()})
+
+
+def _probed_bits(cells: np.ndarray, filter_bytes: np.ndarray | int) -> np.ndarray:
+    """A row for each probe and a column for each cell."""
+    return (_PROBES[:, None] * cells.astype(np.uint64) >> np.uint64(32)).astype(np.int64) % (8 * filter_bytes)
+
+
+def _dense_filter(cells: np.ndarray, bits_each: int, most_bytes: int) -> np.ndarray:
+    content = np.zeros(max(1, min(len(cells) * bits_each // 8, most_bytes)), np.uint8)
+    bits = _probed_bits(cells, len(content))
+    np.bitwise_or.at(content, bits >> 3, (1 << (bits & 7)).astype(np.uint8))
+    return content
+
+
+def _contains(filters: Ragged, keys: np.ndarray) -> np.ndarray:
+    number, cell = _cells(keys, len(filters))
+    bits = _probed_bits(cell, filters.lengths[number])
+    return (filters.values[filters.offsets[number] + (bits >> 3)] >> (bits & 7) & 1).all(axis=0)
