@@ -141,8 +141,15 @@ def test_a_tree_with_one_file_per_object_can_be_compacted(spark, place):
     file = Path(place("my objects")) / object_key
     file.parent.mkdir(parents=True)
     file.write_text(text)
-    table = archive.compact_objects(spark, place("my objects"), place("table"), place("quarantine"), layout="files")
-    assert rows_of(table.select("object_key", "event_time", "city")) == [(object_key, at(), "A")]
+    for objects, days in [(place("my objects"), None), (place("my objects"), [FIRST_DAY]), (str(file.parent), None)]:
+        table = archive.compact_objects(spark, objects, place("table"), place("quarantine"), "files", days)
+        assert rows_of(table.select("object_key", "event_time", "city")) == [(object_key, at(), "A")]
+
+
+def test_a_summary_without_its_totals_is_not_added_to(spark, place):
+    Path(place("summary/event_date=2024-01-01")).mkdir(parents=True)
+    with pytest.raises(ValueError, match="without their totals"):
+        archive.summarise_days(spark, place("objects"), place("summary"))
 
 
 def test_a_backfill_rewrites_only_the_hours_it_touches_and_can_run_again(spark, topic, place, serving):

@@ -1,7 +1,5 @@
 """Batch jobs over the archives."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,8 @@ from vanewatch.sources.files import Location
 from vanewatch.sources.tables import replace_table, require_apart
 from vanewatch.sources.workspace import short_lived_tables, stored
 
+_TOTALS = "_totals/days"
+
 
 def rebuild_snapshot(spark: SparkSession, archive: str, snapshot: str) -> DataFrame:
     """Replace the snapshot with each city's mean temperature over the columnar archive, and return it."""
@@ -66,8 +66,11 @@ def summarise_days(
     out the same whether its readings were summarised in one run or in many.
     """
     require_apart(spark, objects, target)
+    root = Location(spark, target)
+    if root.names("event_date=*") and not (root / _TOTALS).exists():
+        raise ValueError(f"{target} holds days without their totals, and cannot be added to; use a new folder")
     parsed = parse_archive_objects(read_archive_objects(spark, objects, layout, days))
-    summary, totals = (DayTable(spark, path, "event_date") for path in (target, posixpath.join(target, "_totals/days")))
+    summary, totals = (DayTable(spark, folder.uri, "event_date") for folder in (root, root / _TOTALS))
     with short_lived_tables():
         fresh = stored(daily_totals(parsed, F.concat(object_folder(), F.lit("/")).alias("object_key")))
         changed = totals.replace(Folders(fresh), fresh.dropna(subset="event_date"))

@@ -15,7 +15,7 @@ from vanewatch.sources.tables import empty_table, read_files
 
 Days = Sequence[date] | None
 
-_DAY_FOLDER = re.compile(r"year=(\d+)/month=(\d+)/day=(\d+)/")
+_DAY_OF_FILE = re.compile(r"year=(\d+)/month=(\d+)/day=(\d+)/part-")
 
 
 def read_parquet_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -45,30 +45,26 @@ def read_archive_objects(spark: SparkSession, path: str, layout: str = "table",
 
 def files_per_day(spark: SparkSession, path: str) -> Counter[date]:
     """How many files `json_archive_sink` has committed for each day. Opens none of them."""
-    files = read_json_archive(spark, path).inputFiles()
-    return Counter(date(*map(int, _DAY_FOLDER.findall(file)[-1])) for file in files)
+    # As one text, since `inputFiles` would make a call to the JVM for each name.
+    names = read_json_archive(spark, path)._jdf.inputFiles()
+    files = spark._jvm.org.apache.hadoop.util.StringUtils.arrayToString(names)
+    return Counter(date(*map(int, parts)) for parts in _DAY_OF_FILE.findall(files))
 
 
 def _objects_in_table(spark: SparkSession, path: str, folders: list[str] | None) -> DataFrame:
     """A Parquet table that lists the objects' keys and texts."""
-    objects, key = read_files(spark, path, schemas.ARCHIVE_OBJECTS), F.col("object_key")
-    if not folders:
-        return objects if folders is None else objects.limit(0)
-    # The range lets the scan skip row groups. "0" is the character after "/".
-    in_range = (key >= min(folders)) & (key < max(folders)[:-1] + "0")
-    return objects.where(in_range & key.substr(1, len(folders[0])).isin(folders))
+    return _in_folders(read_files(spark, path, schemas.ARCHIVE_OBJECTS), folders)
 
 
 def _objects_in_lines(spark: SparkSession, path: str, folders: list[str] | None) -> DataFrame:
     """What `json_archive_sink` writes. A line too damaged to name its key goes by the name of its file."""
-    lines = spark.read.schema("value string, year string, month string, day string").text(path)
-    if not lines.inputFiles():
-        return empty_table(spark, schemas.ARCHIVE_OBJECTS)
-    if folders is not None:
-        lines = lines.where(F.format_string("year=%s/month=%s/day=%s/", "year", "month", "day").isin(folders))
+    lines = spark.read.text(path)
+    if folders is not None and "year" in lines.columns:
+        parts = (F.col(part).cast("int") for part in ("year", "month", "day"))
+        lines, folders = lines.where(F.format_string("year=%04d/month=%02d/day=%02d/", *parts).isin(folders)), None
     file_key = F.regexp_extract(F.col("_metadata.file_path"), r"year=[^/]*/month=[^/]*/day=[^/]*/[^/]*$", 0)
     object_key = F.coalesce(F.get_json_object("value", "$.object_key"), file_key)
-    return lines.select(object_key.alias("object_key"), F.col("value").alias("json_text"))
+    return _in_folders(lines.select(object_key.alias("object_key"), F.col("value").alias("json_text")), folders)
 
 
 def _objects_in_files(spark: SparkSession, path: str, folders: list[str] | None) -> DataFrame:
@@ -84,4 +80,13 @@ def _objects_in_files(spark: SparkSession, path: str, folders: list[str] | None)
     )
 
 
+def _in_folders(objects: DataFrame, folders: list[str] | None) -> DataFrame:
+    if not folders:
+        return objects if folders is None else objects.limit(0)
+    # The range lets a table's scan skip row groups. "0" is the character after "/".
+    key = F.col("object_key")
+    in_range = (key >= min(folders)) & (key < max(folders)[:-1] + "0")
+    return objects.where(in_range & key.substr(1, len(folders[0])).isin(folders))
+
+
 OBJECT_LAYOUTS = {"table": _objects_in_table, "lines": _objects_in_lines, "files": _objects_in_files}
