@@ -50,10 +50,11 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, cell_rows: i
     """
     if k < 1:
         raise ValueError("k must be positive")
+    rows = stored(rows.select(F.col("vec_id").cast("long"), "code"))
     width = rows.select("code").union(queries.select("code")).agg(F.max(F.length("code"))).first()[0] or 1
     has_code, padded = F.col("code").isNotNull(), F.rpad(F.hex("code"), 2 * width, "0").alias("code")
     # Of equal codes only the first k can ever be among the nearest.
-    rows = stored(_first(rows.where(has_code).select(F.col("vec_id").cast("long"), padded), k, "vec_id"))
+    rows = stored(_first(rows.where(has_code).select("vec_id", padded), k, "vec_id"))
     layout = _Layout.choose(8 * width, size := rows.count(), cell_rows)
     index = _Index(rows.select("vec_id", layout.segments().alias("code")), layout, cell_rows)
 
