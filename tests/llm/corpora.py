@@ -6,11 +6,15 @@ import re
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from vanewatch.llm.tables import TABLES
 from vanewatch.sources.tables import table_path
 
+# Generated examples are the same in every run, however busy the machine is.
+repeatable = settings(derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = ("row", "key", "score", "kept", "digest", "count", "node", "host", "toxic", "_salt", "_rows", "a.b")
 

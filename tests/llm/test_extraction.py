@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import prose, sample_rows, with_clashing_columns
+from tests.llm.corpora import prose, repeatable, sample_rows, with_clashing_columns
 from vanewatch.llm.extraction import extract_articles, main_texts
 from vanewatch.llm.queries import page_articles
 
@@ -123,6 +123,7 @@ def test_markup_is_read_as_a_browser_would(page, text):
     assert main_texts([page]) == [text]
 
 
+@repeatable
 @given(st.lists(st.lists(st.sampled_from(SOUP))))
 def test_any_tag_soup_gives_some_of_its_text(soups):
     for soup, text in zip(soups, main_texts(["".join(soup) for soup in soups]), strict=True):

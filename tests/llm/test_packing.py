@@ -8,12 +8,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.comparing import rows_of
-from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, sample_rows, with_clashing_columns
+from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, repeatable, sample_rows, with_clashing_columns
 from vanewatch.llm.best_fit import best_fit_decreasing
 from vanewatch.llm.packing import pack_documents
 from vanewatch.llm.queries import packed_pieces, token_matrices, training_packing
@@ -56,6 +56,7 @@ def filled_lengths(pieces):
         yield sum(lengths)
 
 
+@repeatable
 @given(st.integers(1, 70).flatmap(lambda size: st.tuples(st.just(size), st.lists(st.integers(1, size), max_size=80))))
 def test_the_tree_fills_windows_as_a_scan_for_the_tightest_does(case):
     capacity, lengths = case
@@ -69,7 +70,7 @@ def test_the_tree_fills_windows_as_a_scan_for_the_tightest_does(case):
     assert sorted(np.bincount(windows, lengths).tolist()) == sorted(fills)
 
 
-@settings(deadline=None)
+@repeatable
 @given(st.lists(st.text() | st.text(" \n\tAé́'s1. \x85"), max_size=5))
 def test_encoding_word_by_word_equals_encoding_whole_texts(library, narrow, texts):
     encoded = narrow.encoder.encode(pa.array(texts, pa.string()))

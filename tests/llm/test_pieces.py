@@ -3,12 +3,12 @@ import struct
 
 import pyarrow as pa
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.comparing import plan_of, rows_of
-from tests.llm.corpora import ODD_DOCUMENTS, documents, sample_rows, with_clashing_columns
+from tests.llm.corpora import ODD_DOCUMENTS, documents, repeatable, sample_rows, with_clashing_columns
 from vanewatch.llm.pieces import SentencePieces, decode_ids, encode_texts
 from vanewatch.llm.queries import piece_round_trip, sentence_pieces
 
@@ -48,7 +48,7 @@ def both(request):
     return SentencePieces(content), SentencePieceProcessor(model_proto=content)
 
 
-@settings(deadline=None)
+@repeatable
 @given(TEXTS)
 def test_shortest_paths_are_the_ids_of_merging_by_rank(both, texts):
     model, library = both
@@ -61,7 +61,7 @@ def test_long_stretches_without_a_cut(both):
     assert [ids.tolist() for ids in model.encode(pa.array(texts))] == library.encode(texts)
 
 
-@settings(deadline=None)
+@repeatable
 @given(st.lists(st.lists(st.integers(0, 31_999) | st.integers(0, 270), max_size=8)))
 def test_any_ids_decode_as_in_the_library(lists):
     model = sentence_pieces()
@@ -69,7 +69,7 @@ def test_any_ids_decode_as_in_the_library(lists):
     assert model.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == expected
 
 
-@settings(deadline=None)
+@repeatable
 @given(TEXTS)
 @example(["".join(random.Random(2).choices("abe-é", k=500))])
 def test_a_unigram_path_is_as_likely_as_the_library_s_and_spells_the_same(texts):

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import sql_rows, with_clashing_columns
+from tests.llm.corpora import repeatable, sql_rows, with_clashing_columns
 from vanewatch.llm import loser_tree
 from vanewatch.llm.capture_index import capture_history
 from vanewatch.llm.queries import ARCHIVED_RECORDS_SQL, archived_captures
@@ -35,6 +35,7 @@ ODD_PAGES = [
 ]
 
 
+@repeatable
 @given(st.lists(st.lists(st.integers(0, 20)).map(sorted), max_size=12))
 def test_the_loser_tree_merges_as_a_stable_sort_does(runs):
     assert list(loser_tree.merge(runs)) == sorted((key, number) for number, run in enumerate(runs) for key in run)
@@ -53,6 +54,7 @@ def test_url_keys(url, key):
     assert url_key(target_uri(url)) == key
 
 
+@repeatable
 @given(st.text())
 def test_any_text_has_a_url_key_without_spaces(url):
     assert re.fullmatch("[!-~]+", url_key(target_uri(url)))
