@@ -135,3 +135,11 @@ def test_the_links_of_a_hub_are_spread_over_tasks(spark, tight_limits, many_task
     labels = connected_components(spark.range(2_000, numPartitions=1).selectExpr("'hub' AS a", "string(id) AS b"))
     assert rows_of(labels.groupBy("component").count().drop("component")) == [(2_001,)]
     assert sum(task_rows) > 2_000 and max(task_rows) < 0.3 * 2_000
+
+
+def test_rows_without_a_key_are_spread_over_tasks(spark, tight_limits, many_tasks):
+    rows = spark.range(2_000).selectExpr("id", "if(id = 0, 'a', null) AS key")
+    joined = skew.Lookup(frame(spark, "key string, value int", [("a", 1)])).attach(rows, ["key"], "id", "left")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("value").alias("matched"))
+    largest, total, matched = tasks.agg(F.max("rows"), F.sum("rows"), F.sum("matched")).first()
+    assert (total, matched) == (2_000, 1) and largest < 0.3 * total

@@ -42,7 +42,10 @@ class Lookup:
         busy = F.broadcast(checkpointed(_busiest_keys(rows, keys, group_rows)))
         shares = F.coalesce(F.ceil(F.col("_rows") / group_rows), F.lit(1))
         copies = self.table.join(busy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-        salted = rows.join(busy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares))
+        # A row with a null key matches nothing, so it may go to any task.
+        spread, has_null = F.xxhash64(spread_by), F.array_contains(F.array(*map(F.isnull, keys)), True)
+        salt = F.when(has_null, spread).otherwise(F.pmod(spread, shares))
+        salted = rows.join(busy, keys, "left").withColumn("_salt", salt)
         return salted.drop("_rows").join(copies.drop("_rows").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
