@@ -14,7 +14,8 @@ from vanewatch.llm.ragged import Ragged, offsets_of, ranges
 
 Weights = dict[str, np.ndarray]
 
-_LARGEST_LOGIT = 30
+_LARGEST_LOGIT = np.float32(30)
+_WINDOWS_IN_CACHE, _TOKENS_IN_CACHE = 32, 2_048
 
 
 @dataclass(frozen=True)
@@ -104,14 +105,16 @@ class Network:
     def log_probabilities(self, weights: Weights, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each window's scored symbols."""
         # The block is fastest on what fits the processor's cache, and the output layer on many tokens per class.
-        hidden = [self._encode(weights, windows.symbols[at : at + 64]).output for at in range(0, len(windows), 64)]
+        tables, starts = self._tables(weights), range(0, len(windows), _WINDOWS_IN_CACHE)
+        hidden = [self._encode(weights, tables, windows.symbols[at : at + _WINDOWS_IN_CACHE]).output for at in starts]
         rows, targets = self._targets(windows)
         chosen = self._predict(weights, np.concatenate(hidden).take(rows, axis=0), targets)
         return np.bincount(rows // self.shape.stride, chosen, len(windows))
 
     def gradients(self, weights: Weights, windows: Windows) -> Weights:
         """Of the negative log probability of all scored symbols."""
-        shape, saved = self.shape, self._encode(weights, windows.symbols)
+        shape, saved = self.shape, self._encode(weights, self._tables(weights), windows.symbols)
+        seen = weights["embedding"].take(windows.symbols[:, :-1].ravel(), axis=0)
         rows, targets = self._targets(windows)
         found = {name: np.zeros_like(weights[name]) for name in ("class", "class_bias", "member", "member_bias")}
         found["hidden"] = np.zeros((len(rows), shape.width), saved.output.dtype)
@@ -124,9 +127,10 @@ class Network:
         d_mixed = (d_attended @ weights["mix"].T).reshape(saved.query.shape)
         d_logits = saved.attention * (d_mixed @ saved.value.swapaxes(1, 2))
         d_logits -= saved.attention * _row_sums(d_logits)
+        _hold_at_bounds(d_logits, saved.query @ saved.key.swapaxes(1, 2))
         d_query = (d_logits @ saved.key).reshape(len(saved.own), -1) * shape.head_width**-0.5
-        d_key = (d_logits.swapaxes(1, 2) @ saved.query).reshape(len(saved.seen), -1)
-        d_value = (saved.attention.swapaxes(1, 2) @ d_mixed).reshape(len(saved.seen), -1)
+        d_key = (d_logits.swapaxes(1, 2) @ saved.query).reshape(len(seen), -1)
+        d_value = (saved.attention.swapaxes(1, 2) @ d_mixed).reshape(len(seen), -1)
         d_seen = (d_key @ weights["key"].T + d_value @ weights["value"].T).reshape(len(windows), -1, shape.width)
         d_seen[:, shape.overlap :] += (d_attended + d_query @ weights["query"].T).reshape(len(windows), -1, shape.width)
 
@@ -137,29 +141,37 @@ class Network:
             "mix": saved.mixed.T @ d_attended,
             "distance": _scattered(self._bias_index, d_logits.sum(axis=0), weights["distance"]),
             "query": saved.own.T @ d_query,
-            "key": saved.seen.T @ d_key,
-            "value": saved.seen.T @ d_value,
+            "key": seen.T @ d_key,
+            "value": seen.T @ d_value,
             "embedding": _scattered(cells, d_seen, weights["embedding"]),
         }
 
-    def _encode(self, weights: Weights, symbols: np.ndarray) -> SimpleNamespace:
+    def _tables(self, weights: Weights) -> Weights:
+        """What does not depend on the text: each symbol's projections, and the masked factor for each distance."""
+        tables = {name: weights["embedding"] @ weights[name] for name in ("query", "key", "value")}
+        tables["query"] *= self.shape.head_width**-0.5
+        return tables | {"reach": np.exp(weights["distance"])[self._bias_index] * self._causal}
+
+    def _encode(self, weights: Weights, tables: Weights, symbols: np.ndarray) -> SimpleNamespace:
         """The block's `output`, a row for each target, and what the backward pass needs."""
-        shape, count, saved = self.shape, len(symbols), SimpleNamespace()
-        embedded = weights["embedding"].take(symbols[:, :-1], axis=0)
-        saved.seen, saved.own = embedded.reshape(-1, shape.width), embedded[:, shape.overlap :].reshape(-1, shape.width)
-        saved.query = (saved.own @ (weights["query"] * shape.head_width**-0.5)).reshape(count, -1, shape.head_width)
-        saved.key = (saved.seen @ weights["key"]).reshape(count, -1, shape.head_width)
-        saved.value = (saved.seen @ weights["value"]).reshape(count, -1, shape.head_width)
+        shape, saved = self.shape, SimpleNamespace()
+        seen, own = symbols[:, :-1].astype(np.intp), symbols[:, self.shape.overlap : -1].astype(np.intp).ravel()
+        saved.own = weights["embedding"].take(own, axis=0)
+        saved.query = tables["query"].take(own, axis=0).reshape(len(symbols), -1, shape.head_width)
+        saved.key, saved.value = tables["key"].take(seen, axis=0), tables["value"].take(seen, axis=0)
 
         saved.attention = saved.query @ np.ascontiguousarray(saved.key.swapaxes(1, 2))
-        np.exp(saved.attention.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=saved.attention), out=saved.attention)
-        saved.attention *= np.exp(weights["distance"])[self._bias_index] * self._causal
+        np.exp(_bounded(saved.attention), out=saved.attention)
+        saved.attention *= tables["reach"]
         saved.attention *= 1 / _row_sums(saved.attention)
 
-        saved.mixed = (saved.attention @ saved.value).reshape(len(saved.own), -1)
-        saved.attended = saved.mixed @ weights["mix"] + saved.own
-        saved.inner = np.maximum(saved.attended @ weights["expand"], 0)
-        saved.output = saved.inner @ weights["contract"] + saved.attended
+        saved.mixed = (saved.attention @ saved.value).reshape(len(own), -1)
+        saved.attended = saved.mixed @ weights["mix"]
+        saved.attended += saved.own
+        saved.inner = saved.attended @ weights["expand"]
+        np.maximum(saved.inner, np.zeros_like(saved.inner), out=saved.inner)
+        saved.output = saved.inner @ weights["contract"]
+        saved.output += saved.attended
         return saved
 
     def _targets(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
@@ -172,27 +184,39 @@ class Network:
     def _predict(self, weights: Weights, hidden: np.ndarray, targets: np.ndarray, found: Weights | None = None):
         """The log probability of each of the sorted targets. Adds the gradients to `found`, if given."""
         chosen, bounds = np.zeros(len(targets), hidden.dtype), np.searchsorted(targets, self._class_starts)
-        choices = [("class", slice(None), slice(None), self._class_of[targets])]
+        parts = (slice(at, at + _TOKENS_IN_CACHE) for at in range(0, len(targets), _TOKENS_IN_CACHE))
+        choices = [("class", rows, slice(None), self._class_of[targets[rows]]) for rows in parts]
         for number in np.flatnonzero(np.diff(bounds)):
             rows, options = slice(*bounds[number : number + 2]), slice(*self._class_starts[number : number + 2])
             choices.append(("member", rows, options, targets[rows] - options.start))
 
         for level, rows, options, answers in choices:
-            odds = weights[level][options] @ hidden[rows].T
-            odds += weights[f"{level}_bias"][options, None]
-            odds -= odds.max(axis=0)
-            right = answers, np.arange(len(answers))
-            chosen[rows] += odds[right]
-            totals = np.exp(odds, out=odds).sum(axis=0)
-            chosen[rows] -= np.log(totals)
+            priors, right = np.exp(weights[f"{level}_bias"][options]), (answers, np.arange(len(answers)))
+            logits = _bounded(weights[level][options] @ hidden[rows].T)
+            odds = np.exp(logits, out=None if found else logits)
+            totals = priors @ odds
+            chosen[rows] += np.log(priors[answers] * odds[right] / totals)
             if found:
-                odds /= totals
+                odds *= priors[:, None] / totals
                 odds[right] -= 1
-                found[level][options], found[f"{level}_bias"][options] = odds @ hidden[rows], odds.sum(axis=1)
+                _hold_at_bounds(odds, logits)
+                found[level][options] += odds @ hidden[rows]
+                found[f"{level}_bias"][options] += odds.sum(axis=1)
                 found["hidden"][rows] += odds.T @ weights[level][options]
         return chosen
 
 
+def _bounded(logits: np.ndarray) -> np.ndarray:
+    """In place, so that their exponentials neither overflow nor vanish."""
+    return logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+
+
+def _hold_at_bounds(gradient: np.ndarray, logits: np.ndarray) -> None:
+    """A logit beyond its bound may be pulled back. Pushing it further would change nothing, and never stop."""
+    if max(logits.max(), -logits.min()) >= _LARGEST_LOGIT:
+        gradient[(np.abs(logits) >= _LARGEST_LOGIT) & (gradient * logits < 0)] = 0
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """As a product, which is several times faster than `sum` along a short last axis."""
     width = values.shape[-1]
