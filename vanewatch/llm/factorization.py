@@ -23,10 +23,10 @@ class Fitting:
     steps: int = 600
     batch_rows: int = 512
     learning_rate: float = 0.1
-    dropout: float = 0.3
+    dropout: float = 0.4
     l1_penalty: float = 0.01
     l2_penalty: float = 0.02
-    factor_penalty: float = 1.0
+    factor_penalty: float = 2.0
 
 
 @dataclass(frozen=True)
