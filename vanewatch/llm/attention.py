@@ -5,7 +5,9 @@ output is a two-level softmax (Goodman, ICASSP 2001): first a frequency class, t
 normalised and takes about a hundred logits per token instead of one per symbol.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -14,8 +16,10 @@ from vanewatch.llm.ragged import Ragged, offsets_of, ranges
 
 Weights = dict[str, np.ndarray]
 
-_LARGEST_LOGIT = np.float32(30)
-_WINDOWS_IN_CACHE, _TOKENS_IN_CACHE = 32, 2_048
+# Logits are kept in bits, because powers of two are cheaper than exponentials.
+_BITS = math.log2(math.e)
+_LARGEST_LOGIT = np.float32(30 * _BITS)
+_WINDOWS_IN_CACHE, _LOGITS_IN_CACHE = 20, 30_000
 
 
 @dataclass(frozen=True)
@@ -105,32 +109,34 @@ class Network:
     def log_probabilities(self, weights: Weights, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each window's scored symbols."""
         # The block is fastest on what fits the processor's cache, and the output layer on many tokens per class.
-        tables, starts = self._tables(weights), range(0, len(windows), _WINDOWS_IN_CACHE)
-        hidden = [self._encode(weights, tables, windows.symbols[at : at + _WINDOWS_IN_CACHE]).output for at in starts]
+        tables, stride = self._tables(weights, _WINDOWS_IN_CACHE), self.shape.stride
         rows, targets = self._targets(windows)
-        chosen = self._predict(weights, np.concatenate(hidden).take(rows, axis=0), targets)
+        hidden = np.empty((len(windows) * stride, self.shape.width), weights["embedding"].dtype)
+        for at in range(0, len(windows), _WINDOWS_IN_CACHE):
+            output = hidden[at * stride : (at + _WINDOWS_IN_CACHE) * stride]
+            self._encode(weights, tables, windows.symbols[at : at + _WINDOWS_IN_CACHE], output)
+        chosen = self._predict(weights, hidden.take(rows, axis=0), targets)
         return np.bincount(rows // self.shape.stride, chosen, len(windows))
 
     def gradients(self, weights: Weights, windows: Windows) -> Weights:
         """Of the negative log probability of all scored symbols."""
-        shape, saved = self.shape, self._encode(weights, self._tables(weights), windows.symbols)
+        shape, saved = self.shape, self._encode(weights, self._tables(weights, len(windows)), windows.symbols)
         seen = weights["embedding"].take(windows.symbols[:, :-1].ravel(), axis=0)
         rows, targets = self._targets(windows)
         found = {name: np.zeros_like(weights[name]) for name in ("class", "class_bias", "member", "member_bias")}
-        found["hidden"] = np.zeros((len(rows), shape.width), saved.output.dtype)
+        found["hidden"], d_output = np.zeros_like(saved.output[: len(rows)]), np.zeros_like(saved.output)
         self._predict(weights, saved.output[rows], targets, found)
-        d_output = np.zeros_like(saved.output)
-        d_output[rows] = found.pop("hidden")
+        d_output[rows], attention = found.pop("hidden"), saved.odds / saved.totals.reshape(saved.query.shape)[:, :, :1]
 
         d_inner = d_output @ weights["contract"].T * (saved.inner > 0)
         d_attended = d_output + d_inner @ weights["expand"].T
         d_mixed = (d_attended @ weights["mix"].T).reshape(saved.query.shape)
-        d_logits = saved.attention * (d_mixed @ saved.value.swapaxes(1, 2))
-        d_logits -= saved.attention * _row_sums(d_logits)
+        d_logits = attention * (d_mixed @ saved.value.swapaxes(1, 2))
+        d_logits -= attention * _row_sums(d_logits)
         _hold_at_bounds(d_logits, saved.query @ saved.key.swapaxes(1, 2))
         d_query = (d_logits @ saved.key).reshape(len(saved.own), -1) * shape.head_width**-0.5
-        d_key = (d_logits.swapaxes(1, 2) @ saved.query).reshape(len(seen), -1)
-        d_value = (saved.attention.swapaxes(1, 2) @ d_mixed).reshape(len(seen), -1)
+        d_key = (d_logits.swapaxes(1, 2) @ saved.query).reshape(len(seen), -1) / _BITS
+        d_value = (attention.swapaxes(1, 2) @ d_mixed).reshape(len(seen), -1)
         d_seen = (d_key @ weights["key"].T + d_value @ weights["value"].T).reshape(len(windows), -1, shape.width)
         d_seen[:, shape.overlap :] += (d_attended + d_query @ weights["query"].T).reshape(len(windows), -1, shape.width)
 
@@ -146,13 +152,22 @@ class Network:
             "embedding": _scattered(cells, d_seen, weights["embedding"]),
         }
 
-    def _tables(self, weights: Weights) -> Weights:
-        """What does not depend on the text: each symbol's projections, and the masked factor for each distance."""
-        tables = {name: weights["embedding"] @ weights[name] for name in ("query", "key", "value")}
-        tables["query"] *= self.shape.head_width**-0.5
-        return tables | {"reach": np.exp(weights["distance"])[self._bias_index] * self._causal}
+    def _tables(self, weights: Weights, windows: int) -> Weights:
+        """What does not depend on the text: each symbol's projections, and the masked factor for each distance.
 
-    def _encode(self, weights: Weights, tables: Weights, symbols: np.ndarray) -> SimpleNamespace:
+        Constants are spelt out for so many windows, since numpy is slow to broadcast along short rows.
+        """
+        shape, dtype = self.shape, weights["embedding"].dtype
+        tables = {name: weights["embedding"] @ weights[name] for name in ("query", "key", "value")}
+        tables["query"] *= shape.head_width**-0.5 * _BITS
+        tables["reach"] = np.tile(np.exp(weights["distance"])[self._bias_index] * self._causal, (windows, 1, 1))
+        tables["ones"] = np.ones((shape.overlap + shape.stride, shape.head_width), dtype)
+        tables["zeros"] = np.zeros((windows * shape.stride, shape.inner_width), dtype)
+        return tables
+
+    def _encode(
+        self, weights: Weights, tables: Weights, symbols: np.ndarray, output: np.ndarray | None = None
+    ) -> SimpleNamespace:
         """The block's `output`, a row for each target, and what the backward pass needs."""
         shape, saved = self.shape, SimpleNamespace()
         seen, own = symbols[:, :-1].astype(np.intp), symbols[:, self.shape.overlap : -1].astype(np.intp).ravel()
@@ -160,18 +175,18 @@ class Network:
         saved.query = tables["query"].take(own, axis=0).reshape(len(symbols), -1, shape.head_width)
         saved.key, saved.value = tables["key"].take(seen, axis=0), tables["value"].take(seen, axis=0)
 
-        saved.attention = saved.query @ np.ascontiguousarray(saved.key.swapaxes(1, 2))
-        np.exp(_bounded(saved.attention), out=saved.attention)
-        saved.attention *= tables["reach"]
-        saved.attention *= 1 / _row_sums(saved.attention)
+        saved.odds = saved.query @ np.ascontiguousarray(saved.key.swapaxes(1, 2))
+        np.exp2(_bounded(saved.odds), out=saved.odds)
+        saved.odds *= tables["reach"][: len(symbols)]
+        saved.totals = (saved.odds.reshape(-1, seen.shape[1]) @ tables["ones"]).reshape(len(own), -1)
+        saved.mixed = (saved.odds @ saved.value).reshape(len(own), -1)
+        saved.mixed /= saved.totals
 
-        saved.mixed = (saved.attention @ saved.value).reshape(len(own), -1)
         saved.attended = saved.mixed @ weights["mix"]
         saved.attended += saved.own
         saved.inner = saved.attended @ weights["expand"]
-        np.maximum(saved.inner, np.zeros_like(saved.inner), out=saved.inner)
-        saved.output = saved.inner @ weights["contract"]
-        saved.output += saved.attended
+        np.maximum(saved.inner, tables["zeros"][: len(own)], out=saved.inner)
+        saved.output = np.add(saved.inner @ weights["contract"], saved.attended, out=output)
         return saved
 
     def _targets(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
@@ -183,32 +198,37 @@ class Network:
 
     def _predict(self, weights: Weights, hidden: np.ndarray, targets: np.ndarray, found: Weights | None = None):
         """The log probability of each of the sorted targets. Adds the gradients to `found`, if given."""
-        chosen, bounds = np.zeros(len(targets), hidden.dtype), np.searchsorted(targets, self._class_starts)
-        parts = (slice(at, at + _TOKENS_IN_CACHE) for at in range(0, len(targets), _TOKENS_IN_CACHE))
-        choices = [("class", rows, slice(None), self._class_of[targets[rows]]) for rows in parts]
-        for number in np.flatnonzero(np.diff(bounds)):
-            rows, options = slice(*bounds[number : number + 2]), slice(*self._class_starts[number : number + 2])
-            choices.append(("member", rows, options, targets[rows] - options.start))
-
-        for level, rows, options, answers in choices:
-            priors, right = np.exp(weights[f"{level}_bias"][options]), (answers, np.arange(len(answers)))
-            logits = _bounded(weights[level][options] @ hidden[rows].T)
-            odds = np.exp(logits, out=None if found else logits)
-            totals = priors @ odds
-            chosen[rows] += np.log(priors[answers] * odds[right] / totals)
-            if found:
-                odds *= priors[:, None] / totals
-                odds[right] -= 1
-                _hold_at_bounds(odds, logits)
-                found[level][options] += odds @ hidden[rows]
-                found[f"{level}_bias"][options] += odds.sum(axis=1)
-                found["hidden"][rows] += odds.T @ weights[level][options]
+        chosen, bounds = np.zeros(len(targets), hidden.dtype), np.searchsorted(targets, self._class_starts).tolist()
+        classes = self._class_of[targets]
+        answers = {"class": classes, "member": targets - self._class_starts[classes]}
+        choices = [("class", (0, len(targets)), slice(None))]
+        for span, (first, end) in zip(pairwise(bounds), pairwise(self._class_starts.tolist()), strict=True):
+            if end - first > 1:
+                choices.append(("member", span, slice(first, end)))
+
+        for level, (first, end), options in choices:
+            directions, priors = (weights[level][options] * _BITS).T.copy(), np.exp(weights[f"{level}_bias"][options])
+            step = _LOGITS_IN_CACHE // len(priors) + 1
+            for rows in (slice(start, min(start + step, end)) for start in range(first, end, step)):
+                logits, answer = _bounded(hidden[rows] @ directions), answers[level][rows]
+                odds = np.exp2(logits, out=None if found else logits)
+                totals, right = odds @ priors, np.arange(0, odds.size, len(priors)) + answer
+                chosen[rows] += np.log(priors[answer] * odds.take(right) / totals)
+                if found:
+                    odds *= priors / totals[:, None]
+                    odds.ravel()[right] -= 1
+                    _hold_at_bounds(odds, logits)
+                    found[level][options] += odds.T @ hidden[rows]
+                    found[f"{level}_bias"][options] += odds.sum(axis=0)
+                    found["hidden"][rows] += odds @ weights[level][options]
         return chosen
 
 
 def _bounded(logits: np.ndarray) -> np.ndarray:
-    """In place, so that their exponentials neither overflow nor vanish."""
-    return logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+    """In place, so that their powers neither overflow nor vanish. Looking is cheaper than clipping."""
+    if logits.max() > _LARGEST_LOGIT or logits.min() < -_LARGEST_LOGIT:
+        logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+    return logits
 
 
 def _hold_at_bounds(gradient: np.ndarray, logits: np.ndarray) -> None:
