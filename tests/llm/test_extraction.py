@@ -82,6 +82,36 @@ def test_single_comments_may_be_longer_than_the_article(layout):
     assert main_texts(pages) == articles
 
 
+def listing(chance: random.Random, block: str, blocks: int) -> tuple[str, list[str]]:
+    """Paragraphs with a block between each two, and the lines of both."""
+    lines = [prose(chance, 40)]
+    markup = f"<p>{lines[0]}</p>"
+    for _ in range(blocks):
+        texts = [*(prose(chance, 6) for _ in range(block.count("{}"))), prose(chance, 40)]
+        markup, lines = markup + f"{block}<p>{{}}</p>".format(*texts), lines + texts
+    return markup, lines
+
+
+@pytest.mark.parametrize("block", ["<div class=highlight><pre>{}</pre></div>", "<div><div>{}</div><pre>{}</pre></div>"])
+@pytest.mark.parametrize("layout", ["semantic", "comments_within"])
+@pytest.mark.parametrize("sizes", [[10], [32], [100], [10] * 5, [100] * 5, [10, 100, 31, 32, 3, 1_000]], ids=str)
+def test_blocks_between_paragraphs_are_kept_however_many_they_are(layout, block, sizes):
+    chance, pages, articles = random.Random(1), [], []
+    frames, _ = site(LAYOUTS[layout].replace("{first}", "@").replace("{rest}", ""), "{}", len(sizes))
+    for frame, blocks in zip(frames, sizes, strict=True):
+        markup, lines = listing(chance, block, blocks)
+        pages.append(frame.replace("@", markup))
+        articles.append("\n".join([re.findall("<h1>(.*?)</h1>", frame)[-1], *lines]))
+    assert main_texts(pages) == articles
+
+
+def test_blocks_between_paragraphs_are_kept_in_a_row_of_like_sections():
+    chance = random.Random(2)
+    sections = [listing(chance, "<div class=highlight><pre>{}</pre></div>", 2) for _ in range(3)]
+    page = "<article><h1>t</h1>" + "".join(f"<section>{markup}</section>" for markup, _ in sections)
+    assert main_texts([page]) == ["\n".join(["t", *(line for _, lines in sections for line in lines)])]
+
+
 def test_one_host_may_use_several_layouts():
     pages, articles = zip(*(site(LAYOUTS[name], "<p>{}</p>", 6 + at) for at, name in enumerate(LAYOUTS)), strict=True)
     assert main_texts(sum(pages, [])) == sum(articles, [])

@@ -77,11 +77,12 @@ def _core(paths: list[Path], headlines: list[Path]) -> Path:
 
 def _headlines_of(place: Path, headlines: list[Path], paths: list[Path]) -> list[Path]:
     """Those within a place or before it."""
-    return [path for path in headlines if place[-1] in path or paths.index(path) < paths.index(place)]
+    earlier = {path[-1] for path in paths[: paths.index(place)]}
+    return [path for path in headlines if place[-1] in path or path[-1] in earlier]
 
 
 def _has_paragraphs(branch: Branch) -> bool:
-    return len(branch.slot.texts) > branch.slot.pages or any(child.tag in (FLOW, "p") for child in branch.children)
+    return len(branch.slot.texts) > branch.slot.uses or any(child.tag in (FLOW, "p") for child in branch.children)
 
 
 def _top(core: Path, headline: Path) -> int:
@@ -98,6 +99,7 @@ def _top(core: Path, headline: Path) -> int:
 class _Reader:
     def __init__(self, core: Path, headline: Path, visible: set[Branch]):
         self._core, self._headline, self._visible = core, headline, visible
+        self._in_core = set(core[-1].children)
         # If even the core is constant, the pages are copies of one article and repetition tells nothing.
         self._varies = any(not _is_constant(part) for part in core[-1] if part.leaves and part in visible)
         paragraphs = (child for child in core[-1].children if child.tag in _TEXT_PARTS - {"h1"} and child in visible)
@@ -114,7 +116,10 @@ class _Reader:
             elif texts[at] and parts and is_past_core and _holds_records(child):
                 break
             is_past_core |= child in self._core
-        return [*self._own_leaves(branch), *chain.from_iterable(texts[parts[0] : parts[-1] + 1] if parts else [])]
+        # The children of a row of like sections are folded together, so only the leaves know what stands between.
+        places = [leaf.place for at in parts for leaf in texts[at]]
+        extent = range(min(places, default=0), max(places, default=-1) + 1)
+        return [*self._own_leaves(branch), *(leaf for leaf in chain.from_iterable(texts) if leaf.place in extent)]
 
     def _is_part(self, child: Branch, depth: int) -> bool:
         """Whether a child on the core's path surely belongs to the article. Others do if they stand between such."""
@@ -127,7 +132,7 @@ class _Reader:
         return holds_text and self._is_running_text(child) or (parent.tag, child.tag) == ("article", "section")
 
     def _is_running_text(self, branch: Branch) -> bool:
-        is_styled_paragraph = branch in self._core[-1].children and not _is_repeated(branch)
+        is_styled_paragraph = branch in self._in_core and not _is_repeated(branch)
         is_plain = not branch.names or branch.names == self._main_text.names or is_styled_paragraph
         return is_plain and (branch.tag in _TEXT_PARTS or branch.tag == "table")
 
@@ -143,8 +148,8 @@ class _Reader:
         slot, pages = branch.slot, self._core[-1].slot.pages
         if not self._varies:
             return branch.leaves
-        is_title = branch.tag == "h1" and branch in self._core[-1].children
-        is_main = is_title or branch in (self._core[-1], self._main_text)
+        is_title = branch.tag == "h1" and branch in self._in_core
+        is_main = is_title or slot in (self._core[-1].slot, self._main_text.slot)
         if not is_main and 4 * slot.pages >= pages and _is_constant(branch):
             return []
         return [leaf for leaf in branch.leaves if slot.texts[leaf.text] < max(_ENOUGH_PAGES, _NEARLY_ALL * pages)]
@@ -157,7 +162,7 @@ def _are_alike(one: Branch, other: Branch) -> bool:
 
 
 def _is_repeated(branch: Branch) -> bool:
-    return branch.slot.repeats > branch.slot.pages
+    return branch.slot.repeats > branch.slot.uses
 
 
 def _is_record(branch: Branch) -> bool:
@@ -175,7 +180,7 @@ def _is_constant(branch: Branch) -> bool:
 
 def _prose_each(branch: Branch) -> float:
     """Of a list of records, such as comments, one record counts."""
-    return _prose(branch) * (branch.slot.pages / branch.slot.repeats if _is_record(branch) else 1)
+    return _prose(branch) * (branch.slot.uses / branch.slot.repeats if _is_record(branch) else 1)
 
 
 def _prose(branch: Branch) -> float:

@@ -4,6 +4,7 @@ import html
 import re
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import count
 
 TEXT = "#text"
 
@@ -49,7 +50,10 @@ _DEEPEST = 100
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """`names` are an element's classes and id. A leaf has the tag `TEXT`, with `link_chars` of its text in links."""
+    """`names` are an element's classes and id. A leaf has the tag `TEXT`, with `link_chars` of its text in links.
+
+    `place` numbers the leaves in page order.
+    """
 
     tag: str
     names: frozenset[str] = frozenset()
@@ -57,6 +61,7 @@ class Node:
     children: list["Node"] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
+    place: int = 0
 
 
 def parse(page: str) -> Node:
@@ -80,7 +85,7 @@ def parse(page: str) -> Node:
 
 class _TreeBuilder:
     def __init__(self):
-        self.root = Node("body")
+        self.root, self._places = Node("body"), count()
         self._open, self._parts, self._link_chars, self._in_link = [self.root], [], 0, False
         # The tag of an inline element whose text is left out, once for each level that it is nested in itself.
         self._muted: list[str] = []
@@ -93,7 +98,8 @@ class _TreeBuilder:
     def end_leaf(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self._open[-1].children.append(Node(TEXT, text=text, link_chars=min(self._link_chars, len(text))))
+                link_chars = min(self._link_chars, len(text))
+                self._open[-1].children.append(Node(TEXT, text=text, link_chars=link_chars, place=next(self._places)))
             self._parts, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:

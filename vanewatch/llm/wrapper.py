@@ -7,20 +7,23 @@ their number matters neither to the alignment nor to its cost.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import groupby, pairwise
-from operator import itemgetter
+from operator import attrgetter, itemgetter
+from typing import TypeVar
 
 from vanewatch.llm.dom import HEADINGS, TEXT, Node
 
+Part = TypeVar("Part")
+
 FLOW = "#flow"
 
 # Elements that make up running text when they carry no class or id.
 FLOW_TAGS = (HEADINGS - {"h1"}) | {TEXT, "p", "pre"}
 
-# More runs than this under one parent are no layout but data, and are folded by tag alone.
+# More runs than this under one parent are no layout but data. They keep their order, but like ones share a slot.
 _MOST_RUNS = 64
 
 # A page shares a template if this much of it matches, or if there are so many templates that it must take the nearest.
@@ -33,26 +36,33 @@ _NAME_PAGES, _SAME_ROLE = 5, 0.9
 
 @dataclass(eq=False)
 class Slot:
-    """A node of the template. `texts` counts the pages with each text directly in it, `link_chars` is per text."""
+    """A node of the template. `texts` counts the pages with each text directly in it, `link_chars` is per text.
+
+    `uses` counts the branches tied to it, of which a long page can have many.
+    """
 
     tag: str
     names: frozenset[str]
     children: list["Slot"] = field(default_factory=list)
     pages: int = 0
+    uses: int = 0
     repeats: int = 0
     texts: Counter[str] = field(default_factory=Counter)
     link_chars: dict[str, int] = field(default_factory=dict)
 
-    def count(self, branch: "Branch") -> None:
+    def count(self, branches: list["Branch"]) -> None:
+        """Take in all that one page has here."""
+        leaves = [leaf for branch in branches for leaf in branch.leaves]
         self.pages += 1
-        self.repeats += branch.repeats
-        self.texts.update({leaf.text for leaf in branch.leaves})
-        self.link_chars.update((leaf.text, leaf.link_chars) for leaf in branch.leaves)
+        self.uses += len(branches)
+        self.repeats += sum(branch.repeats for branch in branches)
+        self.texts.update({leaf.text for leaf in leaves})
+        self.link_chars.update((leaf.text, leaf.link_chars) for leaf in leaves)
 
     @cached_property
     def prose(self) -> float:
-        """Characters outside links per page. A text counts once however many pages repeat it."""
-        return sum(len(text) - links for text, links in self.link_chars.items()) / self.pages
+        """Characters outside links per use. A text counts once however many pages repeat it."""
+        return sum(len(text) - links for text, links in self.link_chars.items()) / self.uses
 
     @cached_property
     def variety(self) -> float:
@@ -63,7 +73,10 @@ class Slot:
 
 @dataclass(eq=False)
 class Branch:
-    """One or more like siblings of a page as one node, with the text `leaves` directly in them."""
+    """One or more like siblings of a page as one node, with the text `leaves` directly in them.
+
+    `kinds` are the `children` in groups that share a slot. The first of each stands for it in the tree matching.
+    """
 
     tag: str
     names: frozenset[str]
@@ -72,6 +85,7 @@ class Branch:
     repeats: int
     leaves: list[Node]
     children: list["Branch"]
+    kinds: list[list["Branch"]]
     slot: Slot | None = None
 
     def __iter__(self) -> Iterator["Branch"]:
@@ -87,13 +101,17 @@ def align(pages: list[Node]) -> list[Branch]:
         _insert(*_best_template(templates[_headline_depth(page)], page), page)
         if (texts := tuple(leaf.text for branch in page for leaf in branch.leaves)) not in counted:
             counted.add(texts)
-            for branch in page:
-                branch.slot.count(branch)
-    for branch in (branch for page in folded for branch in page if not branch.slot.pages):
-        branch.slot.count(branch)
+            _count(page)
+    for page in folded:
+        _count(branch for branch in page if not branch.slot.pages)
     return folded
 
 
+def _count(of_one_page: Iterable[Branch]) -> None:
+    for branches in _grouped(of_one_page, attrgetter("slot")):
+        branches[0].slot.count(branches)
+
+
 def nodes(root: Node) -> Iterator[Node]:
     """In page order."""
     waiting = [root]
@@ -133,10 +151,9 @@ class _Folder:
 
         outline = self._outlines.get
         runs = _grouped(parts, outline) if len(run) > 1 else [list(like) for _, like in groupby(parts, outline)]
-        if len(runs) > _MOST_RUNS:
-            runs = _grouped(parts, lambda part: outline(part) == FLOW or (part.tag, part.is_furniture))
         children = [self.fold(*like) for like in runs]
-        return Branch(tag, run[0].names, run[0].is_furniture, outline(run[0]), len(run), leaves, children)
+        kinds = _kinds(children)
+        return Branch(tag, run[0].names, run[0].is_furniture, outline(run[0]), len(run), leaves, children, kinds)
 
     def _outline(self, node: Node) -> Hashable:
         parts = (
@@ -163,7 +180,15 @@ def _is_text_div(node: Node) -> bool:
     return node.tag == "div" and all(child.tag == TEXT for child in node.children)
 
 
-def _grouped(parts: list[Node], key: Callable[[Node], Hashable]) -> list[list[Node]]:
+def _kinds(children: list[Branch]) -> list[list[Branch]]:
+    """Matching costs the square of their number, so many children are grouped by outline, or failing that by tag."""
+    if len(children) <= _MOST_RUNS:
+        return [[child] for child in children]
+    kinds = _grouped(children, attrgetter("outline"))
+    return kinds if len(kinds) <= _MOST_RUNS else _grouped(children, attrgetter("tag", "is_furniture"))
+
+
+def _grouped(parts: Iterable[Part], key: Callable[[Part], Hashable]) -> list[list[Part]]:
     groups = defaultdict(list)
     for part in parts:
         groups[key(part)].append(part)
@@ -178,18 +203,23 @@ def _match(slot: Slot, branch: Branch) -> tuple[int, tuple]:
     """
     if slot.tag != branch.tag or slot.names != branch.names and slot.names.isdisjoint(branch.names):
         return 0, ()
-    best = [(0, ())] * (len(branch.children) + 1)
+    weight, mapping = _match_children(slot, branch)
+    # Where the structure leaves a choice, a text that the slot has held before decides.
+    is_familiar = any(leaf.text in slot.texts for leaf in branch.leaves[:1])
+    own = _FULL_MATCH if slot.names == branch.names else _FULL_MATCH // 2
+    return weight + own + is_familiar, mapping
+
+
+def _match_children(slot: Slot, branch: Branch) -> tuple[int, tuple]:
+    best = [(0, ())] * (len(branch.kinds) + 1)
     for slot_child in slot.children:
         above = best.copy()
-        for at, child in enumerate(branch.children):
-            weight, below = _match(slot_child, child)
+        for at, kind in enumerate(branch.kinds):
+            weight, below = _match(slot_child, child := kind[0])
             best[at + 1] = max(above[at + 1], best[at], key=itemgetter(0))
             if above[at][0] + weight > best[at + 1][0]:
                 best[at + 1] = above[at][0] + weight, (*above[at][1], (slot_child, child, below))
-    # Where the structure leaves a choice, a text that the slot has held before decides.
-    is_familiar = any(leaf.text in slot.texts for leaf in branch.leaves[:1])
-    own = _FULL_MATCH if slot.names == branch.names else _FULL_MATCH // 2
-    return best[-1][0] + own + is_familiar, best[-1][1]
+    return best[-1]
 
 
 def _headline_depth(branch: Branch) -> int:
@@ -212,9 +242,11 @@ def _insert(slot: Slot, mapping: tuple, branch: Branch) -> None:
     """Tie a branch to its slot. A child without a partner gets a new slot after that of the child before it."""
     branch.slot, at = slot, 0
     partners = {child: (slot_child, below) for slot_child, child, below in mapping}
-    for child in branch.children:
+    for child, *others in branch.kinds:
         if child not in partners:
             partners[child] = Slot(child.tag, child.names), ()
             slot.children.insert(at, partners[child][0])
         at = slot.children.index(partners[child][0], at) + 1
         _insert(*partners[child], child)
+        for other in others:
+            _insert(child.slot, _match_children(child.slot, other)[1], other)
