@@ -62,6 +62,26 @@ def test_a_pair_is_learnt_that_no_additive_weights_can_express(spark):
     assert scores == pytest.approx(list(cases.values()), abs=0.2)
 
 
+def test_copies_of_one_long_clean_text_count_once(spark, examples):
+    long_text = (" ".join(f"{number}word" for number in range(2_500)), 0)
+    # Made up for the test: an insult that is rare among the labelled texts.
+    rare = [(f"{prose(random.Random(number), 20)} snorfwit", 1) for number in range(8)]
+    once, often = (trained(spark, examples + rare + [long_text] * copies) for copies in (1, 246))
+    texts = pa.array(["you snorfwit", "you grumbling grumber", long_text[0]])
+    assert (often.scores(texts).to_numpy() >= 0.7).tolist() == [True, True, False]
+    assert often.scores(texts) == once.scores(texts)
+
+
+def test_every_one_of_thousands_of_telling_terms_counts(spark):
+    # Made up for the test: 1,000 insults of six terms each.
+    chance = random.Random(5)
+    insults = ["".join(chance.choices("bcfgjqwxyz", k=8)) for _ in range(1_000)]
+    groups = [" ".join(insults[start : start + 10]) for start in range(0, 1_000, 10)]
+    toxic = [(f"{prose(chance, 10)} {group}", 1) for group in groups * 5 + groups[:80] * 2]
+    model = trained(spark, toxic + [(prose(chance, 10), 0) for _ in range(3_000)])
+    assert model.scores(pa.array(groups)).to_numpy().min() > 0.7
+
+
 def test_unseen_inflections_count_wherever_they_stand(model):
     filler = prose(random.Random(4), 50_000)
     late, clean = model.scores(pa.array([f"{filler} GRUMBOID, grumbesque!", filler])).to_pylist()

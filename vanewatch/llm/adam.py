@@ -22,3 +22,25 @@ class Adam:
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
             parameter -= rate * mean / (np.sqrt(square) + 1e-8)
+
+
+class SparseAdam:
+    """Updates some rows of one array in place. An L1 `penalty` is a soft threshold, so it can leave exact zeros."""
+
+    def __init__(self, parameter: np.ndarray):
+        self._arrays = parameter, np.zeros_like(parameter), np.zeros_like(parameter)
+        self._steps = np.zeros((len(parameter), *[1] * (parameter.ndim - 1)), parameter.dtype)
+
+    def step(
+        self, rows: np.ndarray, gradient: np.ndarray, rate: np.ndarray | float, penalty: np.ndarray | float = 0.0
+    ) -> None:
+        self._steps[rows] = steps = self._steps.take(rows, axis=0) + 1
+        parameter, mean, square = parts = [array.take(rows, axis=0) for array in self._arrays]
+        gradient = gradient + 1e-15
+        mean += (1 - _MEAN_DECAY) * (gradient - mean)
+        square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+        rates = rate / (np.sqrt(square / (1 - _SQUARE_DECAY**steps)) + 1e-8)
+        parameter -= rates * mean / (1 - _MEAN_DECAY**steps)
+        np.copysign(np.maximum(np.abs(parameter) - rates * penalty, 0), parameter, out=parameter)
+        for array, part in zip(self._arrays, parts, strict=True):
+            array[rows] = part

@@ -8,8 +8,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from vanewatch.llm.adam import Adam
-from vanewatch.llm.ragged import Ragged
+from vanewatch.llm.adam import SparseAdam
+from vanewatch.llm.ragged import Ragged, offsets_of, ranges, run_starts
+
+# Most features rest at zero and change no prediction, so only one step in so many tests whether they should move.
+_WAKING_STEPS = 8
 
 
 @dataclass(frozen=True)
@@ -17,6 +20,12 @@ class Fitting:
     """Penalties are per data set, not per row, so more rows outweigh them.
 
     Each step hides a share `dropout` of the entries, so features that come together also learn to stand alone.
+
+    Features far outnumber rows and could learn them by heart, so each parameter has a further L1 penalty of
+    `noise_penalty` times its feature's noise. For a weight it fades with the doubt about the feature. For factors it is
+    halved at a length of `clear_factor` and fades beyond, whatever the doubt, since a feature may matter only in pairs.
+    Factors move at half speed for a feature in `confident_rows` rows, and more slowly for a rarer one. A row with more
+    than `long_row` entries pushes each of its factors less, or together they would overshoot.
     """
 
     factors: int = 8
@@ -27,6 +36,21 @@ class Fitting:
     l1_penalty: float = 0.01
     l2_penalty: float = 0.02
     factor_penalty: float = 2.0
+    noise_penalty: float = 3.0
+    clear_factor: float = 0.1
+    confident_rows: int = 50
+    long_row: int = 200
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """Per feature: the `rows` that hold it, the `noise` of its gradient under random labels, and the `doubt`, from 0
+    to 1, that it tells the labels apart on its own.
+    """
+
+    rows: np.ndarray
+    noise: np.ndarray
+    doubt: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -37,47 +61,155 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
+    def __reduce__(self) -> tuple:
+        """Factors at zero need not travel."""
+        paired = np.flatnonzero(self.factors.any(axis=1))
+        return _unpacked, (self.bias, self.weights, paired, self.factors[paired])
+
     def probabilities(self, features: Ragged, values: np.ndarray) -> np.ndarray:
         return self._forward(features, values)[0]
 
-    def gradients(self, features: Ragged, values: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> dict:
-        """Of the logistic loss, summed over the rows with their `importance`."""
-        predicted, scaled, summed = self._forward(features, values)
-        errors, rows, size = (predicted - labels) * importance, features.row_numbers(), len(self.weights)
-        per_entry = errors[rows] * values
-        of_factors = per_entry * (summed[rows] - scaled).T
-        return {
-            "bias": errors.sum(keepdims=True),
-            "weights": np.bincount(features.values, per_entry, size).astype(float),
-            "factors": np.stack([np.bincount(features.values, one, size) for one in of_factors], axis=1, dtype=float),
-        }
-
-    def _forward(self, features: Ragged, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        scaled = self.factors[features.values] * values[:, None]
-        summed = features.with_values(scaled).sums()
-        alone = self.weights[features.values] * values - 0.5 * np.einsum("ij,ij->i", scaled, scaled)
-        log_odds = self.bias + features.with_values(alone).sums() + 0.5 * np.einsum("ij,ij->i", summed, summed)
-        return np.exp(-np.logaddexp(0, -log_odds)), scaled, summed
+    def gradients(
+        self,
+        features: Ragged,
+        values: np.ndarray,
+        labels: np.ndarray,
+        importance: np.ndarray,
+        damping: np.ndarray | float = 1.0,
+    ) -> dict:
+        """Of the logistic loss, summed over the rows with their `importance`, for the factors times `damping`."""
+        predicted, summed = self._forward(features, values)
+        errors, lengths = ((predicted - labels) * importance).astype(self.weights.dtype), features.lengths
+
+        def by_feature(per_row: np.ndarray, per_entry: np.ndarray) -> np.ndarray:
+            totals = np.zeros_like(self.weights)
+            np.add.at(totals, features.values, np.repeat(per_row, lengths) * per_entry)
+            return totals
+
+        of_factors = np.stack([by_feature(errors * damping * one, values) for one in summed.T]).T
+        paired = np.flatnonzero(_squared_lengths(self.factors) > 0)
+        of_factors[paired] -= by_feature(errors, values * values)[paired, None] * self.factors[paired]
+        return {"bias": errors.sum(keepdims=True), "weights": by_feature(errors, values), "factors": of_factors}
+
+    def of(self, features: np.ndarray) -> "FactorizationMachine":
+        """The machine of these features, numbered in this order."""
+        return FactorizationMachine(self.bias, self.weights[features], self.factors.take(features, axis=0))
+
+    def in_use(self) -> np.ndarray:
+        """Whether each feature has a parameter other than zero. The others add nothing to any row."""
+        return (self.weights != 0) | (_squared_lengths(self.factors) > 0)
+
+    def _forward(self, features: Ragged, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        squares = _squared_lengths(self.factors).take(features.values) * values * values
+        alone = self.weights.take(features.values) * values - 0.5 * squares
+        # Most factors are zero and add nothing to the sum.
+        paired = features.where(squares > 0)
+        summed = paired.with_values(self.factors.take(paired.values, axis=0) * values[squares > 0][:, None]).sums()
+        log_odds = self.bias + features.with_values(alone).sums() + 0.5 * _squared_lengths(summed)
+        return np.exp(-np.logaddexp(0, -log_odds)), summed
+
+
+def constant(positives: float, negatives: float, fitting: Fitting) -> FactorizationMachine:
+    """A machine without features that answers the smoothed share of the positives, or 0.5 if there is neither kind."""
+    bias = np.log([(positives + 0.5) / (negatives + 0.5)])
+    return FactorizationMachine(bias, np.zeros(0), np.zeros((0, fitting.factors)))
 
 
 def fit(
-    features: Ragged, values: np.ndarray, labels: np.ndarray, importance: np.ndarray, size: int, fitting: Fitting
+    features: Ragged,
+    values: np.ndarray,
+    labels: np.ndarray,
+    importance: np.ndarray,
+    evidence: Evidence,
+    fitting: Fitting,
 ) -> FactorizationMachine:
-    """Mini-batch Adam over `size` features. The same rows give the same model; no rows give one that answers 0.5."""
-    random, rows = np.random.default_rng(0), len(labels)
-    model = FactorizationMachine(np.zeros(1), np.zeros(size), random.normal(0, 0.01, (size, fitting.factors)))
-    model.bias[0] = np.log((importance @ labels + 0.5) / (importance @ (1 - labels) + 0.5))
-    linear, pairwise = Adam({"bias": model.bias, "weights": model.weights}), Adam({"factors": model.factors})
-
-    for step in range(fitting.steps if rows and size else 0):
+    """Mini-batch Adam over all features. A step costs what its rows hold. The same rows give the same model."""
+    random, rows, size = np.random.default_rng(0), len(labels), len(evidence.rows)
+    start = constant(importance @ labels, importance @ (1 - labels), fitting)
+    pace = (evidence.rows / (evidence.rows + fitting.confident_rows)).astype(np.float32)[:, None]
+    # Not all factors need a random start: those at zero take their direction from the others in their rows.
+    awake, factors = random.random(size) < pace[:, 0], np.zeros((size, fitting.factors), np.float32)
+    factors[awake] = pace[awake] * random.normal(0, 0.01, (awake.sum(), fitting.factors))
+    model = FactorizationMachine(start.bias, np.zeros(size, np.float32), factors)
+    offset, linear, pairwise = map(SparseAdam, (model.bias, model.weights, model.factors))
+    damping = (fitting.long_row / np.maximum(fitting.long_row, features.lengths)).astype(np.float32)
+    scratch = np.empty(size, np.int32)
+
+    for step in range(fitting.steps if rows else 0):
         batch = random.choice(rows, min(rows, fitting.batch_rows), replace=False)
-        batch_values, share = features.with_values(values).take(batch).values, len(batch) / rows
-        batch_values *= (random.random(len(batch_values)) >= fitting.dropout) / (1 - fitting.dropout)
-        gradients = model.gradients(features.take(batch), batch_values, labels[batch], importance[batch] / share)
-        gradients["weights"] += fitting.l1_penalty * np.sign(model.weights) + fitting.l2_penalty * model.weights
-        gradients["factors"] += fitting.factor_penalty * model.factors
-        rate = fitting.learning_rate * (1 - step / fitting.steps)
-        linear.step(gradients, rate)
+        entries, share, chance = _entries(features, batch), len(batch) / rows, 1 - fitting.dropout
+        if step % _WAKING_STEPS:
+            entries = entries.where(awake.take(features.values.take(entries.values)))
+        entries = entries.where(random.random(len(entries.values), np.float32) < chance)
+        used, places, counts = _distinct(features.values.take(entries.values), scratch)
+        part, shown, held = model.of(used), entries.with_values(places), values.take(entries.values) / chance
+        gradients = part.gradients(shown, held, labels[batch], importance[batch] / share, damping[batch])
+
+        # A feature's penalties are shared among the rows that hold it.
+        due, progress = (counts / evidence.rows[used] / (share * chance)).astype(np.float32), step / fitting.steps
+        rate, noise = fitting.learning_rate * (1 - progress), fitting.noise_penalty * evidence.noise[used]
+        gradients["weights"] += fitting.l2_penalty * due * part.weights
+        offset.step(np.arange(1), gradients["bias"], rate)
+        linear.step(used, gradients["weights"], rate, due * (fitting.l1_penalty + noise * evidence.doubt[used]))
+
+        # Factors near zero have hardly any gradient, so their penalty sets in gradually, soonest for rare features.
+        squares, onset = _squared_lengths(part.factors), np.minimum(1, progress / pace[used, 0])
+        penalty = onset * due * noise / (1 + squares / fitting.clear_factor**2)
+        # Those at zero stay there until their gradient outweighs it.
+        moving = np.flatnonzero((squares > 0) | (_squared_lengths(gradients["factors"]) > penalty**2))
+        gradient = gradients["factors"][moving] + fitting.factor_penalty * due[moving, None] * part.factors[moving]
         # A factor takes part in as many pairs as its row has entries, so it moves more slowly.
-        pairwise.step(gradients, rate / 5)
+        pairwise.step(used[moving], gradient, rate / 5 * pace[used[moving]], penalty[moving, None])
+        awake[used] = model.of(used).in_use() | (evidence.doubt[used] == 0)
+    _add_weak_evidence(model, features, values, labels, importance, fitting)
+    return model
+
+
+def _add_weak_evidence(
+    model: FactorizationMachine,
+    features: Ragged,
+    values: np.ndarray,
+    labels: np.ndarray,
+    importance: np.ndarray,
+    fitting: Fitting,
+) -> None:
+    """A last step over all rows without the L1 penalty, which would otherwise leave most features without any weight.
+
+    It divides by a bound on the curvature, so the loss falls although all weights move at once.
+    """
+    gradient, curvature = fitting.l2_penalty * model.weights, np.full_like(model.weights, fitting.l2_penalty)
+    scratch = np.empty(len(gradient), np.int32)
+    for batch in np.array_split(np.arange(len(labels)), len(labels) // fitting.batch_rows + 1):
+        entries = _entries(features, batch)
+        used, places, _ = _distinct(features.values[entries.values], scratch)
+        rows, held = entries.row_numbers(), values[entries.values]
+        errors = (model.of(used).probabilities(entries.with_values(places), held) - labels[batch]) * importance[batch]
+        bounds = entries.with_values(held).sums() * importance[batch] / 4
+        gradient[used] += np.bincount(places, errors[rows] * held)
+        curvature[used] += np.bincount(places, bounds[rows] * held)
+    model.weights[:] -= gradient / curvature
+
+
+def _unpacked(bias: np.ndarray, weights: np.ndarray, paired: np.ndarray, factors: np.ndarray) -> FactorizationMachine:
+    model = FactorizationMachine(bias, weights, np.zeros((len(weights), factors.shape[1]), factors.dtype))
+    model.factors[paired] = factors
     return model
+
+
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def _entries(features: Ragged, rows: np.ndarray) -> Ragged:
+    """Where the entries of these rows lie in the flat array."""
+    lengths = features.lengths[rows]
+    return Ragged(ranges(features.offsets[rows], lengths), offsets_of(lengths))
+
+
+def _distinct(numbers: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`np.unique` with the inverse and the counts, made faster by a `scratch` array that the numbers index."""
+    ordered = np.sort(numbers)
+    starts = np.flatnonzero(run_starts(ordered))
+    distinct = ordered[starts].astype(np.intp)
+    scratch[distinct] = np.arange(len(distinct))
+    return distinct, scratch.take(numbers).astype(np.intp), np.diff(starts, append=len(numbers))

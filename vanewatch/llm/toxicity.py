@@ -1,14 +1,16 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 A term is a word or a stem, the first few letters of one, so a model also knows inflections that it has not seen. Terms
-are hashed to 32 bits, where harmless words all but never share a hash with an insult. Spark counts them by label and
-keeps those worth a parameter; the machine then learns a weight for each and for each pair, such as an insult beside the
-name of a group. Scoring is one pass over whole texts without a shuffle.
+are hashed into a table of fixed size, wide enough that harmless words seldom share a slot with an insult. The machine
+learns a weight for every slot that a training text fills, and factors for its pairs, such as an insult beside the name
+of a group. Scoring is one pass over whole texts without a shuffle.
 """
 
 import re
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,63 +18,61 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanewatch.llm.factorization import FactorizationMachine, Fitting, fit
+from vanewatch.llm.factorization import Evidence, FactorizationMachine, Fitting, constant, fit
 from vanewatch.llm.ragged import Ragged, find, offsets_of
-from vanewatch.llm.tasks import column_function, map_slices, text_or_empty
-from vanewatch.llm.words import WordMemo, split_words
+from vanewatch.llm.tasks import column_function, map_slices, spans, text_or_empty
+from vanewatch.llm.words import WordMemo, Words, split_words
 from vanewatch.sources.workspace import checkpointed
 
 _STEM_LENGTHS = range(4, 9)
 _LETTERS = re.compile(r"\w+")
-_EXAMPLES = "key long, toxic int, importance double, features array<int>, values array<float>"
+_SLOTS = 1 << 22
+_ENTRIES_AT_ONCE, _WORDS_AT_ONCE = 1_000_000, 200_000
+_EXAMPLES = "key long, clean double, toxic double, copies long, length long, terms binary"
 
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on what is fitted in one place.
+    """At most `examples_per_label` distinct labelled texts of each kind are drawn, by a hash, and fitted in one place.
 
-    At most `examples_per_label` labelled documents of each kind are drawn, by a hash of their ids. A term gets
-    parameters if it is among the `telling_terms` that differ most between the labels, with a G statistic of at least
-    `least_evidence`, or among the `common_terms` most frequent ones, which may matter only in pairs.
+    All their terms are fitted. From a G statistic of `least_evidence` up a term is believed to tell the labels apart
+    on its own; the further it falls short, the more its weight is penalised.
     """
 
     examples_per_label: int = 20_000
-    telling_terms: int = 4_096
     least_evidence: float = 10.8
-    common_terms: int = 32
     fitting: Fitting = Fitting()
 
 
 @dataclass(frozen=True)
 class Terms:
-    """The sorted hashes of the terms in use, and the share of the training documents that hold each."""
+    """The sorted slots that the training texts fill, and the share of those texts that hold each."""
 
-    hashes: np.ndarray
+    slots: np.ndarray
     shares: np.ndarray
 
-    def features(self, texts: pa.StringArray) -> tuple[Ragged, np.ndarray]:
-        """Which terms each text holds, and their values. Terms found nearly everywhere count less.
-
-        Repeats count ever less, and those of common terms least, so that sheer length neither condemns nor excuses.
-        """
+    def features(self, texts: pa.StringArray) -> Iterator[tuple[Ragged, np.ndarray]]:
+        """Which terms each text holds, and their values, some texts at a time."""
         words = split_words(texts, lower=True)
         hashed = _term_memo()(words.distinct)
-        places, in_use = find(self.hashes, hashed.values)
-        features, counts = _counted(words.expand(hashed.with_values(places).where(in_use)))
-        rarity = np.clip(-np.log(self.shares) / 3, 0.2, 1)[features.values]
-        values = 2 * rarity * counts / (counts + 2 * rarity)
-        return features.with_values(features.values.astype(np.int32)), values.astype(np.float32)
+        places, in_use = find(self.slots, hashed.values)
+        per_word = hashed.with_values(places).where(in_use)
+        for start, end in spans(words.texts.lengths, _WORDS_AT_ONCE):
+            some = Words(words.distinct, words.texts.take(np.arange(start, end)))
+            features, counts = _counted(some.expand(per_word))
+            yield features, _values(counts.astype(np.float32), self.shares[features.values])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Small enough to travel with every task: a few numbers for each term in use."""
+    """A few numbers for each filled slot, so its size is bounded whatever the corpus."""
 
     terms: Terms
     machine: FactorizationMachine
 
     def scores(self, texts: pa.StringArray) -> pa.DoubleArray:
-        return pa.array(self.machine.probabilities(*self.terms.features(texts)))
+        parts = (self.machine.probabilities(*part) for part in self.terms.features(texts))
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     def score(self, spark: SparkSession) -> Column:
         """The probability that `text` is toxic. A null or empty text has no terms and gets the model's base rate."""
@@ -82,18 +82,14 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the texts of `docs(doc_id, text)` that `labels(doc_id, toxic)` marks 0 or 1.
 
-    Null ids and labels are ignored, and a document labelled both ways is toxic. With one kind of label the model gives
-    every text that kind; with none it answers 0.5.
+    Null ids and labels are ignored, and a document labelled both ways is toxic. Copies of a text are one example, whose
+    label is the share of them that are toxic. With one kind of label the model gives every text that kind; with none it
+    answers 0.5.
     """
-    sample = F.broadcast(_sample(labels, training.examples_per_label))
-    examples = docs.select("doc_id", text_or_empty()).join(sample, "doc_id")
-    terms = _chosen_terms(examples, training)
-
-    rows = map_slices(examples, partial(_example_rows, terms), _EXAMPLES)
-    table = rows.groupBy("key").agg(F.min(F.struct("*")).alias("row")).select("row.*").toArrow().sort_by("key")
-    features, values = (Ragged.from_arrow(table[name].combine_chunks()) for name in ("features", "values"))
-    toxic, importance = table["toxic"].to_numpy(), table["importance"].to_numpy()
-    return ToxicityModel(terms, fit(features, values.values, toxic, importance, len(terms.hashes), training.fitting))
+    texts = docs.select("doc_id", text_or_empty())
+    sample = F.broadcast(_sample(texts, labels, training.examples_per_label))
+    examples = texts.join(sample, "doc_id").where(F.xxhash64("text") == F.col("key")).dropDuplicates(["key"])
+    return _fitted(map_slices(examples, _example_rows, _EXAMPLES).toArrow().sort_by("key"), training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -107,61 +103,105 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return docs.where(model.score(docs.sparkSession) < threshold)
 
 
-def _sample(labels: DataFrame, most: int) -> DataFrame:
-    """At most `most` ids per label. `importance` is how many labelled documents each stands for."""
+def _sample(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """At most `most` distinct texts per label, each as its hash `key`, one of its ids and the number of its `copies`.
+
+    `clean` and `toxic` are how many distinct labelled texts of either kind it stands for.
+    """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     verdicts = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    verdicts = checkpointed(verdicts.withColumn("key", F.xxhash64("doc_id")))
-    sizes = dict(verdicts.groupBy("toxic").count().collect())
+    keyed = texts.select("doc_id", F.xxhash64("text").alias("key")).distinct().join(verdicts, "doc_id")
+    merged = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.avg("toxic").alias("share")
+    share = F.col("share")
+    distinct = checkpointed(keyed.groupBy("key").agg(*merged).withColumn("label", (share >= 0.5).cast("int")))
+    sizes = dict(distinct.groupBy("label").count().collect())
 
     def drawn(label: int) -> DataFrame:
-        importance = F.lit(max(1.0, sizes.get(label, 0) / most))
-        return verdicts.where(F.col("toxic") == label).orderBy("key").limit(most).withColumn("importance", importance)
-
-    return checkpointed(drawn(0).union(drawn(1)))
-
+        importance = max(1.0, sizes.get(label, 0) / most)
+        rows = distinct.where(F.col("label") == label).orderBy("key").limit(most)
+        return rows.withColumns({"clean": importance * (1 - share), "toxic": importance * share})
 
-def _chosen_terms(examples: DataFrame, training: Training) -> Terms:
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    if len(sizes) < 2:
-        return Terms(np.zeros(0, np.int64), np.zeros(0))
-    counts = map_slices(examples.select("text", "toxic"), _term_counts, "term long, clean long, toxic long")
-    counts = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    documents, evidence = F.col("clean") + F.col("toxic"), _g_statistic(sizes[0], sizes[1])
-    counts = checkpointed(counts.where(documents > 1))
+    return checkpointed(drawn(0).union(drawn(1)).drop("share", "label"))
 
-    telling = counts.where(evidence >= training.least_evidence).orderBy(evidence.desc(), "term")
-    common = counts.orderBy(documents.desc(), "term")
-    chosen = telling.limit(training.telling_terms).union(common.limit(training.common_terms))
-    table = chosen.select("term", (documents / sum(sizes.values())).alias("share")).toArrow()
-    hashes, firsts = np.unique(table["term"].to_numpy(), return_index=True)
-    return Terms(hashes, table["share"].to_numpy()[firsts])
 
+def _example_rows(batch: pa.RecordBatch) -> dict:
+    """All examples meet in one place, so `terms` is compressed: the gaps between a text's slots, then their counts."""
+    words = split_words(batch["text"], lower=True)
+    slots, counts = _counted(words.expand(_term_memo()(words.distinct)))
+    rows = zip(slots, slots.with_values(counts), strict=True)
+    terms = [zlib.compress(np.array([np.diff(row, prepend=0), often], np.int32).tobytes(), 1) for row, often in rows]
+    columns = {name: batch[name] for name in ("key", "clean", "toxic", "copies")}
+    return columns | {"length": slots.lengths, "terms": pa.array(terms, pa.binary())}
+
+
+def _fitted(examples: pa.Table, training: Training) -> ToxicityModel:
+    clean, toxic, copies = (examples[name].to_numpy() for name in ("clean", "toxic", "copies"))
+    importance = clean + toxic
+    labels = toxic / importance
+    if not (clean.any() and toxic.any()):
+        base_rate = constant(copies @ labels, copies @ (1 - labels), training.fitting)
+        return ToxicityModel(Terms(np.zeros(0, np.int64), np.zeros(0)), base_rate)
+
+    terms, features, values = _numbered(examples)
+    del examples
+    pa.default_memory_pool().release_unused()
+    evidence = _evidence(features, values, labels, importance, len(terms.slots), training.least_evidence)
+    return ToxicityModel(terms, fit(features, values, labels, importance, evidence, training.fitting))
+
+
+def _numbered(examples: pa.Table) -> tuple[Terms, Ragged, np.ndarray]:
+    """All slots that the examples fill, each example as places in that list, and the values there."""
+    offsets, holders = offsets_of(examples["length"].to_numpy()), np.zeros(_SLOTS, np.int32)
+    features, values = Ragged(np.empty(offsets[-1], np.int32), offsets), np.empty(offsets[-1], np.float32)
+    for packed, slots, counts in zip(examples["terms"], features, features.with_values(values), strict=True):
+        gaps, counts[:] = np.split(np.frombuffer(zlib.decompress(packed.as_py()), np.int32), 2)
+        slots[:] = np.cumsum(gaps)
+        holders[slots] += 1
+    filled, places = np.flatnonzero(holders), np.cumsum(holders > 0, dtype=np.int32) - 1
+    terms = Terms(filled.astype(np.uint32), (holders[filled] / len(features)).astype(np.float32))
+    for _, entries in _stretches(features):
+        features.values[entries] = places[features.values[entries]]
+        values[entries] = _values(values[entries], terms.shares[features.values[entries]])
+    return terms, features, values
+
+
+def _evidence(
+    features: Ragged, values: np.ndarray, labels: np.ndarray, importance: np.ndarray, size: int, enough: float
+) -> Evidence:
+    errors = importance * (labels - np.average(labels, weights=importance))
+    texts, toxic, squares = np.zeros((3, size))
+    for rows, entries in _stretches(features):
+        texts += np.bincount(features.values[entries], minlength=size)
+        toxic += np.bincount(features.values[entries], np.repeat(labels[rows], features.lengths[rows]), size)
+        squares += np.bincount(features.values[entries], values[entries] ** 2, size)
+    statistic = _g_statistic(texts - toxic, toxic, (1 - labels).sum(), labels.sum())
+    doubt = 1 - np.clip(statistic / enough, 0, 1) if enough else np.zeros(size)
+    return Evidence(texts, np.sqrt(squares * np.mean(errors**2)).astype(np.float32), doubt.astype(np.float32))
+
+
+def _g_statistic(clean: np.ndarray, toxic: np.ndarray, all_clean: float, all_toxic: float) -> np.ndarray:
+    """Twice the log-likelihood ratio against "the term is as frequent in clean texts as in toxic ones"."""
+
+    def log_likelihood(hits: np.ndarray, trials: float) -> np.ndarray:
+        return sum(count * np.log(np.where(count > 0, count / trials, 1)) for count in (hits, trials - hits))
 
-def _g_statistic(all_clean: int, all_toxic: int) -> Column:
-    """Twice the log-likelihood ratio against "the term is as frequent in clean documents as in toxic ones"."""
-
-    def log_likelihood(hits: Column, trials: int) -> Column:
-        return sum(F.coalesce(count * F.log(count / trials), F.lit(0.0)) for count in (hits, trials - hits))
-
-    clean, toxic = F.col("clean"), F.col("toxic")
     apart = log_likelihood(clean, all_clean) + log_likelihood(toxic, all_toxic)
     return 2 * (apart - log_likelihood(clean + toxic, all_clean + all_toxic))
 
 
-def _term_counts(batch: pa.RecordBatch) -> dict:
-    """In how many clean and toxic documents of the batch each term occurs."""
-    words = split_words(batch["text"], lower=True)
-    present, _ = _counted(words.expand(_term_memo()(words.distinct)))
-    terms, places, documents = np.unique(present.values, return_inverse=True, return_counts=True)
-    toxic = np.bincount(places[batch["toxic"].to_numpy()[present.row_numbers()] == 1], minlength=len(terms))
-    return {"term": terms, "clean": documents - toxic, "toxic": toxic}
+def _values(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Terms found nearly everywhere count less.
+
+    Repeats count ever less, and those of common terms least, so that sheer length neither condemns nor excuses.
+    """
+    rarity = np.clip(-np.log(shares) / 3, 0.2, 1)
+    return 2 * rarity * counts / (counts + 2 * rarity)
 
 
-def _example_rows(terms: Terms, batch: pa.RecordBatch) -> dict:
-    features, values = terms.features(batch["text"])
-    columns = {name: batch[name] for name in ("key", "toxic", "importance")}
-    return columns | {"features": features.to_arrow(), "values": features.with_values(values).to_arrow()}
+def _stretches(rows: Ragged) -> Iterator[tuple[slice, slice]]:
+    """Consecutive rows and their entries, few enough to make temporary arrays of."""
+    for start, end in spans(rows.lengths, _ENTRIES_AT_ONCE):
+        yield slice(start, end), slice(rows.offsets[start], rows.offsets[end])
 
 
 def _counted(rows: Ragged) -> tuple[Ragged, np.ndarray]:
@@ -176,6 +216,6 @@ def _term_memo() -> WordMemo:
         terms = []
         for letters in _LETTERS.findall(word.casefold()):
             terms += [letters + " ", *(letters[:length] for length in _STEM_LENGTHS if length <= len(letters))]
-        return [xxhash.xxh32_intdigest(term.encode()) for term in terms]
+        return [xxhash.xxh32_intdigest(term.encode()) % _SLOTS for term in terms]
 
     return WordMemo(lambda words: Ragged.from_lists([terms_of(word) for word in words.to_pylist()], np.uint32))
