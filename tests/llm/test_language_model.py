@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, lower_words, prose, sample_rows, sql_rows, with_clashing_columns
+from vanewatch.llm import language_model
 from vanewatch.llm.attention import Architecture, Network
 from vanewatch.llm.language_model import Schedule, score_documents, train_language_model
 from vanewatch.llm.queries import UNIGRAM_SCORES_SQL, language_model_scores, sentence_pieces
@@ -67,6 +68,22 @@ def test_averaged_tasks_learn_a_word_that_depends_on_one_further_back(spark):
     assert right.base_score == pytest.approx(wrong.base_score) and right.score > wrong.score + 3
 
 
+@pytest.mark.parametrize(("task_tokens", "readings"), [(500, 1), (1_000_000, 4)])
+def test_every_document_is_trained_on_and_all_equally_often(spark, monkeypatch, task_tokens, readings):
+    chance, trained_on, map_batches = random.Random(7), Counter(), language_model.map_batches
+    corpus = [(number, prose(chance, 20)) for number in range(200)] + ODD_DOCUMENTS[:8]
+
+    def watched(rows, work, schema):
+        if "text" in rows.columns:
+            trained_on.update(map(tuple, rows.collect()))
+        return map_batches(rows, work, schema)
+
+    monkeypatch.setattr(language_model, "map_batches", watched)
+    docs = documents(spark, corpus)
+    train_language_model(docs, WordCounts(docs), sentence_pieces(), schedule=Schedule(task_tokens=task_tokens))
+    assert trained_on == Counter([(doc_id, text or "") for doc_id, text in corpus] * readings)
+
+
 @pytest.mark.parametrize(("training_rows", "broadcast_bytes"), [(0, 1_000), (50, 0), (50, 300)])
 def test_word_scores_are_exact_wherever_the_words_are_looked_up(spark, training_rows, broadcast_bytes):
     chance = random.Random(6)
