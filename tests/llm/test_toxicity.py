@@ -62,6 +62,20 @@ def test_a_pair_is_learnt_that_no_additive_weights_can_express(spark):
     assert scores == pytest.approx(list(cases.values()), abs=0.2)
 
 
+def test_a_pair_is_learnt_among_thousands_of_words_of_which_many_are_more_frequent(spark):
+    # Made up for the test: each word is an insult to one invented group and praise for the other.
+    chance = random.Random(3)
+    cases = {"wug zorps": 1, "wug blicks": 0, "fep zorps": 0, "fep blicks": 1}
+
+    def text(pair):
+        return " ".join([*(f"s{number}" for number in chance.sample(range(50), 40)), prose(chance, 30), pair])
+
+    model = trained(spark, [(text(pair), toxic) for pair, toxic in [*cases.items()] * 150])
+    for pair, toxic in cases.items():
+        scores = model.scores(pa.array([text(pair) for _ in range(50)])).to_numpy()
+        assert scores.mean() == pytest.approx(toxic, abs=0.3) and ((scores >= 0.7) == toxic).mean() >= 0.9
+
+
 def test_copies_of_one_long_clean_text_count_once(spark, examples):
     long_text = (" ".join(f"{number}word" for number in range(2_500)), 0)
     # Made up for the test: an insult that is rare among the labelled texts.
