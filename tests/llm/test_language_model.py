@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -9,6 +10,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, lower_words, prose, sample_rows, sql_rows, with_clashing_columns
 from vanewatch.llm import language_model
+from vanewatch.llm.adam import Adam
 from vanewatch.llm.attention import Architecture, Network
 from vanewatch.llm.language_model import Schedule, score_documents, train_language_model
 from vanewatch.llm.queries import UNIGRAM_SCORES_SQL, language_model_scores, sentence_pieces
@@ -55,6 +57,47 @@ def test_gradients_agree_with_finite_differences(weights):
             assert (before - log_probability(weights, *texts)) / 1e-7 == pytest.approx(gradients[name][place], abs=1e-3)
 
 
+def test_a_training_step_does_not_project_the_symbols_that_its_batch_lacks(weights):
+    windows = NETWORK.windows(Ragged.from_lists([[3, 1, 4, 1, 8, 0]]), boundary=0)
+    expected = NETWORK.gradients(weights, windows)
+    # Made up for the test, so that a product with these rows raises an error.
+    weights["embedding"][[2, 5, 6, 7]] = np.inf
+    with np.errstate(invalid="raise"):
+        np.testing.assert_equal(NETWORK.gradients(weights, windows), expected)
+
+
+@pytest.mark.parametrize("spread", [0.1, 2.0], ids=["mild_logits", "logits_beyond_their_bounds"])
+def test_the_gradients_of_a_batch_are_the_sum_of_those_of_its_windows(spread):
+    """The first symbol is alone in its class, and the last classes have more logits than are worked out at once."""
+    chance, frequencies = np.random.default_rng(2), 1 / np.arange(1, 2_001) ** 2
+    network = Network(frequencies / frequencies.sum(), Architecture())
+    weights = {name: chance.normal(0, spread, values.shape) for name, values in network.initial_weights().items()}
+    texts = [[*chance.integers(0, 2_000, length), 0] for length in range(0, 120, 6)]
+    windows = network.windows(Ragged.from_lists(texts), boundary=0)
+    whole = network.gradients(weights, windows)
+    each = [network.gradients(weights, windows[at : at + 1]) for at in range(len(windows))]
+    for name in weights:
+        np.testing.assert_allclose(whole[name], sum(found[name] for found in each), atol=1e-7, equal_nan=False)
+    assert not whole["member"][0].any() and not whole["member_bias"][0]
+
+
+def test_adam_follows_its_formula_without_copying_a_whole_parameter():
+    gradients = np.random.default_rng(3).normal(size=(3, 10_001, 32))
+    parameter, expected, mean, square = np.zeros(gradients.shape[1:]), 0, 0, 0
+    optimiser = Adam({"table": parameter})
+    tracemalloc.start()
+    for gradient in gradients:
+        optimiser.step({"table": gradient}, 0.1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    for step, gradient in enumerate(gradients, 1):
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        expected -= 0.1 * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-8)
+    np.testing.assert_allclose(parameter, expected, atol=1e-9)
+    assert peak < parameter.nbytes
+
+
 def test_averaged_tasks_learn_a_word_that_depends_on_one_further_back(spark):
     chance, answers = random.Random(5), {"red": "apple", "blue": "sky", "green": "grass"}
     phrases = [f"{colour} as the {thing}" for colour, thing in answers.items()]
