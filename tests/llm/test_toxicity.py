@@ -1,15 +1,20 @@
 import random
+import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
+from hypothesis import example, given
+from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, sample_rows, with_clashing_columns
+from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, repeatable, sample_rows, with_clashing_columns
 from vanewatch.llm.factorization import FactorizationMachine
 from vanewatch.llm.queries import toxicity_scores
-from vanewatch.llm.ragged import Ragged
+from vanewatch.llm.ragged import Ragged, find
 from vanewatch.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
 
 
@@ -20,6 +25,23 @@ def trained(spark, examples, training=Training()):
     return train_toxicity(*labelled, training)
 
 
+def slot_counts(text):
+    """How often a text fills each slot, worked out term by term."""
+    terms = []
+    for letters in re.findall(r"\w+", (text or "").casefold()):
+        terms += [letters + " ", *(letters[:length] for length in range(4, 9) if length <= len(letters))]
+    return Counter(xxhash.xxh32_intdigest(term.encode()) % 2**22 for term in terms)
+
+
+def plain_score(model, text):
+    """The score of one text under the whole model."""
+    held = slot_counts(text)
+    places = np.flatnonzero(np.isin(model.terms.slots, list(held)))
+    counts = np.array([held[slot] for slot in model.terms.slots[places]], np.float32)
+    rarity = np.clip(-np.log(model.terms.shares[places]) / 3, 0.2, 1)
+    return model.machine.probabilities(Ragged.from_lists([places]), 2 * rarity * counts / (counts + 2 * rarity))[0]
+
+
 @pytest.fixture(scope="module")
 def examples():
     """The insults, all with the stem "grumb", are made up for the test."""
@@ -112,6 +134,46 @@ def test_odd_rows_get_scores_and_clean_ones_stay_whole(spark, model):
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
+# The texts are made up for the test. Some letters change their number or their bytes when their case is folded.
+@repeatable
+@given(st.lists(st.none() | st.text() | st.text("grumbleKALO ßİé_1,'\n"), max_size=6))
+@example([text for _, text in ODD_DOCUMENTS] + ["GRUMBLE,grumbling-lo... ?!", "Straße İİİ ﬃﬃ", "?! --"])
+def test_texts_scored_together_get_what_each_gets_term_by_term(model, texts):
+    assert model.scores(pa.array(texts, pa.string())).to_pylist() == [plain_score(model, text) for text in texts]
+
+
+@pytest.mark.parametrize("plain_texts", [20, 700])
+def test_every_term_of_each_distinct_labelled_text_is_learnt_once(spark, plain_texts):
+    # The texts are made up for the test.
+    rows = ODD_DOCUMENTS + [(4, "Straße İİİ ﬃﬃ under_score"), (10, "?! --")]
+    rows += [(100 + number, f"{number} {prose(random.Random(number), 5)}") for number in range(plain_texts)]
+    labels = spark.createDataFrame([(doc_id, (doc_id or 0) % 2) for doc_id, _ in rows], "doc_id long, toxic int")
+    terms = train_toxicity(documents(spark, rows), labels).terms
+    texts = {text or "" for doc_id, text in rows if doc_id is not None}
+    holders = Counter(slot for text in texts for slot in slot_counts(text))
+    assert dict(zip(terms.slots.tolist(), np.rint(terms.shares * len(texts)).tolist(), strict=True)) == holders
+
+
+def test_scoring_seeks_each_slot_once_and_uses_only_that_part_of_the_model(model, monkeypatch):
+    sought, machine_sizes, probabilities = [], [], FactorizationMachine.probabilities
+
+    def watched_find(keys, wanted):
+        sought.extend(wanted.tolist())
+        return find(keys, wanted)
+
+    def watched_probabilities(machine, features, values):
+        machine_sizes.append(len(machine.weights))
+        return probabilities(machine, features, values)
+
+    monkeypatch.setattr("vanewatch.llm.toxicity.find", watched_find)
+    monkeypatch.setattr(FactorizationMachine, "probabilities", watched_probabilities)
+    # Made up for the test: insults that share their stems.
+    text = "grumble, grumble. grumbling grumber grumbish grumboid"
+    model.scores(pa.array([text, text]))
+    assert sought == sorted(slot_counts(text))
+    assert machine_sizes == [np.isin(sought, model.terms.slots).sum()]
+
+
 def test_a_bounded_sample_keeps_the_balance_of_the_labels(spark):
     model = trained(spark, [("the same", int(number < 50)) for number in range(500)], Training(examples_per_label=20))
     assert model.scores(pa.array(["the same"]))[0].as_py() == pytest.approx(0.1, abs=0.02)

toxicity_scores: work out terms in bulk, for the same scores with less CPU

Symptom: toxicity_scores took 1,039 CPU seconds a GB on 0.51 GB, 639 of them in the executors' Python.
Evidence: The scoring stage held 344 task seconds. Its profile showed stems cut and hashed in a Python loop per word, a random search for every stem of every word, and a pass over all the model's factors for every few texts.
Fix: Cut stems with Arrow for many words at once, seek each distinct term of a slice once and in order, and count and score against only those terms.
Effect: at 0.6 GB of input CPU 467 -> 390 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 74 -> 74 MB; at 6 GB of input CPU 2476 -> 1830 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 18.15 GB, longest task 55 -> 34 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 267 -> 240 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,16 +52,14 @@ class Terms:
     slots: np.ndarray
     shares: np.ndarray
 
-    def features(self, texts: pa.StringArray) -> Iterator[tuple[Ragged, np.ndarray]]:
-        """Which terms each text holds, and their values, some texts at a time."""
-        words = split_words(texts, lower=True)
-        hashed = _term_memo()(words.distinct)
-        places, in_use = find(self.slots, hashed.values)
-        per_word = hashed.with_values(places).where(in_use)
-        for start, end in spans(words.texts.lengths, _WORDS_AT_ONCE):
-            some = Words(words.distinct, words.texts.take(np.arange(start, end)))
-            features, counts = _counted(some.expand(per_word))
-            yield features, _values(counts.astype(np.float32), self.shares[features.values])
+    def among(self, words: pa.StringArray) -> tuple[np.ndarray, Ragged]:
+        """The sorted places of the terms that these distinct words hold, and each word as positions in that list."""
+        hashed = _term_memo()(words)
+        # Words share their stems, and slots are found much faster in ascending order than at random.
+        slots, numbers = np.unique(hashed.values, return_inverse=True)
+        places, known = find(self.slots, slots)
+        positions = np.cumsum(known, dtype=np.int32) - 1
+        return places[known], hashed.with_values(positions.take(numbers)).where(known.take(numbers))
 
 
 @dataclass(frozen=True)
@@ -71,8 +70,15 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def scores(self, texts: pa.StringArray) -> pa.DoubleArray:
-        parts = (self.machine.probabilities(*part) for part in self.terms.features(texts))
-        return pa.array(np.concatenate([np.zeros(0), *parts]))
+        """Some texts at a time, by the part of the model that their terms need."""
+        words = split_words(texts, lower=True)
+        places, per_word = self.terms.among(words.distinct)
+        machine, shares, parts = self.machine.of(places), self.terms.shares[places], [np.zeros(0)]
+        for start, end in spans(words.texts.lengths, _WORDS_AT_ONCE):
+            some = Words(words.distinct, words.texts.take(np.arange(start, end)))
+            features, counts = _counted(some.expand(per_word), len(places))
+            parts.append(machine.probabilities(features, _values(counts.astype(np.float32), shares[features.values])))
+        return pa.array(np.concatenate(parts))
 
     def score(self, spark: SparkSession) -> Column:
         """The probability that `text` is toxic. A null or empty text has no terms and gets the model's base rate."""
@@ -127,7 +133,7 @@ def _sample(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 def _example_rows(batch: pa.RecordBatch) -> dict:
     """All examples meet in one place, so `terms` is compressed: the gaps between a text's slots, then their counts."""
     words = split_words(batch["text"], lower=True)
-    slots, counts = _counted(words.expand(_term_memo()(words.distinct)))
+    slots, counts = _counted(words.expand(_term_memo()(words.distinct)), _SLOTS)
     rows = zip(slots, slots.with_values(counts), strict=True)
     terms = [zlib.compress(np.array([np.diff(row, prepend=0), often], np.int32).tobytes(), 1) for row, often in rows]
     columns = {name: batch[name] for name in ("key", "clean", "toxic", "copies")}
@@ -204,18 +210,36 @@ def _stretches(rows: Ragged) -> Iterator[tuple[slice, slice]]:
         yield slice(start, end), slice(rows.offsets[start], rows.offsets[end])
 
 
-def _counted(rows: Ragged) -> tuple[Ragged, np.ndarray]:
-    """The distinct 32-bit values of each row, and how often each occurs there."""
-    pairs, counts = np.unique(rows.row_numbers() << 32 | rows.values, return_counts=True)
-    return Ragged(pairs & 0xFFFFFFFF, offsets_of(np.bincount(pairs >> 32, minlength=len(rows)))), counts
+def _counted(rows: Ragged, size: int) -> tuple[Ragged, np.ndarray]:
+    """The distinct values of each row, all below `size`, and how often each occurs there."""
+    # Each row gets a range of numbers to itself, so one sort serves all. Narrow numbers sort faster.
+    firsts = np.arange(len(rows) + 1) * size
+    numbers = np.repeat(firsts[:-1].astype(np.int32 if firsts[-1] < 2**31 else np.int64), rows.lengths)
+    numbers += rows.values
+    numbers, counts = np.unique(numbers, return_counts=True)
+    offsets = np.searchsorted(numbers, firsts)
+    return Ragged(numbers - np.repeat(firsts[:-1], np.diff(offsets)), offsets), counts
 
 
 @cache
 def _term_memo() -> WordMemo:
-    def terms_of(word: str) -> list[int]:
-        terms = []
-        for letters in _LETTERS.findall(word.casefold()):
-            terms += [letters + " ", *(letters[:length] for length in _STEM_LENGTHS if length <= len(letters))]
-        return [xxhash.xxh32_intdigest(term.encode()) % _SLOTS for term in terms]
-
-    return WordMemo(lambda words: Ragged.from_lists([terms_of(word) for word in words.to_pylist()], np.uint32))
+    return WordMemo(_term_slots)
+
+
+def _term_slots(words: pa.StringArray) -> Ragged:
+    """The slots of each word's terms: every run of letters with a space after it, and the stems of that run."""
+    folded = map(str.casefold, words.to_numpy(zero_copy_only=False))
+    runs = pa.array(list(map(_LETTERS.findall, folded)), pa.list_(pa.string()))
+    letters = runs.flatten()
+    long_enough = pc.utf8_length(letters).to_numpy()[:, None] >= [0, *_STEM_LENGTHS]
+    slots = np.empty(long_enough.shape, np.uint32)
+    slots[:, 0] = _slots(pc.binary_join_element_wise(letters, "", " "))
+    for column, length in enumerate(_STEM_LENGTHS, 1):
+        rows = np.flatnonzero(long_enough[:, column])
+        slots[rows, column] = _slots(pc.utf8_slice_codeunits(letters.take(rows), 0, length))
+    return Ragged(slots[long_enough], offsets_of(long_enough.sum(axis=1))).joined(runs.offsets.to_numpy())
+
+
+def _slots(terms: pa.StringArray) -> np.ndarray:
+    encoded = terms.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh32_intdigest, encoded), np.uint32, len(encoded)) % _SLOTS
